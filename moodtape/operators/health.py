@@ -127,3 +127,31 @@ def health_alerts(metrics: DataFrame) -> DataFrame:
         .withColumn("failure_alert", far_above("failure_rate", "usual_failure_rate"))
         .withColumn("slow_alert", far_above("avg_processing_time", "usual_processing_time"))
     )
+
+
+def daily_tallies(metrics: DataFrame) -> DataFrame:
+    """Per date, one row of totals (``is_total``) and one row per named error type with its count.
+
+    A stream may update only one aggregation, and this one holds all that ``daily_health`` needs.
+    """
+    named = "filter(coalesce(errors, array()), error -> error.error_type is not null)"
+    entries = f"posexplode(array_prepend({named}, struct('' as error_type, 0L as count))) as (position, entry)"
+    return (
+        metrics.selectExpr("run_date", *TOTALS, "avg_processing_time", entries)
+        .groupBy("run_date", F.expr("position = 0 as is_total"), "entry.error_type")
+        .agg(
+            F.count("*").alias("batches"),
+            *(F.sum(name).alias(name) for name in TOTALS),
+            F.avg("avg_processing_time").alias("avg_processing_time"),
+            F.expr("sum(coalesce(entry.count, 0)) as error_count"),
+        )
+    )
+
+
+def daily_health(tallies: DataFrame) -> DataFrame:
+    """Each date's totals beside its most frequent error type; of equally frequent ones, the first by name."""
+    totals = (F.expr(f"max({name}) filter (where is_total) as {name}") for name in ("batches", *TOTALS, "avg_processing_time"))
+    top = F.expr("min(struct(-error_count as negated_count, error_type)) filter (where not is_total)")
+    return tallies.groupBy("run_date").agg(
+        *totals, top["error_type"].alias("top_error"), (-top["negated_count"]).alias("top_error_count")
+    )

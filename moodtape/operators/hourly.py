@@ -17,6 +17,7 @@ from moodtape.operators.prices import hourly_closes
 from moodtape.operators.series import HOUR_KEY
 from moodtape.operators.skew import lookup_join
 
+SCORE_INPUTS = ["asset", "scored_at", "overall_sentiment", "sentiment_aspects"]
 SENTIMENT_COLUMNS = [*HOUR_KEY, "avg_sentiment", "price_sentiment", "article_count"]
 
 

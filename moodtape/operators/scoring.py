@@ -88,6 +88,16 @@ def _aspect(name: str) -> Column:
     return F.struct(F.when(relevant, score).alias("sentiment"), relevant.alias("relevant"))
 
 
+def _scores_if(condition: str) -> list[str]:
+    """The score columns where the condition holds; elsewhere no scores and no relevant aspect."""
+    no_aspects = ", ".join(f"struct(double(null) as sentiment, false as relevant) as {name}" for name in ASPECTS)
+    return [
+        f"if({condition}, overall_sentiment, null) as overall_sentiment",
+        f"if({condition}, confidence_score, null) as confidence_score",
+        f"if({condition}, sentiment_aspects, struct({no_aspects})) as sentiment_aspects",
+    ]
+
+
 def parse_replies(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
     """Add each reply's ``status`` and, if that is ``ok``, its scores.
 
@@ -108,7 +118,7 @@ def parse_replies(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
 
     answered = with_computed(use_all_cores(calls), answer=json_object(clean_reply("reply")))
     judged = with_computed(with_computed(answered, **scores), status=status)
-    return judged.selectExpr(*calls.columns, "status", *(f"if(status = 'ok', {s}, null) as {s}" for s in scores))
+    return judged.selectExpr(*calls.columns, "status", *_scores_if("status = 'ok'"))
 
 
 def _deciding_calls(calls: DataFrame) -> DataFrame:
@@ -149,7 +159,6 @@ def retry_outcomes(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame
     once. ``tries`` and ``elapsed_s`` cover the calls up to the deciding one. A failure leaves a
     placeholder without scores whose model version is ``FAILED_VERSION``.
     """
-    no_aspects = ", ".join(f"struct(double(null) as sentiment, false as relevant) as {name}" for name in ASPECTS)
     return _deciding_calls(parse_replies(calls, zero_is_missing)).selectExpr(
         *ATTEMPT_KEY,
         "call_id",
@@ -164,9 +173,7 @@ def retry_outcomes(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame
         "asset",
         "called_at as scored_at",
         f"if(success, model_version, '{FAILED_VERSION}') as model_version",
-        "if(success, overall_sentiment, null) as overall_sentiment",
-        "if(success, confidence_score, null) as confidence_score",
-        f"if(success, sentiment_aspects, struct({no_aspects})) as sentiment_aspects",
+        *_scores_if("success"),
         "if(success, reply, null) as raw_analysis",
     )
 

@@ -134,11 +134,9 @@ def scoring_backlog_drain(spark: SparkSession, data_dir: str, work_dir: str | No
         outcomes = materialize(recorded_outcomes(store, backlog), "outcomes")
         queue = store.replace(tables.DRAIN_QUEUE, scoring.drain_schedule(backlog, outcomes), "drain")
 
-    def purge_and_append(number: int) -> None:
-        purge_failures(store)
-        store.append(tables.ARTICLE_SENTIMENTS, queue.where(F.col("round_no") == number), f"drain-{number}")
-
     for number in range(1, (queue.agg(F.max("round_no")).first()[0] or 0) + 1):
-        if store.written(tables.ARTICLE_SENTIMENTS, f"drain-{number}") is None:
-            purge_and_append(number)
+        label = f"drain-{number}"
+        if store.written(tables.ARTICLE_SENTIMENTS, label) is None:
+            purge_failures(store)
+            store.append(tables.ARTICLE_SENTIMENTS, queue.where(F.col("round_no") == number), label)
     return scoring.drain_progress(queue)

@@ -36,14 +36,15 @@ def article_text_extract(spark: SparkSession, data_dir: str, work_dir: str | Non
     return scraping.extract_articles(Warehouse(spark, data_dir, work_dir).read(tables.PAGE_CAPTURES))
 
 
-def _outcomes(store: Warehouse, urls: DataFrame | None = None) -> DataFrame:
+def cascade_outcomes(store: Warehouse, urls: DataFrame | None = None) -> DataFrame:
+    """The outcome of each of ``urls``, or of every captured URL, under the strategies stored now."""
     tries = scraping.passing_tries(store.read(tables.PAGE_CAPTURES), urls)
     return scraping.resolve_cascade(tries, store.read(tables.DOMAIN_STRATEGIES))
 
 
 def scrape_outcomes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """For every captured URL, the strategy and attempt that first give usable article text."""
-    return _outcomes(Warehouse(spark, data_dir, work_dir))
+    return cascade_outcomes(Warehouse(spark, data_dir, work_dir))
 
 
 def _learn(store: Warehouse, outcomes: DataFrame, label: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def _learn(store: Warehouse, outcomes: DataFrame, label: str | None = None) -> D
 def domain_strategy_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Evict the strategies that failed on the captured URLs, add those that worked, and report each domain."""
     store = Warehouse(spark, data_dir, work_dir)
-    return _learn(store, _outcomes(store)).drop("seq")
+    return _learn(store, cascade_outcomes(store)).drop("seq")
 
 
 def _store_batch(store: Warehouse, outcomes: DataFrame, text_table: Table, label: str) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +97,7 @@ def scrape_run(
     """
     store = Warehouse(spark, data_dir, work_dir)
     urls = materialize(due_urls(store, source, as_of, limit), "frontier")
-    outcomes, changes = _store_batch(store, _outcomes(store, urls), tables.URL_TEXT, run_label(source, as_of))
+    outcomes, changes = _store_batch(store, cascade_outcomes(store, urls), tables.URL_TEXT, run_label(source, as_of))
     return _with_strategy(outcomes.drop("known"), changes, "strategy_after")
 
 

@@ -125,7 +125,7 @@ PROCESSING_METRICS = Table(
 BATCH_METRICS = Table("batch_metrics", f"batch_id bigint, {PROCESSING_METRICS.ddl}")
 SCORING_REQUESTS = Table(
     "scoring_requests",
-    "position bigint, batch_id bigint, first_call_id bigint, article_url string, asset string, article_text string",
+    "portion bigint, batch_id bigint, first_call_id bigint, article_url string, asset string, article_text string",
 )
 SCORING_OUTCOMES = Table(
     "scoring_outcomes",
@@ -133,6 +133,19 @@ SCORING_OUTCOMES = Table(
     f"{ARTICLE_SENTIMENTS.ddl}",
 )
 DRAIN_QUEUE = Table("drain_queue", f"round_no int, {SCORING_OUTCOMES.ddl}")
+ENRICHED_URLS = Table(
+    "enriched_urls",
+    "url string, state string, scraping_method string, error_type string, overall_sentiment double, "
+    "confidence_score double",
+)
+
+# Saved models.
+
+_WEIGHTS = "target string, term string, weight double"
+
+SENTIMENT_WEIGHTS = Table("sentiment_weights", _WEIGHTS)
+RELEVANCE_WEIGHTS = Table("relevance_weights", _WEIGHTS)
+DIRECTION_WEIGHTS = Table("direction_weights", _WEIGHTS)
 
 # Metrics and reports.
 
@@ -148,11 +161,16 @@ LIVE_HOURLY_SENTIMENT = Table(
     + ", ".join(f"{name}_sentiment double, {name}_count bigint" for name in ("avg", *ASPECTS)),
     key=("asset", "hour_start"),
 )
-LIVE_HOURLY_TOTALS = Table(
-    "live_hourly_totals",
+LIVE_HOURLY_METRICS = Table(
+    "live_hourly_metrics",
     f"{HOURLY_METRICS.ddl}, avg_count bigint, price_count bigint, tick_time timestamp",
     key=("asset", "hour_start"),
 )
+DAILY_TALLIES = Table(
+    "daily_tallies",
+    f"run_date date, is_total boolean, error_type string, batches bigint, {_BATCH_TOTALS}, error_count bigint",
+    key=("run_date", "is_total", "error_type"),
+)
 DAILY_HEALTH = Table(
     "daily_health",
     f"run_date date, batches bigint, {_BATCH_TOTALS}, top_error string, top_error_count bigint",
