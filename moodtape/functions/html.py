@@ -15,7 +15,6 @@ CONTAINERS = ("article", "main", "body")
 FURNITURE = ("nav", "header", "footer", "aside", "form")
 BLOCKS = ("p", "div", "br", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6")
 
-_COMMENT = r"<!--.*?(?:-->|\z)"
 _TAG_END = r"(?=[\s/>])[^>]*+>"
 _REFERENCE = rf"\A({'|'.join(ENTITIES)}|#\d+|#[xX]\p{{XDigit}}+);"
 
@@ -48,40 +47,50 @@ def decode_entities(text: ColumnOrName) -> Column:
 
 def html_to_text(html: ColumnOrName) -> Column:
     """The text pieces between a post's tags, decoded, stripped and joined by one space. Never null."""
-    pieces = F.split(html, r"(?s)<!--.*?-->|<[A-Za-z/!][^>]*+>")
-    texts = F.transform(pieces, lambda piece: strip(decode_entities(piece)))
-    return F.concat_ws(" ", F.array_remove(texts, ""))
+    pieces = F.split(html, r"<(?s:!--.*?-->|[A-Za-z/!][^>]*+>)")
 
+    def to_text(piece: Column) -> Column:
+        return strip(F.when(piece.contains("&"), decode_entities(piece)).otherwise(piece))
 
-def _elements(names: tuple[str, ...]) -> str:
-    """Pattern for an element, from its opening tag to the next closing tag of its name or the end."""
-    return rf"<({'|'.join(names)}){_TAG_END}.*?(?:</\1{_TAG_END}|\z)"
+    return F.concat_ws(" ", F.array_remove(F.transform(F.array_remove(pieces, ""), to_text), ""))
+
+
+def _until(tag: str) -> str:
+    """Pattern for everything up to the next tag that starts like ``tag``, or the end. It never backtracks."""
+    return f"(?:[^<]++|<(?!{tag}{_TAG_END}))*+"
+
+
+def _element(names: tuple[str, ...]) -> str:
+    """Pattern for an element after its ``<``: up to the next closing tag of its name, or the end."""
+    inside = _until(r"/\1")
+    return f"({'|'.join(names)}){_TAG_END}{inside}(?:<[^>]*+>)?"
 
 
 def _main_content(page: Column) -> Column:
     """The inside of the most specific container, or the whole page if it has none."""
-    insides = "|".join(rf".*?<{name}{_TAG_END}(.*?)(?:</{name}{_TAG_END}.*|\z)" for name in CONTAINERS)
+    insides = "|".join(f"{_until(name)}<[^>]*+>({_until('/' + name)})" for name in CONTAINERS)
     whichever_matched = "".join(f"${group + 1}" for group in range(len(CONTAINERS)))
-    return F.regexp_replace(page, rf"(?is)\A(?:{insides})", whichever_matched)
+    return F.regexp_replace(page, rf"(?is)\A(?:{insides}).*", whichever_matched)
 
 
 def _tags_to_lines(markup: Column) -> Column:
-    """Block tags become line feeds and other tags vanish. A ``<`` that nothing closes is text."""
-    block = f"</?(?:{'|'.join(BLOCKS)}){_TAG_END}"
-    blocks_only = F.regexp_replace(markup, rf"(?i)({block}|<[^>]*+\z)|<[^>]*+>", "$1")
-    return F.regexp_replace(blocks_only, f"(?i){block}", "\n")
+    """Block tags become line feeds, by way of ``<>``, and other tags vanish. A ``<`` that nothing closes is text."""
+    block = rf"/?(?i:{'|'.join(BLOCKS)})(?=[\s/>])[^>]*+"
+    marked = F.regexp_replace(markup, rf"(<){block}(>)|<[^>]*+>|(<[^>]*+\z)", "$1$2$3")
+    return F.replace(marked, F.lit("<>"), F.lit("\n"))
 
 
 def _tidy_lines(text: Column) -> Column:
     """Single spaces within lines, no empty lines, and null if nothing is left."""
-    unusual = WHITE_SPACE.replace("\n", "").replace(" ", "")
-    spaced = F.regexp_replace(text, f" [ {unusual}]+|[{unusual}][ {unusual}]*", " ")
-    lines = F.regexp_replace(spaced, r" ?\n[ \n]*", "\n")
-    return F.get(F.array_remove(F.array(F.btrim(lines, F.lit(" \n"))), ""), 0)
+    # Any run of white space but a lone space becomes a space, followed by a line feed if it held one.
+    spaced = F.regexp_replace(text, r"(?U)\s(?:(?<=(\n))|(?<! (?=\S))[^\S\n]*+(\n?))\s*+", " $1$2")
+    lines = F.btrim(F.replace(spaced, F.lit(" \n"), F.lit("\n")), F.lit(" \n"))
+    # nullif would evaluate the whole extraction twice.
+    return F.get(F.array_remove(F.array(lines), ""), 0)
 
 
 def article_text(html: ColumnOrName) -> Column:
     """A page's article, one line per block, without code and page furniture. Null if it has none."""
-    page = F.regexp_replace(html, f"(?is){_COMMENT}|{_elements(CODE)}", "")
-    article = F.regexp_replace(_main_content(page), f"(?is){_elements(FURNITURE)}", "")
+    page = F.regexp_replace(html, rf"<(?is:!--.*?(?:-->|\z)|{_element(CODE)})", "")
+    article = F.regexp_replace(_main_content(page), f"<(?i:{_element(FURNITURE)})", "")
     return _tidy_lines(decode_entities(_tags_to_lines(article)))

@@ -36,8 +36,3 @@ def json_string(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """A variant's value if it is a JSON number, else null."""
     return F.to_json(value).try_cast("double")
-
-
-def is_object_or_absent(value: Column) -> Column:
-    """Whether a variant can have fields looked up. An explicit JSON null can't."""
-    return value.isNull() | F.schema_of_variant(value).startswith("OBJECT")

@@ -22,8 +22,7 @@ def settled(value: ColumnOrName) -> Column:
 
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """``value`` held within the bounds. Null stays null, unlike with ``least`` and ``greatest``."""
-    value = as_column(value)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(F.isnotnull(value), F.greatest(F.lit(low), F.least(F.lit(high), value)))
 
 
 def ratio(amount: ColumnOrName, divisor: ColumnOrName) -> Column:
@@ -50,8 +49,6 @@ def parse_price(text: ColumnOrName) -> Column:
     return F.when((price > 0) & (price < math.inf) & text.rlike(r"\A\d+(?:\.\d+)?\z"), price)
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """A finite number with optional sign, fraction and exponent. Anything else gives null."""
-    digits = F.regexp_extract(text, r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z", 0)
-    number = digits.try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+def finite(value: Column) -> Column:
+    """A double, with NaN and the infinities turned into null."""
+    return F.when(F.abs(value) < math.inf, value)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnOrName, as_column
-from moodtape.functions.numbers import clamp, settled
+from moodtape.functions.numbers import settled
 from moodtape.settings import NEUTRAL
 
 # The model_version of a row that records a failed scoring.
@@ -44,7 +44,8 @@ def sentiment_score(sentiment: ColumnOrName) -> Column:
 
 def weighted_blend(weights: Mapping[str, float] = INDEX_WEIGHTS) -> Column:
     """Weighted sum of 0-100 component columns, in which a missing component counts as neutral."""
-    return clamp(sum(F.coalesce(name, F.lit(NEUTRAL)) * weight for name, weight in weights.items()), 0.0, 100.0)
+    total = " + ".join(f"{weight}D * coalesce({name}, {NEUTRAL}D)" for name, weight in weights.items())
+    return F.expr(f"greatest(0D, least(100D, {total}))")
 
 
 def index_zone(index: ColumnOrName) -> Column:

@@ -11,7 +11,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+_LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
+_WORD_CHARACTER = f"[{_LETTERS_AND_DIGITS}]"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -25,7 +26,8 @@ def non_empty(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The maximal runs of letters and digits, in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0), F.lower)
+    spaced = F.regexp_replace(text, f"[^ {_LETTERS_AND_DIGITS}]", " ")
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def contains_keyword(text: ColumnOrName, keyword: ColumnOrName, whole_word: bool = False) -> Column:

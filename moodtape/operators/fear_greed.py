@@ -6,7 +6,7 @@ an asset's series widens them.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.numbers import percent_change, ratio
@@ -20,6 +20,7 @@ from moodtape.operators.series import (
     whole_series,
     with_clock,
 )
+from moodtape.operators.tuning import with_computed
 
 SPAN = 6
 LOOKBACK_HOURS = 168
@@ -49,12 +50,13 @@ def with_price_moves(hours: DataFrame, span: int = SPAN, newest_first: bool = Fa
 def _scored(moves: DataFrame, columns: list[str], weights: Mapping[str, float]) -> DataFrame:
     """Scale each row's moves by its ``top_volatility``, ``low_momentum`` and ``top_momentum``, and blend."""
     momentum_range = F.col("top_momentum") - F.col("low_momentum")
-    return moves.select(
+    components = moves.select(
         *columns,
         (100 - ratio("volatility", "top_volatility") * 100).alias("volatility_score"),
         (ratio(F.col("momentum") - F.col("low_momentum"), momentum_range) * 100).alias("momentum_score"),
         sentiment_score("avg_sentiment").alias("sentiment_score"),
-    ).withColumn("fear_greed", weighted_blend(weights))
+    )
+    return with_computed(components, fear_greed=weighted_blend(weights))
 
 
 def with_index(
@@ -72,6 +74,29 @@ def with_index(
     return _scored(with_price_moves(hours, span, newest_first).withColumns(extremes), hours.columns, weights)
 
 
+def _with_range_start(moves: DataFrame, span: int, lookback: int) -> DataFrame:
+    """Number the rows, and describe in ``start`` the first row of the ``lookback`` hours up to each.
+
+    That is its ``row_no``, that of the ``first_priced`` row from there on, and the ``opening``
+    volatilities of the rows whose span it cuts short. The first row inside a range follows the last
+    one before it, which a growing frame finds without going over the range again for every row.
+    """
+    order = in_time_order()
+    start = F.struct(
+        "row_no",
+        F.min(F.expr("if(price is null, null, row_no)")).over(so_far(newest_first=True)).alias("first_priced"),
+        "opening",
+    )
+    opening = F.array(*(F.stddev_samp("price").over(order.rowsBetween(0, ahead)) for ahead in range(span - 1)))
+    before_range = clock_hours(Window.unboundedPreceding, -lookback - 1)
+    return (
+        moves.withColumns({"row_no": F.row_number().over(order), "opening": opening})
+        .withColumn("start", start)
+        .withColumn("next_start", F.lead("start").over(order))
+        .withColumn("start", F.coalesce(F.last("next_start").over(before_range), F.first("start").over(so_far())))
+    )
+
+
 def with_index_as_it_stood(
     hours: DataFrame, span: int = SPAN, lookback: int = LOOKBACK_HOURS, weights: Mapping[str, float] = INDEX_WEIGHTS
 ) -> DataFrame:
@@ -81,31 +106,31 @@ def with_index_as_it_stood(
     too, except near its start: there the volatility spans are cut short, and momentum begins only
     ``span`` rows after the range's first price.
     """
-    order, in_range = in_time_order(), clock_hours(-lookback, 0)
-    cut_short = F.array(*(F.stddev_samp("price").over(order.rowsBetween(0, ahead)) for ahead in range(span - 1)))
-    ranges = (
-        with_price_moves(hours, span)
-        .withColumns({"row_no": F.row_number().over(order), "if_range_starts_here": cut_short})
-        .withColumns(
-            {
-                "rows_used": F.count("*").over(in_range).cast("int"),
-                "opening": F.first("if_range_starts_here").over(in_range),
-                "volatilities": F.collect_list(F.coalesce("volatility", F.lit(0.0))).over(in_range),
-                "first_priced": F.min(F.expr("if(price is null, null, row_no)")).over(in_range),
-                "momenta": F.collect_list("momentum").over(in_range),
-            }
+    # A range lies within the block of its last row and the block before. The rows of a block share
+    # one list of those two blocks' moves, and each slices its own range out of it.
+    two_blocks = Window.partitionBy("asset").orderBy("block").rangeBetween(-1, 0)
+    lists = {name: F.collect_list(F.coalesce(name, F.lit(0.0))).over(two_blocks) for name in ("volatility", "momentum")}
+
+    def from_row(first: str, name: str) -> str:
+        return f"slice({name}_list, {first} - list_start + 1, greatest(0, row_no - ({first}) + 1))"
+
+    volatilities = f"concat(slice(start.opening, 1, rows_used), {from_row(f'start.row_no + {span - 1}', 'volatility')})"
+    momenta = from_row(f"start.first_priced + {span}", "momentum")
+    moves = (
+        _with_range_start(with_price_moves(hours, span), span, lookback)
+        .selectExpr("*", f"floor(hour_no / {lookback}) as block", "row_no - start.row_no + 1 as rows_used")
+        .select(
+            "*",
+            F.min("row_no").over(two_blocks).alias("list_start"),
+            *(values.alias(f"{name}_list") for name, values in lists.items()),
+        )
+        .withColumn("volatility", F.expr(f"if(rows_used < {span}, get(start.opening, rows_used - 1), volatility)"))
+        .selectExpr(
+            "*",
+            f"array_max({volatilities}) as top_volatility",
+            f"array_min({momenta}) as low_momentum",
+            f"array_max({momenta}) as top_momentum",
         )
-    )
-    with_momentum = F.col("row_no") - F.col("first_priced") - (span - 1)
-    momenta = F.when(with_momentum > 0, F.slice("momenta", -with_momentum, with_momentum))
-    volatilities = F.concat(F.slice("opening", 1, F.col("rows_used")), F.slice("volatilities", span, lookback + 1))
-    moves = ranges.withColumns(
-        {
-            "volatility": F.expr(f"if(rows_used < {span}, get(opening, rows_used - 1), volatility)"),
-            "top_volatility": F.array_max(volatilities),
-            "low_momentum": F.array_min(momenta),
-            "top_momentum": F.array_max(momenta),
-        }
     )
     return _scored(moves, [*hours.columns, "rows_used"], weights)
 

@@ -1,13 +1,10 @@
 """From scraped texts and the scoring model's replies to sentiment rows and batch metrics."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.functions.json import is_object_or_absent, json_object
-from moodtape.functions.numbers import clamp, parse_number
+from moodtape.functions.json import json_object
+from moodtape.functions.numbers import clamp, finite
 from moodtape.functions.replies import clean_reply, is_fenced, scoring_prompt
 from moodtape.functions.scores import FAILED_VERSION, is_failed_scoring
 from moodtape.functions.times import utc_date
@@ -68,23 +65,23 @@ def cleaned_replies(calls: DataFrame) -> DataFrame:
     )
 
 
-def _answer(path: str, kind: str = "variant") -> Column:
-    return F.try_variant_get("answer", f"$.{path}", kind)
+def _per_aspect(kind: str) -> str:
+    return f"struct<{', '.join(f'{name}: {kind}' for name in ASPECTS)}>"
 
 
 def _score(key: str, alias: str, zero_is_missing: bool) -> Column:
     """A number, quoted or not, from ``key`` or else from its ``alias``, held within -1..1."""
-    text = _answer(key, "string")
+    missing = f"fields.{key} is null or is_variant_null(fields.{key})"
     if zero_is_missing:
-        text = F.when(~F.to_json(_answer(key)).try_cast("double").eqNullSafe(0), text)
-    return clamp(parse_number(F.coalesce(text, _answer(alias, "string"))), -1.0, 1.0)
+        missing += f" or try_cast(to_json(fields.{key}) as double) = 0"
+    return clamp(finite(F.expr(f"try_cast(if({missing}, fields.{alias}, fields.{key}) as double)")), -1.0, 1.0)
 
 
 def _aspect(name: str) -> Column:
     """An aspect has a score only if it is relevant, and then 0 unless it names one. It isn't clamped."""
-    relevant = _answer(f"aspects.{name}.relevant", "boolean").eqNullSafe(True)
-    named = _answer(f"aspects.{name}.sentiment")
-    score = F.when(named.isNull(), 0.0).otherwise(parse_number(named.try_cast("string")))
+    aspect = f"fields.aspects.{name}"
+    relevant = F.expr(f"{aspect}.relevant is true")
+    score = finite(F.expr(f"if({aspect}.sentiment is null, 0, try_cast({aspect}.sentiment as double))"))
     return F.struct(F.when(relevant, score).alias("sentiment"), relevant.alias("relevant"))
 
 
@@ -110,14 +107,27 @@ def parse_replies(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
         "confidence_score": _score("confidence_score", "confidence", zero_is_missing),
         "sentiment_aspects": F.struct(*(_aspect(name).alias(name) for name in ASPECTS)),
     }
-    checks = [F.expr("overall_sentiment + confidence_score is not null"), is_object_or_absent(_answer("aspects"))]
-    for name in ASPECTS:
-        checks.append(is_object_or_absent(_answer(f"aspects.{name}")))
-        checks.append(F.expr(f"sentiment_aspects.{name}.relevant = isnotnull(sentiment_aspects.{name}.sentiment)"))
-    status = F.when(F.isnull("answer"), "invalid").when(reduce(and_, checks), "ok").otherwise("unusable")
-
-    answered = with_computed(use_all_cores(calls), answer=json_object(clean_reply("reply")))
-    judged = with_computed(with_computed(answered, **scores), status=status)
+    # The reply is read twice: `given` shows what is there at all, and `fields` what has the right shape.
+    numbers = "overall_sentiment: variant, sentiment: variant, confidence_score: variant, confidence: variant"
+    shape = f"struct<{numbers}, aspects: {_per_aspect('struct<sentiment: variant, relevant: boolean>')}>"
+    aspects_are_sound = " and ".join(
+        f"isnull(given.{name}) = isnull(fields.aspects.{name}) "
+        f"and sentiment_aspects.{name}.relevant = isnotnull(sentiment_aspects.{name}.sentiment)"
+        for name in ASPECTS
+    )
+    status = f"""case when answer is null then 'invalid'
+                      when overall_sentiment is null or confidence_score is null then 'unusable'
+                      when given is null and try_variant_get(answer, '$.aspects') is not null then 'unusable'
+                      when {aspects_are_sound} then 'ok' else 'unusable' end"""
+
+    answers = with_computed(use_all_cores(calls), cleaned=clean_reply("reply"))
+    answers = with_computed(answers, answer=json_object("cleaned"))
+    answers = with_computed(
+        answers,
+        fields=F.try_variant_get("answer", "$", shape),
+        given=F.try_variant_get("answer", "$.aspects", _per_aspect("variant")),
+    )
+    judged = with_computed(answers.withColumns(scores), status=F.expr(status))
     return judged.selectExpr(*calls.columns, "status", *_scores_if("status = 'ok'"))
 
 

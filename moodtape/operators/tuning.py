@@ -11,10 +11,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row.
 
     Spark copies a projected expression into every filter and inferred null check on it. It can't
-    push those through a generator, so the columns are made the output of a one-row generator.
+    push those through a generator, so the columns are passed through one that yields a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

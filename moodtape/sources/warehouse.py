@@ -30,10 +30,15 @@ from moodtape.sources.tables import Table
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"},
+    "json": {"timeZone": "UTC"},
     "csv": {"timeZone": "UTC", "header": "true", "multiLine": "true", "escape": '"'},
 }
 
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 # In a table with a key, a row with this flag set deletes the row of the same key.
 DELETED = "deleted"
 
@@ -167,7 +172,7 @@ class Warehouse:
         rows = _conform(rows, table)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        options = {**FORMAT_OPTIONS[table.format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = FORMAT_OPTIONS[table.format] | WRITE_OPTIONS
         rows.write.save(path, table.format, "errorifexists", list(table.partition_by), **options)
 
         stored = self._read_parts(table, _parts([path])).drop(DELETED)
