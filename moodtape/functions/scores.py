@@ -49,7 +49,7 @@ def weighted_blend(weights: Mapping[str, float] = INDEX_WEIGHTS) -> Column:
 
 
 def index_zone(index: ColumnOrName) -> Column:
-    """The zone of an index value, judged at six decimals."""
+    """The zone of an index value, taken at six decimals."""
     value = F.round(index, 6)
     return (
         F.when(value <= EXTREME_FEAR, "Extreme Fear")

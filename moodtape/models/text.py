@@ -1,4 +1,4 @@
-"""Learning from the scoring model's past answers to judge an article by its words alone."""
+"""Learning from the scoring model's past answers to score an article by its words alone."""
 
 from collections.abc import Sequence
 
@@ -95,5 +95,5 @@ def with_sentiment(articles: DataFrame, model: LinearModel) -> DataFrame:
 
 def with_relevance(articles: DataFrame, model: LinearModel) -> DataFrame:
     """Repeat each row per ``aspect``, with the ``probability`` that its ``text`` is about that aspect."""
-    per_aspect = (F.struct(F.lit(name).alias("aspect"), model.probability(name).alias("probability")) for name in ASPECTS)
-    return _with_features(articles, model.terms).select(*articles.columns, F.inline(F.array(*per_aspect)))
+    per_aspect = F.explode(F.map_from_arrays(F.lit(list(ASPECTS)), F.array(*map(model.probability, ASPECTS))))
+    return _with_features(articles, model.terms).select(*articles.columns, per_aspect.alias("aspect", "probability"))

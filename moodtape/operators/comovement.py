@@ -65,6 +65,7 @@ def lead_lag(hours: DataFrame, max_lag: int = 24) -> DataFrame:
 def divergences(hours: DataFrame, span_hours: int = 6) -> DataFrame:
     """Hours in which price and sentiment stand on opposite sides of their values ``span_hours`` before."""
     price, sentiment = settled("price_change_pct"), settled("sentiment_change")
+    kind = F.when((price > 0) & (sentiment < 0), "bearish").when((price < 0) & (sentiment > 0), "bullish")
     return (
         with_clock(complete_pairs(hours))
         .select(
@@ -72,6 +73,6 @@ def divergences(hours: DataFrame, span_hours: int = 6) -> DataFrame:
             percent_change(hours_later("price", -span_hours), "price").alias("price_change_pct"),
             (F.col("avg_sentiment") - hours_later("avg_sentiment", -span_hours)).alias("sentiment_change"),
         )
-        .withColumn("kind", F.when((price > 0) & (sentiment < 0), "bearish").when((price < 0) & (sentiment > 0), "bullish"))
+        .withColumn("kind", kind)
         .where("kind is not null")
     )

@@ -5,6 +5,7 @@ lanes, so that no task holds much of the work; each then pauses that many times
 site still sees one request per pause.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -46,8 +47,11 @@ def fetch_plan(urls: DataFrame, records: DataFrame, captures: DataFrame, politen
 
 
 def nth_tries(plan: DataFrame, try_no: int) -> DataFrame:
-    """The request that each planned URL makes as its try number ``try_no``, from 0, if its cascade is that long."""
-    return plan.where(F.size("strategies") * MAX_ATTEMPTS > try_no).selectExpr(
+    """The request that each planned URL makes as its try number ``try_no``, from 0.
+
+    It makes none if its cascade is shorter, or if its stored strategy is no known one.
+    """
+    tries = plan.where(F.size("strategies") * MAX_ATTEMPTS > try_no).selectExpr(
         f"first_capture_id + {try_no} as capture_id",
         "url",
         f"strategies[{try_no} % size(strategies)] as strategy",
@@ -56,12 +60,13 @@ def nth_tries(plan: DataFrame, try_no: int) -> DataFrame:
         "lanes",
         "pmod(xxhash64(url), lanes) as lane",
     )
+    return tries.where(F.col("strategy").isin(*STRATEGIES))
 
 
-def fetch(requests: DataFrame, fetchers: Mapping[str, Fetcher], politeness: Politeness) -> DataFrame:
-    """Make the requests of ``nth_tries`` and give a capture for each. A failure is a capture too, with its ``error``.
+def fetch(requests: DataFrame, count: int, fetchers: Mapping[str, Fetcher], politeness: Politeness) -> DataFrame:
+    """Make the ``count`` requests of ``nth_tries`` and give a capture for each. Store the result before using it.
 
-    Requests for a strategy without a fetcher aren't made. Store the result before using it.
+    A request that gets no answer, or whose strategy has no fetcher, is captured with its ``error``.
     """
 
     def capture(request: dict, pacer: Pacer) -> dict:
@@ -78,11 +83,11 @@ def fetch(requests: DataFrame, fetchers: Mapping[str, Fetcher], politeness: Poli
         answer = {"status_code": response.status, "body": response.body, "error": error and repr(error)}
         return {**request, **answer, "captured_at": datetime.now(UTC)}
 
+    tasks = min(math.ceil(count / politeness.urls_per_lane), shuffle_partitions(requests))
     # Tasks take their lanes in turns, so that one site's pause is spent on the others.
     turn = F.row_number().over(Window.partitionBy("site", "lane").orderBy("url"))
     queued = (
-        requests.where(F.col("strategy").isin(*fetchers))
-        .repartition(shuffle_partitions(requests), "site", "lane")
+        requests.repartition(tasks, "site", "lane")
         .withColumn("due", turn * F.col("lanes") + F.col("lane"))
         .sortWithinPartitions("due")
     )

@@ -79,9 +79,10 @@ def with_parsed_summaries(published: DataFrame) -> DataFrame:
 
 def summary_rows(report: DataFrame) -> DataFrame:
     """One row per element of a report's two lists."""
-    errors = "transform(error_summary, e -> struct('error' as kind, e.error_type as name, double(e.count) as amount))"
-    sources = "transform(source_stats_summary, s -> struct('source' as kind, s.source as name, s.success_rate as amount))"
-    return report.selectExpr("run_date", f"inline(flatten(array_compact(array({errors}, {sources}))))")
+    errors = "transform(error_summary, e -> struct('error', e.error_type as name, double(e.count) as amount))"
+    sources = "transform(source_stats_summary, s -> struct('source', s.source as name, s.success_rate as amount))"
+    elements = F.inline(F.expr(f"flatten(array_compact(array({errors}, {sources})))"))
+    return report.select("run_date", elements.alias("kind", "name", "amount"))
 
 
 def error_distribution(metrics: DataFrame) -> DataFrame:
@@ -150,7 +151,8 @@ def daily_tallies(metrics: DataFrame) -> DataFrame:
 
 def daily_health(tallies: DataFrame) -> DataFrame:
     """Each date's totals beside its most frequent error type; of equally frequent ones, the first by name."""
-    totals = (F.expr(f"max({name}) filter (where is_total) as {name}") for name in ("batches", *TOTALS, "avg_processing_time"))
+    names = ("batches", *TOTALS, "avg_processing_time")
+    totals = (F.expr(f"max({name}) filter (where is_total) as {name}") for name in names)
     top = F.expr("min(struct(-error_count as negated_count, error_type)) filter (where not is_total)")
     return tallies.groupBy("run_date").agg(
         *totals, top["error_type"].alias("top_error"), (-top["negated_count"]).alias("top_error_count")

@@ -11,7 +11,7 @@ from moodtape.functions.replies import scoring_prompt
 from moodtape.functions.urls import post_link
 from moodtape.operators.ranking import with_position
 from moodtape.operators.remote import call_per_row
-from moodtape.operators.scoring import BATCH_SIZE, MAX_CALLS
+from moodtape.operators.scoring import BATCH_SIZE, MAX_CALLS, one_text_per_article
 from moodtape.sources.model import Model
 from moodtape.sources.pacing import Pacer
 from moodtape.sources.tables import MODEL_REPLIES
@@ -49,7 +49,7 @@ def scoring_requests(backlog: DataFrame, assets: DataFrame, calls: DataFrame, li
 
     ``portion`` counts from 0 the groups of requests that are made, and stored, one after the other.
     """
-    articles = backlog.groupBy("article_url").agg(F.max("article_text").alias("article_text"))
+    articles = one_text_per_article(backlog)
     last_batch, last_call = calls.selectExpr("coalesce(max(batch_id), 0)", "coalesce(max(call_id), 0)").first()
     return with_position(articles.join(assets, "article_url", "left"), ["article_url"]).selectExpr(
         f"position div {limit.workers * limit.articles_per_task} as portion",

@@ -29,7 +29,9 @@ def with_interest(
     else:
         next_whole_hour = hour_start(F.timestamp_micros(F.unix_micros("observed_at") + (HOUR_MICROS - 1)))
         seen_at, nearest, nearest_by = F.greatest(next_whole_hour, F.lit(from_hour)), F.max, F.max_by
-    reading = F.struct(nearest("observed_at").alias("observed_at"), nearest_by("interest", "observed_at").alias("interest"))
+    reading = F.struct(
+        nearest("observed_at").alias("observed_at"), nearest_by("interest", "observed_at").alias("interest")
+    )
     visible = readings.groupBy("asset", seen_at.alias("hour_start")).agg(reading.alias("_reading"))
 
     is_hour = F.isnull("_reading")
@@ -54,9 +56,7 @@ def interest_spikes(
     Readings and closes are both hourly, and share one partitioning by asset in place of three joins.
     """
     observed = from_utc_clock("observed_at")
-    readings = interest.select(
-        "asset", "observed_at", "interest", F.unix_micros(observed).alias("micros"), epoch_hour(observed).alias("hour_no")
-    )
+    readings = interest.withColumns({"micros": F.unix_micros(observed), "hour_no": epoch_hour(observed)})
     timeline = readings.unionByName(with_clock(closes).select("asset", "hour_no", "price"), allowMissingColumns=True)
     before = Window.partitionBy("asset").orderBy("micros").rangeBetween(-baseline_hours * HOUR_MICROS, -1)
     close = {delay: F.max("price").over(clock_hours(delay, delay)) for delay in (0, 6, 24)}

@@ -1,6 +1,7 @@
 """Ranking and numbering rows without sorting a table, or a hot group, in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,16 +27,15 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number all rows from 0 in ascending ``order``, as column ``position``.
 
     Each range of the sort order is numbered on its own and stored, so that a lost task can't redraw
-    the ranges. Only one row per range takes part in working out the offsets, and is broadcast.
+    the ranges. Only the size of each range is collected, to work out where the next one starts.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()), "positions")
-    numbered = numbered.withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    sizes = numbered.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_id").alias("first_id"))
-    rows_before = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
-    shifts = sizes.select("_range", (rows_before - F.col("first_id")).alias("_shift"))
-    position = F.col("_id") + F.col("_shift")
-    return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, position.alias("position"))
+    range_no, row_no = f"int(shiftright(_id, {_ROW_BITS}))", f"_id % {1 << _ROW_BITS}"
+    sizes = dict(numbered.groupBy(F.expr(range_no)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    position = f"array({', '.join(f'{start}L' for start in starts)})[{range_no}] + {row_no}"
+    return numbered.withColumn("position", F.expr(position)).drop("_id")
 
 
 def in_batches(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:

@@ -47,6 +47,11 @@ def backlog_urls(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
     return scraped.join(scored, "article_url", "left_anti")
 
 
+def one_text_per_article(articles: DataFrame) -> DataFrame:
+    """Of the backlog's texts of a URL, the one that sorts last."""
+    return articles.groupBy("article_url").agg(F.max("article_text").alias("article_text"))
+
+
 def prompt_batches(articles: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Each distinct URL and text in numbered batches, with its first and its second-try prompt."""
     order = ["article_url", "article_text"]
@@ -127,8 +132,8 @@ def parse_replies(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
         fields=F.try_variant_get("answer", "$", shape),
         given=F.try_variant_get("answer", "$.aspects", _per_aspect("variant")),
     )
-    judged = with_computed(answers.withColumns(scores), status=F.expr(status))
-    return judged.selectExpr(*calls.columns, "status", *_scores_if("status = 'ok'"))
+    checked = with_computed(answers.withColumns(scores), status=F.expr(status))
+    return checked.selectExpr(*calls.columns, "status", *_scores_if("status = 'ok'"))
 
 
 def _deciding_calls(calls: DataFrame) -> DataFrame:

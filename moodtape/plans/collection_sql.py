@@ -30,7 +30,8 @@ SELECT asset, url, count(*) AS listings, min(uploaded) AS first_uploaded, max(up
        first(published_at ORDER BY turn) AS published_at
 FROM (
     SELECT *, {plain_time("uploaded_at")} AS uploaded,
-           row_number() OVER (ORDER BY uploaded, source NULLS FIRST, title NULLS FIRST, published_at NULLS FIRST) AS turn
+           row_number() OVER (ORDER BY uploaded, source NULLS FIRST, title NULLS FIRST, published_at NULLS FIRST)
+               AS turn
     FROM news_articles WHERE url IS NOT NULL
 ) GROUP BY ALL
 """

@@ -67,7 +67,8 @@ SELECT *, coalesce(round(failure_rate, 9) > round(2 * usual_failure_rate, 9), fa
        coalesce(round(avg_processing_time, 9) > round(2 * usual_processing_time, 9), false) AS slow_alert
 FROM (
     SELECT run_date, failed_scrapes / nullif(total_articles, 0) AS failure_rate, avg_processing_time,
-           avg(failure_rate) OVER usual AS usual_failure_rate, avg(avg_processing_time) OVER usual AS usual_processing_time
+           avg(failure_rate) OVER usual AS usual_failure_rate,
+           avg(avg_processing_time) OVER usual AS usual_processing_time
     FROM ({DAILY_TOTALS}) WINDOW usual AS (ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )
 """

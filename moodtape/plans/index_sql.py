@@ -59,7 +59,8 @@ FROM stays GROUP BY asset, zone, stay
 _TRAILING_WEEKS = f"""
 WITH hours AS ({HOURLY_METRICS_REBUILD})
 SELECT h.*, e.hour_start AS week_end
-FROM hours e JOIN hours h ON h.asset = e.asset AND h.hour_start BETWEEN e.hour_start - INTERVAL 168 HOURS AND e.hour_start
+FROM hours e
+JOIN hours h ON h.asset = e.asset AND h.hour_start BETWEEN e.hour_start - INTERVAL 168 HOURS AND e.hour_start
 """
 
 FEAR_GREED_POINT_IN_TIME = f"""

@@ -60,6 +60,15 @@ def hourly_metrics_upsert(
     return store.read(tables.HOURLY_METRICS).join(actions, HOUR_KEY, "full").fillna({"action": "unchanged"})
 
 
+def recent_hourly_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The last seven days of ``hourly_metrics``, newest first. They are computed if the table was never built."""
+    store, start = Warehouse(spark, data_dir, work_dir), week_start(as_of)
+    hours = store.read(tables.HOURLY_METRICS) if store.exists(tables.HOURLY_METRICS) else current_hours(store, start)
+    return hours.where(F.col("hour_start") >= start).orderBy(F.desc("hour_start"), "asset")
+
+
 def hourly_metrics_all_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hourly sentiment beside every tick of the hour, not just the last."""
     store = Warehouse(spark, data_dir, work_dir)

@@ -30,6 +30,8 @@ def _hourly_metrics(scores: str, ticks: str) -> str:
 
 HOURLY_METRICS_REBUILD = _hourly_metrics(SCORES, USABLE_TICKS)
 
+RECENT_HOURLY_METRICS = f"SELECT * FROM ({HOURLY_METRICS_REBUILD}) WHERE hour_start >= {WEEK_START}"
+
 HOURLY_METRICS_ALL_TICKS = f"""
 SELECT s.*, price, tick_time FROM ({_hourly_sentiment(SCORES)}) s LEFT JOIN ({USABLE_TICKS}) USING (asset, hour_start)
 """
@@ -50,7 +52,8 @@ FROM earlier e FULL JOIN later l USING (asset, hour_start) LEFT JOIN touched USI
 """
 
 PUBLISH_TIME_HOURLY_SENTIMENT = f"""
-WITH listed AS (SELECT url AS article_url, min({plain_time("published_at")}) AS listed_at FROM news_articles GROUP BY 1),
+WITH
+listed AS (SELECT url AS article_url, min({plain_time("published_at")}) AS listed_at FROM news_articles GROUP BY 1),
 posted AS (SELECT {POST_LINK} AS article_url, {utc("min(created_at)")} AS posted_at FROM social_posts GROUP BY 1)
 SELECT asset, date_trunc('hour', coalesce(listed_at, posted_at, scored_at)) AS hour_start, count(*) AS article_count,
        count(coalesce(listed_at, posted_at)) AS redated, avg(overall_sentiment) AS avg_sentiment

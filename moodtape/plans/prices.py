@@ -6,7 +6,7 @@ from moodtape.functions.numbers import percent_change
 from moodtape.functions.scores import has_score
 from moodtape.operators import prices
 from moodtape.operators.interest import interest_spikes
-from moodtape.session import concurrently, materialize
+from moodtape.session import concurrently, materialized
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
 
@@ -21,12 +21,12 @@ def price_ticks_typed_load(spark: SparkSession, data_dir: str, work_dir: str | N
     Returns every distinct tick with its verdict.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    ticks = materialize(prices.typed_ticks(store.read(tables.PRICE_TICKS)), "typed-ticks")
-    typed, quarantined = concurrently(
-        spark,
-        lambda: store.replace(tables.TYPED_TICKS, ticks.where("verdict = 'ok'")),
-        lambda: store.replace(tables.QUARANTINED_TICKS, ticks.where("verdict != 'ok'")),
-    )
+    with materialized(prices.typed_ticks(store.read(tables.PRICE_TICKS)), "typed-ticks") as ticks:
+        typed, quarantined = concurrently(
+            spark,
+            lambda: store.replace(tables.TYPED_TICKS, ticks.where("verdict = 'ok'")),
+            lambda: store.replace(tables.QUARANTINED_TICKS, ticks.where("verdict != 'ok'")),
+        )
     return typed.unionByName(quarantined)
 
 

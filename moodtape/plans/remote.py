@@ -20,7 +20,7 @@ from moodtape.operators.frontier import url_frontier
 from moodtape.operators.inference import RateLimit
 from moodtape.plans.score import purge_failures, store_outcomes
 from moodtape.plans.urls import SOURCES, closed_urls, offered_urls
-from moodtape.session import materialize
+from moodtape.session import materialize, materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.model import Model
@@ -53,12 +53,13 @@ def live_page_fetch(
     )
     plan = pending = store.replace(tables.FETCH_PLAN, plan, label)
 
-    waves = []
+    waves = [store.read(tables.PAGE_CAPTURES).limit(0)]
     for try_no in range(fetching.MAX_TRIES):
-        captures = fetching.fetch(fetching.nth_tries(pending, try_no), fetchers, politeness)
-        waves.append(store.append(tables.PAGE_CAPTURES, captures, f"{label}-{try_no}"))
-        if waves[-1].isEmpty():
-            break
+        with materialized(fetching.nth_tries(pending, try_no), "requests") as requests:
+            if not (count := requests.count()):
+                break
+            captures = fetching.fetch(requests, count, fetchers, politeness)
+            waves.append(store.append(tables.PAGE_CAPTURES, captures, f"{label}-{try_no}"))
         pending = plan.join(scraping.usable_texts(waves[-1]).where("text is null"), "url", "left_semi")
     return reduce(DataFrame.union, waves)
 
@@ -71,7 +72,7 @@ def _ask_until_decided(store: Warehouse, requests: DataFrame, model: Model, limi
         if len(waves) == scoring.MAX_CALLS:
             break
         retries = materialize(scoring.due_retries(reduce(DataFrame.union, waves)), "retries")
-        articles, quota_errors = retries.selectExpr("count(*)", "max(quota_errors) filter (where setback = 'quota')").first()
+        articles, quota_errors = retries.selectExpr("count(*)", "max(if(setback = 'quota', quota_errors, 0))").first()
         if not articles:
             break
         if quota_errors:
@@ -103,11 +104,11 @@ def hosted_model_scoring(
         numbered = inference.scoring_requests(backlog, assets, store.read(tables.MODEL_REPLIES), rate_limit)
         requests = store.replace(tables.SCORING_REQUESTS, numbered, label)
 
-    portions, first_batch, last_batch = requests.selectExpr("max(portion) + 1", "min(batch_id)", "max(batch_id)").first()
+    portions, *batches = requests.selectExpr("max(portion) + 1", "min(batch_id)", "max(batch_id)").first()
     for number in range(portions or 0):
         portion, step = requests.where(F.col("portion") == number), f"{label}-{number}"
         store.once(step, partial(_ask_until_decided, store, portion, model, rate_limit, step))
 
     store.once(f"{label}-purge", partial(purge_failures, store))
-    calls = store.read(tables.MODEL_REPLIES).where(F.col("batch_id").between(first_batch, last_batch))
+    calls = store.read(tables.MODEL_REPLIES).where(F.col("batch_id").between(*batches))
     return store_outcomes(store, scoring.retry_outcomes(calls), label)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.scores import is_failed_scoring
 from moodtape.functions.times import run_label
 from moodtape.operators import scoring
+from moodtape.operators.lexicon import Lexicon, with_lexicon_scores
 from moodtape.operators.skew import lookup_join
 from moodtape.session import concurrently, materialize
 from moodtape.settings import AS_OF
@@ -64,6 +65,14 @@ def scoring_prompts(
     return scoring.prompt_batches(scoring_backlog(spark, data_dir, work_dir), batch_size)
 
 
+def lexicon_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, lexicon: Lexicon = Lexicon()
+) -> DataFrame:
+    """Provisional scores for the backlog from word lists, for when no model is at hand. Nothing is stored."""
+    articles = scoring.one_text_per_article(scoring_backlog(spark, data_dir, work_dir))
+    return with_lexicon_scores(articles, "article_text", lexicon).drop("article_text")
+
+
 def reply_cleanup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every model reply without its code fence and with common JSON slips repaired."""
     return scoring.cleaned_replies(Warehouse(spark, data_dir, work_dir).read(tables.MODEL_REPLIES))
@@ -72,7 +81,7 @@ def reply_cleanup(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def reply_parse(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, zero_is_missing: bool = False
 ) -> DataFrame:
-    """Every model reply judged ``ok``, ``unusable`` or ``invalid``, with the scores of the good ones."""
+    """Every model reply marked ``ok``, ``unusable`` or ``invalid``, with the scores of the good ones."""
     calls = Warehouse(spark, data_dir, work_dir).read(tables.MODEL_REPLIES).where("reply is not null")
     return scoring.parse_replies(calls.select("call_id", "reply"), zero_is_missing).drop("reply")
 

@@ -1,20 +1,46 @@
 """What the jobs of ``score`` return, in DuckDB SQL."""
 
+from moodtape.operators.lexicon import ASPECT_CUES, NEGATIVE, POSITIVE
 from moodtape.plans.common_sql import IS_GOOD_SCORE, SCORES, json_object, strip, url_domain, utc
 from moodtape.settings import ASPECTS
 
+_NO_ASPECTS = ", ".join(f"{name}: {{sentiment: NULL, relevant: false}}" for name in ASPECTS)
+
 FAILED_SENTIMENT_PURGE = f"""
 SELECT article_url, asset, scored_at, model_version, overall_sentiment, confidence_score
 FROM ({SCORES}) WHERE {IS_GOOD_SCORE}
 """
 
 SCORING_BACKLOG = f"""
-SELECT url AS article_url, text AS article_text, url IN (SELECT s.article_url FROM article_sentiments s) AS failed_before
+SELECT url AS article_url, text AS article_text,
+       url IN (SELECT s.article_url FROM article_sentiments s) AS failed_before
 FROM url_text
 WHERE success = 'True' AND text IS NOT NULL
   AND url NOT IN (SELECT s.article_url FROM article_sentiments s WHERE {IS_GOOD_SCORE})
 """
 
+
+def _hits(vocabulary: tuple[str, ...]) -> str:
+    return f"len(list_filter(tokens, lambda token: list_contains({list(vocabulary)}, lower(token))))"
+
+
+_ASPECTS_BY_CUES = ", ".join(
+    f"{name}: {{sentiment: if({_hits(cues)} > 0, overall_sentiment, NULL), relevant: {_hits(cues)} > 0}}"
+    for name, cues in ASPECT_CUES.items()
+)
+
+LEXICON_SCORING = rf"""
+SELECT article_url, (up - down) / (up + down + 2) AS overall_sentiment,
+       (up + down) / (up + down + 2) AS confidence_score, {{{_ASPECTS_BY_CUES}}} AS sentiment_aspects
+FROM (
+    SELECT *, {_hits(POSITIVE)} AS up, {_hits(NEGATIVE)} AS down
+    FROM (
+        SELECT article_url, regexp_extract_all(max(article_text), '[\pL\p{{Nd}}]+') AS tokens
+        FROM ({SCORING_BACKLOG}) GROUP BY article_url
+    )
+)
+"""
+
 REPLY_CLEANUP = rf"""
 WITH stripped AS (
     SELECT call_id, {strip("reply")} AS text, string_split(text, chr(10)) AS lines, starts_with(text, '```') AS fenced
@@ -25,7 +51,8 @@ WITH stripped AS (
     FROM stripped
 )
 SELECT call_id, fenced,
-       regexp_replace(text, '[\n \t]', '', 'g').replace('}}{{', '}},{{').replace('""', '"').replace(',,', ',') AS cleaned
+       regexp_replace(text, '[\n \t]', '', 'g')
+           .replace('}}{{', '}},{{').replace('""', '"').replace(',,', ',') AS cleaned
 FROM unfenced
 """
 
@@ -59,8 +86,7 @@ SELECT call_id,
             ELSE 'unusable' END AS status,
        if(status = 'ok', least(1, greatest(-1, overall)), NULL) AS overall_sentiment,
        if(status = 'ok', least(1, greatest(-1, confidence)), NULL) AS confidence_score,
-       if(status = 'ok', aspects,
-          {{{", ".join(f"{name}: {{sentiment: NULL, relevant: false}}" for name in ASPECTS)}}}) AS sentiment_aspects
+       if(status = 'ok', aspects, {{{_NO_ASPECTS}}}) AS sentiment_aspects
 FROM scores
 """
 
@@ -117,9 +143,9 @@ FROM ({DECIDING_CALLS}) SEMI JOIN ({SCORING_BACKLOG}) USING (article_url)
 
 SENTIMENT_SCORING_RUN = f"""
 SELECT article_url, asset, {utc("called_at")} AS scored_at, if(success, model_version, 'failed') AS model_version,
-       if(success, overall_sentiment, NULL) AS overall_sentiment, if(success, confidence_score, NULL) AS confidence_score,
-       if(success, sentiment_aspects,
-          {{{", ".join(f"{name}: {{sentiment: NULL, relevant: false}}" for name in ASPECTS)}}}) AS sentiment_aspects,
+       if(success, overall_sentiment, NULL) AS overall_sentiment,
+       if(success, confidence_score, NULL) AS confidence_score,
+       if(success, sentiment_aspects, {{{_NO_ASPECTS}}}) AS sentiment_aspects,
        error_type
 FROM ({_BACKLOG_OUTCOMES}) WHERE turn = 1
 """

@@ -12,7 +12,7 @@ from moodtape.operators import scraping, texts
 from moodtape.operators.frontier import url_frontier
 from moodtape.operators.skew import lookup_join
 from moodtape.plans.urls import due_urls
-from moodtape.session import concurrently, materialize
+from moodtape.session import concurrently, materialize, materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.tables import Table
@@ -96,8 +96,9 @@ def scrape_run(
     source and ``as_of``; starting it again only finishes what is missing.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    urls = materialize(due_urls(store, source, as_of, limit), "frontier")
-    outcomes, changes = _store_batch(store, cascade_outcomes(store, urls), tables.URL_TEXT, run_label(source, as_of))
+    label = run_label(f"scrape-{source}", as_of)
+    with materialized(due_urls(store, source, as_of, limit), "frontier") as urls:
+        outcomes, changes = _store_batch(store, cascade_outcomes(store, urls), tables.URL_TEXT, label)
     return _with_strategy(outcomes.drop("known"), changes, "strategy_after")
 
 

@@ -57,7 +57,8 @@ FROM ({SCORED}) GROUP BY asset, score_date
 def _sweep(number: int) -> str:
     return f"""
     mood_{number} AS MATERIALIZED (
-        SELECT asset, score_date, avg(score - bias) AS mood FROM scores JOIN bias_{number - 1} USING (domain) GROUP BY ALL
+        SELECT asset, score_date, avg(score - bias) AS mood
+        FROM scores JOIN bias_{number - 1} USING (domain) GROUP BY ALL
     ), bias_{number} AS MATERIALIZED (
         SELECT domain, count(*) AS articles, avg(score) AS avg_sentiment, avg(score - mood) AS bias
         FROM scores JOIN mood_{number} USING (asset, score_date) GROUP BY domain

@@ -13,7 +13,8 @@ _STAGES = (
         "price_ticks": f"FROM price_ticks UNION ALL BY NAME ({PRICE_INGEST})",
         "news_articles": f"FROM news_articles UNION ALL BY NAME ({NEWS_INGEST})",
         "social_posts": (
-            f"SELECT * REPLACE ({utc('created_at')} AS created_at) FROM social_posts UNION ALL BY NAME ({SOCIAL_INGEST})"
+            f"SELECT * REPLACE ({utc('created_at')} AS created_at) FROM social_posts "
+            f"UNION ALL BY NAME ({SOCIAL_INGEST})"
         ),
     },
     {

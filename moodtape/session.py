@@ -1,14 +1,17 @@
 """Session set-up, the shared scratch folder and running independent writes side by side."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.sources.files import Folder, escape_glob
+
 T = TypeVar("T")
 
 DEFAULT_CONF = {
@@ -16,6 +19,12 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON may name a key twice, the last one counting. By default Spark calls that malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Loops and streams run the same stages again and again; these let them reuse the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,9 +56,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The result outlives any executor, has no lineage, and has a true size for choosing joins.
     """
+    return _write_and_read(rows, scratch_dir(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that nothing needs after the block; the folder made for them is removed."""
     path = scratch_dir(rows.sparkSession, purpose)
+    stored = _write_and_read(rows, path)
+    try:
+        yield stored
+    finally:
+        Folder(rows.sparkSession, path).remove()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -31,5 +31,5 @@ class Folder:
     def touch(self, name: str) -> None:
         self._system.createNewFile(self._to_path(self.path(name)))
 
-    def remove(self, name: str) -> None:
+    def remove(self, name: str = "") -> None:
         self._system.delete(self._to_path(self.path(name)), True)

@@ -7,12 +7,16 @@ from moodtape.settings import ASPECTS
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, and how jobs store it. Only a table with a ``key`` takes upserts."""
+    """A table's name and columns, and how jobs store it.
+
+    Only a table with a ``key`` takes upserts. ``sort_by`` orders each file, so that filters can skip most of it.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     format: str = "parquet"
 
 
@@ -153,6 +157,7 @@ HOURLY_METRICS = Table(
     "hourly_metrics",
     f"{_HOUR}, avg_sentiment double, price_sentiment double, article_count bigint, price double",
     key=("asset", "hour_start"),
+    sort_by=("hour_start",),
 )
 HOURLY_CHANGES = Table("hourly_changes", f"{HOURLY_METRICS.ddl}, action string")
 LIVE_HOURLY_SENTIMENT = Table(
@@ -160,11 +165,13 @@ LIVE_HOURLY_SENTIMENT = Table(
     f"{_HOUR}, article_count bigint, "
     + ", ".join(f"{name}_sentiment double, {name}_count bigint" for name in ("avg", *ASPECTS)),
     key=("asset", "hour_start"),
+    sort_by=("hour_start",),
 )
 LIVE_HOURLY_METRICS = Table(
     "live_hourly_metrics",
     f"{HOURLY_METRICS.ddl}, avg_count bigint, price_count bigint, tick_time timestamp",
     key=("asset", "hour_start"),
+    sort_by=("hour_start",),
 )
 DAILY_TALLIES = Table(
     "daily_tallies",

@@ -9,8 +9,8 @@ and a table is its input plus its parts. ``last`` numbers the write. The part ta
 everything numbered from ``first`` on, the input being number 0; so an append has ``first == last``
 and a snapshot has ``first == 0``.
 
-A part counts once Spark has marked it with ``_SUCCESS``. A job that stops midway therefore leaves
-the old table whole, and a write whose label has already succeeded is not made again. Each table
+A part counts only once it is marked complete. A job that stops midway therefore leaves the old
+table whole, and a write whose label has already succeeded is not made again. Each table
 may have one writer at a time.
 """
 
@@ -34,10 +34,10 @@ FORMAT_OPTIONS = {
     "csv": {"timeZone": "UTC", "header": "true", "multiLine": "true", "escape": '"'},
 }
 
-WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+# The empty file that is added to a part last.
+COMPLETE = "_COMPLETE"
 
 # In a table with a key, a row with this flag set deletes the row of the same key.
 DELETED = "deleted"
@@ -61,8 +61,6 @@ class Warehouse:
         self.work = Folder(spark, work_dir or scratch_dir(spark, "work"))
         if not self.data.exists():
             raise FileNotFoundError(f"no data folder at {data_dir}")
-        # JSON may name a key twice, the last one counting. By default Spark calls that malformed.
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def exists(self, table: Table) -> bool:
         return bool(self._input_format(table) or self.live_parts(table))
@@ -140,7 +138,7 @@ class Warehouse:
         return live
 
     def _finished_parts(self, table: Table) -> list[Part]:
-        return _parts([marker.removesuffix("/_SUCCESS") for marker in self.work.glob(f"{table.name}/*/_SUCCESS")])
+        return _parts([marker.rpartition("/")[0] for marker in self.work.glob(f"{table.name}/*/{COMPLETE}")])
 
     def _last_rewrite(self, table: Table, rule: str) -> int:
         return max((part.last for part in self._finished_parts(table) if part.label.startswith(f"{rule}.")), default=0)
@@ -168,17 +166,23 @@ class Warehouse:
         name = f"{number if first is None else first:08d}-{number:08d}-{label or uuid4().hex}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        path = self.work.path(f"{table.name}/{name}")
+        new_folder = f"{table.name}/{name}"
+        path = self.work.path(new_folder)
         rows = _conform(rows, table)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.sort_by)
         options = FORMAT_OPTIONS[table.format] | WRITE_OPTIONS
         rows.write.save(path, table.format, "errorifexists", list(table.partition_by), **options)
 
         stored = self._read_parts(table, _parts([path])).drop(DELETED)
         if keep_empty or not stored.isEmpty():
+            self.work.touch(f"{new_folder}/{COMPLETE}")
             return stored
-        self.work.remove(f"{table.name}/{name}")
+        # Asking beforehand whether there are rows would compute them twice. This call made the folder,
+        # and no reader has seen it.
+        self.work.remove(new_folder)
         return self._empty(table).drop(DELETED)
 
     def _input_format(self, table: Table) -> str | None:

@@ -10,7 +10,7 @@ from moodtape.operators import feeds, frontier, scoring, texts
 from moodtape.plans.score import recorded_outcomes, store_outcomes
 from moodtape.plans.scrape import cascade_outcomes
 from moodtape.plans.urls import SOURCES, closed_urls
-from moodtape.session import concurrently, materialize
+from moodtape.session import concurrently, materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
@@ -57,10 +57,10 @@ def stream_feed_ingest(
         return store.append(table, to_rows(polls), label)
 
     def load(batch: DataFrame, label: str) -> None:
-        polls = materialize(feeds.distinct_polls(batch, store.read(tables.LOADED_POLLS)), "polls")
-        counts = _rows_per_poll(concurrently(spark, *(partial(load_feed, feed, polls, label) for feed in FEEDS)))
-        ledger = polls.join(counts, ["poll_id", "feed", "asset"], "left").fillna({"rows_written": 0})
-        store.append(tables.LOADED_POLLS, ledger, label)
+        with materialized(feeds.distinct_polls(batch, store.read(tables.LOADED_POLLS)), "polls") as polls:
+            counts = _rows_per_poll(concurrently(spark, *(partial(load_feed, feed, polls, label) for feed in FEEDS)))
+            ledger = polls.join(counts, ["poll_id", "feed", "asset"], "left").fillna({"rows_written": 0})
+            store.append(tables.LOADED_POLLS, ledger, label)
 
     _adopt_loaded_polls(store)
     landed = store.stream(tables.FEED_POLLS, max_files).where(F.col("feed").isin(*FEEDS))
@@ -110,8 +110,9 @@ def stream_enrich(
                     when error_type is null then 'scored' else 'failed' end"""
 
     def enrich(offers: DataFrame, label: str) -> None:
-        urls = materialize(frontier.url_frontier(offers, *closed_urls(store), store.read(tables.ENRICHED_URLS)), "urls")
-        scraped = store.replace(tables.SCRAPE_OUTCOMES, cascade_outcomes(store, urls), label)
+        due = frontier.url_frontier(offers, *closed_urls(store), store.read(tables.ENRICHED_URLS))
+        with materialized(due, "frontier") as urls:
+            scraped = store.replace(tables.SCRAPE_OUTCOMES, cascade_outcomes(store, urls), label)
         articles = scraped.where("success").selectExpr("url as article_url")
         _, scored = concurrently(
             spark,

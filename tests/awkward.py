@@ -19,7 +19,7 @@ URLS = [
     "https://awww.b.test",
     "http://someone@WWW.c.test:8080/p?q",
     "https://[::1]/x",
-    "https://b.test/￿",
+    "https://b.test/\uffff",
     "https://b.test/\U0001f600",
     "ftp://files.test/x",
     "http://[broken/x",
@@ -35,14 +35,14 @@ BODIES = [
     page("Fish &amp;amp; chips &lt;b&gt; &#233;&#x1F600;&nbsp;&copy; and more words"),
     page("é" * 25),
     page("é" * 24),
-    f"<BODY><script>'</p><article>'</script><MAIN id=x><header>Top</header>{STORY}<BR/>Next  line<aside>Ad",
+    f"<BODY><script>'</p><article>'</script><MAIN id=x><header>Top</header>{STORY}<BR/>Next\u2003 line<aside>Ad",
     f"<body>1 < 2 <p>{STORY}\r\n\r\n <navbar>kept</navbar></p> 3 <",
     f"<!-- <article> --><article></article><main>{STORY}</main>",
     "x" * 25,
     "x" * 26,
     "x" * 1000,
     "é" * 501,
-    " " * 600,
+    "\u00a0" * 600,
     f"<style>{STORY * 30}",
     "",
     None,
@@ -53,7 +53,7 @@ REPLIES = [
     f"```json\n{GOOD_REPLY}\n```",
     f"```\n{GOOD_REPLY}",
     f"```{GOOD_REPLY}```",
-    f" {GOOD_REPLY.replace(',', ',,')}\r\n",
+    f"\u00a0{GOOD_REPLY.replace(',', ',,')}\r\n",
     '{"sentiment": "-1.7", "confidence": 3, "aspects": {"price": {"sentiment": 2.5, "relevant": true}}}',
     '{"overall_sentiment": 0, "confidence_score": 0, "aspects": {"adoption": {"relevant": true}}}',
     '{"overall_sentiment": 0.1, "confidence_score": 1, "aspects": {"price": {"sentiment": null, "relevant": true}}}',
@@ -84,7 +84,8 @@ ISO_TIMES = ["2024-01-30T10:00:00Z", "2024-01-30T01:15:00.250+05:30", "2024-01-3
 def _polls(draw: Random) -> list[dict]:
     def article() -> dict | None:
         fields = {"source": draw.choice([{"name": "Wire"}, {}, None]), "title": "T", "extra": [1]}
-        return draw.choice([None, *[{**fields, "url": draw.choice(URLS[::9]), "publishedAt": draw.choice(ISO_TIMES)}] * 6])
+        fields |= {"url": draw.choice(URLS[::9]), "publishedAt": draw.choice(ISO_TIMES)}
+        return draw.choice([None, *[fields] * 6])
 
     def status() -> dict | None:
         content = ["<p>#<span>x</span> a &amp;lt; b<!-- > --> 1 < 2</p>", "&nbsp;<br>", "  plain  text ", None]
@@ -100,8 +101,8 @@ def _polls(draw: Random) -> list[dict]:
         return draw.choice([None, {}, *[fields] * 6])
 
     def point() -> dict | None:
-        fields = {"datetime": draw.choice(PLAIN_TIMES + BAD_PLAIN_TIMES), "value": draw.choice([7, 8.5, "9", None, True])}
-        return draw.choice([None, *[{**fields, "isPartial": True}] * 9])
+        time, value = draw.choice(PLAIN_TIMES + BAD_PLAIN_TIMES), draw.choice([7, 8.5, "9", None, True])
+        return draw.choice([None, *[{"datetime": time, "value": value, "isPartial": True}] * 9])
 
     broken = ['{"data": {"amount": "1"', '{"articles": []} x', "{'points': []}", '{"statuses": [],}', "[]", "", None]
     hollow = [{}, {"data": 1, "articles": {}, "statuses": "none"}, {"data": {"amount": ""}, "articles": []}]
@@ -161,9 +162,10 @@ def _posts(draw: Random) -> list[dict]:
 
 
 def _ticks(draw: Random) -> list[dict]:
+    levels = {"zorvyx": ["99", "100.5", "101", "0103.25"], "c++": ["0.1"], "ticks-only": ["1", "2"]}
     ticks = [
         make.tick(at(hour, minutes=draw.choice([0, 30, 30, 59.99999999])), draw.choice(prices), asset)
-        for asset, prices in (("zorvyx", ["99", "100.5", "101", "0103.25"]), ("c++", ["0.1"]), ("ticks-only", ["1", "2"]))
+        for asset, prices in levels.items()
         for hour in range(-400, 26)
         if not -300 < hour < -120 and draw.random() > 0.07
         for _ in range(draw.choice([1, 1, 3]))
@@ -260,7 +262,8 @@ def _batches(draw: Random) -> list[dict]:
 
     def source() -> dict:
         name = draw.choice(["", "unknown", 'qu"ote\\é', None, *"abcdefghijklmnopqrstuv"])
-        return {"source": name, "success_rate": 0.0 if name == "a" else draw.choice([0.0, 1 / 3, 0.5, 0.75, 1e-5, None])}
+        rate = 0.0 if name == "a" else draw.choice([0.0, 1 / 3, 0.5, 0.75, 1e-5, None])
+        return {"source": name, "success_rate": rate}
 
     return [
         make.batch(

@@ -62,7 +62,8 @@ def test_stored_sketches_answer_a_longer_period(spark, crowded_dir, work_dir):
 
 
 def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, data):
-    estimated, exact = rows_of(sentiment.approx_scoring_delay_quantiles(spark, data)), dict(sql_rows(data, EXACT_DELAYS))
+    estimated = rows_of(sentiment.approx_scoring_delay_quantiles(spark, data))
+    exact = dict(sql_rows(data, EXACT_DELAYS))
     assert {row[0]: row[1] for row in estimated} == {asset: len(delays) for asset, delays in exact.items()}
     for asset, count, *quantiles in estimated:
         assert quantiles == sorted(quantiles)
@@ -86,4 +87,5 @@ def test_heavy_domains(spark, data):
 
 def test_a_heavy_domain_that_comes_first_is_not_forgotten(spark):
     urls = spark.range(400_000, numPartitions=10).selectExpr("concat('//', if(id < 4000, -1, id)) as article_url")
-    assert_heavy_domains(rows_of(quality.heavy_domains(urls)), Counter({"-1": 4000, **dict.fromkeys(range(396_000), 1)}))
+    exact = Counter(str(-1 if n < 4000 else n) for n in range(400_000))
+    assert_heavy_domains(rows_of(quality.heavy_domains(urls)), exact)

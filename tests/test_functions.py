@@ -53,9 +53,9 @@ def test_times_must_be_real_and_in_their_exact_form(check):
 
 
 def test_iso_times_are_converted_to_utc(check):
-    spellings = ["2024-01-30T00:00:00Z", "2024-01-29T19:00:00-05:00", "2024-01-30T05:30+0530", "2024-01-30T01:00:00.0+01"]
+    spellings = ["2024-01-30T00:00Z", "2024-01-29T19:00:00-05:00", "2024-01-30T05:30+0530", "2024-01-30T01:00:00.0+01"]
     unreadable = ["2024-01-30T00:00:00", "2024-01-30T00:00:00+99:00", "yesterday", ""]
-    check(times.parse_iso_time("value"), {**dict.fromkeys(spellings, datetime(2024, 1, 30)), **dict.fromkeys(unreadable)})
+    check(times.parse_iso_time("value"), dict.fromkeys(spellings, datetime(2024, 1, 30)) | dict.fromkeys(unreadable))
 
 
 def test_formatting_and_truncating_ignore_the_session_zone(check):
@@ -110,8 +110,8 @@ def test_keywords_are_not_patterns(check):
 def test_entities_are_decoded_once(check):
     cases = {
         "&amp;lt; &#38;gt; &&lt;": "&lt; &gt; &<",
-        "&#233;&#XE9;&#x0001F600;&#65279;": "éé\U0001f600﻿",
-        "&#0;&#xD800;&#1114112;&#99999999999999999999;": "�" * 4,
+        "&#233;&#XE9;&#x0001F600;&#65279;": "éé\U0001f600\ufeff",
+        "&#0;&#xD800;&#1114112;&#99999999999999999999;": "\ufffd" * 4,
         "&copy; &AMP; &lt &#; lt; &": "&copy; &AMP; &lt &#; lt; &",
     }
     check(html.decode_entities("value"), cases)
@@ -140,7 +140,7 @@ def test_article_html(check):
         "<navbar>kept</navbar><pre>too</pre>": "kepttoo",
         "a <p>\t b&nbsp; c\r\n<br/>\n<h6>d</h6><b>e</b>f": "a\nb c\nd\nef",
         "1 < 2 <p> 3 <> 4 &lt;p&gt; <": "1 3 4 <p> <",
-        "a b   \n c&#10;d": "a b\nc\nd",
+        "a\u2028b \u00a0 \n c&#10;d": "a b\nc\nd",
         " ": None,
         None: None,
     }
@@ -160,7 +160,7 @@ def test_only_one_whole_object_is_well_formed(check):
 
 def test_reply_cleanup(check):
     cases = {
-        ' ```json\n{"a": 1}\n``` ': '{"a":1}',
+        ' ```json\n{"a": 1}\n```\u00a0': '{"a":1}',
         '```\n{"a": 1}': '{"a":1}',
         "```\n{\n1\n}": "{1",
         '```{"a": 1}```': None,

@@ -68,16 +68,18 @@ def test_urls_are_fetched_only_as_far_as_needed_even_across_a_restart(spark, tmp
         remote.live_page_fetch(spark, data, work_dir, **options)
     captures = remote.live_page_fetch(spark, data, work_dir, **options)
 
-    once_each = {f"{name} http://app/": 1 for name in STRATEGIES}
-    assert log.counts() == {"requests http://plain/": 1, "requests http://busy/": 3, "trafilatura http://down/": 3, **once_each}
+    once_each = dict.fromkeys(["requests http://plain/", *(f"{name} http://app/" for name in STRATEGIES)], 1)
+    assert log.counts() == {"requests http://busy/": 3, "trafilatura http://down/": 3, **once_each}
     assert len(set(rows_of(captures, "capture_id"))) == captures.count() == 8
-    assert rows_of(captures.where("error like 'TimeoutError%' and status_code is null"), "attempt") == [(1,), (2,), (3,)]
+    unanswered = captures.where("error like 'TimeoutError%' and status_code is null")
+    assert rows_of(unanswered, "attempt") == [(1,), (2,), (3,)]
     texts = scrape.social_scrape_run(spark, data, work_dir)
     assert rows_of(texts, "domain", "scraping_method") == [("app", "selenium"), ("plain", "requests")]
 
 
 def test_a_site_split_into_lanes_still_gets_its_pauses(spark, tmp_path):
-    data = write_tables(tmp_path, news_articles=[listing(f"http://{host}/{n}") for host in ("big", "BIG:80") for n in range(9)])
+    urls = [f"http://{host}/{n}" for host in ("big", "BIG:80") for n in range(9)]
+    data = write_tables(tmp_path, news_articles=list(map(listing, urls)))
     politeness = Politeness(pause_s=0.1, urls_per_lane=6)
     captures = remote.live_page_fetch(spark, data, politeness=politeness, fetchers=made_up_web(RequestLog(tmp_path)))
     times = [time for (time,) in rows_of(captures, "captured_at")]

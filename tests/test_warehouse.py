@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from moodtape.session import scratch_dir
 from moodtape.sources.tables import Table
-from moodtape.sources.warehouse import Warehouse
+from moodtape.sources.warehouse import COMPLETE, Warehouse
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -61,9 +61,9 @@ def test_a_write_that_fails_midway_leaves_the_old_table(store, rows):
     assert rows_of(store.replace(LOG, rows(("ok", 1)), "run")) == rows_of(store.read(LOG)) == [("ok", 1)]
 
 
-def test_files_without_a_success_marker_are_ignored(store, rows):
+def test_files_that_are_not_marked_complete_are_ignored(store, rows):
     store.append(LOG, rows(("torn", 1)))
-    next(Path(store.work.root).rglob("_SUCCESS")).unlink()
+    next(Path(store.work.root).rglob(COMPLETE)).unlink()
     assert store.read(LOG).count() == 2
 
 
@@ -116,6 +116,7 @@ def test_scratch_space_on_a_cluster_must_be_shared():
     def cluster(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert scratch_dir(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/moodtape-x-")
+    path = scratch_dir(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x")
+    assert path.startswith("hdfs:///shared/moodtape-x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(cluster({}), "x")

@@ -6,7 +6,7 @@ from moodtape import cli
 from moodtape.plans import health_sql, index_sql, workflows, workflows_sql
 from moodtape.sources import tables
 from moodtape.sources.model import ChatEndpoint
-from moodtape.sources.warehouse import Warehouse
+from moodtape.sources.warehouse import COMPLETE, Warehouse
 from tests.builders import Stopped, at
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -36,7 +36,7 @@ def test_a_run_that_is_stopped_twice_ends_like_an_unbroken_one(spark, awkward_di
     assert_matches_sql(result, awkward_dir, workflows_sql.FEEDS_TO_METRICS_RUN)
     for table in CHAIN_TABLES:
         assert_rows(resumed.read(table), rows_of(unbroken.read(table)))
-    assert len(resumed.work.glob("*/*/_SUCCESS")) == len(unbroken.work.glob("*/*/_SUCCESS"))
+    assert len(resumed.work.glob(f"*/*/{COMPLETE}")) == len(unbroken.work.glob(f"*/*/{COMPLETE}"))
 
 
 def test_a_dashboard_refresh_replaces_every_data_set(spark, awkward_dir, empty_dir, work_dir):
