@@ -15,7 +15,10 @@ CONTAINERS = ("article", "main", "body")
 FURNITURE = ("nav", "header", "footer", "aside", "form")
 BLOCKS = ("p", "div", "br", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6")
 
-_TAG_END = r"(?=[\s/>])[^>]*+>"
+# A "<" that nothing closes is text, and so is all that follows. Patterns take that rest in one step,
+# because searching it for a ">" again at every "<" would let a hostile page stall its task.
+_UNCLOSED = r"<[^>]*\z"
+
 _REFERENCE = rf"\A({'|'.join(ENTITIES)}|#\d+|#[xX]\p{{XDigit}}+);"
 
 
@@ -55,29 +58,35 @@ def html_to_text(html: ColumnOrName) -> Column:
     return F.concat_ws(" ", F.array_remove(F.transform(F.array_remove(pieces, ""), to_text), ""))
 
 
-def _until(tag: str) -> str:
-    """Pattern for everything up to the next tag that starts like ``tag``, or the end. It never backtracks."""
-    return f"(?:[^<]++|<(?!{tag}{_TAG_END}))*+"
+def _named(*names: str) -> str:
+    """Pattern for one of the tag names, in any case and not as the start of a longer name."""
+    return rf"(?i:{'|'.join(names)})(?=[\s/>])"
+
+
+def _until(name: str) -> str:
+    """Pattern for everything up to the next tag of that name, or the end."""
+    return f"(?>[^<]*(?:<(?!{_named(name)})[^<]*|{_UNCLOSED})*+)"
 
 
-def _element(names: tuple[str, ...]) -> str:
-    """Pattern for an element after its ``<``: up to the next closing tag of its name, or the end."""
+def _without(markup: ColumnOrName, names: tuple[str, ...], comments: bool = False) -> Column:
+    """Remove the named elements, leftmost first; each runs to the next closing tag of its name, or the end."""
     inside = _until(r"/\1")
-    return f"({'|'.join(names)}){_TAG_END}{inside}(?:<[^>]*+>)?"
+    element = f"<({_named(*names)})[^>]*>{inside}(?:<[^>]*>)?"
+    comment = r"|<!--.*?(?:-->|\z)" if comments else ""
+    return F.regexp_replace(markup, f"(?s)(?=<)(?:{element}{comment}|(?=<{_named(*names)})({_UNCLOSED}))", "$2")
 
 
 def _main_content(page: Column) -> Column:
     """The inside of the most specific container, or the whole page if it has none."""
-    insides = "|".join(f"{_until(name)}<[^>]*+>({_until('/' + name)})" for name in CONTAINERS)
+    insides = "|".join(f"{_until(name)}<[^>]*>({_until('/' + name)})" for name in CONTAINERS)
     whichever_matched = "".join(f"${group + 1}" for group in range(len(CONTAINERS)))
-    return F.regexp_replace(page, rf"(?is)\A(?:{insides}).*", whichever_matched)
+    return F.regexp_replace(page, rf"(?s)\A(?:{insides}).*", whichever_matched)
 
 
 def _tags_to_lines(markup: Column) -> Column:
-    """Block tags become line feeds, by way of ``<>``, and other tags vanish. A ``<`` that nothing closes is text."""
-    block = rf"/?(?i:{'|'.join(BLOCKS)})(?=[\s/>])[^>]*+"
-    marked = F.regexp_replace(markup, rf"(<){block}(>)|<[^>]*+>|(<[^>]*+\z)", "$1$2$3")
-    return F.replace(marked, F.lit("<>"), F.lit("\n"))
+    """Block tags become line feeds, by way of ``<>``, and other tags vanish."""
+    tag = f"(?=<)(?:(<)/?{_named(*BLOCKS)}[^>]*(>)|<[^>]*>|({_UNCLOSED}))"
+    return F.replace(F.regexp_replace(markup, tag, "$1$2$3"), F.lit("<>"), F.lit("\n"))
 
 
 def _tidy_lines(text: Column) -> Column:
@@ -91,6 +100,5 @@ def _tidy_lines(text: Column) -> Column:
 
 def article_text(html: ColumnOrName) -> Column:
     """A page's article, one line per block, without code and page furniture. Null if it has none."""
-    page = F.regexp_replace(html, rf"<(?is:!--.*?(?:-->|\z)|{_element(CODE)})", "")
-    article = F.regexp_replace(_main_content(page), f"<(?i:{_element(FURNITURE)})", "")
+    article = _without(_main_content(_without(html, CODE, comments=True)), FURNITURE)
     return _tidy_lines(decode_entities(_tags_to_lines(article)))

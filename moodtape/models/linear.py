@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +68,9 @@ def fit(
         F.array_repeat(F.lit(0.0), len(terms)), *(F.expr("id" if logistic else "2 * id - 1") for _ in targets)
     )
     labelled = examples.select("features", *(F.col(target).cast("double") for target in targets)).union(prior)
-    training = labelled.withColumn("features", array_to_vector(F.col("features"))).persist()
+    # The assembler stores a vector sparsely if most of it is zero, as it is for a text.
+    vectors = labelled.select(array_to_vector(F.col("features")).alias("dense"), *targets)
+    training = VectorAssembler(inputCols=["dense"], outputCol="features").transform(vectors).drop("dense").persist()
 
     def fit_target(target: str) -> dict[str, float]:
         learner = LogisticRegression(tol=1e-4) if logistic else LinearRegression(solver="normal")

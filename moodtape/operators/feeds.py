@@ -21,7 +21,7 @@ from moodtape.functions.times import (
     to_utc_clock,
 )
 from moodtape.operators.ranking import top_per_group
-from moodtape.operators.skew import lookup_join
+from moodtape.operators.skew import lookup_join, without_seen
 from moodtape.operators.tuning import with_computed
 from moodtape.settings import NEUTRAL
 
@@ -59,9 +59,7 @@ def _entries(feed: str) -> Column:
 def distinct_polls(polls: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """One row per poll, leaving out those whose ``poll_id`` occurs in ``loaded``."""
     once = polls.dropDuplicates(["poll_id"])
-    if loaded is None:
-        return once
-    return once.join(loaded.select("poll_id").dropna().distinct(), "poll_id", "left_anti")
+    return once if loaded is None else without_seen(once, loaded, "poll_id")
 
 
 def _new_polls(polls: DataFrame, feed: str, loaded: DataFrame | None) -> DataFrame:

@@ -10,6 +10,7 @@ from moodtape.functions.scores import is_failed_scoring
 from moodtape.functions.times import in_utc, parse_plain_time
 from moodtape.functions.urls import is_valid_url, post_link, url_domain
 from moodtape.operators.ranking import in_batches
+from moodtape.operators.skew import without_seen
 from moodtape.operators.texts import is_scorable
 
 HORIZON = timedelta(hours=24)
@@ -38,10 +39,9 @@ def social_offers(posts: DataFrame, as_of: datetime | None) -> DataFrame:
 
 
 def _without(urls: DataFrame, closed: tuple[DataFrame, ...]) -> DataFrame:
-    """Both sides are distinct before they meet, so a URL with many copies is no hot key."""
     if not closed:
         return urls
-    return urls.join(reduce(DataFrame.union, (rows.select("url") for rows in closed)).distinct(), "url", "left_anti")
+    return without_seen(urls, reduce(DataFrame.union, (rows.select("url") for rows in closed)), "url")
 
 
 def url_frontier(offers: DataFrame, *closed: DataFrame, limit: int | None = None) -> DataFrame:

@@ -105,10 +105,10 @@ def reliability(metrics: DataFrame) -> DataFrame:
 
 def least_reliable(sources: DataFrame, limit: int = 20) -> DataFrame:
     """The rows of ``reliability`` with the lowest rates. Sources that never succeed are left out."""
-    order = [settled("success_rate"), "source"]
-    worst = sources.where(settled("success_rate") > 0).orderBy(*order).limit(limit)
-    place = F.row_number().over(Window.orderBy(*order))
-    return worst.select(place.alias("place"), "source", "success_percent", "tier")
+    rated = sources.select(settled("success_rate").alias("rate"), "source", "success_percent", "tier")
+    worst = rated.where("rate > 0").orderBy("rate", "source").limit(limit)
+    numbered = worst.select(F.posexplode(F.sort_array(F.collect_list(F.struct(*worst.columns)))))
+    return numbered.selectExpr("pos + 1 as place", "col.source", "col.success_percent", "col.tier")
 
 
 def health_alerts(metrics: DataFrame) -> DataFrame:

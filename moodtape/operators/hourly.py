@@ -14,21 +14,24 @@ from moodtape.functions.scores import aspect_score, has_score, is_failed_scoring
 from moodtape.functions.times import hour_start, in_utc, parse_plain_time
 from moodtape.functions.urls import post_link
 from moodtape.operators.prices import hourly_closes
-from moodtape.operators.series import HOUR_KEY
+from moodtape.operators.series import HOUR_KEY, since_earliest
 from moodtape.operators.skew import lookup_join
 
-SCORE_INPUTS = ["asset", "scored_at", "overall_sentiment", "sentiment_aspects"]
+SCORE_INPUTS = ["asset", "scored_at", "overall_sentiment", "sentiment_aspects", "model_version"]
 SENTIMENT_COLUMNS = [*HOUR_KEY, "avg_sentiment", "price_sentiment", "article_count"]
+METRIC_COLUMNS = [*SENTIMENT_COLUMNS, "price"]
 
 
 def hourly_sentiment(sentiments: DataFrame, aspects: Sequence[str] = ("price",), time: str = "scored_at") -> DataFrame:
     """Per asset and hour: the number of rows, failed ones too, and the mean overall and aspect scores.
 
-    Beside each mean ``X_sentiment`` stands ``X_count``, the number of scores behind it.
+    Beside each mean ``X_sentiment`` stands ``X_count``, the number of scores behind it. ``failed_count``
+    is the number of rows that the next purge will take away.
     """
     scores = {"avg": F.col("overall_sentiment"), **{name: aspect_score(name) for name in aspects}}
     return sentiments.groupBy("asset", hour_start(time).alias("hour_start")).agg(
         F.count("*").alias("article_count"),
+        F.count_if(is_failed_scoring()).alias("failed_count"),
         *(F.avg(score).alias(f"{name}_sentiment") for name, score in scores.items()),
         *(F.count(score).alias(f"{name}_count") for name, score in scores.items()),
     )
@@ -50,7 +53,8 @@ def hourly_metrics(sentiments: DataFrame, usable: DataFrame, with_quiet_hours: b
     Hours with ticks but no scores are left out, or with ``with_quiet_hours`` have a null ``article_count``.
     """
     how = "full" if with_quiet_hours else "left"
-    return hourly_sentiment(sentiments).join(hourly_closes(usable), HOUR_KEY, how).select(*SENTIMENT_COLUMNS, "price")
+    hours = hourly_sentiment(sentiments).join(hourly_closes(usable), HOUR_KEY, how)
+    return hours.select(*METRIC_COLUMNS, "failed_count")
 
 
 def metrics_per_tick(sentiments: DataFrame, usable: DataFrame) -> DataFrame:
@@ -71,34 +75,47 @@ def metrics_before(sentiments: DataFrame, usable: DataFrame, cutoff: datetime) -
     return hourly_metrics(sentiments.where(F.col("scored_at") < cutoff), usable.where(F.col("tick_time") < cutoff))
 
 
-def metrics_changes(stored: DataFrame, sentiments: DataFrame, recent_ticks: DataFrame, since: datetime) -> DataFrame:
-    """The hours of a table built at ``since`` that newer rows, and the purge of older failures, change.
+def stale_hours(stored: DataFrame, sentiments: DataFrame, recent_ticks: DataFrame, since: datetime) -> DataFrame:
+    """The hours that a table built at ``since`` has wrong: those with newer scores or ticks, or with failed rows.
 
-    Each comes with its new values and an ``action``: inserted, updated or deleted. ``recent_ticks``
-    need only start with the hour of ``since``, because earlier hours keep their stored close.
+    Each comes with its close as ``price`` if that is among ``recent_ticks``, which need only start with
+    the hour of ``since``.
     """
     since = in_utc(since)
-    is_new = F.col("scored_at") >= since
-    score_hours = sentiments.withColumn("hour_start", hour_start("scored_at"))
-    closes = hourly_closes(recent_ticks)
-    touched = (
-        score_hours.where(is_new | is_failed_scoring())
-        .select(HOUR_KEY)
-        .union(closes.where(F.col("tick_time") >= since).select(HOUR_KEY))
-        .distinct()
+    with_failures = stored.where("failed_count is distinct from 0").select(HOUR_KEY)
+    with_new_scores = sentiments.where(F.col("scored_at") >= since).select("asset", hour_start("scored_at"))
+    closes = hourly_closes(recent_ticks).withColumn("is_stale", F.col("tick_time") >= since)
+    return (
+        with_failures.union(with_new_scores)
+        .withColumn("is_stale", F.lit(True))
+        .unionByName(closes, allowMissingColumns=True)
+        .groupBy(HOUR_KEY)
+        .agg(F.bool_or("is_stale").alias("is_stale"), F.max("price").alias("price"))
+        .where("is_stale")
+        .drop("is_stale")
+    )
+
+
+def metrics_changes(stale: DataFrame, stored: DataFrame, sentiments: DataFrame, since: datetime) -> DataFrame:
+    """New values for the ``stale`` hours, without the scorings that failed before ``since``.
+
+    Each has an ``action``: inserted, updated or deleted. Nothing before the earliest of them is read.
+    """
+    surviving = since_earliest(sentiments, "scored_at", stale).where(
+        (F.col("scored_at") >= in_utc(since)) | ~is_failed_scoring()
     )
-    surviving = lookup_join(score_hours.where(is_new | ~is_failed_scoring()), touched, HOUR_KEY, "left_semi")
-    before = stored.selectExpr(*HOUR_KEY, "price as stored_price", "true as was_stored")
+    scores = lookup_join(surviving.withColumn("hour_start", hour_start("scored_at")), stale, HOUR_KEY, "left_semi")
+    before = stored.selectExpr(*HOUR_KEY, "price as old_price", "true as was_stored")
+    action = "case when article_count is null then 'deleted' when was_stored then 'updated' else 'inserted' end"
     return (
-        touched.join(hourly_sentiment(surviving), HOUR_KEY, "left")
-        .join(closes, HOUR_KEY, "left")
-        .join(before, HOUR_KEY, "left")
+        stale.join(hourly_sentiment(scores), HOUR_KEY, "left")
+        .join(since_earliest(before, "hour_start", stale), HOUR_KEY, "left")
         .where("was_stored or article_count is not null")
         .selectExpr(
             *SENTIMENT_COLUMNS,
-            "if(article_count is null, null, coalesce(price, stored_price)) as price",
-            "case when article_count is null then 'deleted' when was_stored then 'updated' else 'inserted' end "
-            "as action",
+            "if(article_count is null, null, coalesce(price, old_price)) as price",
+            "failed_count",
+            f"{action} as action",
         )
     )
 

@@ -10,7 +10,7 @@ from moodtape.functions.scores import FAILED_VERSION, is_failed_scoring
 from moodtape.functions.times import utc_date
 from moodtape.functions.urls import url_domain
 from moodtape.operators.ranking import in_batches, top_per_group
-from moodtape.operators.skew import lookup_join
+from moodtape.operators.skew import lookup_join, without_seen
 from moodtape.operators.texts import is_scorable
 from moodtape.operators.tuning import use_all_cores, with_computed
 from moodtape.settings import ASPECTS
@@ -43,8 +43,7 @@ def backlog(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
 def backlog_urls(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
     """The distinct URLs of the backlog. No text is shuffled."""
     scraped = texts.where(is_scorable()).selectExpr("url as article_url").distinct()
-    scored = sentiments.where(~is_failed_scoring()).select("article_url").distinct()
-    return scraped.join(scored, "article_url", "left_anti")
+    return without_seen(scraped, sentiments.where(~is_failed_scoring()), "article_url")
 
 
 def one_text_per_article(articles: DataFrame) -> DataFrame:

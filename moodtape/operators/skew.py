@@ -76,3 +76,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     lookups usually are.
     """
     return HotKeys(rows, on).join(lookup, how)
+
+
+def without_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, which are distinct in ``key``, whose key doesn't occur in ``seen``.
+
+    ``seen`` is made distinct before it is shuffled, so its copies of a key are no burden. If it is a
+    long history and ``rows`` are few, as in a micro-batch, it is only scanned for their keys.
+    """
+    seen = seen.select(key).where(F.isnotnull(key))
+    if not fits_broadcast(seen) and fits_broadcast(rows.select(key)):
+        seen = seen.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return rows.join(seen.distinct(), key, "left_anti")

@@ -10,6 +10,7 @@ from moodtape.operators import comovement, hourly
 from moodtape.operators.interest import with_interest
 from moodtape.operators.prices import usable_ticks
 from moodtape.operators.series import HOUR_KEY
+from moodtape.session import materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.warehouse import DELETED, Warehouse
@@ -34,7 +35,7 @@ def current_hours(store: Warehouse, from_hour: datetime | None = None, with_quie
 def hourly_metrics_rebuild(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace ``hourly_metrics``, each asset's hourly sentiment beside its closing price, and return it."""
     store = Warehouse(spark, data_dir, work_dir)
-    return store.replace(tables.HOURLY_METRICS, current_hours(store))
+    return store.replace(tables.HOURLY_METRICS, current_hours(store)).select(hourly.METRIC_COLUMNS)
 
 
 def hourly_metrics_upsert(
@@ -42,8 +43,9 @@ def hourly_metrics_upsert(
 ) -> DataFrame:
     """Bring ``hourly_metrics`` up to date, writing only the hours that have changed ``since`` it was built.
 
-    Later scores and ticks are added and earlier failed scorings dropped. If there is no table yet, it
-    is first built as it stood then. Returns every hour, before or after, with what happened to it.
+    Scores and ticks timed from then on are added, and earlier failed scorings dropped; rows that
+    arrive with older times are left to a rebuild. If there is no table yet, it is first built as it
+    stood then. Returns every hour, before or after, with what happened to it.
     """
     store = Warehouse(spark, data_dir, work_dir)
     sentiments, ticks = store.read(tables.ARTICLE_SENTIMENTS), store.read(tables.PRICE_TICKS)
@@ -51,13 +53,14 @@ def hourly_metrics_upsert(
         store.replace(tables.HOURLY_METRICS, hourly.metrics_before(sentiments, usable_ticks(ticks), since))
 
     stored, label = store.read(tables.HOURLY_METRICS), run_label("upsert", since)
-    changes = hourly.metrics_changes(stored, sentiments, usable_ticks(ticks, floor_hour(since)), since)
-    changes = store.append(tables.HOURLY_CHANGES, changes, label)
+    recent_ticks = usable_ticks(ticks, floor_hour(since))
+    with materialized(hourly.stale_hours(stored, sentiments, recent_ticks, since), "stale-hours") as stale:
+        changes = store.append(tables.HOURLY_CHANGES, hourly.metrics_changes(stale, stored, sentiments, since), label)
     store.upsert(tables.HOURLY_METRICS, changes.withColumn(DELETED, F.col("action") == "deleted"), label)
     store.compact(tables.HOURLY_METRICS)
 
-    actions = changes.select(*HOUR_KEY, "action")
-    return store.read(tables.HOURLY_METRICS).join(actions, HOUR_KEY, "full").fillna({"action": "unchanged"})
+    after = store.read(tables.HOURLY_METRICS).select(hourly.METRIC_COLUMNS)
+    return after.join(changes.select(*HOUR_KEY, "action"), HOUR_KEY, "full").fillna({"action": "unchanged"})
 
 
 def recent_hourly_metrics(
@@ -66,7 +69,8 @@ def recent_hourly_metrics(
     """The last seven days of ``hourly_metrics``, newest first. They are computed if the table was never built."""
     store, start = Warehouse(spark, data_dir, work_dir), week_start(as_of)
     hours = store.read(tables.HOURLY_METRICS) if store.exists(tables.HOURLY_METRICS) else current_hours(store, start)
-    return hours.where(F.col("hour_start") >= start).orderBy(F.desc("hour_start"), "asset")
+    recent = hours.where(F.col("hour_start") >= start)
+    return recent.select(hourly.METRIC_COLUMNS).orderBy(F.desc("hour_start"), "asset")
 
 
 def hourly_metrics_all_ticks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

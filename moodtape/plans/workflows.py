@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.times import format_minute, run_label
 from moodtape.operators import health
 from moodtape.operators.comovement import with_trend_line
+from moodtape.operators.hourly import METRIC_COLUMNS
 from moodtape.plans import ingest, market, score, scrape
 from moodtape.plans.health import publish_report, reported_batches
 from moodtape.plans.index import weekly_index
@@ -41,7 +42,7 @@ def feeds_to_metrics_run(
 
     concurrently(spark, articles, partial(stage, ingest.price_ingest), partial(stage, ingest.trends_refresh))
     stage(market.hourly_metrics_rebuild)
-    return store.read(tables.HOURLY_METRICS)
+    return store.read(tables.HOURLY_METRICS).select(METRIC_COLUMNS)
 
 
 def _overview(store: Warehouse, as_of: datetime) -> DataFrame:

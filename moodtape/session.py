@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default encoding of times has no statistics, so filters on them couldn't skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON may name a key twice, the last one counting. By default Spark calls that malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Loops and streams run the same stages again and again; these let them reuse the compiled code.

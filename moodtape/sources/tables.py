@@ -25,6 +25,7 @@ ERROR_LIST = "array<struct<error_type: string, count: bigint>>"
 SOURCE_LIST = "array<struct<source: string, success_rate: double>>"
 
 _HOUR = "asset string, hour_start timestamp"
+_HOUR_METRICS = f"{_HOUR}, avg_sentiment double, price_sentiment double, article_count bigint, price double"
 _BATCH_TOTALS = "total_articles bigint, successful_scrapes bigint, failed_scrapes bigint, avg_processing_time double"
 
 # What remote services answered.
@@ -155,7 +156,7 @@ DIRECTION_WEIGHTS = Table("direction_weights", _WEIGHTS)
 
 HOURLY_METRICS = Table(
     "hourly_metrics",
-    f"{_HOUR}, avg_sentiment double, price_sentiment double, article_count bigint, price double",
+    f"{_HOUR_METRICS}, failed_count bigint",
     key=("asset", "hour_start"),
     sort_by=("hour_start",),
 )
@@ -169,7 +170,7 @@ LIVE_HOURLY_SENTIMENT = Table(
 )
 LIVE_HOURLY_METRICS = Table(
     "live_hourly_metrics",
-    f"{HOURLY_METRICS.ddl}, avg_count bigint, price_count bigint, tick_time timestamp",
+    f"{_HOUR_METRICS}, avg_count bigint, price_count bigint, tick_time timestamp",
     key=("asset", "hour_start"),
     sort_by=("hour_start",),
 )

@@ -68,14 +68,14 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes don't change the result. Without input it starts empty."""
         parts = self.live_parts(table)
-        if parts and parts[0].first == 0:
+        if parts and (parts[0].first == 0 or not self._input_format(table)):
             base, later = self._read_parts(table, parts[:1]), parts[1:]
         else:
             base, later = self._read_input(table), parts
-        if not later:
-            return base.drop(DELETED)
-        changes = self._read_parts(table, later)
-        return _apply_upserts(base, changes, table.key) if table.key else base.unionByName(changes)
+        if not table.key:
+            return base.unionByName(self._read_parts(table, later)) if later else base
+        rows = _apply_upserts(base, self._read_parts(table, later), table.key) if later else base
+        return rows.where(f"{DELETED} is not true").drop(DELETED)
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """The table's input files, present and future, as a stream of ``max_files`` at a time."""
@@ -96,7 +96,7 @@ class Warehouse:
         return self._write(table, rows, label, first=None, keep_empty=False)
 
     def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert, update or (with a true ``deleted`` column) delete by key, writing only these rows."""
+        """Insert, update or (with a true ``deleted`` column) delete by key. Each key may come once."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
         return self._write(table, rows, label, first=None, keep_empty=False)
@@ -204,7 +204,7 @@ class Warehouse:
         return self.spark.read.load(patterns, file_format, _stored_ddl(table), **FORMAT_OPTIONS[file_format])
 
     def _empty(self, table: Table) -> DataFrame:
-        return self._load(table, "parquet", []).limit(0)
+        return self.spark.sql(f"select inline(cast(array() as array<struct<{_stored_ddl(table)}>>)) limit 0")
 
 
 def _parts(paths: list[str]) -> list[Part]:
@@ -240,4 +240,4 @@ def _apply_upserts(base: DataFrame, changes: DataFrame, key: tuple[str, ...]) ->
     values = [F.max_by(name, part_number).alias(name) for name in changes.columns if name not in key]
     latest = changes.groupBy(*key).agg(*values)
     untouched = base.join(changes.select(*key), list(key), "left_anti")
-    return untouched.unionByName(latest.where(~F.col(DELETED))).drop(DELETED)
+    return untouched.unionByName(latest)

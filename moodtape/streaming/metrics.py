@@ -57,7 +57,7 @@ def stream_hourly_metrics(
     scores = store.stream(tables.ARTICLE_SENTIMENTS, max_files).select(hourly.SCORE_INPUTS)
     ticks = prices.usable_ticks(store.stream(tables.PRICE_TICKS, max_files))
     run_stream(store, "hourly-metrics", scores.unionByName(ticks, allowMissingColumns=True), fold, [table], every)
-    return store.read(table).where("article_count > 0").select(*hourly.SENTIMENT_COLUMNS, "price")
+    return store.read(table).where("article_count > 0").select(hourly.METRIC_COLUMNS)
 
 
 def stream_current_strategies(

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from moodtape.operators.series import since_earliest
+from moodtape.session import materialized
 from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
 
@@ -56,12 +57,9 @@ def fold_hours(store: Warehouse, table: Table, partial: DataFrame, combined: Seq
 
     Only stored hours from the batch's earliest on are read, and only the batch's own are shuffled.
     """
-    partial.persist()
-    try:
-        earliest = partial.agg(F.unix_seconds(F.min("hour_start"))).first()[0]
-        if earliest is not None:
-            recent = store.read(table).where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest)))
-            rows = recent.join(partial, list(table.key), "left_semi").unionByName(partial, allowMissingColumns=True)
-            store.upsert(table, rows.groupBy(*table.key).agg(*combined), label)
-    finally:
-        partial.unpersist()
+    if not store.exists(table):
+        store.upsert(table, partial.groupBy(*table.key).agg(*combined), label)
+        return
+    with materialized(partial, "hours") as hours:
+        stored = since_earliest(store.read(table), "hour_start", hours).join(hours, list(table.key), "left_semi")
+        store.upsert(table, stored.unionByName(hours).groupBy(*table.key).agg(*combined), label)

@@ -18,16 +18,18 @@ def _plain(value):
     return value
 
 
-def _sort_key(value):
+def _sort_key(value, decimals: int):
     if isinstance(value, (tuple, list)):
-        return (1, tuple(map(_sort_key, value)))
+        return (1, tuple(_sort_key(item, decimals) for item in value))
     if value is None:
         return (0,)
-    return (1, round(value + 1e-7 / 3, 5) if isinstance(value, float) else value)
+    # The odd offset keeps short decimal fractions away from the points at which rounding flips.
+    return (1, round(value + 1e-7 / 3, decimals) if isinstance(value, float) else value)
 
 
 def _in_order(rows):
-    return sorted(rows, key=_sort_key)
+    """Sorted coarsely first, so that noise in one column can't outweigh a real difference in a later one."""
+    return sorted(rows, key=lambda row: (_sort_key(row, 5), _sort_key(row, 10)))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

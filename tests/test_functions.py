@@ -2,12 +2,16 @@
 
 import sys
 from datetime import date, datetime, timedelta, timezone
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodtape.functions import html, json, numbers, replies, scores, text, times, urls
-from tests.builders import evaluate
+from moodtape.plans.scrape import article_text_extract
+from moodtape.plans.scrape_sql import ARTICLE_TEXT_EXTRACT
+from tests.builders import capture, evaluate, numbered, write_tables
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -147,9 +151,20 @@ def test_article_html(check):
     check(html.article_text("value"), cases)
 
 
+def test_article_html_agrees_with_its_sql_on_random_markup(spark, tmp_path):
+    names = ["script", "STYLE", "article", "Main", "body", "nav", "form", "p", "br", "h3", "b", "navbar", "pre"]
+    pieces = [form.format(name) for name in names for form in ("<{}>", "</{}>", "<{} a=b>", "</{}\n>")]
+    pieces += ["<!--x-->", "<!-- <p> -->", " ", "\n", "\xa0", "\r", "&amp;", "&#10;", "lt;", "&", "word", "é", ">"] * 4
+    draw = Random(1)
+    pages = [capture("u", "requests", body="".join(draw.choices(pieces, k=draw.randrange(30)))) for _ in range(3000)]
+    data = write_tables(tmp_path, page_captures=numbered("capture_id", pages))
+    assert_matches_sql(article_text_extract(spark, data), data, ARTICLE_TEXT_EXTRACT)
+
+
 def test_very_long_pages_are_extracted_whole(spark):
     pages = [f"<article>{'<p>word</p>' * 200_000}", f"a{' ' * 500_000}b", "<" * 300_000]
-    assert evaluate(spark, F.length(html.article_text("value")), pages) == [999_999, 3, 300_000]
+    pages.append("<script <main <nav <p x" * 100_000)
+    assert evaluate(spark, F.length(html.article_text("value")), pages) == [999_999, 3, 300_000, 2_300_000]
 
 
 def test_only_one_whole_object_is_well_formed(check):
