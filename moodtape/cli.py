@@ -4,9 +4,9 @@ Every job is a subcommand, and its keyword arguments are the options.
 """
 
 import argparse
-import dataclasses
 import inspect
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import is_dataclass
 from datetime import datetime
 from typing import get_args
 
@@ -56,37 +56,38 @@ def jobs() -> dict[str, Job]:
 def _options(target: Callable) -> Iterator[tuple[inspect.Parameter, type]]:
     """The parameters that can be given as text, or as a group of options for a dataclass's fields."""
     for parameter in inspect.signature(target).parameters.values():
-        if parameter.name in ("spark", "data_dir", "work_dir"):
-            continue
-        kind = ChatEndpoint if parameter.annotation is Model else parameter.annotation
+        kind = parameter.annotation
         if type(None) in get_args(kind):
             kind = get_args(kind)[0]
-        if kind is bool or kind in _FROM_TEXT or dataclasses.is_dataclass(kind):
+        if kind is Model:
+            kind = ChatEndpoint
+        if parameter.name not in ("data_dir", "work_dir") and (kind in (bool, *_FROM_TEXT) or is_dataclass(kind)):
             yield parameter, kind
 
 
-def _declare(parser: argparse.ArgumentParser, target: Callable, prefix: str = "") -> None:
+def _declare(parser: argparse.ArgumentParser, target: Callable, prefix: str = "", optional: bool = False) -> None:
     for parameter, kind in _options(target):
         flag = f"--{prefix}{parameter.name}".replace("_", "-")
-        if dataclasses.is_dataclass(kind):
-            _declare(parser, kind, f"{parameter.name}_")
+        if is_dataclass(kind):
+            _declare(parser, kind, f"{parameter.name}_", optional=parameter.default is None)
         elif kind is bool:
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction)
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=_FROM_TEXT[kind], required=True)
+            parser.add_argument(flag, type=_FROM_TEXT[kind], required=not optional)
         else:
-            parser.add_argument(flag, type=_FROM_TEXT[kind], default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, type=_FROM_TEXT[kind], help=f"default: {parameter.default}")
 
 
-def _values(arguments: argparse.Namespace, target: Callable, prefix: str = "") -> dict[str, object]:
-    return {
-        parameter.name: (
-            kind(**_values(arguments, kind, f"{parameter.name}_"))
-            if dataclasses.is_dataclass(kind)
-            else getattr(arguments, prefix + parameter.name)
-        )
-        for parameter, kind in _options(target)
-    }
+def _given(arguments: argparse.Namespace, target: Callable, prefix: str = "") -> dict[str, object]:
+    """The keyword arguments that the command line sets. All others keep their defaults."""
+    values = {}
+    for parameter, kind in _options(target):
+        if is_dataclass(kind):
+            if fields := _given(arguments, kind, f"{parameter.name}_"):
+                values[parameter.name] = kind(**fields)
+        elif (value := getattr(arguments, prefix + parameter.name)) is not None:
+            values[parameter.name] = value
+    return values
 
 
 def parse_command(argv: Sequence[str] | None = None) -> tuple[argparse.Namespace, dict[str, object]]:
@@ -102,7 +103,10 @@ def parse_command(argv: Sequence[str] | None = None) -> tuple[argparse.Namespace
         command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
         _declare(command, job)
     arguments = parser.parse_args(argv)
-    return arguments, _values(arguments, arguments.job)
+    try:
+        return arguments, _given(arguments, arguments.job)
+    except TypeError as incomplete_group:
+        parser.error(str(incomplete_group))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -68,8 +68,8 @@ def _with_features(articles: DataFrame, vocabulary: list[str]) -> DataFrame:
     """A word's feature is the square root of its share of the text, so that repeating it adds less and less."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     counted = counter.transform(_with_words(articles))
-    length = F.greatest(F.size("words"), F.lit(1))
-    features = F.transform(vector_to_array(F.col("counts")), lambda count: F.sqrt(count / length))
+    counts = vector_to_array(F.col("counts"))
+    features = F.transform(counts, lambda count: F.when(count > 0, F.sqrt(count / F.size("words"))).otherwise(0.0))
     return counted.select(*articles.columns, features.alias("features"))
 
 

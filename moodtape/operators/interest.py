@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.numbers import percent_change, settled
 from moodtape.functions.times import HOUR_MICROS, epoch_hour, from_utc_clock, hour_start
-from moodtape.operators.series import clock_hours, with_clock
+from moodtape.operators.series import with_clock
 
 
 def with_interest(
@@ -48,27 +48,36 @@ def with_interest(
     )
 
 
-def interest_spikes(
-    interest: DataFrame, closes: DataFrame, factor: float = 2.0, baseline_hours: int = 24, min_readings: int = 12
-) -> DataFrame:
-    """Readings of at least ``factor`` times the mean of the hours before, with the returns 6 and 24 hours on.
+def interest_spikes(interest: DataFrame, closes: DataFrame, factor: float = 2.0, min_readings: int = 12) -> DataFrame:
+    """Readings of at least ``factor`` times the mean of the 24 hours before, with the returns 6 and 24 hours on.
 
-    Readings and closes are both hourly, and share one partitioning by asset in place of three joins.
+    One shuffle stands in for three joins. Each asset and day is worked out on its own, with the readings
+    of the day before and the closes of the day after, so a densely observed asset is spread out too.
     """
     observed = from_utc_clock("observed_at")
+    own_day = F.floor(F.col("hour_no") / 24)
     readings = interest.withColumns({"micros": F.unix_micros(observed), "hour_no": epoch_hour(observed)})
-    timeline = readings.unionByName(with_clock(closes).select("asset", "hour_no", "price"), allowMissingColumns=True)
-    before = Window.partitionBy("asset").orderBy("micros").rangeBetween(-baseline_hours * HOUR_MICROS, -1)
-    close = {delay: F.max("price").over(clock_hours(delay, delay)) for delay in (0, 6, 24)}
-    is_spike = (settled("baseline") > 0) & (settled("interest") >= settled(F.col("baseline") * factor))
-    return (
-        timeline.select(
-            "asset",
-            "observed_at",
-            "interest",
-            F.when(F.count("interest").over(before) >= min_readings, F.avg("interest").over(before)).alias("baseline"),
-            percent_change(close[0], close[6]).alias("return_6h"),
-            percent_change(close[0], close[24]).alias("return_24h"),
-        )
-        .where(is_spike)
+    timeline = readings.withColumn("day", F.explode(F.array(own_day, own_day + 1))).unionByName(
+        with_clock(closes).withColumn("day", F.explode(F.array(own_day, own_day - 1))), allowMissingColumns=True
     )
+    same_day = Window.partitionBy("asset", "day")
+
+    def in_last_24_hours(total: Column) -> Column:
+        until_now, until_then = (
+            total.over(same_day.orderBy("micros").rangeBetween(Window.unboundedPreceding, -age * HOUR_MICROS - 1))
+            for age in (0, 24)
+        )
+        return until_now - F.coalesce(until_then, F.lit(0))
+
+    def close(hours_on: int) -> Column:
+        return F.max("price").over(same_day.orderBy("hour_no").rangeBetween(hours_on, hours_on))
+
+    count = in_last_24_hours(F.count("interest"))
+    measures = {
+        "baseline": F.when(count >= min_readings, in_last_24_hours(F.sum("interest")) / count),
+        "return_6h": percent_change(close(0), close(6)),
+        "return_24h": percent_change(close(0), close(24)),
+    }
+    is_spike = (settled("baseline") > 0) & (settled("interest") >= settled(F.col("baseline") * factor))
+    spikes = timeline.withColumns(measures).where((F.col("day") == own_day) & is_spike)
+    return spikes.select("asset", "observed_at", "interest", *measures)

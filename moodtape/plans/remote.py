@@ -33,18 +33,20 @@ def live_page_fetch(
     data_dir: str,
     work_dir: str | None = None,
     *,
+    source: str | None = None,
     as_of: datetime = AS_OF,
     politeness: Politeness = Politeness(),
     fetchers: Mapping[str, Fetcher] = FETCHERS,
 ) -> DataFrame:
-    """Fetch the news and social frontiers from the web, and append every response to ``page_captures``.
+    """Fetch the frontier of one source, or of both, from the web, and append every response to ``page_captures``.
 
     A URL goes down its cascade of strategies and attempts only until a page gives usable text.
     Returns the new captures; a scrape run then turns them into texts.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    label = run_label("fetch", as_of)
-    offers = reduce(DataFrame.union, (offered_urls(store, source, as_of) for source in SOURCES))
+    sources = [source] if source else list(SOURCES)
+    label = run_label(f"fetch-{'-'.join(sources)}", as_of)
+    offers = reduce(DataFrame.union, (offered_urls(store, name, as_of) for name in sources))
     plan = fetching.fetch_plan(
         url_frontier(offers, *closed_urls(store)),
         store.read(tables.DOMAIN_STRATEGIES),

@@ -1,6 +1,6 @@
 """The two jobs that a scheduler calls: bring the tables up to date, and publish the dashboard's data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -10,38 +10,73 @@ from pyspark.sql import functions as F
 from moodtape.functions.times import format_minute, run_label
 from moodtape.operators import health
 from moodtape.operators.comovement import with_trend_line
+from moodtape.operators.fetching import Politeness
 from moodtape.operators.hourly import METRIC_COLUMNS
-from moodtape.plans import ingest, market, score, scrape
+from moodtape.operators.inference import RateLimit
+from moodtape.plans import ingest, market, remote, score, scrape
 from moodtape.plans.health import publish_report, reported_batches
 from moodtape.plans.index import weekly_index
 from moodtape.session import concurrently
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
+from moodtape.sources.model import Model
 from moodtape.sources.warehouse import Warehouse
+from moodtape.sources.web import FETCHERS, Fetcher
+
+# The tables that gain a part with every run.
+GROWING_TABLES = (
+    tables.PRICE_TICKS,
+    tables.NEWS_ARTICLES,
+    tables.SOCIAL_POSTS,
+    tables.PAGE_CAPTURES,
+    tables.URL_TEXT,
+    tables.MODEL_REPLIES,
+    tables.SCORING_OUTCOMES,
+    tables.ARTICLE_SENTIMENTS,
+    tables.PROCESSING_METRICS,
+)
 
 
 def feeds_to_metrics_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    fetch_live: bool = False,
+    politeness: Politeness = Politeness(),
+    fetchers: Mapping[str, Fetcher] = FETCHERS,
+    model: Model | None = None,
+    rate_limit: RateLimit = RateLimit(),
 ) -> DataFrame:
     """Load the feeds, scrape, score and rebuild the hourly table, which is returned.
 
+    Pages and replies come from the recorded ones, unless ``fetch_live`` is set or a ``model`` given.
     Each stage reads what the earlier ones wrote. Started again with the same ``as_of`` and
     ``work_dir``, the run skips its finished stages and ends with the same tables.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    folders = (data_dir, store.work.root)
 
-    def stage(job: Callable[..., DataFrame], **options: object) -> None:
-        store.once(run_label(job.__name__, as_of), partial(job, spark, *folders, **options))
+    def stage(name: str, job: Callable[..., DataFrame], **options: object) -> None:
+        store.once(run_label(name, as_of), partial(job, spark, data_dir, store.work.root, **options))
 
     def articles() -> None:
-        concurrently(spark, partial(stage, ingest.news_ingest), partial(stage, ingest.social_ingest))
-        stage(scrape.news_scrape_run, as_of=as_of)
-        stage(scrape.social_scrape_run, as_of=as_of)
-        stage(score.sentiment_scoring_run, as_of=as_of)
+        concurrently(spark, partial(stage, "news", ingest.news_ingest), partial(stage, "social", ingest.social_ingest))
+        for source in ("news", "social"):
+            if fetch_live:
+                web = {"politeness": politeness, "fetchers": fetchers}
+                stage(f"fetch-{source}", remote.live_page_fetch, source=source, as_of=as_of, **web)
+            stage(f"scrape-{source}", scrape.scrape_run, source=source, as_of=as_of)
+        if model is None:
+            stage("score", score.sentiment_scoring_run, as_of=as_of)
+        else:
+            stage("score", remote.hosted_model_scoring, as_of=as_of, model=model, rate_limit=rate_limit)
 
-    concurrently(spark, articles, partial(stage, ingest.price_ingest), partial(stage, ingest.trends_refresh))
-    stage(market.hourly_metrics_rebuild)
+    prices, trends = partial(stage, "prices", ingest.price_ingest), partial(stage, "trends", ingest.trends_refresh)
+    concurrently(spark, articles, prices, trends)
+    stage("hourly", market.hourly_metrics_rebuild)
+    for table in GROWING_TABLES:
+        store.compact(table)
     return store.read(tables.HOURLY_METRICS).select(METRIC_COLUMNS)
 
 

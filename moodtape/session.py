@@ -69,7 +69,8 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield stored
     finally:
-        Folder(rows.sparkSession, path).remove()
+        root, _, own_folder = path.rpartition("/")
+        Folder(rows.sparkSession, root).remove(own_folder)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
+    """Spark reads a path as a pattern; this makes it stand for itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
@@ -14,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._to_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -23,13 +25,18 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._to_path(self.path(name)))
 
-    def glob(self, pattern: str) -> list[str]:
-        """Full paths of the files and folders that match."""
-        found = self._system.globStatus(self._to_path(f"{escape_glob(self.root)}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+    def children(self, name: str) -> list[str]:
+        """The names within a subfolder, fetched from the JVM in one piece; none if it doesn't exist."""
+        if not self.exists(name):
+            return []
+        statuses = self._system.listStatus(self._to_path(self.path(name)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [line.rpartition("/")[2] for line in lines.splitlines()]
 
     def touch(self, name: str) -> None:
         self._system.createNewFile(self._to_path(self.path(name)))
 
-    def remove(self, name: str = "") -> None:
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. Callers pass only one that they have just made themselves."""
         self._system.delete(self._to_path(self.path(name)), True)

@@ -1,7 +1,7 @@
 """Reading and writing tables as plain folders, safely under stops and reruns.
 
-Input tables lie in a data folder as ``NAME.parquet``, ``NAME.json`` or ``NAME.csv`` and are never
-changed. Jobs work on a copy that costs nothing to make: each write adds a *part*,
+Input tables lie in a data folder as ``NAME.parquet`` or ``NAME.json`` and are never changed.
+Jobs work on a copy that costs nothing to make: each write adds a *part*,
 
     WORK_DIR/NAME/<first>-<last>-<label>/
 
@@ -10,10 +10,11 @@ everything numbered from ``first`` on, the input being number 0; so an append ha
 and a snapshot has ``first == 0``.
 
 A part counts only once it is marked complete. A job that stops midway therefore leaves the old
-table whole, and a write whose label has already succeeded is not made again. Each table
-may have one writer at a time.
+table whole, and a write whose label has already succeeded is not made again. Each table may have
+one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable
 from functools import reduce
@@ -28,13 +29,11 @@ from moodtape.session import scratch_dir
 from moodtape.sources.files import Folder, escape_glob
 from moodtape.sources.tables import Table
 
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"timeZone": "UTC"},
-    "csv": {"timeZone": "UTC", "header": "true", "multiLine": "true", "escape": '"'},
-}
+FORMATS = ("parquet", "json")
 
-WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# In JSON, times are ISO 8601 text. One without an offset is read as UTC.
+READ_OPTIONS = {"timeZone": "UTC"}
+WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # The empty file that is added to a part last.
 COMPLETE = "_COMPLETE"
@@ -43,13 +42,19 @@ COMPLETE = "_COMPLETE"
 DELETED = "deleted"
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)-([\w.-]+)")
+_COMPACTION = "compact"
 
 
 class Part(NamedTuple):
+    table: str
     first: int
     last: int
     label: str
-    path: str
+
+    @property
+    def folder(self) -> str:
+        """Relative to the work folder."""
+        return f"{self.table}/{self.first:08d}-{self.last:08d}-{self.label}"
 
 
 class Warehouse:
@@ -80,7 +85,7 @@ class Warehouse:
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """The table's input files, present and future, as a stream of ``max_files`` at a time."""
         file_format = self._input_format(table) or table.format
-        reader = self.spark.readStream.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        reader = self.spark.readStream.format(file_format).options(**READ_OPTIONS)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # Given as a pattern, the path may be a single file as well as a folder.
@@ -88,8 +93,8 @@ class Warehouse:
 
     def written(self, table: Table, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there was one."""
-        parts = [part for part in self._finished_parts(table) if part.label == label]
-        return self._read_parts(table, parts).drop(DELETED) if parts else None
+        part = self._newest(table, lambda other: other == label)
+        return part and self._read_parts(table, [part]).drop(DELETED)
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. An empty batch leaves no part."""
@@ -102,24 +107,29 @@ class Warehouse:
         return self._write(table, rows, label, first=None, keep_empty=False)
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None, keep_empty: bool = True) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. They may derive from the old table."""
+        """Make ``rows`` the whole table and return them as stored. They may derive from the old table.
+
+        Without ``keep_empty``, having no rows leaves the old table in place.
+        """
         return self._write(table, rows, label, first=0, keep_empty=keep_empty)
 
     def purge(self, table: Table, unwanted: Column, rule: str) -> None:
         """Delete the rows that meet a condition, known by the name ``rule``, from a table without a key.
 
-        The first purge rewrites the table. Later ones rewrite only what was added since.
+        The first purge writes a new snapshot. Later ones rewrite only what was added since.
         """
-        self._rewrite_recent(table, rule, lambda rows: rows.where(~unwanted.eqNullSafe(True)))
+        wanted, label = ~unwanted.eqNullSafe(True), f"{rule}.{uuid4().hex}"
+        if not self._last_rewrite(table, rule):
+            self.replace(table, self.read(table).where(wanted), label)
+        elif recent := self._parts_since(table, rule):
+            self._write(table, self._read_parts(table, recent).where(wanted), label, recent[0].first, keep_empty=True)
 
     def compact(self, table: Table, max_parts: int = 32) -> None:
         """Merge the parts added since the last compaction, once there are more than ``max_parts``."""
-        if len(self._parts_since(table, "compact")) <= max_parts:
-            return
-        if table.key:
-            self.replace(table, self.read(table).hint("rebalance"), f"compact.{uuid4().hex}")
-        else:
-            self._rewrite_recent(table, "compact", lambda rows: rows.hint("rebalance"), with_input=False)
+        recent, label = self._parts_since(table, _COMPACTION), f"{_COMPACTION}.{uuid4().hex}"
+        if len(recent) > max_parts:
+            rows, first = (self.read(table), 0) if table.key else (self._read_parts(table, recent), recent[0].first)
+            self._write(table, rows.hint("rebalance"), label, first, keep_empty=True)
 
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Run a step of a longer job, unless an earlier run has finished it."""
@@ -129,64 +139,59 @@ class Warehouse:
             self.work.touch(marker)
 
     def live_parts(self, table: Table) -> list[Part]:
-        """The finished parts that no later part has taken the place of, oldest first."""
-        live: list[Part] = []
-        for part in self._finished_parts(table):
-            while live and live[-1].last >= part.first:
-                live.pop()
-            live.append(part)
-        return live
-
-    def _finished_parts(self, table: Table) -> list[Part]:
-        return _parts([marker.rpartition("/")[0] for marker in self.work.glob(f"{table.name}/*/{COMPLETE}")])
-
-    def _last_rewrite(self, table: Table, rule: str) -> int:
-        return max((part.last for part in self._finished_parts(table) if part.label.startswith(f"{rule}.")), default=0)
+        """The complete parts that no later part has taken the place of, oldest first."""
+        live, replaced_from = [], math.inf
+        for part in self._newest_first(table):
+            if part.last < replaced_from and self._is_complete(part):
+                live.append(part)
+                if part.first < part.last:
+                    replaced_from = part.first
+        return live[::-1]
+
+    def _newest_first(self, table: Table) -> list[Part]:
+        """Every part, complete or not."""
+        names = filter(None, map(_PART_NAME.fullmatch, self.work.children(table.name)))
+        parts = (Part(table.name, int(name[1]), int(name[2]), name[3]) for name in names)
+        return sorted(parts, key=lambda part: (part.last, part.first), reverse=True)
+
+    def _is_complete(self, part: Part) -> bool:
+        return self.work.exists(f"{part.folder}/{COMPLETE}")
+
+    def _newest(self, table: Table, label_fits: Callable[[str], bool]) -> Part | None:
+        fitting = (part for part in self._newest_first(table) if label_fits(part.label))
+        return next(filter(self._is_complete, fitting), None)
+
+    def _last_rewrite(self, table: Table, rule: str) -> Part | None:
+        return self._newest(table, lambda label: label.startswith(f"{rule}."))
 
     def _parts_since(self, table: Table, rule: str) -> list[Part]:
-        rewritten = self._last_rewrite(table, rule)
-        return [part for part in self.live_parts(table) if part.last > rewritten]
-
-    def _rewrite_recent(
-        self, table: Table, rule: str, change: Callable[[DataFrame], DataFrame], with_input: bool = True
-    ) -> None:
-        label = f"{rule}.{uuid4().hex}"
-        if with_input and not self._last_rewrite(table, rule):
-            self.replace(table, change(self.read(table)), label)
-        elif recent := self._parts_since(table, rule):
-            self._write(table, change(self._read_parts(table, recent)), label, recent[0].first, keep_empty=True)
+        rewrite = self._last_rewrite(table, rule)
+        return [part for part in self.live_parts(table) if not rewrite or part.last > rewrite.last]
 
     def _write(
         self, table: Table, rows: DataFrame, label: str | None, first: int | None, keep_empty: bool
     ) -> DataFrame:
         if label and (stored := self.written(table, label)) is not None:
             return stored
-        # Unfinished parts keep their numbers, so that no folder is ever written into twice.
-        number = 1 + max((part.last for part in _parts(self.work.glob(f"{table.name}/*"))), default=0)
-        name = f"{number if first is None else first:08d}-{number:08d}-{label or uuid4().hex}"
-        if not _PART_NAME.fullmatch(name):
+        if label and not _PART_NAME.fullmatch(f"0-0-{label}"):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        new_folder = f"{table.name}/{name}"
-        path = self.work.path(new_folder)
-        rows = _conform(rows, table)
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        options = FORMAT_OPTIONS[table.format] | WRITE_OPTIONS
-        rows.write.save(path, table.format, "errorifexists", list(table.partition_by), **options)
-
-        stored = self._read_parts(table, _parts([path])).drop(DELETED)
+        # Unfinished parts keep their numbers, so that no folder is ever written into twice.
+        number = 1 + max((part.last for part in self._newest_first(table)), default=0)
+        part = Part(table.name, number if first is None else first, number, label or uuid4().hex)
+
+        writer = _laid_out(_conform(rows, table), table).write.options(**WRITE_OPTIONS)
+        writer.save(self.work.path(part.folder), table.format, "errorifexists", list(table.partition_by))
+        stored = self._read_parts(table, [part]).drop(DELETED)
         if keep_empty or not stored.isEmpty():
-            self.work.touch(f"{new_folder}/{COMPLETE}")
+            self.work.touch(f"{part.folder}/{COMPLETE}")
             return stored
         # Asking beforehand whether there are rows would compute them twice. This call made the folder,
         # and no reader has seen it.
-        self.work.remove(new_folder)
+        self.work.remove(part.folder)
         return self._empty(table).drop(DELETED)
 
     def _input_format(self, table: Table) -> str | None:
-        return next((name for name in FORMAT_OPTIONS if self.data.exists(f"{table.name}.{name}")), None)
+        return next((name for name in FORMATS if self.data.exists(f"{table.name}.{name}")), None)
 
     def _read_input(self, table: Table) -> DataFrame:
         if file_format := self._input_format(table):
@@ -194,25 +199,20 @@ class Warehouse:
         return self._empty(table)
 
     def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
+        paths = [self.work.path(part.folder) for part in parts]
         if not table.partition_by:
-            return self._load(table, table.format, [part.path for part in parts])
+            return self._load(table, table.format, paths)
         columns = _stored_schema(table).names
-        return reduce(DataFrame.union, (self._load(table, table.format, [p.path]).select(columns) for p in parts))
+        return reduce(DataFrame.union, (self._load(table, table.format, [path]).select(columns) for path in paths))
 
     def _load(self, table: Table, file_format: str, paths: list[str]) -> DataFrame:
         patterns = [escape_glob(path) for path in paths]
-        return self.spark.read.load(patterns, file_format, _stored_ddl(table), **FORMAT_OPTIONS[file_format])
+        return self.spark.read.load(patterns, file_format, _stored_ddl(table), **READ_OPTIONS)
 
     def _empty(self, table: Table) -> DataFrame:
         return self.spark.sql(f"select inline(cast(array() as array<struct<{_stored_ddl(table)}>>)) limit 0")
 
 
-def _parts(paths: list[str]) -> list[Part]:
-    named = ((_PART_NAME.fullmatch(path.rpartition("/")[2]), path) for path in paths)
-    parts = [Part(int(name[1]), int(name[2]), name[3], path) for name, path in named if name]
-    return sorted(parts, key=lambda part: part.last)
-
-
 def _stored_ddl(table: Table) -> str:
     return f"{table.ddl}, {DELETED} boolean" if table.key else table.ddl
 
@@ -226,12 +226,17 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     if table.key and DELETED not in rows.columns:
         rows = rows.withColumn(DELETED, F.lit(False))
     declared = {field.name: field.dataType.simpleString() for field in _stored_schema(table)}
-    given = dict(rows.dtypes)
-    wrong = [f"{name} is {given.get(name, 'missing')}, not {kind}" for name, kind in declared.items()
-             if given.get(name) != kind]
-    if wrong:
+    given = dict.fromkeys(declared, "missing") | dict(rows.dtypes)
+    if wrong := [f"{name} is {given[name]}, not {kind}" for name, kind in declared.items() if given[name] != kind]:
         raise ValueError(f"rows don't fit {table.name}: {'; '.join(wrong)}")
-    return rows.select(*declared)
+    return rows.selectExpr(*declared)
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """Rebalancing gives each partition folder few files, and splits a crowded one over several tasks."""
+    if table.partition_by:
+        rows = rows.hint("rebalance", *table.partition_by)
+    return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
 
 
 def _apply_upserts(base: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -239,5 +244,4 @@ def _apply_upserts(base: DataFrame, changes: DataFrame, key: tuple[str, ...]) ->
     part_number = F.regexp_extract("_metadata.file_path", r"/\d+-(\d+)-[^/]*/[^/]*$", 1).cast("long")
     values = [F.max_by(name, part_number).alias(name) for name in changes.columns if name not in key]
     latest = changes.groupBy(*key).agg(*values)
-    untouched = base.join(changes.select(*key), list(key), "left_anti")
-    return untouched.unionByName(latest)
+    return base.join(changes.select(*key), list(key), "left_anti").unionByName(latest)

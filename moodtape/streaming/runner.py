@@ -62,4 +62,5 @@ def fold_hours(store: Warehouse, table: Table, partial: DataFrame, combined: Seq
         return
     with materialized(partial, "hours") as hours:
         stored = since_earliest(store.read(table), "hour_start", hours).join(hours, list(table.key), "left_semi")
-        store.upsert(table, stored.unionByName(hours).groupBy(*table.key).agg(*combined), label)
+        both = stored.union(hours.select(stored.columns))
+        store.upsert(table, both.groupBy(*table.key).agg(*combined), label)

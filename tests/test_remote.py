@@ -17,11 +17,24 @@ from pyspark import cloudpickle
 
 from moodtape.operators.fetching import Politeness
 from moodtape.operators.inference import RateLimit
-from moodtape.plans import remote, scrape
+from moodtape.plans import remote, scrape, workflows
 from moodtape.settings import STRATEGIES
 from moodtape.sources import model, tables, web
 from moodtape.sources.warehouse import Warehouse
-from tests.builders import GOOD_REPLY, Stopped, at, call, listing, page, post, score, scraped, strategy, write_tables
+from tests.builders import (
+    GOOD_REPLY,
+    Stopped,
+    at,
+    call,
+    listing,
+    page,
+    poll,
+    post,
+    score,
+    scraped,
+    strategy,
+    write_tables,
+)
 from tests.compare import rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,7 +61,8 @@ def made_up_web(log: RequestLog) -> dict[str, web.Fetcher]:
             raise TimeoutError("timed out")
         if "busy" in url and visits < 3:
             return web.Response(503, "later")
-        return web.Response(200, page("") if "app" in url and name != "selenium" else page())
+        needs_browser = "app" in url and name != "selenium"
+        return web.Response(200, page("" if needs_browser else f"good news from {url} today"))
 
     return {name: lambda url, name=name: answer(name, url) for name in STRATEGIES}
 
@@ -135,6 +149,26 @@ def test_hosted_scoring_follows_the_retry_policy_and_repeats_no_call(spark, tmp_
     assert len(times) == 11 and min(b - a for a, b in zip(times, times[2:])) >= timedelta(seconds=0.19)
 
 
+def test_the_whole_run_can_use_the_web_and_a_hosted_model(spark, tmp_path):
+    polls = [
+        poll(1, "news", {"articles": [{"url": "http://app/1"}]}),
+        poll(2, "social", {"statuses": [{"url": "http://app/2", "language": "en", "created_at": "2024-01-30T12:00Z"}]}),
+    ]
+    log = RequestLog(tmp_path)
+    hours = workflows.feeds_to_metrics_run(
+        spark,
+        write_tables(tmp_path, feed_polls=polls),
+        fetch_live=True,
+        politeness=Politeness(pause_s=0),
+        fetchers=made_up_web(log),
+        model=ScriptedModel(log),
+        rate_limit=RateLimit(calls_per_minute=6000, workers=1),
+    )
+    assert hours.selectExpr("sum(article_count)", "avg(avg_sentiment)").first() == (2, 0.6)
+    # The post's link is fetched by the strategy that the news link has just taught.
+    assert [request for request in log.counts() if request.endswith("/2")] == ["selenium http://app/2"]
+
+
 def answering(monkeypatch, module, status: int, body: bytes, content_type: str = "text/html") -> list:
     """Replace the module's ``urlopen`` with one that gives this answer. Returns the requests that it gets."""
     requests, headers = [], message_from_string(f"Content-Type: {content_type}")

@@ -19,7 +19,7 @@ def store(spark, tmp_path):
     data = tmp_path / "data [1]"
     data.mkdir()
     (data / "log.json").write_text('{"name": "input", "amount": 1}\n{"name": "input"}\n')
-    (data / "balances.csv").write_text('name,amount\n"a, ""b""",1\nc,2\n')
+    (data / "balances.json").write_text('{"name": "a", "amount": 1}\n{"name": "c", "amount": 2, "note": "x"}\n')
     return Warehouse(spark, str(data), str(tmp_path / "work {1}"))
 
 
@@ -76,7 +76,7 @@ def test_upserts_apply_in_order_and_survive_compaction(store, rows):
     store.upsert(BALANCES, rows(("c", None), ("d", 4), ("e", 5)))
     store.upsert(BALANCES, rows(("d", 0), ("e", 0)).withColumn("deleted", F.lit(True)))
     store.upsert(BALANCES, rows(("e", 6)))
-    expected = [('a, "b"', 1), ("c", None), ("e", 6)]
+    expected = [("a", 1), ("c", None), ("e", 6)]
     assert rows_of(store.read(BALANCES)) == expected
     store.compact(BALANCES, max_parts=2)
     assert len(store.live_parts(BALANCES)) == 1

@@ -36,7 +36,8 @@ def test_a_run_that_is_stopped_twice_ends_like_an_unbroken_one(spark, awkward_di
     assert_matches_sql(result, awkward_dir, workflows_sql.FEEDS_TO_METRICS_RUN)
     for table in CHAIN_TABLES:
         assert_rows(resumed.read(table), rows_of(unbroken.read(table)))
-    assert len(resumed.work.glob(f"*/*/{COMPLETE}")) == len(unbroken.work.glob(f"*/*/{COMPLETE}"))
+    writes = [len(list(Path(store.work.root).rglob(COMPLETE))) for store in (unbroken, resumed)]
+    assert writes[0] == writes[1]
 
 
 def test_a_dashboard_refresh_replaces_every_data_set(spark, awkward_dir, empty_dir, work_dir):
