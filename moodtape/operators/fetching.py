@@ -18,7 +18,7 @@ from moodtape.operators.ranking import with_new_ids
 from moodtape.operators.remote import call_per_row
 from moodtape.operators.scraping import MAX_ATTEMPTS, PLAIN_HTTP, RETRYABLE_STATUSES, with_strategies
 from moodtape.operators.skew import lookup_join
-from moodtape.operators.tuning import shuffle_partitions
+from moodtape.operators.tuning import shuffle_partitions, sized
 from moodtape.settings import STRATEGIES
 from moodtape.sources.pacing import Pacer
 from moodtape.sources.tables import PAGE_CAPTURES
@@ -39,7 +39,7 @@ class Politeness:
 
 def fetch_plan(urls: DataFrame, records: DataFrame, captures: DataFrame, politeness: Politeness) -> DataFrame:
     """Each URL with its site, that site's number of lanes, its strategies and a block of unused capture ids."""
-    sited = urls.withColumn("site", url_site("url"))
+    sited = sized(urls, "frontier").withColumn("site", url_site("url"))
     lanes = F.least(F.ceil(F.count("*") / politeness.urls_per_lane), F.lit(shuffle_partitions(urls)))
     laned = lookup_join(sited, sited.groupBy("site").agg(lanes.cast("int").alias("lanes")), ["site"])
     planned = with_strategies(laned, records)

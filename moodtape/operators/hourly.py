@@ -16,6 +16,7 @@ from moodtape.functions.urls import post_link
 from moodtape.operators.prices import hourly_closes
 from moodtape.operators.series import HOUR_KEY, since_earliest
 from moodtape.operators.skew import lookup_join
+from moodtape.operators.tuning import sized
 
 SCORE_INPUTS = ["asset", "scored_at", "overall_sentiment", "sentiment_aspects", "model_version"]
 SENTIMENT_COLUMNS = [*HOUR_KEY, "avg_sentiment", "price_sentiment", "article_count"]
@@ -62,8 +63,8 @@ def metrics_per_tick(sentiments: DataFrame, usable: DataFrame) -> DataFrame:
 
     The outer join is taken apart, because Spark can't split a crowded hour on its optional side.
     """
-    hours = hourly_sentiment(sentiments).select(SENTIMENT_COLUMNS)
-    ticks = usable.withColumn("hour_start", hour_start("tick_time"))
+    hours = sized(hourly_sentiment(sentiments).select(SENTIMENT_COLUMNS), "hours")
+    ticks = sized(usable, "ticks").withColumn("hour_start", hour_start("tick_time"))
     priced = lookup_join(ticks, hours, HOUR_KEY, "inner")
     unpriced = hours.join(ticks.select(HOUR_KEY).distinct(), HOUR_KEY, "left_anti")
     return priced.unionByName(unpriced, allowMissingColumns=True).select(*SENTIMENT_COLUMNS, "price", "tick_time")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.replies import scoring_prompt
 from moodtape.functions.urls import post_link
+from moodtape.operators.backlog import BATCH_SIZE, one_text_per_article
 from moodtape.operators.ranking import with_position
 from moodtape.operators.remote import call_per_row
-from moodtape.operators.scoring import BATCH_SIZE, MAX_CALLS, one_text_per_article
+from moodtape.operators.scoring import MAX_CALLS
 from moodtape.sources.model import Model
 from moodtape.sources.pacing import Pacer
 from moodtape.sources.tables import MODEL_REPLIES

@@ -1,22 +1,18 @@
-"""From scraped texts and the scoring model's replies to sentiment rows and batch metrics."""
+"""From the scoring model's recorded calls to sentiment rows and batch metrics."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.json import json_object
 from moodtape.functions.numbers import clamp, finite
-from moodtape.functions.replies import clean_reply, is_fenced, scoring_prompt
-from moodtape.functions.scores import FAILED_VERSION, is_failed_scoring
+from moodtape.functions.replies import clean_reply, is_fenced
+from moodtape.functions.scores import FAILED_VERSION
 from moodtape.functions.times import utc_date
 from moodtape.functions.urls import url_domain
-from moodtape.operators.ranking import in_batches, top_per_group
-from moodtape.operators.skew import lookup_join, without_seen
-from moodtape.operators.texts import is_scorable
+from moodtape.operators.ranking import top_per_group
 from moodtape.operators.tuning import use_all_cores, with_computed
 from moodtape.settings import ASPECTS
 
-BATCH_SIZE = 30
-
 # How often an article is asked about again, in one batch, after each kind of setback.
 QUOTA_RETRIES = 2
 INVALID_RETRIES = 1
@@ -32,37 +28,6 @@ BLOCKED, UNUSABLE, GAVE_UP = "blocked_content", "TypeError", "Exception"
 ATTEMPT_KEY = ["batch_id", "article_url"]
 
 
-def backlog(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """Scraped texts, repeats included, whose URL has no good score yet, and whether it failed before."""
-    articles = texts.where(is_scorable()).selectExpr("url as article_url", "text as article_text")
-    history = sentiments.groupBy("article_url").agg(F.bool_and(is_failed_scoring()).alias("failed_before"))
-    due = lookup_join(articles, history, ["article_url"]).where("failed_before is not false")
-    return due.fillna({"failed_before": False})
-
-
-def backlog_urls(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """The distinct URLs of the backlog. No text is shuffled."""
-    scraped = texts.where(is_scorable()).selectExpr("url as article_url").distinct()
-    return without_seen(scraped, sentiments.where(~is_failed_scoring()), "article_url")
-
-
-def one_text_per_article(articles: DataFrame) -> DataFrame:
-    """Of the backlog's texts of a URL, the one that sorts last."""
-    return articles.groupBy("article_url").agg(F.max("article_text").alias("article_text"))
-
-
-def prompt_batches(articles: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Each distinct URL and text in numbered batches, with its first and its second-try prompt."""
-    order = ["article_url", "article_text"]
-    return in_batches(articles.select(order).distinct(), order, size).select(
-        "batch_no",
-        "slot",
-        *order,
-        scoring_prompt("article_text").alias("prompt"),
-        scoring_prompt("article_text", retry=True).alias("retry_prompt"),
-    )
-
-
 def cleaned_replies(calls: DataFrame) -> DataFrame:
     return calls.where("reply is not null").select(
         "call_id", is_fenced("reply").alias("fenced"), clean_reply("reply").alias("cleaned")
@@ -145,22 +110,19 @@ def _deciding_calls(calls: DataFrame) -> DataFrame:
     reachable = top_per_group(calls.withColumn("setback", setback), ATTEMPT_KEY, ["call_id"], MAX_CALLS)
     in_order = Window.partitionBy(*ATTEMPT_KEY).orderBy("call_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def within_budget(kind: str, retries: int) -> Column:
-        is_kind = F.col("setback").eqNullSafe(kind)
-        return is_kind & (F.count_if(is_kind).over(so_far) <= retries)
-
-    retried = within_budget("quota", QUOTA_RETRIES) | within_budget("invalid", INVALID_RETRIES)
+    quota_errors, invalid_replies = (F.count_if(F.col("setback") == kind).over(so_far) for kind in ("quota", "invalid"))
+    retried = f"""case setback when 'quota' then quota_errors <= {QUOTA_RETRIES}
+                               when 'invalid' then invalid_replies <= {INVALID_RETRIES} else false end"""
     return (
         reachable.withColumns(
             {
-                "retried": retried,
-                "is_last": F.lead("call_id").over(in_order).isNull(),
+                "quota_errors": quota_errors,
+                "invalid_replies": invalid_replies,
                 "elapsed_s": F.coalesce(F.sum("elapsed_s").over(so_far), F.lit(0.0)),
-                "was_invalid": F.bool_or(F.col("setback").eqNullSafe("invalid")).over(so_far),
-                "quota_errors": F.count_if(F.col("setback") == "quota").over(so_far),
+                "is_last": F.lead("call_id").over(in_order).isNull(),
             }
         )
+        .withColumn("retried", F.expr(retried))
         .withColumn("decisions", F.count_if(~F.col("retried")).over(so_far))
         .where("if(retried, is_last and decisions = 0, decisions = 1)")
     )
@@ -195,7 +157,7 @@ def retry_outcomes(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame
 def due_retries(calls: DataFrame) -> DataFrame:
     """The articles that the policy would ask about again, with what has gone wrong for them so far."""
     undecided = _deciding_calls(parse_replies(calls)).where("retried")
-    return undecided.select(*ATTEMPT_KEY, "setback", "was_invalid", "quota_errors")
+    return undecided.selectExpr(*ATTEMPT_KEY, "setback", "invalid_replies > 0 as was_invalid", "quota_errors")
 
 
 def first_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -240,31 +202,3 @@ def recorded_batch_metrics(calls: DataFrame) -> DataFrame:
     metrics = batch_metrics(retry_outcomes(calls))
     dates = calls.groupBy("batch_id").agg(utc_date(F.max("called_at")).alias("run_date"))
     return metrics.drop("run_date").join(dates, "batch_id").select(metrics.columns)
-
-
-def drain_schedule(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The outcomes of the backlog's ``urls`` up to each one's first success, numbered as ``round_no``.
-
-    ``outcomes`` holds only those of the backlog. A URL without any gets one row that is otherwise null.
-    """
-    first_success = outcomes.groupBy("article_url").agg(F.expr("min(batch_id) filter (where success) as last_batch"))
-    taken = lookup_join(outcomes, first_success, ["article_url"]).where("(batch_id > last_batch) is not true")
-    turn = F.row_number().over(Window.partitionBy("article_url").orderBy("batch_id"))
-    waiting = urls.join(first_success, "article_url", "left_anti")
-    return taken.drop("last_batch").withColumn("round_no", turn).unionByName(waiting, allowMissingColumns=True)
-
-
-def drain_progress(schedule: DataFrame) -> DataFrame:
-    """Per ``round_no`` of a schedule: outcomes taken, how they split, and the backlog that is left."""
-    tallies = schedule.groupBy("round_no").agg(
-        F.count("*").alias("attempted"),
-        F.count_if("success").alias("succeeded"),
-        F.expr("count_if(coalesce(round_no, 1) = 1) as entered"),
-    )
-    # One row per round_no is left. The waiting URLs have none, and sort first.
-    remaining = F.sum(F.col("entered") - F.col("succeeded")).over(Window.orderBy("round_no"))
-    return (
-        tallies.withColumn("remaining", remaining)
-        .where("round_no is not null")
-        .selectExpr("round_no", "attempted", "succeeded", "attempted - succeeded as failed", "remaining")
-    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.session import materialize
+
 # Inputs smaller than this per core are read by too few tasks to keep every core busy.
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
@@ -27,6 +29,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def sized(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` with a size that a join can rely on: stored, unless even their estimate is small.
+
+    Spark estimates a filter or an aggregate to be as large as its input, however little is left.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.functions.times import run_label
-from moodtape.operators import fetching, inference, scoring, scraping
+from moodtape.operators import backlog, fetching, inference, scoring, scraping
 from moodtape.operators.fetching import Politeness
 from moodtape.operators.frontier import url_frontier
 from moodtape.operators.inference import RateLimit
@@ -102,8 +102,8 @@ def hosted_model_scoring(
     if requests is None:
         sentiments = store.read(tables.ARTICLE_SENTIMENTS)
         assets = inference.article_assets(store.read(tables.NEWS_ARTICLES), store.read(tables.SOCIAL_POSTS), sentiments)
-        backlog = scoring.backlog(store.read(tables.URL_TEXT), sentiments)
-        numbered = inference.scoring_requests(backlog, assets, store.read(tables.MODEL_REPLIES), rate_limit)
+        articles = backlog.unscored_texts(store.read(tables.URL_TEXT), sentiments)
+        numbered = inference.scoring_requests(articles, assets, store.read(tables.MODEL_REPLIES), rate_limit)
         requests = store.replace(tables.SCORING_REQUESTS, numbered, label)
 
     portions, *batches = requests.selectExpr("max(portion) + 1", "min(batch_id)", "max(batch_id)").first()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.scores import is_failed_scoring
 from moodtape.functions.times import run_label
-from moodtape.operators import scoring
+from moodtape.operators import backlog, scoring
 from moodtape.operators.lexicon import Lexicon, with_lexicon_scores
 from moodtape.operators.skew import lookup_join
 from moodtape.session import concurrently, materialize
@@ -41,8 +41,8 @@ def recorded_outcomes(store: Warehouse, urls: DataFrame, zero_is_missing: bool =
 
 
 def _backlog_urls(store: Warehouse) -> DataFrame:
-    urls = scoring.backlog_urls(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
-    return materialize(urls, "backlog")
+    urls = backlog.unscored_urls(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
+    return urls.select("article_url")
 
 
 def failed_sentiment_purge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -55,21 +55,21 @@ def failed_sentiment_purge(spark: SparkSession, data_dir: str, work_dir: str | N
 def scoring_backlog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Scraped articles that still need a score."""
     store = Warehouse(spark, data_dir, work_dir)
-    return scoring.backlog(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
+    return backlog.unscored_texts(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
 
 
 def scoring_prompts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batch_size: int = scoring.BATCH_SIZE
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batch_size: int = backlog.BATCH_SIZE
 ) -> DataFrame:
     """The model requests for the backlog in numbered batches, each with a shorter wording for a second try."""
-    return scoring.prompt_batches(scoring_backlog(spark, data_dir, work_dir), batch_size)
+    return backlog.prompt_batches(scoring_backlog(spark, data_dir, work_dir), batch_size)
 
 
 def lexicon_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, lexicon: Lexicon = Lexicon()
 ) -> DataFrame:
     """Provisional scores for the backlog from word lists, for when no model is at hand. Nothing is stored."""
-    articles = scoring.one_text_per_article(scoring_backlog(spark, data_dir, work_dir))
+    articles = backlog.one_text_per_article(scoring_backlog(spark, data_dir, work_dir))
     return with_lexicon_scores(articles, "article_text", lexicon).drop("article_text")
 
 
@@ -120,8 +120,8 @@ def sentiment_scoring_run(
     label = run_label("scoring", as_of)
     outcomes = store.written(tables.SCORING_OUTCOMES, label)
     if outcomes is None:
-        _, backlog = concurrently(spark, partial(purge_failures, store), partial(_backlog_urls, store))
-        recorded = recorded_outcomes(store, backlog, zero_is_missing)
+        _, urls = concurrently(spark, partial(purge_failures, store), partial(_backlog_urls, store))
+        recorded = recorded_outcomes(store, urls, zero_is_missing)
         outcomes = scoring.first_outcomes(
             recorded.join(store.read(tables.SCORING_OUTCOMES), scoring.ATTEMPT_KEY, "left_anti")
         )
@@ -139,13 +139,13 @@ def scoring_backlog_drain(spark: SparkSession, data_dir: str, work_dir: str | No
     store = Warehouse(spark, data_dir, work_dir)
     queue = store.written(tables.DRAIN_QUEUE, "drain")
     if queue is None:
-        backlog = _backlog_urls(store)
-        outcomes = materialize(recorded_outcomes(store, backlog), "outcomes")
-        queue = store.replace(tables.DRAIN_QUEUE, scoring.drain_schedule(backlog, outcomes), "drain")
+        urls = _backlog_urls(store)
+        outcomes = materialize(recorded_outcomes(store, urls), "outcomes")
+        queue = store.replace(tables.DRAIN_QUEUE, backlog.drain_schedule(urls, outcomes), "drain")
 
     for number in range(1, (queue.agg(F.max("round_no")).first()[0] or 0) + 1):
         label = f"drain-{number}"
         if store.written(tables.ARTICLE_SENTIMENTS, label) is None:
             purge_failures(store)
             store.append(tables.ARTICLE_SENTIMENTS, queue.where(F.col("round_no") == number), label)
-    return scoring.drain_progress(queue)
+    return backlog.drain_progress(queue)

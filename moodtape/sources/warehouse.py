@@ -31,9 +31,9 @@ from moodtape.sources.tables import Table
 
 FORMATS = ("parquet", "json")
 
-# In JSON, times are ISO 8601 text. One without an offset is read as UTC.
-READ_OPTIONS = {"timeZone": "UTC"}
-WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# In JSON, times are ISO 8601 text. Input may have any form of it, and is in UTC unless it says otherwise.
+INPUT_OPTIONS = {"timeZone": "UTC"}
+PART_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # The empty file that is added to a part last.
 COMPLETE = "_COMPLETE"
@@ -85,7 +85,7 @@ class Warehouse:
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """The table's input files, present and future, as a stream of ``max_files`` at a time."""
         file_format = self._input_format(table) or table.format
-        reader = self.spark.readStream.format(file_format).options(**READ_OPTIONS)
+        reader = self.spark.readStream.format(file_format).options(**INPUT_OPTIONS)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # Given as a pattern, the path may be a single file as well as a folder.
@@ -179,7 +179,7 @@ class Warehouse:
         number = 1 + max((part.last for part in self._newest_first(table)), default=0)
         part = Part(table.name, number if first is None else first, number, label or uuid4().hex)
 
-        writer = _laid_out(_conform(rows, table), table).write.options(**WRITE_OPTIONS)
+        writer = _laid_out(_conform(rows, table), table).write.options(**PART_OPTIONS)
         writer.save(self.work.path(part.folder), table.format, "errorifexists", list(table.partition_by))
         stored = self._read_parts(table, [part]).drop(DELETED)
         if keep_empty or not stored.isEmpty():
@@ -195,19 +195,17 @@ class Warehouse:
 
     def _read_input(self, table: Table) -> DataFrame:
         if file_format := self._input_format(table):
-            return self._load(table, file_format, [self.data.path(f"{table.name}.{file_format}")])
+            path = escape_glob(self.data.path(f"{table.name}.{file_format}"))
+            return self.spark.read.load(path, file_format, _stored_ddl(table), **INPUT_OPTIONS)
         return self._empty(table)
 
     def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
-        paths = [self.work.path(part.folder) for part in parts]
+        paths = [escape_glob(self.work.path(part.folder)) for part in parts]
+        reader = self.spark.read.format(table.format).schema(_stored_ddl(table)).options(**PART_OPTIONS)
         if not table.partition_by:
-            return self._load(table, table.format, paths)
-        columns = _stored_schema(table).names
-        return reduce(DataFrame.union, (self._load(table, table.format, [path]).select(columns) for path in paths))
-
-    def _load(self, table: Table, file_format: str, paths: list[str]) -> DataFrame:
-        patterns = [escape_glob(path) for path in paths]
-        return self.spark.read.load(patterns, file_format, _stored_ddl(table), **READ_OPTIONS)
+            return reader.load(paths)
+        # Spark finds partition folders under one root at a time, and puts their columns last.
+        return reduce(DataFrame.union, map(reader.load, paths)).select(_stored_schema(table).names)
 
     def _empty(self, table: Table) -> DataFrame:
         return self.spark.sql(f"select inline(cast(array() as array<struct<{_stored_ddl(table)}>>)) limit 0")

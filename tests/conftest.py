@@ -34,7 +34,11 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+    """Each table is in three files, so that equal keys meet from different partitions."""
+    folder, tables = tmp_path_factory.mktemp("awkward"), awkward.tables()
+    for third in range(3):
+        write_tables(folder, **{name: rows[third::3] for name, rows in tables.items()})
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
