@@ -5,14 +5,16 @@ Every job is a subcommand, and its keyword arguments are the options.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
 import moodtape
+from moodtape.functions.times import floor_hour
 from moodtape.plans import (
     collection,
     health,
@@ -37,7 +39,13 @@ Job = Callable[..., DataFrame]
 BATCH_MODULES = (ingest, collection, urls, remote, scrape, score, prices, market, index, sentiment, health, learn)
 JOB_MODULES = (workflows, *BATCH_MODULES, intake, metrics)
 
-_FROM_TEXT = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
+
+def time(text: str) -> datetime:
+    """An ISO 8601 time, or ``now`` for the start of the current hour, so that a prompt restart is the same run."""
+    return floor_hour(datetime.now(UTC)) if text == "now" else datetime.fromisoformat(text)
+
+
+_FROM_TEXT = {str: str, int: int, float: float, datetime: time}
 
 
 def jobs() -> dict[str, Job]:
@@ -111,6 +119,8 @@ def parse_command(argv: Sequence[str] | None = None) -> tuple[argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments, options = parse_command(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger(moodtape.__name__).setLevel(logging.INFO)
     result = arguments.job(build_session(), arguments.data_dir, arguments.work_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

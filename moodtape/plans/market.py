@@ -15,6 +15,8 @@ from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.warehouse import DELETED, Warehouse
 
+HOURLY_SOURCES = (tables.ARTICLE_SENTIMENTS, tables.PRICE_TICKS)
+
 # Default for the time up to which the hourly table was last built.
 LAST_BUILD = datetime(2024, 1, 30, 12, 30, tzinfo=UTC)
 
@@ -24,18 +26,29 @@ def week_start(as_of: datetime) -> datetime:
     return ceil_hour(as_of - timedelta(days=7))
 
 
-def current_hours(store: Warehouse, from_hour: datetime | None = None, with_quiet_hours: bool = False) -> DataFrame:
-    """The hourly table as the stored scores and ticks give it now. Rows before ``from_hour`` aren't read."""
+def _computed_hours(store: Warehouse, from_hour: datetime | None = None, with_quiet_hours: bool = False) -> DataFrame:
     sentiments = store.read(tables.ARTICLE_SENTIMENTS)
     if from_hour is not None:
         sentiments = sentiments.where(F.col("scored_at") >= from_hour)
     return hourly.hourly_metrics(sentiments, usable_ticks(store.read(tables.PRICE_TICKS), from_hour), with_quiet_hours)
 
 
+def current_hours(store: Warehouse, from_hour: datetime | None = None, with_quiet_hours: bool = False) -> DataFrame:
+    """The hourly table as the scores and ticks give it now. Nothing before ``from_hour`` is read.
+
+    The stored table is used if they haven't changed since it was rebuilt. It has no quiet hours.
+    """
+    if with_quiet_hours or not store.is_current(tables.HOURLY_METRICS, HOURLY_SOURCES):
+        return _computed_hours(store, from_hour, with_quiet_hours)
+    stored = store.read(tables.HOURLY_METRICS)
+    return stored if from_hour is None else stored.where(F.col("hour_start") >= from_hour)
+
+
 def hourly_metrics_rebuild(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace ``hourly_metrics``, each asset's hourly sentiment beside its closing price, and return it."""
     store = Warehouse(spark, data_dir, work_dir)
-    return store.replace(tables.HOURLY_METRICS, current_hours(store)).select(hourly.METRIC_COLUMNS)
+    rebuilt = store.rebuild(tables.HOURLY_METRICS, HOURLY_SOURCES, lambda: _computed_hours(store))
+    return rebuilt.select(hourly.METRIC_COLUMNS)
 
 
 def hourly_metrics_upsert(

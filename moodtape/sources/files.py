@@ -34,6 +34,12 @@ class Folder:
         lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [line.rpartition("/")[2] for line in lines.splitlines()]
 
+    def signature(self, name: str) -> tuple[int, int, int]:
+        """The number of files, their total size and the time of the last change, of a file or a subfolder."""
+        path = self._to_path(self.path(name))
+        content = self._system.getContentSummary(path)
+        return content.getFileCount(), content.getLength(), self._system.getFileStatus(path).getModificationTime()
+
     def touch(self, name: str) -> None:
         self._system.createNewFile(self._to_path(self.path(name)))
 

@@ -14,10 +14,12 @@ table whole, and a write whose label has already succeeded is not made again. Ea
 one writer at a time.
 """
 
+import logging
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -29,6 +31,8 @@ from moodtape.session import scratch_dir
 from moodtape.sources.files import Folder, escape_glob
 from moodtape.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "json")
 
 # In JSON, times are ISO 8601 text. Input may have any form of it, and is in UTC unless it says otherwise.
@@ -113,6 +117,16 @@ class Warehouse:
         """
         return self._write(table, rows, label, first=0, keep_empty=keep_empty)
 
+    def rebuild(self, table: Table, sources: Sequence[Table], derive: Callable[[], DataFrame]) -> DataFrame:
+        """Replace a table with rows derived from ``sources``, noting their state for ``is_current``."""
+        label = f"{self._state(sources)}.{uuid4().hex}"
+        return self.replace(table, derive(), label)
+
+    def is_current(self, table: Table, sources: Sequence[Table]) -> bool:
+        """Whether neither the table nor any of its ``sources`` has changed since it was rebuilt from them."""
+        parts = self.live_parts(table)
+        return bool(parts) and parts[-1].label.startswith(self._state(sources))
+
     def purge(self, table: Table, unwanted: Column, rule: str) -> None:
         """Delete the rows that meet a condition, known by the name ``rule``, from a table without a key.
 
@@ -134,9 +148,11 @@ class Warehouse:
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Run a step of a longer job, unless an earlier run has finished it."""
         marker = f"_finished/{step}"
-        if not self.work.exists(marker):
-            action()
-            self.work.touch(marker)
+        if self.work.exists(marker):
+            log.info("skipping %s, which an earlier run has finished", step)
+            return
+        action()
+        self.work.touch(marker)
 
     def live_parts(self, table: Table) -> list[Part]:
         """The complete parts that no later part has taken the place of, oldest first."""
@@ -154,6 +170,11 @@ class Warehouse:
         parts = (Part(table.name, int(name[1]), int(name[2]), name[3]) for name in names)
         return sorted(parts, key=lambda part: (part.last, part.first), reverse=True)
 
+    def _state(self, tables: Sequence[Table]) -> str:
+        inputs = [f"{table.name}.{name}" for table in tables for name in FORMATS]
+        signatures = [self.data.signature(name) for name in inputs if self.data.exists(name)]
+        return sha256(repr((self.data.root, signatures, list(map(self.live_parts, tables)))).encode()).hexdigest()[:16]
+
     def _is_complete(self, part: Part) -> bool:
         return self.work.exists(f"{part.folder}/{COMPLETE}")
 
@@ -172,6 +193,7 @@ class Warehouse:
         self, table: Table, rows: DataFrame, label: str | None, first: int | None, keep_empty: bool
     ) -> DataFrame:
         if label and (stored := self.written(table, label)) is not None:
+            log.info("%s already has the write %s", table.name, label)
             return stored
         if label and not _PART_NAME.fullmatch(f"0-0-{label}"):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
@@ -184,10 +206,12 @@ class Warehouse:
         stored = self._read_parts(table, [part]).drop(DELETED)
         if keep_empty or not stored.isEmpty():
             self.work.touch(f"{part.folder}/{COMPLETE}")
+            log.info("wrote %s", self.work.path(part.folder))
             return stored
         # Asking beforehand whether there are rows would compute them twice. This call made the folder,
         # and no reader has seen it.
         self.work.remove(part.folder)
+        log.info("no rows for %s", table.name)
         return self._empty(table).drop(DELETED)
 
     def _input_format(self, table: Table) -> str | None:

@@ -15,12 +15,20 @@ from tests.builders import INPUT_SCHEMAS, Stopped, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """The zone has a half-hour offset and summer time, so any reliance on it being UTC shows."""
+    """The zone has a half-hour offset and summer time, so any reliance on it being UTC shows.
+
+    Compression, checksum files and long plan descriptions are left out because tiny jobs spend much time on them.
+    """
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.broadcast.compress": "false",
+        "spark.shuffle.compress": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
