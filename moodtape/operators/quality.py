@@ -10,7 +10,7 @@ from moodtape.functions.scores import FAILED_VERSION, has_score
 from moodtape.functions.times import utc_date
 from moodtape.functions.urls import url_domain
 from moodtape.operators.news import first_published
-from moodtape.operators.skew import HotKeys
+from moodtape.operators.skew import HotKeys, lookup_join
 from moodtape.operators.tuning import shuffle_partitions
 from moodtape.session import materialize
 from moodtape.settings import ASPECTS
@@ -130,12 +130,12 @@ def scoring_delays(sentiments: DataFrame, listings: DataFrame) -> DataFrame:
     """Per asset, estimated quantiles of the seconds from an article's publication to its first score."""
     delay = (F.unix_micros("scored_at") - F.unix_micros("published_at")) / 1e6
     levels = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
-    quantiles = F.percentile_approx(delay, list(levels.values()), QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("delay", list(levels.values()), QUANTILE_ACCURACY)
+    scores = sentiments.where(has_score()).select("asset", "article_url", "scored_at")
     return (
-        sentiments.where(has_score())
+        lookup_join(scores, first_published(listings), ["article_url"], "inner")
         .groupBy("asset", "article_url")
-        .agg(F.min("scored_at").alias("scored_at"))
-        .join(first_published(listings), "article_url")
+        .agg(F.min(delay).alias("delay"))
         .groupBy("asset")
         .agg(F.count("*").alias("articles"), *(quantiles[place].alias(name) for place, name in enumerate(levels)))
     )

@@ -13,7 +13,7 @@ from moodtape.functions.text import strip
 from moodtape.functions.urls import url_domain
 from moodtape.operators.ranking import with_new_ids
 from moodtape.operators.skew import lookup_join
-from moodtape.operators.tuning import use_all_cores, with_computed
+from moodtape.operators.tuning import fits_broadcast, use_all_cores, with_computed
 from moodtape.settings import STRATEGIES
 
 PLAIN_HTTP = STRATEGIES[0]
@@ -102,16 +102,31 @@ def current_strategies(records: DataFrame) -> DataFrame:
     )
 
 
+def _stored_choices(records: DataFrame) -> DataFrame:
+    return current_strategies(records).select("domain", F.array("strategy").alias("strategies"))
+
+
 def with_strategies(urls: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``known``, whether the row's domain has a stored strategy, and the ``strategies`` it may try."""
-    stored = current_strategies(records).select("domain", F.array("strategy").alias("strategies"))
-    return lookup_join(urls, stored, ["domain"]).select(
+    return lookup_join(urls, _stored_choices(records), ["domain"]).select(
         *urls.columns,
         F.col("strategies").isNotNull().alias("known"),
         F.coalesce("strategies", F.lit(list(STRATEGIES))).alias("strategies"),
     )
 
 
+def without_unreachable_bodies(captures: DataFrame, records: DataFrame) -> DataFrame:
+    """Blank the bodies of tries that the stored strategies rule out, which spares parsing them.
+
+    That isn't worth shuffling bodies for, so it is done only if the strategies can be broadcast.
+    """
+    if not fits_broadcast(_stored_choices(records)):
+        return captures
+    planned = with_strategies(use_all_cores(captures).withColumn("domain", url_domain("url")), records)
+    reachable = F.expr(f"array_contains(strategies, strategy) and attempt <= {MAX_ATTEMPTS}")
+    return planned.withColumn("body", F.when(reachable, F.col("body"))).select(captures.columns)
+
+
 def plan_tries(urls: DataFrame, records: DataFrame) -> DataFrame:
     """One row per URL and strategy that it is to try, with ``try_order`` from 1."""
     return (

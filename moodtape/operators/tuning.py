@@ -42,6 +42,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input before heavy per-row work. A large one is parallel already and isn't shuffled."""
+    """Spread a few small files over all cores before heavy per-row work. Any other input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows

@@ -72,8 +72,8 @@ def hourly_metrics_upsert(
     store.upsert(tables.HOURLY_METRICS, changes.withColumn(DELETED, F.col("action") == "deleted"), label)
     store.compact(tables.HOURLY_METRICS)
 
-    after = store.read(tables.HOURLY_METRICS).select(hourly.METRIC_COLUMNS)
-    return after.join(changes.select(*HOUR_KEY, "action"), HOUR_KEY, "full").fillna({"action": "unchanged"})
+    unchanged = store.read(tables.HOURLY_METRICS).join(changes, HOUR_KEY, "left_anti")
+    return unchanged.withColumn("action", F.lit("unchanged")).unionByName(changes).drop("failed_count")
 
 
 def recent_hourly_metrics(

@@ -38,8 +38,9 @@ def article_text_extract(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def cascade_outcomes(store: Warehouse, urls: DataFrame | None = None) -> DataFrame:
     """The outcome of each of ``urls``, or of every captured URL, under the strategies stored now."""
-    tries = scraping.passing_tries(store.read(tables.PAGE_CAPTURES), urls)
-    return scraping.resolve_cascade(tries, store.read(tables.DOMAIN_STRATEGIES))
+    records = store.read(tables.DOMAIN_STRATEGIES)
+    captures = scraping.without_unreachable_bodies(store.read(tables.PAGE_CAPTURES), records)
+    return scraping.resolve_cascade(scraping.passing_tries(captures, urls), records)
 
 
 def scrape_outcomes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
