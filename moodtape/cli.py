@@ -118,6 +118,7 @@ def parse_command(argv: Sequence[str] | None = None) -> tuple[argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and show or write its result."""
     arguments, options = parse_command(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(moodtape.__name__).setLevel(logging.INFO)

@@ -31,6 +31,7 @@ def ratio(amount: ColumnOrName, divisor: ColumnOrName) -> Column:
 
 
 def percent_change(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Null if either value is, or if the earlier one is zero."""
     return (F.try_divide(later, earlier) - 1) * 100
 
 

@@ -30,6 +30,7 @@ def scoring_prompt(text: ColumnOrName, retry: bool = False, aspects: Sequence[st
 
 
 def is_fenced(reply: ColumnOrName) -> Column:
+    """Whether the reply opens a Markdown code fence."""
     return strip(reply).startswith("```")
 
 

@@ -20,6 +20,7 @@ EXTREME_FEAR, FEAR, GREED, EXTREME_GREED = 25, 40, 60, 75
 
 
 def has_score() -> Column:
+    """Whether a sentiment row has an overall score, whatever its model version says."""
     return F.col("overall_sentiment").isNotNull()
 
 
@@ -29,6 +30,7 @@ def is_failed_scoring() -> Column:
 
 
 def is_relevant(aspect: str) -> Column:
+    """Whether the article is about an aspect. A missing flag means no."""
     return F.col(f"sentiment_aspects.{aspect}.relevant").eqNullSafe(True)
 
 
@@ -61,5 +63,6 @@ def index_zone(index: ColumnOrName) -> Column:
 
 
 def reliability_tier(success_rate: ColumnOrName) -> Column:
+    """``low`` below 50%, ``medium`` below 75%, else ``high``."""
     rate = settled(success_rate)
     return F.when(rate < 0.5, "low").when(rate < 0.75, "medium").when(rate >= 0.75, "high")

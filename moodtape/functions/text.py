@@ -16,6 +16,7 @@ _WORD_CHARACTER = f"[{_LETTERS_AND_DIGITS}]"
 
 
 def strip(text: ColumnOrName) -> Column:
+    """``text`` without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

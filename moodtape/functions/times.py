@@ -20,10 +20,12 @@ def in_utc(moment: datetime) -> datetime:
 
 
 def floor_hour(moment: datetime) -> datetime:
+    """The last whole hour at or before ``moment``."""
     return in_utc(moment).replace(minute=0, second=0, microsecond=0)
 
 
 def ceil_hour(moment: datetime) -> datetime:
+    """The first whole hour at or after ``moment``."""
     return floor_hour(in_utc(moment) + timedelta(hours=1, microseconds=-1))
 
 
@@ -82,14 +84,17 @@ def epoch_hour(instant: ColumnOrName) -> Column:
 
 
 def from_epoch_hour(hour: ColumnOrName) -> Column:
+    """The instant at which an ``epoch_hour`` starts."""
     return F.timestamp_seconds(as_column(hour) * 3600)
 
 
 def hour_start(instant: ColumnOrName) -> Column:
+    """The start of the instant's UTC hour."""
     return from_epoch_hour(epoch_hour(instant))
 
 
 def utc_date(instant: ColumnOrName) -> Column:
+    """The instant's date in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 

@@ -32,14 +32,17 @@ class LinearModel:
         return sorted({term for terms in self.weights.values() for term in terms} - {INTERCEPT})
 
     def value(self, target: str) -> Column:
+        """The target's intercept plus its weighted sum of the ``features`` column."""
         weights = self.weights[target]
         products = F.zip_with("features", double_array(weights[term] for term in self.terms), lambda x, w: x * w)
         return F.aggregate(products, F.lit(weights[INTERCEPT]), lambda total, product: total + product)
 
     def probability(self, target: str) -> Column:
+        """``value`` through the logistic function."""
         return 1 / (1 + F.exp(-self.value(target)))
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
+        """The model as it is saved: a row per target and term."""
         rows = [
             {"target": target, "term": term, "weight": weight}
             for target, terms in self.weights.items()
@@ -49,6 +52,7 @@ class LinearModel:
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "LinearModel":
+        """Load a saved model. Its size is set by the number of features, not by the data."""
         weights: dict[str, dict[str, float]] = {}
         for row in rows.collect():
             weights.setdefault(row.target, {})[row.term] = row.weight

@@ -51,6 +51,7 @@ def direction_examples(hours: DataFrame) -> DataFrame:
 
 
 def train_direction(training: DataFrame) -> LinearModel:
+    """A logistic regression of ``went_up`` on rows of ``direction_examples``."""
     return linear.fit(training, DIRECTION_FEATURES, ["went_up"], logistic=True, penalty=0.01)
 
 

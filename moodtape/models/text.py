@@ -80,10 +80,12 @@ def _train(training: DataFrame, targets: Sequence[str], logistic: bool) -> Linea
 
 
 def train_sentiment(training: DataFrame) -> LinearModel:
+    """A ridge regression of the ``label`` of ``labelled_articles`` on their telling words."""
     return _train(training, ["label"], logistic=False)
 
 
 def train_relevance(training: DataFrame) -> LinearModel:
+    """A logistic regression per aspect flag of ``labelled_articles``, all on the same telling words."""
     return _train(training, ASPECTS, logistic=True)
 
 

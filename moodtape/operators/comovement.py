@@ -12,6 +12,7 @@ _IS_PAIR = "avg_sentiment is not null and price is not null"
 
 
 def complete_pairs(hours: DataFrame) -> DataFrame:
+    """The hours that have both a sentiment and a price."""
     return hours.where(_IS_PAIR)
 
 

@@ -194,6 +194,7 @@ def poll_verdicts(polls: DataFrame) -> DataFrame:
 
 
 def verdict_counts(verdicts: DataFrame) -> DataFrame:
+    """The rows of ``poll_verdicts`` summed per feed, asset and verdict."""
     return verdicts.groupBy("feed", "asset", "verdict").agg(
         F.count("*").alias("polls"), F.sum("deliveries").alias("deliveries"), F.sum("entries").alias("entries")
     )

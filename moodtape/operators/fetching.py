@@ -83,7 +83,9 @@ def fetch(requests: DataFrame, count: int, fetchers: Mapping[str, Fetcher], poli
         answer = {"status_code": response.status, "body": response.body, "error": error and repr(error)}
         return {**request, **answer, "captured_at": datetime.now(UTC)}
 
-    tasks = min(math.ceil(count / politeness.urls_per_lane), shuffle_partitions(requests))
+    # A wave's cost is waiting and not bytes, so the number of tasks isn't left to adaptive execution.
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, cores), min(math.ceil(count / politeness.urls_per_lane), shuffle_partitions(requests)))
     # Tasks take their lanes in turns, so that one site's pause is spent on the others.
     turn = F.row_number().over(Window.partitionBy("site", "lane").orderBy("url"))
     queued = (

@@ -34,6 +34,7 @@ def daily_totals(metrics: DataFrame) -> DataFrame:
 
 
 def daily_errors(metrics: DataFrame) -> DataFrame:
+    """Failures per date and error type, a null type being one of its own."""
     return _entries(metrics, "errors").groupBy("run_date", "error_type").agg(F.sum("count").alias("error_count"))
 
 

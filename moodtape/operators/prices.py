@@ -48,6 +48,7 @@ def closing_tick() -> list[Column]:
 
 
 def hourly_closes(usable: DataFrame) -> DataFrame:
+    """The ``closing_tick`` of each asset and hour."""
     return usable.groupBy("asset", hour_start("tick_time").alias("hour_start")).agg(*closing_tick())
 
 

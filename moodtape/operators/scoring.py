@@ -29,6 +29,7 @@ ATTEMPT_KEY = ["batch_id", "article_url"]
 
 
 def cleaned_replies(calls: DataFrame) -> DataFrame:
+    """Each reply as the parser gets it, and whether it came in a code fence."""
     return calls.where("reply is not null").select(
         "call_id", is_fenced("reply").alias("fenced"), clean_reply("reply").alias("cleaned")
     )

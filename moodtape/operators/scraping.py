@@ -57,6 +57,7 @@ def response_gate(captures: DataFrame) -> DataFrame:
 
 
 def extract_articles(captures: DataFrame) -> DataFrame:
+    """The article text of each capture, whether or not it passes the gate."""
     return use_all_cores(captures).select("capture_id", article_text("body").alias("text"))
 
 

@@ -19,14 +19,17 @@ def with_clock(hours: DataFrame) -> DataFrame:
 
 
 def in_time_order(newest_first: bool = False) -> WindowSpec:
+    """The asset's rows by hour, for ranking and for offsets counted in rows."""
     return Window.partitionBy("asset").orderBy(F.desc("hour_no") if newest_first else "hour_no")
 
 
 def so_far(newest_first: bool = False) -> WindowSpec:
+    """The row and all the asset's rows before it."""
     return in_time_order(newest_first).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def whole_series() -> WindowSpec:
+    """All the asset's rows."""
     return Window.partitionBy("asset")
 
 

@@ -8,6 +8,7 @@ MISSING = ("None", "nan")
 
 
 def is_scorable() -> Column:
+    """Whether the row holds a successfully scraped text, even a blank one."""
     return (F.col("success") == "True") & F.col("text").isNotNull()
 
 

@@ -8,6 +8,7 @@ from moodtape.sources.warehouse import Warehouse
 
 
 def reported_batches(store: Warehouse) -> DataFrame:
+    """The batch metrics of the dates that the health report covers."""
     return health.latest_dates(store.read(tables.PROCESSING_METRICS))
 
 

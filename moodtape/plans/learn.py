@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodtape.models import market, text
 from moodtape.models.holdout import split_by_date
 from moodtape.models.linear import LinearModel
+from moodtape.operators import backlog
 from moodtape.operators.series import HOUR_KEY
 from moodtape.plans.index import index_inputs, weekly_index
 from moodtape.plans.market import week_start
@@ -51,6 +52,20 @@ def aspect_relevance_model(spark: SparkSession, data_dir: str, work_dir: str | N
     return text.with_relevance(held_out, model).select("url", "aspect", label.alias("label"), "probability")
 
 
+def learned_backlog_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Provisional scores for the backlog from the saved text model, which is trained first if there is none.
+
+    The scores aren't stored, so that the model never learns from its own answers.
+    """
+    store = Warehouse(spark, data_dir, work_dir)
+    if not store.exists(tables.SENTIMENT_WEIGHTS):
+        text_sentiment_model(spark, data_dir, store.work.root)
+    model = LinearModel.from_rows(store.read(tables.SENTIMENT_WEIGHTS))
+    unscored = backlog.unscored_texts(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
+    articles = backlog.one_text_per_article(unscored).withColumnRenamed("article_text", "text")
+    return text.with_sentiment(articles, model).selectExpr("article_url", "prediction as overall_sentiment")
+
+
 def price_direction_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn the chance that an asset's price rises in the next hour, and predict it for the newest hours."""
     store = Warehouse(spark, data_dir, work_dir)

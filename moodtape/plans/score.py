@@ -20,6 +20,7 @@ SCORE_COLUMNS = ["article_url", "asset", "scored_at", "model_version", "overall_
 
 
 def purge_failures(store: Warehouse) -> None:
+    """Delete the failed scorings from the sentiment table."""
     store.purge(tables.ARTICLE_SENTIMENTS, is_failed_scoring(), "purge-failed")
 
 
@@ -130,21 +131,24 @@ def sentiment_scoring_run(
     return store_outcomes(store, outcomes, label).select(*SCORE_COLUMNS, "sentiment_aspects", "error_type")
 
 
-def scoring_backlog_drain(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def scoring_backlog_drain(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Purge and score again and again until the backlog can shrink no further, and report each pass.
 
     Which outcome an article takes in which pass is worked out once and kept in ``drain_queue``. A
-    restart reads that queue and skips the finished passes.
+    restart with the same ``as_of`` reads that queue and skips the finished passes.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    queue = store.written(tables.DRAIN_QUEUE, "drain")
+    run = run_label("drain", as_of)
+    queue = store.written(tables.DRAIN_QUEUE, run)
     if queue is None:
         urls = _backlog_urls(store)
         outcomes = materialize(recorded_outcomes(store, urls), "outcomes")
-        queue = store.replace(tables.DRAIN_QUEUE, backlog.drain_schedule(urls, outcomes), "drain")
+        queue = store.replace(tables.DRAIN_QUEUE, backlog.drain_schedule(urls, outcomes), run)
 
     for number in range(1, (queue.agg(F.max("round_no")).first()[0] or 0) + 1):
-        label = f"drain-{number}"
+        label = f"{run}-{number}"
         if store.written(tables.ARTICLE_SENTIMENTS, label) is None:
             purge_failures(store)
             store.append(tables.ARTICLE_SENTIMENTS, queue.where(F.col("round_no") == number), label)

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from moodtape.functions.times import run_label
 from moodtape.operators import scraping, texts
 from moodtape.operators.frontier import url_frontier
-from moodtape.operators.skew import lookup_join
+from moodtape.operators.skew import lookup_join, without_seen
 from moodtape.plans.urls import due_urls
 from moodtape.session import concurrently, materialize, materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
-from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
 
 
@@ -62,16 +61,20 @@ def domain_strategy_merge(spark: SparkSession, data_dir: str, work_dir: str | No
     return _learn(store, cascade_outcomes(store)).drop("seq")
 
 
-def _store_batch(store: Warehouse, outcomes: DataFrame, text_table: Table, label: str) -> tuple[DataFrame, DataFrame]:
+def _store_batch(
+    store: Warehouse, outcomes: DataFrame, label: str, have_text: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Store a batch's outcomes, texts and lessons; return the outcomes and the strategy changes.
 
     The outcomes go first and the rest derives from them. A restart thus finishes the same batch,
-    although the texts or the strategies that it began with have changed.
+    although the texts or the strategies that it began with have changed. URLs in ``have_text`` get
+    no second text.
     """
     outcomes = store.replace(tables.SCRAPE_OUTCOMES, outcomes, label)
+    new = outcomes if have_text is None else without_seen(outcomes, have_text, "url")
     _, changes = concurrently(
         store.spark,
-        lambda: store.append(text_table, texts.encode_texts(outcomes), label),
+        lambda: store.append(tables.URL_TEXT, texts.encode_texts(new), label),
         lambda: _learn(store, outcomes, label),
     )
     return outcomes, changes
@@ -99,7 +102,7 @@ def scrape_run(
     store = Warehouse(spark, data_dir, work_dir)
     label = run_label(f"scrape-{source}", as_of)
     with materialized(due_urls(store, source, as_of, limit), "frontier") as urls:
-        outcomes, changes = _store_batch(store, cascade_outcomes(store, urls), tables.URL_TEXT, label)
+        outcomes, changes = _store_batch(store, cascade_outcomes(store, urls), label)
     return _with_strategy(outcomes.drop("known"), changes, "strategy_after")
 
 
@@ -117,19 +120,23 @@ def social_scrape_run(
     return scrape_run(spark, data_dir, work_dir, source="social", as_of=as_of)
 
 
-def scrape_until_settled(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def scrape_until_settled(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Scrape the captured URLs again and again, relearning strategies, until nothing changes any more.
 
-    This recovers URLs that a stale strategy had failed. Texts go to ``recovered_text``. Pages are
-    parsed once for all passes, every pass is stored, and a restart takes up the stored ones. At most
-    four are needed: to evict, to relearn, to evict what still fails, and to find no change.
+    This recovers URLs that a stale strategy had failed, and appends the texts that the table lacks.
+    Pages are parsed once for all passes. Every pass is stored, and a restart with the same ``as_of``
+    takes up the stored ones. At most four are needed: to evict, to relearn, to evict what still fails,
+    and to find no change.
     """
     store = Warehouse(spark, data_dir, work_dir)
     tries = materialize(scraping.passing_tries(store.read(tables.PAGE_CAPTURES)), "tries")
+    have_text = store.read(tables.URL_TEXT).where(texts.is_scorable())
     pending, won = tries, []
     for number in count(1):
         outcomes = scraping.resolve_cascade(pending, store.read(tables.DOMAIN_STRATEGIES))
-        outcomes, changes = _store_batch(store, outcomes, tables.RECOVERED_TEXT, f"settle-{number}")
+        outcomes, changes = _store_batch(store, outcomes, run_label(f"settle-{number}", as_of), have_text)
         succeeded, failed = outcomes.where("success"), outcomes.where("not success")
         if succeeded.select("domain").union(changes.where("action != 'kept'").select("domain")).isEmpty():
             break

@@ -22,6 +22,7 @@ def closed_urls(store: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def offered_urls(store: Warehouse, source: str | None, as_of: datetime | None) -> DataFrame:
+    """The URLs that a source offers at ``as_of``. A missing or unknown source is an error."""
     if source not in SOURCES:
         raise ValueError(f"source must be one of {', '.join(SOURCES)}, not {source!r}")
     table, offers = SOURCES[source]
@@ -29,6 +30,7 @@ def offered_urls(store: Warehouse, source: str | None, as_of: datetime | None) -
 
 
 def due_urls(store: Warehouse, source: str | None, as_of: datetime | None, limit: int | None = None) -> DataFrame:
+    """A source's frontier: its offers that are valid and not closed."""
     return frontier.url_frontier(offered_urls(store, source, as_of), *closed_urls(store), limit=limit)
 
 

@@ -102,7 +102,6 @@ SCRAPE_OUTCOMES = Table(
     "scrape_outcomes",
     "url string, domain string, known boolean, success boolean, scraping_method string, attempt int, text string",
 )
-RECOVERED_TEXT = Table("recovered_text", URL_TEXT.ddl)
 STRATEGY_CHANGES = Table(
     "strategy_changes", "domain string, action string, old_strategy string, new_strategy string, seq bigint"
 )

@@ -50,6 +50,8 @@ _COMPACTION = "compact"
 
 
 class Part(NamedTuple):
+    """One write to a table."""
+
     table: str
     first: int
     last: int
@@ -72,6 +74,7 @@ class Warehouse:
             raise FileNotFoundError(f"no data folder at {data_dir}")
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has input or has ever been written."""
         return bool(self._input_format(table) or self.live_parts(table))
 
     def read(self, table: Table) -> DataFrame:

@@ -18,6 +18,8 @@ HEADERS = {"User-Agent": "moodtape/0.1", "Accept": "text/html, */*;q=0.5", "Acce
 
 
 class Response(NamedTuple):
+    """What a site answered. A strategy that can't tell the status reports 200 with a page and None without."""
+
     status: int | None
     body: str | None
 

@@ -85,6 +85,11 @@ def test_heavy_domains(spark, data):
     assert_heavy_domains(rows_of(sentiment.approx_heavy_domains(spark, data)), Counter(dict(exact)))
 
 
+def test_empty_broken_and_accented_domains_can_be_heavy(spark):
+    urls = spark.range(900, numPartitions=5).selectExpr("elt(int(id % 3) + 1, 'x', '//[', '//é.日本') as article_url")
+    assert rows_of(quality.heavy_domains(urls)) == [("", 300, 900), ("unknown", 300, 900), ("é.日本", 300, 900)]
+
+
 def test_a_heavy_domain_that_comes_first_is_not_forgotten(spark):
     urls = spark.range(400_000, numPartitions=10).selectExpr("concat('//', if(id < 4000, -1, id)) as article_url")
     exact = Counter(str(-1 if n < 4000 else n) for n in range(400_000))
