@@ -18,18 +18,21 @@ from moodtape.operators.series import HOUR_KEY, since_earliest
 from moodtape.operators.skew import lookup_join
 from moodtape.operators.tuning import sized
 
-SCORE_INPUTS = ["asset", "scored_at", "overall_sentiment", "sentiment_aspects", "model_version"]
 SENTIMENT_COLUMNS = [*HOUR_KEY, "avg_sentiment", "price_sentiment", "article_count"]
 METRIC_COLUMNS = [*SENTIMENT_COLUMNS, "price"]
 
 
+def _scores(aspects: Sequence[str]) -> dict[str, Column]:
+    return {"avg": F.col("overall_sentiment"), **{name: aspect_score(name) for name in aspects}}
+
+
 def hourly_sentiment(sentiments: DataFrame, aspects: Sequence[str] = ("price",), time: str = "scored_at") -> DataFrame:
     """Per asset and hour: the number of rows, failed ones too, and the mean overall and aspect scores.
 
     Beside each mean ``X_sentiment`` stands ``X_count``, the number of scores behind it. ``failed_count``
     is the number of rows that the next purge will take away.
     """
-    scores = {"avg": F.col("overall_sentiment"), **{name: aspect_score(name) for name in aspects}}
+    scores = _scores(aspects)
     return sentiments.groupBy("asset", hour_start(time).alias("hour_start")).agg(
         F.count("*").alias("article_count"),
         F.count_if(is_failed_scoring()).alias("failed_count"),
@@ -38,8 +41,20 @@ def hourly_sentiment(sentiments: DataFrame, aspects: Sequence[str] = ("price",),
     )
 
 
+def single_score_hours(sentiments: DataFrame, aspects: Sequence[str] = ("price",)) -> DataFrame:
+    """Each score as the hour that it alone would make, ready for ``combined_sentiment``."""
+    scores = _scores(aspects)
+    return sentiments.select(
+        "asset",
+        hour_start("scored_at").alias("hour_start"),
+        F.lit(1).alias("article_count"),
+        *(score.alias(f"{name}_sentiment") for name, score in scores.items()),
+        *(score.isNotNull().cast("int").alias(f"{name}_count") for name, score in scores.items()),
+    )
+
+
 def combined_sentiment(aspects: Sequence[str] = ("price",)) -> list[Column]:
-    """Aggregates that fold several ``hourly_sentiment`` rows of one hour into the row for all their scores."""
+    """Aggregates that fold several rows of means and counts for one hour into the row for all their scores."""
     names = ("avg", *aspects)
     return [
         F.sum("article_count").alias("article_count"),

@@ -134,6 +134,21 @@ def similar_stretches(closes: DataFrame, length: int = 6, matches: int = 5, hori
     )
 
 
+def _quotes_by_slot(usable: DataFrame, delays: set[int], slot: Column) -> DataFrame:
+    """One price per asset, instant and delay, moved back by that delay. A slot's last is repeated in the next slot."""
+    quotes = (
+        usable.groupBy("asset", "tick_time")
+        .agg(F.max("price").alias("_price"))
+        .withColumn("_delay", F.explode(F.lit(sorted(delays))))
+        .withColumn("_micros", F.unix_micros("tick_time") - F.col("_delay") * HOUR_MICROS)
+        .drop("tick_time")
+    )
+    handed_on = quotes.groupBy("asset", "_delay", (slot + 1).alias("_slot")).agg(
+        F.max("_micros").alias("_micros"), F.max_by("_price", "_micros").alias("_price")
+    )
+    return quotes.withColumn("_slot", slot).unionByName(handed_on)
+
+
 def with_prices_at(
     events: DataFrame, usable: DataFrame, time: str, delays: Mapping[str, int], max_age_hours: int = 2
 ) -> DataFrame:
@@ -141,29 +156,15 @@ def with_prices_at(
 
     The price at an instant is that of the latest tick up to it, if that is at most ``max_age_hours`` old.
 
-    Events and ticks are merged in time order within single hours, each hour also being handed the
-    closes of the hours that can still reach it. A delay moves the ticks back instead of the events
-    forward, so events are shuffled once for all delays. An hour crowded with events is salted.
+    Events and ticks are merged in time order within slots of that length, so a hot asset is spread over
+    many tasks, and a slot crowded with events is salted besides. A delay moves the ticks back instead
+    of the events forward, so events are shuffled once for all delays.
     """
-    instants = usable.groupBy("asset", "tick_time").agg(F.max("price").alias("price"))
-    hours_ahead = F.explode(F.lit(list(range(1, max_age_hours + 1))).cast("array<int>"))
-    handed_on = hourly_closes(instants).select(*instants.columns, hours_ahead.alias("hours_ahead"))
-    quotes = (
-        instants.withColumn("hours_ahead", F.lit(0))
-        .union(handed_on)
-        .withColumn("delay", F.explode(F.lit(sorted(set(delays.values())))))
-        .select(
-            "asset",
-            (epoch_hour("tick_time") + F.col("hours_ahead") - F.col("delay")).alias("_hour"),
-            (F.unix_micros("tick_time") - F.col("delay") * HOUR_MICROS).alias("_micros"),
-            F.col("delay").alias("_delay"),
-            F.col("price").alias("_price"),
-        )
-    )
-    hours = HotKeys(events.withColumns({"_hour": epoch_hour(time), "_micros": F.unix_micros(time)}), ["asset", "_hour"])
+    slot = F.floor(F.col("_micros") / (max(max_age_hours, 1) * HOUR_MICROS))
+    slots = HotKeys(events.withColumn("_micros", F.unix_micros(time)).withColumn("_slot", slot), ["asset", "_slot"])
     is_event = F.isnull("_price")
     up_to_row = (
-        Window.partitionBy("asset", "_hour", SALT)
+        Window.partitionBy("_slot", "asset", SALT)
         .orderBy("_micros", is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -175,8 +176,8 @@ def with_prices_at(
         return F.when(F.col("_micros") - latest("_micros") <= max_age_hours * HOUR_MICROS, latest("_price"))
 
     return (
-        hours.scattered()
-        .unionByName(hours.replicated(quotes), allowMissingColumns=True)
+        slots.scattered()
+        .unionByName(slots.replicated(_quotes_by_slot(usable, set(delays.values()), slot)), allowMissingColumns=True)
         .withColumns({name: price_after(delay) for name, delay in delays.items()})
         .where(is_event)
         .select(*events.columns, *delays)

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.functions.times import hour_start
 from moodtape.operators import health, hourly, prices, scraping
 from moodtape.settings import ASPECTS
 from moodtape.sources import tables
@@ -22,11 +23,8 @@ def stream_hourly_sentiment(
     """Keep hourly sentiment, overall and per aspect, current. A late score corrects its own hour."""
     store = Warehouse(spark, data_dir, work_dir)
     table = tables.LIVE_HOURLY_SENTIMENT
-
-    def fold(scores: DataFrame, label: str) -> None:
-        fold_hours(store, table, hourly.hourly_sentiment(scores, ASPECTS), hourly.combined_sentiment(ASPECTS), label)
-
-    scores = store.stream(tables.ARTICLE_SENTIMENTS, max_files).select(hourly.SCORE_INPUTS)
+    scores = hourly.single_score_hours(store.stream(tables.ARTICLE_SENTIMENTS, max_files), ASPECTS)
+    fold = partial(fold_hours, store, table, hourly.combined_sentiment(ASPECTS))
     run_stream(store, "hourly-sentiment", scores, fold, [table], every)
     means = (f"{name}_sentiment" for name in ("avg", *ASPECTS))
     return store.read(table).select(*table.key, "article_count", *means)
@@ -47,16 +45,11 @@ def stream_hourly_metrics(
     """
     store = Warehouse(spark, data_dir, work_dir)
     table = tables.LIVE_HOURLY_METRICS
-
-    def fold(batch: DataFrame, label: str) -> None:
-        hours = hourly.hourly_sentiment(batch.where("scored_at is not null")).unionByName(
-            prices.hourly_closes(batch.where("tick_time is not null")), allowMissingColumns=True
-        )
-        fold_hours(store, table, hours, [*hourly.combined_sentiment(), *prices.closing_tick()], label)
-
-    scores = store.stream(tables.ARTICLE_SENTIMENTS, max_files).select(hourly.SCORE_INPUTS)
+    scores = hourly.single_score_hours(store.stream(tables.ARTICLE_SENTIMENTS, max_files))
     ticks = prices.usable_ticks(store.stream(tables.PRICE_TICKS, max_files))
-    run_stream(store, "hourly-metrics", scores.unionByName(ticks, allowMissingColumns=True), fold, [table], every)
+    both = scores.unionByName(ticks.withColumn("hour_start", hour_start("tick_time")), allowMissingColumns=True)
+    fold = partial(fold_hours, store, table, [*hourly.combined_sentiment(), *prices.closing_tick()])
+    run_stream(store, "hourly-metrics", both, fold, [table], every)
     return store.read(table).where("article_count > 0").select(hourly.METRIC_COLUMNS)
 
 
@@ -90,7 +83,7 @@ def stream_processing_health(
     def update(tallies: DataFrame, label: str) -> None:
         changed = upsert_updates(store, tables.DAILY_TALLIES, tallies, label)
         of_changed_dates = store.read(tables.DAILY_TALLIES).join(changed, "run_date", "left_semi")
-        store.upsert(tables.DAILY_HEALTH, health.daily_health(of_changed_dates), label)
+        upsert_updates(store, tables.DAILY_HEALTH, health.daily_health(of_changed_dates), label)
 
     tallies = health.daily_tallies(store.stream(tables.PROCESSING_METRICS, max_files))
     run_stream(store, "health", tallies, update, [tables.DAILY_TALLIES, tables.DAILY_HEALTH], every, "update")

@@ -43,24 +43,25 @@ def run_stream(
 
 
 def upsert_updates(store: Warehouse, table: Table, updates: DataFrame, label: str) -> DataFrame:
-    """Upsert the output of a stateful aggregation, and return it as stored.
+    """Upsert rows that come from a stateful aggregation, and return them as stored.
 
-    Spark commits the state only when a batch is read to its end, so a replayed one is read too.
+    Spark commits the state only when a batch is read to its end, so a replayed one is read too. It also
+    merges no small partitions in such a stream, so they are merged here instead of becoming tiny files.
     """
     if store.written(table, label) is not None:
         updates.write.format("noop").mode("append").save()
-    return store.upsert(table, updates, label)
+    return store.upsert(table, updates.coalesce(store.spark.sparkContext.defaultParallelism), label)
 
 
-def fold_hours(store: Warehouse, table: Table, partial: DataFrame, combined: Sequence[Column], label: str) -> None:
-    """Upsert the hours of a batch's ``partial`` aggregates, each ``combined`` with its stored row.
+def fold_hours(store: Warehouse, table: Table, combined: Sequence[Column], batch: DataFrame, label: str) -> None:
+    """Fold a batch into an hourly table. ``combined`` aggregates rows of that table's shape into another such row.
 
-    Only stored hours from the batch's earliest on are read, and only the batch's own are shuffled.
+    Only stored hours from the batch's earliest on are read, and only the batch's own are written.
     """
+    arrived = batch.groupBy(*table.key).agg(*combined)
     if not store.exists(table):
-        store.upsert(table, partial.groupBy(*table.key).agg(*combined), label)
+        store.upsert(table, arrived, label)
         return
-    with materialized(partial, "hours") as hours:
+    with materialized(arrived, "hours") as hours:
         stored = since_earliest(store.read(table), "hour_start", hours).join(hours, list(table.key), "left_semi")
-        both = stored.union(hours.select(stored.columns))
-        store.upsert(table, both.groupBy(*table.key).agg(*combined), label)
+        store.upsert(table, stored.unionByName(hours).groupBy(*table.key).agg(*combined), label)
