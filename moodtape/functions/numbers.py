@@ -1,7 +1,6 @@
 """Arithmetic that gives null, not an error or noise, where a result is undefined."""
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,11 +9,6 @@ from moodtape.functions.columns import ColumnOrName, as_column
 from moodtape.settings import DECIMALS
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A literal array of finite doubles, built in one call to the JVM however long it is."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
-
-
 def settled(value: ColumnOrName) -> Column:
     """``value`` rounded for comparing, so that floating-point noise breaks no tie."""
     return F.round(value, DECIMALS)

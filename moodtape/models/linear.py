@@ -1,19 +1,17 @@
-"""Linear models that are fitted by Spark ML, saved as a table of weights and applied as a column expression."""
+"""Linear models that are fitted by Spark ML, kept as a table of weights and applied by a join."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.numbers import double_array
+from moodtape.operators.skew import lookup_join
 from moodtape.session import concurrently
 from moodtape.settings import DECIMALS
 
@@ -21,73 +19,48 @@ from moodtape.settings import DECIMALS
 INTERCEPT = "(intercept)"
 
 
-@dataclass(frozen=True)
-class LinearModel:
-    """A weight per target and term. Terms are in sort order, which a ``features`` array must follow."""
-
-    weights: Mapping[str, Mapping[str, float]]
-
-    @property
-    def terms(self) -> list[str]:
-        return sorted({term for terms in self.weights.values() for term in terms} - {INTERCEPT})
-
-    def value(self, target: str) -> Column:
-        """The target's intercept plus its weighted sum of the ``features`` column."""
-        weights = self.weights[target]
-        products = F.zip_with("features", double_array(weights[term] for term in self.terms), lambda x, w: x * w)
-        return F.aggregate(products, F.lit(weights[INTERCEPT]), lambda total, product: total + product)
-
-    def probability(self, target: str) -> Column:
-        """``value`` through the logistic function."""
-        return 1 / (1 + F.exp(-self.value(target)))
-
-    def to_rows(self, spark: SparkSession) -> DataFrame:
-        """The model as it is saved: a row per target and term."""
-        rows = [
-            {"target": target, "term": term, "weight": weight}
-            for target, terms in self.weights.items()
-            for term, weight in terms.items()
-        ]
-        return spark.createDataFrame(pa.Table.from_pylist(rows))
-
-    @classmethod
-    def from_rows(cls, rows: DataFrame) -> "LinearModel":
-        """Load a saved model. Its size is set by the number of features, not by the data."""
-        weights: dict[str, dict[str, float]] = {}
-        for row in rows.collect():
-            weights.setdefault(row.target, {})[row.term] = row.weight
-        return cls(weights)
-
-
-def fit(
-    examples: DataFrame, terms: Sequence[str], targets: Sequence[str], logistic: bool, penalty: float
-) -> LinearModel:
-    """Fit a ridge or a logistic regression per target on the array ``features``, which follows the sorted ``terms``.
+def fit(examples: DataFrame, terms: Sequence[str], targets: Sequence[str], logistic: bool, penalty: float) -> DataFrame:
+    """The ``weight`` per ``target`` and ``term`` of a ridge or logistic regression on the vector ``features``.
 
     Two featureless examples with opposite labels are added as a prior. They leave a neutral model where
     there is nothing to learn from, and a finite one where a class is missing.
     """
     spark = examples.sparkSession
     prior = spark.range(0, 2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(terms)), *(F.expr("id" if logistic else "2 * id - 1") for _ in targets)
+        array_to_vector(F.array_repeat(F.lit(0.0), len(terms))),
+        *(F.expr("id" if logistic else "2 * id - 1") for _ in targets),
     )
-    labelled = examples.select("features", *(F.col(target).cast("double") for target in targets)).union(prior)
-    # The assembler stores a vector sparsely if most of it is zero, as it is for a text.
-    vectors = labelled.select(array_to_vector(F.col("features")).alias("dense"), *targets)
-    training = VectorAssembler(inputCols=["dense"], outputCol="features").transform(vectors).drop("dense").persist()
+    training = examples.select("features", *(F.col(name).cast("double") for name in targets)).union(prior).persist()
 
-    def fit_target(target: str) -> dict[str, float]:
+    def fit_target(target: str) -> pa.Table:
         learner = LogisticRegression(tol=1e-4) if logistic else LinearRegression(solver="normal")
         model = learner.setLabelCol(target).setRegParam(penalty).fit(training)
-        return {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist()))}
+        weights = [model.intercept, *model.coefficients.toArray()]
+        return pa.table({"target": [target] * len(weights), "term": [INTERCEPT, *terms], "weight": weights})
 
     try:
         training.count()
-        return LinearModel(dict(zip(targets, concurrently(spark, *(partial(fit_target, t) for t in targets)))))
+        return spark.createDataFrame(pa.concat_tables(concurrently(spark, *(partial(fit_target, t) for t in targets))))
     finally:
         training.unpersist()
 
 
+def predict(examples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per example and ``target``, the model's ``value`` and, for a logistic one, its ``probability``.
+
+    An example has the parallel arrays ``terms`` and ``amounts``; its other columns identify it and are
+    kept. A term may repeat, and one that the model doesn't know adds nothing.
+    """
+    identity = [name for name in examples.columns if name not in ("terms", "amounts")]
+    pairs = F.arrays_zip(F.array_prepend("terms", INTERCEPT), F.array_prepend("amounts", 1.0))
+    return (
+        lookup_join(examples.select(*identity, F.inline(pairs).alias("term", "amount")), weights, ["term"], "inner")
+        .groupBy(*identity, "target")
+        .agg(F.sum(F.col("amount") * F.col("weight")).alias("value"))
+        .withColumn("probability", 1 / (1 + F.exp(-F.col("value"))))
+    )
+
+
 def least_squares(examples: DataFrame, inputs: Sequence[str], target: str) -> tuple[int, list[float] | None]:
     """The number of examples, and the intercept and slopes of an unpenalized fit; None if that isn't unique.
 

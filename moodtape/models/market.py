@@ -8,10 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodtape.functions.numbers import double_array, percent_change
+from moodtape.functions.numbers import percent_change
 from moodtape.functions.scores import INDEX_WEIGHTS
 from moodtape.models import linear
-from moodtape.models.linear import LinearModel
 from moodtape.operators.fear_greed import with_index
 from moodtape.operators.prices import hourly_return
 from moodtape.operators.series import HOUR_KEY, clock_hours, hours_later, with_clock
@@ -50,9 +49,16 @@ def direction_examples(hours: DataFrame) -> DataFrame:
     )
 
 
-def train_direction(training: DataFrame) -> LinearModel:
-    """A logistic regression of ``went_up`` on rows of ``direction_examples``."""
-    return linear.fit(training, DIRECTION_FEATURES, ["went_up"], logistic=True, penalty=0.01)
+def train_direction(training: DataFrame) -> DataFrame:
+    """The weights of a logistic regression of ``went_up`` on rows of ``direction_examples``."""
+    vectors = training.withColumn("features", array_to_vector(F.col("features")))
+    return linear.fit(vectors, DIRECTION_FEATURES, ["went_up"], logistic=True, penalty=0.01)
+
+
+def predict_direction(examples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Rows of ``direction_examples`` with the ``probability`` of a rise in place of their features."""
+    named = examples.withColumnRenamed("features", "amounts").withColumn("terms", F.lit(DIRECTION_FEATURES))
+    return linear.predict(named, weights).drop("target", "value")
 
 
 def weight_fit(hours: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> Data
     """Add the position of the ``nearest`` centre and the squared ``distance`` to it."""
     point = F.array(*COMPONENTS)
     distances = F.transform(
-        F.array(*map(double_array, centres)),
+        F.lit([[float(value) for value in centre] for centre in centres]),
         lambda centre: F.aggregate(F.zip_with(point, centre, lambda a, b: a - b), F.lit(0.0), lambda s, d: s + d * d),
     )
     return points.withColumn("distances", distances).selectExpr(

@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +10,8 @@ from moodtape.functions.numbers import clamp, settled
 from moodtape.functions.scores import has_score, is_relevant
 from moodtape.functions.text import words
 from moodtape.models import linear
-from moodtape.models.linear import LinearModel
 from moodtape.operators.texts import one_text_per_url
-from moodtape.operators.tuning import use_all_cores
+from moodtape.operators.tuning import use_all_cores, with_computed
 from moodtape.settings import ASPECTS
 
 # A model uses at most this many words, each at least this many standard errors from telling nothing.
@@ -38,24 +36,22 @@ def labelled_articles(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
 
 
 def _with_words(articles: DataFrame) -> DataFrame:
-    return use_all_cores(articles).withColumn("words", words("text"))
+    """Each word counts for ``word_amount``, which is less in a long text than in a short one."""
+    tokenized = with_computed(use_all_cores(articles), words=words("text"))
+    return tokenized.withColumn("word_amount", 1 / F.sqrt(F.greatest(F.size("words"), F.lit(1))))
 
 
 def telling_words(training: DataFrame, targets: Sequence[str], limit: int = VOCABULARY_SIZE) -> list[str]:
-    """The words whose articles differ most clearly from the average in any target, in sort order.
-
-    Every word of every article is weighed; one in a long article counts for less than one in a short.
-    """
+    """The words whose articles differ most clearly from the average in any target, in sort order."""
     means = training.select(*(F.avg(F.col(target).cast("double")) for target in targets)).first()
 
     def evidence(target: str, mean: float | None) -> Column:
-        deviation = (F.col(target).cast("double") - (mean or 0.0)) / F.sqrt("length")
+        deviation = (F.col(target).cast("double") - (mean or 0.0)) * F.col("word_amount")
         return F.try_divide(F.abs(F.sum(deviation)), F.sqrt(F.sum(deviation * deviation)))
 
     ranked = (
         _with_words(training)
-        .select(*targets, F.size("words").alias("length"), F.explode_outer(F.array_distinct("words")).alias("word"))
-        .where("word is not null")
+        .select(*targets, "word_amount", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(settled(F.array_max(F.array(*map(evidence, targets, means)))).alias("evidence"))
         .where(F.col("evidence") > MIN_EVIDENCE)
@@ -64,38 +60,37 @@ def telling_words(training: DataFrame, targets: Sequence[str], limit: int = VOCA
     return sorted(row.word for row in ranked.take(limit))
 
 
-def _with_features(articles: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A word's feature is the square root of its share of the text, so that repeating it adds less and less."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    counted = counter.transform(_with_words(articles))
-    counts = vector_to_array(F.col("counts"))
-    features = F.transform(counts, lambda count: F.when(count > 0, F.sqrt(count / F.size("words"))).otherwise(0.0))
-    return counted.select(*articles.columns, features.alias("features"))
-
-
-def _train(training: DataFrame, targets: Sequence[str], logistic: bool) -> LinearModel:
+def _train(training: DataFrame, targets: Sequence[str], logistic: bool) -> DataFrame:
     # Spark ML needs one feature at least. The empty string is no word, so it is always zero.
     vocabulary = telling_words(training, targets) or [""]
-    return linear.fit(_with_features(training, vocabulary), vocabulary, targets, logistic, PENALTY)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    scaler = Interaction(inputCols=["counts", "word_amount"], outputCol="features")
+    examples = scaler.transform(counter.transform(_with_words(training)))
+    return linear.fit(examples, vocabulary, targets, logistic, PENALTY)
 
 
-def train_sentiment(training: DataFrame) -> LinearModel:
-    """A ridge regression of the ``label`` of ``labelled_articles`` on their telling words."""
+def train_sentiment(training: DataFrame) -> DataFrame:
+    """The weights of a ridge regression of the ``label`` of ``labelled_articles`` on their telling words."""
     return _train(training, ["label"], logistic=False)
 
 
-def train_relevance(training: DataFrame) -> LinearModel:
-    """A logistic regression per aspect flag of ``labelled_articles``, all on the same telling words."""
+def train_relevance(training: DataFrame) -> DataFrame:
+    """The weights of a logistic regression per aspect flag of ``labelled_articles``, all on the same words."""
     return _train(training, ASPECTS, logistic=True)
 
 
-def with_sentiment(articles: DataFrame, model: LinearModel) -> DataFrame:
-    """Add the ``prediction``, from -1 to 1, for each row's ``text``."""
-    prediction = clamp(model.value("label"), -1.0, 1.0)
-    return _with_features(articles, model.terms).select(*articles.columns, prediction.alias("prediction"))
+def _predict(articles: DataFrame, weights: DataFrame) -> DataFrame:
+    amounts = F.array_repeat("word_amount", F.size("words"))
+    examples = _with_words(articles).withColumns({"terms": F.col("words"), "amounts": amounts})
+    return linear.predict(examples.drop("text", "words", "word_amount"), weights)
+
+
+def predict_sentiment(articles: DataFrame, weights: DataFrame) -> DataFrame:
+    """The articles with a ``prediction`` from -1 to 1 in place of their ``text``. They must differ apart from it."""
+    prediction = clamp("value", -1.0, 1.0).alias("prediction")
+    return _predict(articles, weights).select(*articles.drop("text").columns, prediction)
 
 
-def with_relevance(articles: DataFrame, model: LinearModel) -> DataFrame:
-    """Repeat each row per ``aspect``, with the ``probability`` that its ``text`` is about that aspect."""
-    per_aspect = F.explode(F.map_from_arrays(F.lit(list(ASPECTS)), F.array(*map(model.probability, ASPECTS))))
-    return _with_features(articles, model.terms).select(*articles.columns, per_aspect.alias("aspect", "probability"))
+def predict_relevance(articles: DataFrame, weights: DataFrame) -> DataFrame:
+    """Like ``predict_sentiment``, but with a row per ``aspect`` and the ``probability`` that the text is about it."""
+    return _predict(articles, weights).selectExpr(*articles.drop("text").columns, "target as aspect", "probability")

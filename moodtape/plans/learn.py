@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from moodtape.models import market, text
 from moodtape.models.holdout import split_by_date
-from moodtape.models.linear import LinearModel
 from moodtape.operators import backlog
-from moodtape.operators.series import HOUR_KEY
 from moodtape.plans.index import index_inputs, weekly_index
 from moodtape.plans.market import week_start
 from moodtape.session import materialize
@@ -21,12 +19,12 @@ from moodtape.sources.warehouse import Warehouse
 
 
 def _train_and_reload(
-    store: Warehouse, table: Table, examples: DataFrame, time: str, train: Callable[[DataFrame], LinearModel]
-) -> tuple[DataFrame, LinearModel]:
-    """Train on the older examples and save the model; return the newer ones and the model as loaded back."""
+    store: Warehouse, table: Table, examples: DataFrame, time: str, train: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Train on the older examples and save the model; return the newer ones and the weights as loaded back."""
     training, held_out = split_by_date(materialize(examples, "examples"), time)
-    store.replace(table, train(training).to_rows(store.spark))
-    return held_out, LinearModel.from_rows(store.read(table))
+    store.replace(table, train(training))
+    return held_out, store.read(table)
 
 
 def _articles(store: Warehouse) -> DataFrame:
@@ -36,20 +34,20 @@ def _articles(store: Warehouse) -> DataFrame:
 def text_sentiment_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn from stored scores to score text without the hosted model, and predict the newest articles."""
     store = Warehouse(spark, data_dir, work_dir)
-    held_out, model = _train_and_reload(
+    held_out, weights = _train_and_reload(
         store, tables.SENTIMENT_WEIGHTS, _articles(store), "scored_at", text.train_sentiment
     )
-    return text.with_sentiment(held_out, model).select("url", "label", "prediction")
+    return text.predict_sentiment(held_out.select("url", "label", "text"), weights)
 
 
 def aspect_relevance_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn from stored flags which aspects a text is about, and predict them for the newest articles."""
     store = Warehouse(spark, data_dir, work_dir)
-    held_out, model = _train_and_reload(
+    held_out, weights = _train_and_reload(
         store, tables.RELEVANCE_WEIGHTS, _articles(store), "scored_at", text.train_relevance
     )
     label = F.map_from_arrays(F.lit(list(ASPECTS)), F.array(*ASPECTS))[F.col("aspect")]
-    return text.with_relevance(held_out, model).select("url", "aspect", label.alias("label"), "probability")
+    return text.predict_relevance(held_out, weights).select("url", "aspect", label.alias("label"), "probability")
 
 
 def learned_backlog_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -60,18 +58,20 @@ def learned_backlog_scoring(spark: SparkSession, data_dir: str, work_dir: str |
     store = Warehouse(spark, data_dir, work_dir)
     if not store.exists(tables.SENTIMENT_WEIGHTS):
         text_sentiment_model(spark, data_dir, store.work.root)
-    model = LinearModel.from_rows(store.read(tables.SENTIMENT_WEIGHTS))
     unscored = backlog.unscored_texts(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
     articles = backlog.one_text_per_article(unscored).withColumnRenamed("article_text", "text")
-    return text.with_sentiment(articles, model).selectExpr("article_url", "prediction as overall_sentiment")
+    scores = text.predict_sentiment(articles, store.read(tables.SENTIMENT_WEIGHTS))
+    return scores.withColumnRenamed("prediction", "overall_sentiment")
 
 
 def price_direction_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn the chance that an asset's price rises in the next hour, and predict it for the newest hours."""
     store = Warehouse(spark, data_dir, work_dir)
     examples = market.direction_examples(index_inputs(store, with_quiet_hours=True))
-    held_out, model = _train_and_reload(store, tables.DIRECTION_WEIGHTS, examples, "hour_start", market.train_direction)
-    return held_out.select(*HOUR_KEY, "went_up", model.probability("went_up").alias("probability"))
+    held_out, weights = _train_and_reload(
+        store, tables.DIRECTION_WEIGHTS, examples, "hour_start", market.train_direction
+    )
+    return market.predict_direction(held_out, weights)
 
 
 def market_regime_clusters(
