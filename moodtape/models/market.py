@@ -1,24 +1,18 @@
-"""Learning from the hourly table: next-hour direction, market regimes and the index's weights."""
-
-from collections.abc import Sequence
+"""Learning from the hourly table: next-hour direction and the index's weights."""
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.numbers import percent_change
-from moodtape.functions.scores import INDEX_WEIGHTS
+from moodtape.functions.scores import COMPONENTS, INDEX_WEIGHTS
 from moodtape.models import linear
 from moodtape.operators.fear_greed import with_index
 from moodtape.operators.prices import hourly_return
 from moodtape.operators.series import HOUR_KEY, clock_hours, hours_later, with_clock
-from moodtape.session import materialize
 from moodtape.settings import NEUTRAL
 
-COMPONENTS = list(INDEX_WEIGHTS)
-
 # What the direction model sees. Each is known by the end of the hour and is 0 when neutral or missing.
 DIRECTION_FEATURES = ["interest", "last_return", "price_is_still", "price_sentiment", "sentiment", "sentiment_6h"]
 
@@ -78,51 +72,3 @@ def weight_fit(hours: DataFrame) -> DataFrame:
         "examples": [count] * len(terms),
     }
     return hours.sparkSession.createDataFrame(pa.table(fit))
-
-
-def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Add the position of the ``nearest`` centre and the squared ``distance`` to it."""
-    point = F.array(*COMPONENTS)
-    distances = F.transform(
-        F.lit([[float(value) for value in centre] for centre in centres]),
-        lambda centre: F.aggregate(F.zip_with(point, centre, lambda a, b: a - b), F.lit(0.0), lambda s, d: s + d * d),
-    )
-    return points.withColumn("distances", distances).selectExpr(
-        *points.columns, "array_min(distances) as distance", "int(array_position(distances, distance)) - 1 as nearest"
-    )
-
-
-def _clusters(points: DataFrame, centres: Sequence[Sequence[float]]) -> list[Row]:
-    """One row per centre that has points, from the most fearful to the greediest."""
-    farthest = F.max(F.struct("distance", F.array(*COMPONENTS).alias("point")))
-    clusters = _with_nearest(points, centres).groupBy("nearest")
-    summary = clusters.agg(F.avg("fear_greed").alias("fear_greed"), farthest.alias("farthest")).collect()
-    return sorted(summary, key=lambda cluster: (cluster.fear_greed, cluster.nearest))
-
-
-def with_regimes(index: DataFrame, regimes: int = 5, seed: int = 7) -> DataFrame:
-    """Cluster the index's hours on its components by k-means; ``regime`` counts from the most fearful up.
-
-    Missing components count as neutral. No regime is empty, and there are fewer only if there are
-    fewer distinct points.
-    """
-    points = materialize(index.select(*HOUR_KEY, *COMPONENTS, "fear_greed").fillna(NEUTRAL, COMPONENTS), "points")
-    if points.isEmpty():
-        return points.withColumn("regime", F.lit(0))
-    vectors = points.select(array_to_vector(F.array(*COMPONENTS)).alias("features"))
-    centres = list(KMeans(k=regimes, seed=seed, maxIter=100, tol=0.05).fit(vectors).clusterCenters())
-
-    # k-means can leave a cluster empty. The point that is served worst then starts another.
-    clusters = _clusters(points, centres)
-    while len(clusters) < regimes and (worst := max(cluster.farthest for cluster in clusters)).distance > 0:
-        centres.append(worst.point)
-        clusters = _clusters(points, centres)
-
-    regime = F.array_position(F.lit([cluster.nearest for cluster in clusters]), F.col("nearest")) - 1
-    return _with_nearest(points, centres).select(*points.columns, regime.cast("int").alias("regime"))
-
-
-def regime_profiles(hours: DataFrame) -> DataFrame:
-    """The size and the mean point of each regime."""
-    means = (F.avg(name).alias(name) for name in (*COMPONENTS, "fear_greed"))
-    return hours.groupBy("regime").agg(F.count("*").alias("hours"), *means)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.functions.scores import INDEX_WEIGHTS
+from moodtape.functions.scores import COMPONENTS
 from moodtape.operators import fear_greed
 from moodtape.operators.interest import with_interest
 from moodtape.operators.series import HOUR_KEY
@@ -13,7 +13,7 @@ from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
 
-INDEX_COLUMNS = [*HOUR_KEY, *INDEX_WEIGHTS, "fear_greed"]
+INDEX_COLUMNS = [*HOUR_KEY, *COMPONENTS, "fear_greed"]
 
 
 def index_inputs(

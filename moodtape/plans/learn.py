@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodtape.models import market, text
 from moodtape.models.holdout import split_by_date
+from moodtape.models.regimes import regime_profiles, with_regimes
 from moodtape.operators import backlog
 from moodtape.plans.index import index_inputs, weekly_index
 from moodtape.plans.market import week_start
@@ -79,8 +80,8 @@ def market_regime_clusters(
 ) -> DataFrame:
     """Group the last week's asset hours into recurring market states, and describe those in ``market_regimes``."""
     store = Warehouse(spark, data_dir, work_dir)
-    hours = market.with_regimes(weekly_index(store, as_of), regimes)
-    store.replace(tables.MARKET_REGIMES, market.regime_profiles(hours))
+    hours = with_regimes(weekly_index(store, as_of), regimes)
+    store.replace(tables.MARKET_REGIMES, regime_profiles(hours))
     return hours.drop("fear_greed")
 
 
