@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.functions.times import ceil_hour, floor_hour, run_label
+from moodtape.functions.times import ceil_hour, floor_hour, in_utc, run_label
 from moodtape.operators import comovement, hourly
 from moodtape.operators.interest import with_interest
 from moodtape.operators.prices import usable_ticks
@@ -23,7 +23,7 @@ LAST_BUILD = datetime(2024, 1, 30, 12, 30, tzinfo=UTC)
 
 def week_start(as_of: datetime) -> datetime:
     """The first whole hour of the seven days up to ``as_of``."""
-    return ceil_hour(as_of - timedelta(days=7))
+    return ceil_hour(in_utc(as_of) - timedelta(days=7))
 
 
 def _computed_hours(store: Warehouse, from_hour: datetime | None = None, with_quiet_hours: bool = False) -> DataFrame:

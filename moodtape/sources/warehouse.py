@@ -136,17 +136,22 @@ class Warehouse:
         The first purge writes a new snapshot. Later ones rewrite only what was added since.
         """
         wanted, label = ~unwanted.eqNullSafe(True), f"{rule}.{uuid4().hex}"
-        if not self._last_rewrite(table, rule):
+        last_purge = self._last_rewrite(table, rule)
+        if not last_purge:
             self.replace(table, self.read(table).where(wanted), label)
-        elif recent := self._parts_since(table, rule):
+        elif recent := [part for part in self.live_parts(table) if part.last > last_purge]:
             self._write(table, self._read_parts(table, recent).where(wanted), label, recent[0].first, keep_empty=True)
 
     def compact(self, table: Table, max_parts: int = 32) -> None:
-        """Merge the parts added since the last compaction, once there are more than ``max_parts``."""
-        recent, label = self._parts_since(table, _COMPACTION), f"{_COMPACTION}.{uuid4().hex}"
+        """Merge what was appended since the last compaction, once that is more than ``max_parts`` parts.
+
+        Upserts are merged into a new snapshot instead, since they change older rows.
+        """
+        last_compaction = self._last_rewrite(table, _COMPACTION)
+        recent = [part for part in self.live_parts(table) if part.first > last_compaction]
         if len(recent) > max_parts:
             rows, first = (self.read(table), 0) if table.key else (self._read_parts(table, recent), recent[0].first)
-            self._write(table, rows.hint("rebalance"), label, first, keep_empty=True)
+            self._write(table, rows.hint("rebalance"), f"{_COMPACTION}.{uuid4().hex}", first, keep_empty=True)
 
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Run a step of a longer job, unless an earlier run has finished it."""
@@ -185,12 +190,10 @@ class Warehouse:
         fitting = (part for part in self._newest_first(table) if label_fits(part.label))
         return next(filter(self._is_complete, fitting), None)
 
-    def _last_rewrite(self, table: Table, rule: str) -> Part | None:
-        return self._newest(table, lambda label: label.startswith(f"{rule}."))
-
-    def _parts_since(self, table: Table, rule: str) -> list[Part]:
-        rewrite = self._last_rewrite(table, rule)
-        return [part for part in self.live_parts(table) if not rewrite or part.last > rewrite.last]
+    def _last_rewrite(self, table: Table, rule: str) -> int:
+        """The number of the last write made by a purge rule or by compaction; 0 if there is none."""
+        part = self._newest(table, lambda label: label.startswith(f"{rule}."))
+        return part.last if part else 0
 
     def _write(
         self, table: Table, rows: DataFrame, label: str | None, first: int | None, keep_empty: bool

@@ -107,6 +107,15 @@ def test_purge_and_compaction_can_alternate(store, rows):
     assert rows_of(store.read(LOG), "amount") == [(None,), (10,), (12,), (20,), (22,)]
 
 
+def test_compaction_leaves_the_snapshot_and_earlier_compactions_alone(store, rows):
+    store.replace(LOG, rows(("old", 0)))
+    for amount in range(1, 5):
+        store.append(LOG, rows(("new", amount)))
+        store.compact(LOG, max_parts=1)
+    assert [(part.first, part.last) for part in store.live_parts(LOG)] == [(0, 1), (2, 4), (5, 7)]
+    assert rows_of(store.read(LOG), "amount") == [(amount,) for amount in range(5)]
+
+
 def test_a_missing_data_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path / "typo"))
