@@ -1 +1 @@
-"""Models learned from the stored data. Training is distributed; only weights and centres are collected."""
+"""Models learned from the stored data. Training is distributed; only small summaries are collected."""

@@ -15,7 +15,7 @@ from moodtape.functions.times import hour_start, in_utc, parse_plain_time
 from moodtape.functions.urls import post_link
 from moodtape.operators.prices import hourly_closes
 from moodtape.operators.series import HOUR_KEY, since_earliest
-from moodtape.operators.skew import lookup_join
+from moodtape.operators.skew import lookup_join, thinned_to
 from moodtape.operators.tuning import sized
 
 SENTIMENT_COLUMNS = [*HOUR_KEY, "avg_sentiment", "price_sentiment", "article_count"]
@@ -120,7 +120,7 @@ def metrics_changes(stale: DataFrame, stored: DataFrame, sentiments: DataFrame,
     surviving = since_earliest(sentiments, "scored_at", stale).where(
         (F.col("scored_at") >= in_utc(since)) | ~is_failed_scoring()
     )
-    scores = lookup_join(surviving.withColumn("hour_start", hour_start("scored_at")), stale, HOUR_KEY, "left_semi")
+    scores = thinned_to(surviving.withColumn("hour_start", hour_start("scored_at")), stale, HOUR_KEY)
     before = stored.selectExpr(*HOUR_KEY, "price as old_price", "true as was_stored")
     action = "case when article_count is null then 'deleted' when was_stored then 'updated' else 'inserted' end"
     return (

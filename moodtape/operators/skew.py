@@ -78,6 +78,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return HotKeys(rows, on).join(lookup, how)
 
 
+def thinned_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key isn't ``wanted``, but only if that needs no shuffle; a later join must do the rest."""
+    keys = wanted.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
+
+
 def without_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """The ``rows``, which are distinct in ``key``, whose key doesn't occur in ``seen``.
 
@@ -85,6 +91,6 @@ def without_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     long history and ``rows`` are few, as in a micro-batch, it is only scanned for their keys.
     """
     seen = seen.select(key).where(F.isnotnull(key))
-    if not fits_broadcast(seen) and fits_broadcast(rows.select(key)):
-        seen = seen.join(F.broadcast(rows.select(key)), key, "left_semi")
+    if not fits_broadcast(seen):
+        seen = thinned_to(seen, rows, [key])
     return rows.join(seen.distinct(), key, "left_anti")

@@ -1,3 +1,5 @@
+"""The session, the three sets of input tables, and ways to stop a job at a chosen write."""
+
 import os
 from collections.abc import Callable, Iterator
 from functools import partial

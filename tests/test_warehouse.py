@@ -1,3 +1,5 @@
+"""Tables stay whole and gain nothing twice, whatever happens to a write."""
+
 from pathlib import Path
 from types import SimpleNamespace
 

@@ -1,3 +1,5 @@
+"""The whole run, the dashboard and the command line."""
+
 from pathlib import Path
 
 import pytest
