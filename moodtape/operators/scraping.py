@@ -13,7 +13,7 @@ from moodtape.functions.text import strip
 from moodtape.functions.urls import url_domain
 from moodtape.operators.ranking import with_new_ids
 from moodtape.operators.skew import lookup_join
-from moodtape.operators.tuning import fits_broadcast, use_all_cores, with_computed
+from moodtape.operators.tuning import fits_broadcast, use_all_cores
 from moodtape.settings import STRATEGIES
 
 PLAIN_HTTP = STRATEGIES[0]
@@ -66,8 +66,9 @@ def usable_texts(captures: DataFrame) -> DataFrame:
 
     Only bodies that pass the gate are parsed, and no body travels beyond this step.
     """
-    extracted = with_computed(use_all_cores(captures), text=F.when(_has_content(), article_text("body")))
-    return extracted.withColumn("text", F.when(F.length("text") >= MIN_CHARACTERS, F.col("text"))).drop("body")
+    # Filtering a one-element list mentions the extraction once, and lets Spark prune it where only URLs are needed.
+    long_enough = F.filter(F.array(article_text("body")), lambda text: F.length(text) >= MIN_CHARACTERS)
+    return use_all_cores(captures).withColumn("text", F.when(_has_content(), F.get(long_enough, 0))).drop("body")
 
 
 def passing_tries(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:

@@ -19,9 +19,10 @@ BUCKETS_PER_PARTITION = 16
 class HotKeys:
     """The crowded keys of ``rows``, measured when first needed and then split by salting.
 
-    Rows are counted per hash bucket instead of per key, so measuring shuffles next to nothing. A
-    bucket that holds n times a partition's fair share is split n ways. Fewer buckets than there
-    are partitions can exceed that share, which bounds the table of splits that is broadcast.
+    Measuring is one more pass over the key columns. It counts rows per hash bucket instead of per
+    key, so it shuffles next to nothing. A bucket that holds n times a partition's fair share is split
+    n ways. Fewer buckets than there are partitions can exceed that share, which bounds the table of
+    splits that is broadcast.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):

@@ -14,6 +14,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark copies a projected expression into every filter and inferred null check on it. It can't
     push those through a generator, so the columns are passed through one that yields a single row.
+    They are then computed even where nothing reads them.
     """
     return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
