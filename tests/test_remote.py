@@ -149,6 +149,22 @@ def test_hosted_scoring_follows_the_retry_policy_and_repeats_no_call(spark, tmp_
     assert len(times) == 11 and min(b - a for a, b in zip(times, times[2:])) >= timedelta(seconds=0.19)
 
 
+def test_a_large_backlog_is_scored_and_stored_portion_by_portion(spark, tmp_path, work_dir):
+    data = write_tables(tmp_path, url_text=[scraped(f"u{n}", f"good {n}") for n in range(35)])
+    limit = RateLimit(calls_per_minute=60_000, workers=2, articles_per_task=10)
+    scripted = ScriptedModel(RequestLog(tmp_path))
+    outcomes = remote.hosted_model_scoring(spark, data, work_dir, model=scripted, rate_limit=limit)
+    assert Counter(rows_of(outcomes, "batch_id", "success")) == {(1, True): 30, (2, True): 5}
+    assert len(Warehouse(spark, data, work_dir).live_parts(tables.MODEL_REPLIES)) == 2
+
+
+def test_with_nothing_due_no_request_is_made(spark, empty_dir, tmp_path):
+    log = RequestLog(tmp_path)
+    assert remote.live_page_fetch(spark, empty_dir, fetchers=made_up_web(log)).isEmpty()
+    assert remote.hosted_model_scoring(spark, empty_dir, model=ScriptedModel(log)).isEmpty()
+    assert not log.counts()
+
+
 def test_the_whole_run_can_use_the_web_and_a_hosted_model(spark, tmp_path):
     polls = [
         poll(1, "news", {"articles": [{"url": "http://app/1"}]}),
