@@ -41,8 +41,12 @@ class HotKeys:
         return self.scattered().join(self.replicated(lookup), [*self.on, SALT], how).drop(SALT)
 
     def scattered(self) -> DataFrame:
-        """``rows`` with a salt. It depends only on the input partition, so a retried task repeats it."""
-        return self._salted(self.rows, F.pmod(F.spark_partition_id(), "_splits"))
+        """``rows`` with a salt that a retried task repeats.
+
+        A row's values spread a key that lies in one partition, and its partition spreads identical rows.
+        """
+        values = [name for name, kind in self.rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return self._salted(self.rows, F.pmod(F.xxhash64(F.spark_partition_id(), *values), "_splits"))
 
     def replicated(self, other: DataFrame) -> DataFrame:
         """``other`` with each row once for every salt that its key can have."""
