@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodtape.functions.columns import ColumnOrName
+from moodtape.functions.columns import ColumnOrName, as_column
 from moodtape.functions.text import strip
 
 # The named entities that are decoded. Others stay as written.
@@ -48,9 +48,19 @@ def decode_entities(text: ColumnOrName) -> Column:
     return F.array_join(F.transform(F.split(text, "&"), after_ampersand), "")
 
 
+def _with_open_comments_as_tags(html: ColumnOrName) -> Column:
+    """A ``<!--`` that no ``-->`` follows is a plain tag. Making it one spares searching for an end at each."""
+    rest = F.substring_index(html, "-->", -1)
+    untagged = F.substring_index(rest, ">", -1)
+    tagged = F.replace(F.left(rest, F.length(rest) - F.length(untagged)), F.lit("<!--"), F.lit("<!"))
+    rewritten = F.concat(F.left(html, F.length(html) - F.length(rest)), tagged, untagged)
+    return F.when(F.contains(html, F.lit("<!--")), rewritten).otherwise(as_column(html))
+
+
 def html_to_text(html: ColumnOrName) -> Column:
     """The text pieces between a post's tags, decoded, stripped and joined by one space. Never null."""
-    pieces = F.split(html, r"<(?s:!--.*?-->|[A-Za-z/!][^>]*+>)")
+    text_then_tag = rf"\G((?:[^<]++|<(?![A-Za-z/!])|{_UNCLOSED})*+)(?s:<!--.*?-->|<[^>]*+>|\z)"
+    pieces = F.regexp_extract_all(_with_open_comments_as_tags(html), F.lit(text_then_tag))
 
     def to_text(piece: Column) -> Column:
         return strip(F.when(piece.contains("&"), decode_entities(piece)).otherwise(piece))

@@ -1,31 +1,45 @@
 """Strict JSON reading. Spark's parsers stop after the first value and ignore whatever follows it."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The most that Spark can hold in one variant value.
+MAX_DOCUMENT_BYTES = 128 << 20
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-def _is_one_value(text: ColumnOrName, opening: str) -> Column:
-    """Whether ``text`` is a single value that starts with the bracket ``opening``.
 
-    Only such a text makes a list of one on its own and a list of two with another element after it.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON may name a key twice, the last one counting. Spark agrees only by a setting of the whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _sole_value(text: ColumnOrName, opening: str, ddl: str, seal: str) -> Column:
+    """``text`` as type ``ddl`` if it is a single value that starts with the bracket ``opening``, in one parse.
+
+    It is read as the first element of a list. The second is ``seal``, filled in with the text's hash, which
+    the text can't hold itself; only after exactly one well-formed value does the parser arrive there.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return as_column(text).rlike(rf"\A\s*\{opening}") & (alone == 1) & (followed == 2)
+    digest = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.format_string(f",{seal}]", digest))
+    parsed = F.from_json(F.when(as_column(text).rlike(rf"\A\s*\{opening}"), sealed), f"array<{ddl}>", _STRICT)
+
+    def first_if_sealed(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & F.get(values, 1).cast("string").contains(digest), F.get(values, 0))
+
+    return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
 def json_object(text: ColumnOrName) -> Column:
-    """``text`` as a variant if it is exactly one well-formed JSON object, else null."""
-    return F.when(_is_one_value(text, "{"), F.try_parse_json(text))
+    """``text`` as a variant if it is exactly one well-formed JSON object, else null. See ``allow_repeated_keys``."""
+    return _sole_value(text, "{", "variant", "%s")
 
 
-def json_list(text: ColumnOrName, schema: str) -> Column:
-    """``text`` under an array schema if it is exactly one well-formed JSON list, else null."""
-    return F.when(_is_one_value(text, "["), F.from_json(text, schema, _STRICT))
+def json_records(text: ColumnOrName, ddl: str, text_field: str) -> Column:
+    """``text`` if it is exactly one well-formed JSON list, else null. The records of ``ddl`` have a ``text_field``."""
+    return _sole_value(text, "[", ddl, f'[{{"{text_field}": "%s"}}]')
 
 
 def json_string(value: Column) -> Column:

@@ -32,7 +32,12 @@ def words(text: ColumnOrName) -> Column:
 
 
 def contains_keyword(text: ColumnOrName, keyword: ColumnOrName, whole_word: bool = False) -> Column:
-    """Whether ``text`` holds ``keyword`` in any case; as a whole word, no letter or digit touches it."""
+    """Whether ``text`` holds ``keyword`` in any case; as a whole word, no letter or digit touches it.
+
+    A keyword that differs from row to row costs a new pattern each time, so a plain search comes first.
+    """
     literal = F.regexp_replace(keyword, r"\p{Punct}", r"\\$0")
     before, after = (f"(?<!{_WORD_CHARACTER})", f"(?!{_WORD_CHARACTER})") if whole_word else ("", "")
-    return F.rlike(text, F.concat(F.lit(f"(?iu){before}"), literal, F.lit(after)))
+    occurs = F.contains(*(F.lower(F.upper(side)) for side in (text, keyword)))
+    is_ascii = F.length(keyword) == F.octet_length(keyword)
+    return (occurs | ~is_ascii) & F.rlike(text, F.concat(F.lit(f"(?iu){before}"), literal, F.lit(after)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.html import html_to_text
-from moodtape.functions.json import json_number, json_object, json_string
+from moodtape.functions.json import MAX_DOCUMENT_BYTES, allow_repeated_keys, json_number, json_object, json_string
 from moodtape.functions.times import (
     epoch_hour,
     format_plain_time,
@@ -47,13 +47,14 @@ ENTRY_SCHEMAS = {
 FALLBACK_HOURS = 168
 
 
-def _document() -> Column:
+def _document(polls: DataFrame) -> Column:
+    allow_repeated_keys(polls.sparkSession)
     return F.when(F.col("http_status") == 200, json_object("payload"))
 
 
-def _entries(feed: str) -> Column:
+def _entries(polls: DataFrame, feed: str) -> Column:
     """The poll's list under its declared schema; null if the poll failed or has no such list."""
-    return F.try_variant_get(_document(), LIST_PATHS[feed], f"array<{ENTRY_SCHEMAS[feed]}>")
+    return F.try_variant_get(_document(polls), LIST_PATHS[feed], f"array<{ENTRY_SCHEMAS[feed]}>")
 
 
 def distinct_polls(polls: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -70,14 +71,14 @@ def price_rows(polls: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """One tick per price poll with an amount, stamped with the time of the fetch."""
     amount = json_string(F.try_variant_get("document", PRICE_PATH, "variant"))
     return (
-        with_computed(_new_polls(polls, "price", loaded), document=_document())
+        with_computed(_new_polls(polls, "price", loaded), document=_document(polls))
         .select("poll_id", "asset", amount.alias("price"), format_tick_time("fetched_at").alias("polled_at"))
         .where("price != ''")
     )
 
 
 def _entry_rows(polls: DataFrame, feed: str, loaded: DataFrame | None) -> DataFrame:
-    entry = F.posexplode(_entries(feed)).alias("seq", "entry")
+    entry = F.posexplode(_entries(polls, feed)).alias("seq", "entry")
     return _new_polls(polls, feed, loaded).select("poll_id", "asset", "interval_end", entry)
 
 
@@ -137,27 +138,39 @@ def polled_interest(polls: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("fetched_at", "poll_id", "http_status", "payload")).alias("poll"))
         .select("asset", "poll.*")
     )
-
-    def point(time: Column, interest: Column, origin: str) -> Column:
-        return F.struct(
-            to_utc_clock(time).alias("observed_at"), interest.alias("interest"), F.lit(origin).alias("origin")
-        )
-
-    listed = F.transform(
-        _entries("trends"), lambda entry: point(parse_plain_time(entry.datetime), json_number(entry.value), "feed")
-    )
     last_hour = epoch_hour("fetched_at")
     neutral = F.transform(
         F.sequence(last_hour - (FALLBACK_HOURS - 1), last_hour),
-        lambda hour: point(from_epoch_hour(hour), F.lit(NEUTRAL), "fallback"),
+        lambda hour: _point(from_epoch_hour(hour), F.lit(NEUTRAL), "fallback"),
     )
+    return _last_points(newest, F.coalesce(_listed_points(polls), neutral), ["asset"])
+
+
+def trends_points(polls: DataFrame) -> DataFrame:
+    """The points of every good trends poll, with its ``poll_id`` and ``fetched_at``."""
+    return _last_points(_new_polls(polls, "trends", None), _listed_points(polls), ["asset", "poll_id", "fetched_at"])
+
+
+def _point(time: Column, interest: Column, origin: str) -> Column:
+    return F.struct(to_utc_clock(time).alias("observed_at"), interest.alias("interest"), F.lit(origin).alias("origin"))
+
+
+def _listed_points(polls: DataFrame) -> Column:
+    def read(entry: Column) -> Column:
+        return _point(parse_plain_time(entry.datetime), json_number(entry.value), "feed")
+
+    return F.transform(_entries(polls, "trends"), read)
+
+
+def _last_points(polls: DataFrame, points: Column, poll_key: list[str]) -> DataFrame:
+    """Of each poll's points with a readable time, the last listed per time."""
     return (
-        newest.select("asset", F.posexplode(F.coalesce(listed, neutral)).alias("seq", "point"))
-        .select("asset", "seq", "point.*")
+        polls.select(*poll_key, F.posexplode(points).alias("seq", "point"))
+        .select(*poll_key, "seq", "point.*")
         .where("observed_at is not null")
-        .groupBy("asset", "observed_at", "origin")
+        .groupBy(*poll_key, "observed_at", "origin")
         .agg(F.max_by("interest", "seq").alias("interest"))
-        .select("asset", "observed_at", "interest", "origin")
+        .select(*poll_key, "observed_at", "interest", "origin")
     )
 
 
@@ -168,7 +181,10 @@ def refreshed_interest(stored: DataFrame, polled: DataFrame) -> DataFrame:
 
 
 def poll_verdicts(polls: DataFrame) -> DataFrame:
-    """Each poll once, with its ``verdict``, its number of ``deliveries`` and its usable ``entries``."""
+    """Each poll once, with its ``verdict``, its number of ``deliveries`` and its usable ``entries``.
+
+    An unreadable payload that is large enough to outgrow a variant is ``oversized`` rather than ``malformed``.
+    """
     fields = [F.first(name).alias(name) for name in polls.columns if name != "poll_id"]
     distinct = polls.groupBy("poll_id").agg(*fields, F.count("*").alias("deliveries"))
 
@@ -178,16 +194,17 @@ def poll_verdicts(polls: DataFrame) -> DataFrame:
         size = size.when(F.col("feed") == feed, F.array_size(F.try_variant_get("document", path, "array<boolean>")))
 
     verdict = F.expr(
-        """case when http_status is null then 'no_response'
-                when http_status = 429 then 'rate_limited'
-                when http_status != 200 then 'http_error'
-                when document is null then 'malformed'
-                when size is null then 'no_content'
-                when size = 0 then 'empty'
-                else 'ok' end"""
+        f"""case when http_status is null then 'no_response'
+                 when http_status = 429 then 'rate_limited'
+                 when http_status != 200 then 'http_error'
+                 when document is null and octet_length(payload) > {MAX_DOCUMENT_BYTES // 2} then 'oversized'
+                 when document is null then 'malformed'
+                 when size is null then 'no_content'
+                 when size = 0 then 'empty'
+                 else 'ok' end"""
     )
     return (
-        with_computed(distinct, document=_document())
+        with_computed(distinct, document=_document(polls))
         .withColumn("size", size)
         .select(*distinct.columns, verdict.alias("verdict"), F.coalesce("size", F.lit(0)).alias("entries"))
     )

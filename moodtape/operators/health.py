@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.functions.json import json_list
+from moodtape.functions.json import json_records
 from moodtape.functions.numbers import settled
 from moodtape.functions.scores import reliability_tier
 from moodtape.sources.tables import ERROR_LIST, SOURCE_LIST
@@ -74,16 +74,18 @@ def with_json_summaries(report: DataFrame) -> DataFrame:
 
 def with_parsed_summaries(published: DataFrame) -> DataFrame:
     """The reverse of ``with_json_summaries``. A malformed summary becomes null."""
-    schemas = {"error_summary": ERROR_LIST, "source_stats_summary": SOURCE_LIST}
-    return published.withColumns({name: json_list(name, schema) for name, schema in schemas.items()})
+    lists = {"error_summary": (ERROR_LIST, "error_type"), "source_stats_summary": (SOURCE_LIST, "source")}
+    return published.withColumns({name: json_records(name, *layout) for name, layout in lists.items()})
 
 
 def summary_rows(report: DataFrame) -> DataFrame:
     """One row per element of a report's two lists."""
-    errors = "transform(error_summary, e -> struct('error', e.error_type as name, double(e.count) as amount))"
-    sources = "transform(source_stats_summary, s -> struct('source', s.source as name, s.success_rate as amount))"
-    elements = F.inline(F.expr(f"flatten(array_compact(array({errors}, {sources})))"))
-    return report.select("run_date", elements.alias("kind", "name", "amount"))
+
+    def elements(kind: str, column: str) -> DataFrame:
+        listed = report.select("run_date", F.inline(column).alias("name", "amount"))
+        return listed.select("run_date", F.lit(kind).alias("kind"), "name", F.col("amount").cast("double"))
+
+    return elements("error", "error_summary").union(elements("source", "source_stats_summary"))
 
 
 def error_distribution(metrics: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.functions.json import json_object
+from moodtape.functions.json import allow_repeated_keys, json_object
 from moodtape.functions.numbers import clamp, finite
 from moodtape.functions.replies import clean_reply, is_fenced
 from moodtape.functions.scores import FAILED_VERSION
@@ -90,6 +90,7 @@ def parse_replies(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
                       when given is null and try_variant_get(answer, '$.aspects') is not null then 'unusable'
                       when {aspects_are_sound} then 'ok' else 'unusable' end"""
 
+    allow_repeated_keys(calls.sparkSession)
     answers = with_computed(use_all_cores(calls), cleaned=clean_reply("reply"))
     answers = with_computed(answers, answer=json_object("cleaned"))
     answers = with_computed(

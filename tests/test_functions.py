@@ -1,6 +1,7 @@
 """Column expressions on literal cases. The broken markup and JSON are made up for the tests."""
 
 import sys
+import time
 from datetime import date, datetime, timedelta, timezone
 from random import Random
 
@@ -192,3 +193,11 @@ def test_zone_edges(check):
 
 def test_tier_edges(check):
     check(scores.reliability_tier("value"), {0.49: "low", 0.5 - 1e-12: "medium", 0.75: "high"}, "double")
+
+
+@pytest.mark.parametrize("piece, kept", [("<a", True), ("<!--", True), ("<!--a>", False), ("< ", True)])
+def test_a_hostile_post_of_a_megabyte_takes_seconds(spark, piece, kept):
+    # Broken on purpose for the test.
+    tail, started = piece * (1_000_000 // len(piece)), time.monotonic()
+    (found,) = evaluate(spark, html.html_to_text("value"), [f"<p>a<!-- b --></p>{tail}"])
+    assert found == (f"a {tail.strip()}" if kept else "a") and time.monotonic() - started < 20
