@@ -1,17 +1,20 @@
-"""Linear models that are fitted by Spark ML, kept as a table of weights and applied by a join."""
+"""Linear models that are fitted by Spark ML and kept as a table of weights."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.operators.skew import lookup_join
 from moodtape.session import concurrently
 from moodtape.settings import DECIMALS
 
@@ -33,7 +36,7 @@ def fit(examples: DataFrame, terms: Sequence[str], targets: Sequence[str], logis
     training = examples.select("features", *(F.col(name).cast("double") for name in targets)).union(prior).persist()
 
     def fit_target(target: str) -> pa.Table:
-        learner = LogisticRegression(tol=1e-4) if logistic else LinearRegression(solver="normal")
+        learner = LogisticRegression(tol=1e-4) if logistic else LinearRegression(solver="l-bfgs")
         model = learner.setLabelCol(target).setRegParam(penalty).fit(training)
         weights = [model.intercept, *model.coefficients.toArray()]
         return pa.table({"target": [target] * len(weights), "term": [INTERCEPT, *terms], "weight": weights})
@@ -45,20 +48,35 @@ def fit(examples: DataFrame, terms: Sequence[str], targets: Sequence[str], logis
         training.unpersist()
 
 
-def predict(examples: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per example and ``target``, the model's ``value`` and, for a logistic one, its ``probability``.
+class LinearModel(NamedTuple):
+    """The ``weights`` by target and term, which are as few as the features that Spark ML fitted them on."""
 
-    An example has the parallel arrays ``terms`` and ``amounts``; its other columns identify it and are
-    kept. A term may repeat, and one that the model doesn't know adds nothing.
-    """
-    identity = [name for name in examples.columns if name not in ("terms", "amounts")]
-    pairs = F.arrays_zip(F.array_prepend("terms", INTERCEPT), F.array_prepend("amounts", 1.0))
-    return (
-        lookup_join(examples.select(*identity, F.inline(pairs).alias("term", "amount")), weights, ["term"], "inner")
-        .groupBy(*identity, "target")
-        .agg(F.sum(F.col("amount") * F.col("weight")).alias("value"))
-        .withColumn("probability", 1 / (1 + F.exp(-F.col("value"))))
-    )
+    weights: dict[str, dict[str, float]]
+
+    @classmethod
+    def load(cls, table: DataFrame) -> Self:
+        weights = defaultdict(dict)
+        for target, term, weight in table.select("target", "term", "weight").collect():
+            weights[target][term] = weight
+        return cls(dict(weights))
+
+    @property
+    def terms(self) -> list[str]:
+        return sorted(set().union(*self.weights.values()) - {INTERCEPT})
+
+    def predict(self, examples: DataFrame, terms: Sequence[str]) -> DataFrame:
+        """Per example and ``target``, the model's ``value`` and, for a logistic one, its ``probability``.
+
+        These take the place of the vector ``features``, which has the given ``terms``. Nothing is shuffled.
+        """
+        kept, values = examples.drop("features").columns, []
+        for number, (target, weights) in enumerate(self.weights.items()):
+            factors, name = Vectors.dense([weights.get(term, 0.0) for term in terms]), f"products_{number}"
+            examples = ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol=name).transform(examples)
+            value = F.reduce(F.unwrap_udt(name)["values"], F.lit(weights[INTERCEPT]), lambda total, part: total + part)
+            values.append(F.struct(F.lit(target).alias("target"), value.alias("value")))
+        probability = 1 / (1 + F.exp(-F.col("value")))
+        return examples.select(*kept, F.inline(F.array(values))).withColumn("probability", probability)
 
 
 def least_squares(examples: DataFrame, inputs: Sequence[str], target: str) -> tuple[int, list[float] | None]:

@@ -51,8 +51,8 @@ def train_direction(training: DataFrame) -> DataFrame:
 
 def predict_direction(examples: DataFrame, weights: DataFrame) -> DataFrame:
     """Rows of ``direction_examples`` with the ``probability`` of a rise in place of their features."""
-    named = examples.withColumnRenamed("features", "amounts").withColumn("terms", F.lit(DIRECTION_FEATURES))
-    return linear.predict(named, weights).drop("target", "value")
+    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+    return linear.LinearModel.load(weights).predict(vectors, DIRECTION_FEATURES).drop("target", "value")
 
 
 def weight_fit(hours: DataFrame) -> DataFrame:

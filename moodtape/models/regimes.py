@@ -16,7 +16,7 @@ from moodtape.settings import NEUTRAL
 
 Centres = Sequence[Sequence[float]]
 
-# Clustering ends once a step would move no more than this share of the hours.
+# Clustering ends once a step would move no more than this share of the hours, and fails if none does.
 SETTLED_SHARE = 0.01
 MAX_STEPS = 200
 
@@ -47,16 +47,18 @@ def _settle(points: DataFrame, count: int) -> tuple[Centres, list[Row]]:
     """Final centres, and the summaries of their clusters."""
     centres = [[NEUTRAL] * len(COMPONENTS)]
     clusters = _clusters(points, centres, centres)
-    for _ in range(MAX_STEPS if clusters else 0):
+    if not clusters:
+        return centres, clusters
+    for _ in range(MAX_STEPS):
         divisible = [cluster for cluster in clusters if cluster.ends[0] != cluster.ends[1]]
         widest = max(divisible, key=lambda cluster: cluster.width) if divisible and len(clusters) < count else None
         next_centres = [cluster.mean for cluster in clusters if cluster is not widest] + (widest.ends if widest else [])
         next_clusters = _clusters(points, next_centres, centres)
         moved, hours = (sum(cluster[name] for cluster in next_clusters) for name in ("moved", "hours"))
         if not widest and moved <= SETTLED_SHARE * hours:
-            break
+            return centres, clusters
         centres, clusters = next_centres, next_clusters
-    return centres, clusters
+    raise RuntimeError(f"{count} regimes did not settle within {MAX_STEPS} steps")
 
 
 def with_regimes(index: DataFrame, count: int = 5) -> DataFrame:

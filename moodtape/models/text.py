@@ -1,8 +1,12 @@
-"""Learning from the scoring model's past answers to score an article by its words alone."""
+"""Learning from the scoring model's past answers to score an article by its words alone.
+
+Words are hashed into ``WORD_SLOTS`` slots, which bounds a model however large the vocabulary. No word is
+left out for want of room; two may share a slot and then a weight. A model's terms are the slots' numbers.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, Interaction
+from pyspark.ml.feature import HashingTF, Interaction, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +18,9 @@ from moodtape.operators.texts import one_text_per_url
 from moodtape.operators.tuning import use_all_cores, with_computed
 from moodtape.settings import ASPECTS
 
-# A model uses at most this many words, each at least this many standard errors from telling nothing.
-VOCABULARY_SIZE = 1024
+WORD_SLOTS = 1 << 20
+
+# A model uses the slots that are at least this many standard errors from telling nothing.
 MIN_EVIDENCE = 3.0
 
 PENALTY = 0.05
@@ -35,38 +40,43 @@ def labelled_articles(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
     return one_text_per_url(texts).join(labels, "url")
 
 
-def _with_words(articles: DataFrame) -> DataFrame:
-    """Each word counts for ``word_amount``, which is less in a long text than in a short one."""
+def _with_counts(articles: DataFrame) -> DataFrame:
+    """Add the sparse ``counts`` per slot. Each word weighs ``word_amount``, less in a long text than in a short one."""
     tokenized = with_computed(use_all_cores(articles), words=words("text"))
-    return tokenized.withColumn("word_amount", 1 / F.sqrt(F.greatest(F.size("words"), F.lit(1))))
+    counted = HashingTF(numFeatures=WORD_SLOTS, inputCol="words", outputCol="counts").transform(tokenized)
+    return counted.withColumn("word_amount", 1 / F.sqrt(F.greatest(F.size("words"), F.lit(1))))
+
+
+def _with_features(articles: DataFrame, slots: list[int]) -> DataFrame:
+    chosen = VectorSlicer(inputCol="counts", outputCol="chosen", indices=slots).transform(_with_counts(articles))
+    # Interaction wants to be told that the entries are plain numbers.
+    chosen = chosen.withMetadata("chosen", {"ml_attr": {"attrs": {}, "num_attrs": len(slots)}})
+    scaled = Interaction(inputCols=["chosen", "word_amount"], outputCol="features").transform(chosen)
+    return scaled.select(*articles.drop("text").columns, "features")
 
 
-def telling_words(training: DataFrame, targets: Sequence[str], limit: int = VOCABULARY_SIZE) -> list[str]:
-    """The words whose articles differ most clearly from the average in any target, in sort order."""
+def telling_slots(training: DataFrame, targets: Sequence[str]) -> list[int]:
+    """All slots whose articles differ clearly from the average in any target, in ascending order."""
     means = training.select(*(F.avg(F.col(target).cast("double")) for target in targets)).first()
 
     def evidence(target: str, mean: float | None) -> Column:
         deviation = (F.col(target).cast("double") - (mean or 0.0)) * F.col("word_amount")
         return F.try_divide(F.abs(F.sum(deviation)), F.sqrt(F.sum(deviation * deviation)))
 
-    ranked = (
-        _with_words(training)
-        .select(*targets, "word_amount", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+    telling = (
+        _with_counts(training)
+        .select(*targets, "word_amount", F.explode(F.unwrap_udt("counts")["indices"]).alias("slot"))
+        .groupBy("slot")
         .agg(settled(F.array_max(F.array(*map(evidence, targets, means)))).alias("evidence"))
         .where(F.col("evidence") > MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
     )
-    return sorted(row.word for row in ranked.take(limit))
+    return sorted(telling.toArrow()["slot"].to_pylist())
 
 
 def _train(training: DataFrame, targets: Sequence[str], logistic: bool) -> DataFrame:
-    # Spark ML needs one feature at least. The empty string is no word, so it is always zero.
-    vocabulary = telling_words(training, targets) or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    scaler = Interaction(inputCols=["counts", "word_amount"], outputCol="features")
-    examples = scaler.transform(counter.transform(_with_words(training)))
-    return linear.fit(examples, vocabulary, targets, logistic, PENALTY)
+    # Spark ML needs one feature at least.
+    slots = telling_slots(training, targets) or [0]
+    return linear.fit(_with_features(training, slots), list(map(str, slots)), targets, logistic, PENALTY)
 
 
 def train_sentiment(training: DataFrame) -> DataFrame:
@@ -80,13 +90,12 @@ def train_relevance(training: DataFrame) -> DataFrame:
 
 
 def _predict(articles: DataFrame, weights: DataFrame) -> DataFrame:
-    amounts = F.array_repeat("word_amount", F.size("words"))
-    examples = _with_words(articles).withColumns({"terms": F.col("words"), "amounts": amounts})
-    return linear.predict(examples.drop("text", "words", "word_amount"), weights)
+    model = linear.LinearModel.load(weights)
+    return model.predict(_with_features(articles, list(map(int, model.terms))), model.terms)
 
 
 def predict_sentiment(articles: DataFrame, weights: DataFrame) -> DataFrame:
-    """The articles with a ``prediction`` from -1 to 1 in place of their ``text``. They must differ apart from it."""
+    """The articles with a ``prediction`` from -1 to 1 in place of their ``text``."""
     prediction = clamp("value", -1.0, 1.0).alias("prediction")
     return _predict(articles, weights).select(*articles.drop("text").columns, prediction)
 
