@@ -47,6 +47,9 @@ def time(text: str) -> datetime:
 
 _FROM_TEXT = {str: str, int: int, float: float, datetime: time}
 
+# These have defaults for trial calls from Python, which would only mislead here.
+_ALWAYS_REQUIRED = ("as_of", "keyword")
+
 
 def jobs() -> dict[str, Job]:
     """Every job by name: the public functions of the job modules that start with ``(spark, data_dir)``."""
@@ -80,7 +83,7 @@ def _declare(parser: argparse.ArgumentParser, target: Callable, prefix: str = ""
             _declare(parser, kind, f"{parameter.name}_", optional=parameter.default is None)
         elif kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction)
-        elif parameter.default is parameter.empty:
+        elif parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED:
             parser.add_argument(flag, type=_FROM_TEXT[kind], required=not optional)
         else:
             parser.add_argument(flag, type=_FROM_TEXT[kind], help=f"default: {parameter.default}")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.urls import url_site
-from moodtape.operators.ranking import with_new_ids
-from moodtape.operators.remote import call_per_row
+from moodtape.operators.ranking import top_per_group, with_new_ids
+from moodtape.operators.remote import NOT_RECORDED, call_per_row
 from moodtape.operators.scraping import MAX_ATTEMPTS, PLAIN_HTTP, RETRYABLE_STATUSES, with_strategies
 from moodtape.operators.skew import lookup_join
 from moodtape.operators.tuning import shuffle_partitions, sized
@@ -25,6 +25,7 @@ from moodtape.sources.tables import PAGE_CAPTURES
 from moodtape.sources.web import Fetcher, Response
 
 MAX_TRIES = MAX_ATTEMPTS * len(STRATEGIES)
+TRY_KEY = ["url", "strategy", "attempt"]
 
 
 @dataclass(frozen=True)
@@ -94,3 +95,10 @@ def fetch(requests: DataFrame, count: int, fetchers: Mapping[str, Fetcher], poli
         .sortWithinPartitions("due")
     )
     return call_per_row(queued, capture, PAGE_CAPTURES.ddl)
+
+
+def replay(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Like ``fetch``, but each request gets the latest ``recorded`` capture of the same try, or else no answer."""
+    answers = top_per_group(recorded, TRY_KEY, [F.desc("capture_id")], 1).drop("capture_id")
+    error = F.when(F.isnull("place"), NOT_RECORDED).otherwise(F.col("error"))
+    return requests.join(answers, TRY_KEY, "left").withColumn("error", error)

@@ -5,16 +5,15 @@ reductions shuffle on that key, so the join between them needs no shuffle of its
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.scores import aspect_score, has_score, is_failed_scoring
-from moodtape.functions.times import hour_start, in_utc, parse_plain_time
+from moodtape.functions.times import hour_start, parse_plain_time
 from moodtape.functions.urls import post_link
 from moodtape.operators.prices import hourly_closes
-from moodtape.operators.series import HOUR_KEY, since_earliest
+from moodtape.operators.series import HOUR_KEY
 from moodtape.operators.skew import lookup_join, thinned_to
 from moodtape.operators.tuning import sized
 
@@ -85,54 +84,27 @@ def metrics_per_tick(sentiments: DataFrame, usable: DataFrame) -> DataFrame:
     return priced.unionByName(unpriced, allowMissingColumns=True).select(*SENTIMENT_COLUMNS, "price", "tick_time")
 
 
-def metrics_before(sentiments: DataFrame, usable: DataFrame, cutoff: datetime) -> DataFrame:
-    """The hourly table as it stood at ``cutoff``."""
-    cutoff = in_utc(cutoff)
-    return hourly_metrics(sentiments.where(F.col("scored_at") < cutoff), usable.where(F.col("tick_time") < cutoff))
+def touched_hours(sentiments: DataFrame, usable: DataFrame) -> DataFrame:
+    """The asset and hour of each of some scores and ticks."""
+    scored = sentiments.select("asset", hour_start("scored_at").alias("hour_start"))
+    return scored.union(usable.select("asset", hour_start("tick_time")))
 
 
-def stale_hours(stored: DataFrame, sentiments: DataFrame, recent_ticks: DataFrame, since: datetime) -> DataFrame:
-    """The hours that a table built at ``since`` has wrong: those with newer scores or ticks, or with failed rows.
+def metrics_changes(stale: DataFrame, stored: DataFrame, sentiments: DataFrame, usable: DataFrame) -> DataFrame:
+    """The distinct ``stale`` hours computed anew. A ``stored`` one that has lost all its scores comes with nulls.
 
-    Each comes with its close as ``price`` if that is among ``recent_ticks``, which need only start with
-    the hour of ``since``.
+    The other frames need only hold the dates of those hours.
     """
-    since = in_utc(since)
-    with_failures = stored.where("failed_count is distinct from 0").select(HOUR_KEY)
-    with_new_scores = sentiments.where(F.col("scored_at") >= since).select("asset", hour_start("scored_at"))
-    closes = hourly_closes(recent_ticks).withColumn("is_stale", F.col("tick_time") >= since)
-    return (
-        with_failures.union(with_new_scores)
-        .withColumn("is_stale", F.lit(True))
-        .unionByName(closes, allowMissingColumns=True)
-        .groupBy(HOUR_KEY)
-        .agg(F.bool_or("is_stale").alias("is_stale"), F.max("price").alias("price"))
-        .where("is_stale")
-        .drop("is_stale")
-    )
-
 
-def metrics_changes(stale: DataFrame, stored: DataFrame, sentiments: DataFrame, since: datetime) -> DataFrame:
-    """New values for the ``stale`` hours, without the scorings that failed before ``since``.
+    def within_stale(rows: DataFrame, time: str) -> DataFrame:
+        return thinned_to(rows.withColumn("hour_start", hour_start(time)), stale, HOUR_KEY)
 
-    Each has an ``action``: inserted, updated or deleted. Nothing before the earliest of them is read.
-    """
-    surviving = since_earliest(sentiments, "scored_at", stale).where(
-        (F.col("scored_at") >= in_utc(since)) | ~is_failed_scoring()
-    )
-    scores = thinned_to(surviving.withColumn("hour_start", hour_start("scored_at")), stale, HOUR_KEY)
-    before = stored.selectExpr(*HOUR_KEY, "price as old_price", "true as was_stored")
-    action = "case when article_count is null then 'deleted' when was_stored then 'updated' else 'inserted' end"
+    after = hourly_metrics(within_stale(sentiments, "scored_at"), within_stale(usable, "tick_time"))
     return (
-        stale.join(hourly_sentiment(scores), HOUR_KEY, "left")
-        .join(since_earliest(before, "hour_start", stale), HOUR_KEY, "left")
+        stale.join(after, HOUR_KEY, "left")
+        .join(stored.selectExpr(*HOUR_KEY, "true as was_stored"), HOUR_KEY, "left")
         .where("was_stored or article_count is not null")
-        .selectExpr(
-            *SENTIMENT_COLUMNS,
-            "if(article_count is null, null, coalesce(price, old_price)) as price",
-            "failed_count",
-            f"{action} as action",
-        )
+        .select(after.columns)
     )
 
 

@@ -4,14 +4,15 @@ import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.replies import scoring_prompt
+from moodtape.functions.times import in_utc
 from moodtape.functions.urls import post_link
 from moodtape.operators.backlog import BATCH_SIZE, one_text_per_article
-from moodtape.operators.ranking import with_position
-from moodtape.operators.remote import call_per_row
+from moodtape.operators.ranking import top_per_group, with_position
+from moodtape.operators.remote import NOT_RECORDED, call_per_row
 from moodtape.operators.scoring import MAX_CALLS
 from moodtape.sources.model import Model
 from moodtape.sources.pacing import Pacer
@@ -89,3 +90,23 @@ def call_model(requests: DataFrame, call_no: int, model: Model, limit: RateLimit
         F.when(F.col("was_invalid"), second_try).otherwise(first_try).alias("prompt"),
     )
     return call_per_row(prompts, call, MODEL_REPLIES.ddl)
+
+
+def replay(requests: DataFrame, call_no: int, recorded: DataFrame, now: datetime) -> DataFrame:
+    """Like ``call_model``, but each request gets the call of that number in its article's earliest ``recorded`` batch.
+
+    Without such a call, it fails ``now`` with the error class ``NOT_RECORDED``.
+    """
+    answers = (
+        top_per_group(recorded, ["article_url"], ["batch_id", "call_id"], call_no + 1)
+        .withColumn("first_batch", F.min("batch_id").over(Window.partitionBy("article_url")))
+        .where(f"place = {call_no + 1} and batch_id = first_batch")
+        .drop("call_id", "batch_id", "asset")
+    )
+    asked = requests.selectExpr(f"first_call_id + {call_no} as call_id", "batch_id", "article_url", "asset")
+    return asked.join(answers, "article_url", "left").withColumns(
+        {
+            "error_class": F.when(F.isnull("place"), NOT_RECORDED).otherwise(F.col("error_class")),
+            "called_at": F.coalesce("called_at", F.lit(in_utc(now))),
+        }
+    )

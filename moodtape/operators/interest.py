@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from moodtape.functions.numbers import percent_change, settled
 from moodtape.functions.times import HOUR_MICROS, epoch_hour, from_utc_clock, hour_start
 from moodtape.operators.series import with_clock
+from moodtape.operators.skew import lookup_join
+from moodtape.session import materialize
 
 
 def with_interest(
@@ -81,3 +83,35 @@ def interest_spikes(interest: DataFrame, closes: DataFrame, factor: float = 2.0,
     is_spike = (settled("baseline") > 0) & (settled("interest") >= settled(F.col("baseline") * factor))
     spikes = timeline.withColumns(measures).where((F.col("day") == own_day) & is_spike)
     return spikes.select("asset", "observed_at", "interest", *measures)
+
+
+def linked_history(stored: DataFrame, polled: DataFrame) -> DataFrame:
+    """Each asset's snapshots, the ``stored`` rows and then each poll's points, on the scale of its newest.
+
+    A snapshot is scaled to its successor by the ratio of their sums over the times at which both are above 0.
+    Without such times the link is broken: the ratio is 1, and it and all older ones aren't ``linked``. Each
+    time is taken from the newest snapshot that has it.
+    """
+    snapshot = F.struct(F.isnotnull("origin").alias("is_polled"), "fetched_at", "poll_id").alias("snapshot")
+    united = stored.drop("origin").unionByName(polled, allowMissingColumns=True).dropna(subset=["interest"])
+    points = united.groupBy("asset", snapshot, "observed_at").agg(F.max("interest").alias("interest"))
+    at_same_time = Window.partitionBy("asset", "observed_at").orderBy(F.desc("snapshot"))
+    newer = F.lag(F.struct("snapshot", "interest")).over(at_same_time)
+    points = materialize(points.withColumn("newer", newer), "points")
+
+    # One row is left per snapshot, so the polling schedule bounds these windows.
+    newest_first = Window.partitionBy("asset").orderBy(F.desc("snapshot"))
+    both_positive = "filter (where interest > 0 and newer.interest > 0)"
+    successor = F.lag("snapshot").over(newest_first)
+    factors = (
+        points.groupBy("asset", "snapshot", F.col("newer.snapshot").alias("partner"))
+        .agg(F.expr(f"sum(newer.interest) {both_positive} / sum(interest) {both_positive} as ratio"))
+        .groupBy("asset", "snapshot")
+        .agg(F.min("partner").alias("partner"), F.min_by("ratio", "partner").alias("ratio"))
+        .withColumn("ratio", F.when(successor.isNull(), 1.0).when(successor == F.col("partner"), F.col("ratio")))
+        .withColumn("factor", F.product("ratio").over(newest_first))
+        .withColumn("linked", F.bool_and(F.isnotnull("ratio")).over(newest_first))
+    )
+    return lookup_join(points.where("newer is null"), factors, ["asset", "snapshot"]).selectExpr(
+        "asset", "observed_at", "interest * factor as interest", "snapshot.poll_id", "linked"
+    )

@@ -1,4 +1,4 @@
-"""The one place where rows leave the JVM: to make a request to a remote service for each."""
+"""Making a request to a remote service for each row."""
 
 from collections.abc import Callable, Iterator
 
@@ -14,6 +14,9 @@ from moodtape.sources.pacing import Pacer
 # Answers can be whole pages, so they are handed back to Spark this many at a time.
 ANSWERS_PER_BATCH = 128
 
+# The error of a replayed request to which no answer was recorded.
+NOT_RECORDED = "NotRecorded"
+
 
 def call_per_row(requests: DataFrame, call: Callable[[dict, Pacer], dict], ddl: str) -> DataFrame:
     """One row of schema ``ddl`` per request, from ``call(request, pacer)``. Each task has one pacer.

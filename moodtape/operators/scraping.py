@@ -12,7 +12,7 @@ from moodtape.functions.html import article_text
 from moodtape.functions.text import strip
 from moodtape.functions.urls import url_domain
 from moodtape.operators.ranking import with_new_ids
-from moodtape.operators.skew import lookup_join
+from moodtape.operators.skew import lookup_join, thinned_to
 from moodtape.operators.tuning import fits_broadcast, use_all_cores
 from moodtape.settings import STRATEGIES
 
@@ -76,13 +76,13 @@ def passing_tries(captures: DataFrame, urls: DataFrame | None = None) -> DataFra
 
     Covers the distinct ``urls`` if given, captured or not, and otherwise every captured URL. Of a try
     that was recorded twice, the later capture counts. A URL's captures fold into a fixed number of
-    slots before the shuffle, however many there are.
+    slots of text before the only shuffle, however many there are; no body goes through it.
     """
-    if urls is not None:
-        captures = lookup_join(captures, urls.select("url"), ["url"], "left_semi")
-    tries = usable_texts(captures)
-    if urls is not None:
-        tries = tries.unionByName(urls.select("url"), allowMissingColumns=True)
+    if urls is None:
+        tries = usable_texts(captures).withColumn("wanted", F.lit(True))
+    else:
+        tries = usable_texts(thinned_to(captures, urls, ["url"]))
+        tries = tries.unionByName(urls.selectExpr("url", "true as wanted"), allowMissingColumns=True)
 
     def slot(try_order: int, strategy: str, attempt: int) -> str:
         text = f"max_by(text, capture_id) filter (where strategy = '{strategy}' and attempt = {attempt})"
@@ -93,8 +93,8 @@ def passing_tries(captures: DataFrame, urls: DataFrame | None = None) -> DataFra
         return F.expr(f"get(filter(array({slots}), try -> try.text is not null), 0)")
 
     passes = F.array_compact(F.array(*(first_pass(*choice) for choice in enumerate(STRATEGIES, 1))))
-    per_url = tries.groupBy("url").agg(F.sort_array(passes).alias("passes"))
-    return per_url.select("url", url_domain("url").alias("domain"), "passes")
+    per_url = tries.groupBy("url").agg(F.sort_array(passes).alias("passes"), F.bool_or("wanted").alias("wanted"))
+    return per_url.where("wanted").select("url", url_domain("url").alias("domain"), "passes")
 
 
 def current_strategies(records: DataFrame) -> DataFrame:

@@ -41,8 +41,3 @@ def clock_hours(start: int, end: int) -> WindowSpec:
 def hours_later(value: ColumnOrName, hours: int) -> Column:
     """``value`` exactly that many clock hours later (earlier if negative); null if that hour has no row."""
     return F.first(value).over(clock_hours(hours, hours))
-
-
-def since_earliest(rows: DataFrame, time: str, hours: DataFrame) -> DataFrame:
-    """The rows timed from the earliest of ``hours`` on. The bound reaches the scan, which then skips older files."""
-    return rows.where(F.col(time) >= hours.agg(F.min("hour_start")).scalar())

@@ -15,6 +15,9 @@ SALT = "_salt"
 # ordinary keys share a bucket with a hot one and are copied along with it.
 BUCKETS_PER_PARTITION = 16
 
+# A bitmap of keys has at most this many rows of 64 bits.
+BITMAP_WORDS = 1 << 20
+
 
 class HotKeys:
     """The crowded keys of ``rows``, measured when first needed and then split by salting.
@@ -89,6 +92,21 @@ def thinned_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the ``keys``, and a few others if those are too many to broadcast. No row is shuffled.
+
+    Many keys are hashed into a bitmap of fixed size, which lets one in seven others pass at ten million keys.
+    """
+    if fits_broadcast(keys):
+        return thinned_to(rows, keys, keys.columns)
+    position = F.pmod(F.xxhash64(*keys.columns), 64 * BITMAP_WORDS)
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def without_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """The ``rows``, which are distinct in ``key``, whose key doesn't occur in ``seen``.
 

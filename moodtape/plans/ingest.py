@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.operators import feeds
+from moodtape.operators.interest import linked_history
 from moodtape.session import materialize
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
@@ -47,6 +48,16 @@ def trends_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return refreshed if polled.isEmpty() else store.replace(tables.SEARCH_INTEREST, refreshed)
 
 
+def search_interest_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild ``interest_history``, in which each asset's overlapping snapshots are linked on a common scale.
+
+    Every poll is scaled on its own and a refresh keeps only the newest, so this is the only long series.
+    """
+    store = Warehouse(spark, data_dir, work_dir)
+    polled = feeds.trends_points(store.read(tables.FEED_POLLS))
+    return store.replace(tables.INTEREST_HISTORY, linked_history(store.read(tables.SEARCH_INTEREST), polled))
+
+
 def feed_payload_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count landed responses by feed, asset and verdict, and set the bad ones aside in ``quarantined_polls``."""
     store = Warehouse(spark, data_dir, work_dir)

@@ -55,18 +55,42 @@ FROM ({_entries("social", "statuses")})
 
 POST_HTML_TO_TEXT = f"SELECT poll_id, seq, content FROM ({SOCIAL_INGEST})"
 
+_POINTS = f"""
+SELECT asset, poll_id, {plain_time("(entry ->> 'datetime')")} AS observed_at,
+       CASE WHEN json_type(entry, 'value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN try_cast(entry ->> 'value' AS DOUBLE) END AS interest
+FROM ({_entries("trends", "points")})
+WHERE observed_at IS NOT NULL
+QUALIFY seq = max(seq) OVER (PARTITION BY poll_id, observed_at)
+"""
+
+SEARCH_INTEREST_HISTORY = f"""
+WITH points AS (
+    SELECT *, dense_rank() OVER (PARTITION BY asset ORDER BY fetched_at DESC, poll_id DESC) AS age
+    FROM (
+        SELECT p.*, fetched_at FROM ({_POINTS}) p JOIN ({_POLLS}) USING (poll_id)
+        UNION ALL BY NAME SELECT asset, observed_at, max(interest) AS interest FROM search_interest GROUP BY ALL
+    ) WHERE interest IS NOT NULL
+), ratios AS (
+    SELECT p.asset, p.age, sum(s.interest) / sum(p.interest) FILTER (s.interest > 0) AS ratio
+    FROM points p LEFT JOIN points s
+      ON (s.asset, s.age, s.observed_at) = (p.asset, p.age - 1, p.observed_at) AND s.interest > 0 AND p.interest > 0
+    GROUP BY ALL
+), factors AS (
+    SELECT asset, age, product(coalesce(ratio, 1)) OVER w AS factor,
+           bool_and(age = 1 OR ratio IS NOT NULL) OVER w AS linked
+    FROM ratios WINDOW w AS (PARTITION BY asset ORDER BY age)
+)
+SELECT asset, observed_at, interest * factor AS interest, poll_id, linked FROM points JOIN factors USING (asset, age)
+QUALIFY age = min(age) OVER (PARTITION BY asset, observed_at)
+"""
+
 TRENDS_REFRESH = f"""
 WITH newest AS (
     SELECT * FROM ({_POLLS}) WHERE feed = 'trends'
     QUALIFY row_number() OVER (PARTITION BY asset ORDER BY fetched_at DESC, poll_id DESC) = 1
 ), polled AS (
-    SELECT asset, {plain_time("(entry ->> 'datetime')")} AS observed_at,
-           CASE WHEN json_type(entry, 'value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                THEN try_cast(entry ->> 'value' AS DOUBLE) END AS interest,
-           'feed' AS origin
-    FROM ({_entries("trends", "points")}) SEMI JOIN newest USING (poll_id)
-    WHERE observed_at IS NOT NULL
-    QUALIFY seq = max(seq) OVER (PARTITION BY asset, observed_at)
+    SELECT asset, observed_at, interest, 'feed' AS origin FROM ({_POINTS}) SEMI JOIN newest USING (poll_id)
     UNION ALL
     SELECT asset, date_trunc('hour', fetched_at) - to_hours(unnest(range(168))), 50, 'fallback'
     FROM newest WHERE json_type(document, 'points') IS DISTINCT FROM 'ARRAY'

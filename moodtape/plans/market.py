@@ -1,11 +1,11 @@
 """Jobs that build the hourly table of sentiment beside price, and relate the two."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.functions.times import ceil_hour, floor_hour, in_utc, run_label
+from moodtape.functions.times import ceil_hour, in_utc
 from moodtape.operators import comovement, hourly
 from moodtape.operators.interest import with_interest
 from moodtape.operators.prices import usable_ticks
@@ -13,13 +13,11 @@ from moodtape.operators.series import HOUR_KEY
 from moodtape.session import materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
-from moodtape.sources.warehouse import DELETED, Warehouse
+from moodtape.sources.days import Days
+from moodtape.sources.warehouse import PURGE, REPLACE, Positions, Warehouse
 
 HOURLY_SOURCES = (tables.ARTICLE_SENTIMENTS, tables.PRICE_TICKS)
 
-# Default for the time up to which the hourly table was last built.
-LAST_BUILD = datetime(2024, 1, 30, 12, 30, tzinfo=UTC)
-
 
 def week_start(as_of: datetime) -> datetime:
     """The first whole hour of the seven days up to ``as_of``."""
@@ -27,53 +25,81 @@ def week_start(as_of: datetime) -> datetime:
 
 
 def _computed_hours(store: Warehouse, from_hour: datetime | None = None, with_quiet_hours: bool = False) -> DataFrame:
-    sentiments = store.read(tables.ARTICLE_SENTIMENTS)
+    sentiments, ticks = (store.read(table, from_hour and Days.since(from_hour)) for table in HOURLY_SOURCES)
     if from_hour is not None:
         sentiments = sentiments.where(F.col("scored_at") >= from_hour)
-    return hourly.hourly_metrics(sentiments, usable_ticks(store.read(tables.PRICE_TICKS), from_hour), with_quiet_hours)
+    return hourly.hourly_metrics(sentiments, usable_ticks(ticks, from_hour), with_quiet_hours)
+
+
+def _stored_hours(store: Warehouse, from_hour: datetime | None) -> DataFrame:
+    stored = store.read(tables.HOURLY_METRICS, from_hour and Days.since(from_hour))
+    return stored if from_hour is None else stored.where(F.col("hour_start") >= from_hour)
 
 
 def current_hours(store: Warehouse, from_hour: datetime | None = None, with_quiet_hours: bool = False) -> DataFrame:
     """The hourly table as the scores and ticks give it now. Nothing before ``from_hour`` is read.
 
-    The stored table is used if they haven't changed since it was rebuilt. It has no quiet hours.
+    The stored table is used if they haven't changed since it was last brought up to date. It has no quiet hours.
     """
-    if with_quiet_hours or not store.is_current(tables.HOURLY_METRICS, HOURLY_SOURCES):
+    if with_quiet_hours or not store.is_current(tables.HOURLY_METRICS, *HOURLY_SOURCES):
         return _computed_hours(store, from_hour, with_quiet_hours)
+    return _stored_hours(store, from_hour)
+
+
+def _rebuild_hours(store: Warehouse) -> DataFrame:
+    positions = store.positions(*HOURLY_SOURCES)
+    return store.replace(tables.HOURLY_METRICS, _computed_hours(store), note=positions)
+
+
+def _stale_hours(store: Warehouse, built_at: Positions) -> DataFrame:
+    """The hours that have gained a score or tick or lost a score, judged by what has arrived and not by its times."""
+    (scores, score_writes), (ticks, tick_writes) = (store.changes(table, built_at) for table in HOURLY_SOURCES)
     stored = store.read(tables.HOURLY_METRICS)
-    return stored if from_hour is None else stored.where(F.col("hour_start") >= from_hour)
+    if REPLACE in score_writes | tick_writes:
+        scores = store.read(tables.ARTICLE_SENTIMENTS)
+    else:
+        stored = stored.where(F.lit(PURGE in score_writes) & (F.col("failed_count") > 0))
+    return hourly.touched_hours(scores, usable_ticks(ticks)).union(stored.select(HOUR_KEY)).distinct()
+
+
+def refresh_hours(store: Warehouse) -> DataFrame:
+    """Make ``hourly_metrics`` equal a rebuild in one write, reading only the dates that have changed.
+
+    Returns the hours that were written; a deleted one has nulls for its values.
+    """
+    if not (built_at := store.noted(tables.HOURLY_METRICS)):
+        return _rebuild_hours(store)
+    if store.is_current(tables.HOURLY_METRICS, *HOURLY_SOURCES):
+        return store.read(tables.HOURLY_METRICS).limit(0)
+    positions = store.positions(*HOURLY_SOURCES)
+    with materialized(_stale_hours(store, built_at), "stale-hours") as stale:
+        days = Days.of(stale, "hour_start")
+        stored, sentiments, ticks = (store.read(table, days) for table in (tables.HOURLY_METRICS, *HOURLY_SOURCES))
+        changes = hourly.metrics_changes(stale, stored, sentiments, usable_ticks(ticks))
+        changes = changes.withColumn(tables.DELETED, F.isnull("article_count"))
+        return store.upsert(tables.HOURLY_METRICS, changes, note=positions)
 
 
 def hourly_metrics_rebuild(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace ``hourly_metrics``, each asset's hourly sentiment beside its closing price, and return it."""
-    store = Warehouse(spark, data_dir, work_dir)
-    rebuilt = store.rebuild(tables.HOURLY_METRICS, HOURLY_SOURCES, lambda: _computed_hours(store))
-    return rebuilt.select(hourly.METRIC_COLUMNS)
+    return _rebuild_hours(Warehouse(spark, data_dir, work_dir)).select(hourly.METRIC_COLUMNS)
 
 
-def hourly_metrics_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, since: datetime = LAST_BUILD
-) -> DataFrame:
-    """Bring ``hourly_metrics`` up to date, writing only the hours that have changed ``since`` it was built.
+def hourly_metrics_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring ``hourly_metrics`` up to date, writing only the hours that have changed since it last was.
 
-    Scores and ticks timed from then on are added, and earlier failed scorings dropped; rows that
-    arrive with older times are left to a rebuild. If there is no table yet, it is first built as it
-    stood then. Returns every hour, before or after, with what happened to it.
+    Scores and ticks count from when they arrive, however old their times, and purged failures are taken out,
+    so the table always ends as a rebuild would leave it. Returns every hour, before or after, with its ``action``.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    sentiments, ticks = store.read(tables.ARTICLE_SENTIMENTS), store.read(tables.PRICE_TICKS)
-    if not store.exists(tables.HOURLY_METRICS):
-        store.replace(tables.HOURLY_METRICS, hourly.metrics_before(sentiments, usable_ticks(ticks), since))
-
-    stored, label = store.read(tables.HOURLY_METRICS), run_label("upsert", since)
-    recent_ticks = usable_ticks(ticks, floor_hour(since))
-    with materialized(hourly.stale_hours(stored, sentiments, recent_ticks, since), "stale-hours") as stale:
-        changes = store.append(tables.HOURLY_CHANGES, hourly.metrics_changes(stale, stored, sentiments, since), label)
-    store.upsert(tables.HOURLY_METRICS, changes.withColumn(DELETED, F.col("action") == "deleted"), label)
+    before = store.read(tables.HOURLY_METRICS).select(hourly.METRIC_COLUMNS)
+    written = refresh_hours(store)
     store.compact(tables.HOURLY_METRICS)
 
-    unchanged = store.read(tables.HOURLY_METRICS).join(changes, HOUR_KEY, "left_anti")
-    return unchanged.withColumn("action", F.lit("unchanged")).unionByName(changes).drop("failed_count")
+    action = "case when article_count is null then 'deleted' when was_stored then 'updated' else 'inserted' end"
+    changed = written.join(before.selectExpr(*HOUR_KEY, "true as was_stored"), HOUR_KEY, "left")
+    unchanged = before.join(written, HOUR_KEY, "left_anti").withColumn("action", F.lit("unchanged"))
+    return unchanged.union(changed.selectExpr(*before.columns, action))
 
 
 def recent_hourly_metrics(
@@ -81,8 +107,7 @@ def recent_hourly_metrics(
 ) -> DataFrame:
     """The last seven days of ``hourly_metrics``, newest first. They are computed if the table was never built."""
     store, start = Warehouse(spark, data_dir, work_dir), week_start(as_of)
-    hours = store.read(tables.HOURLY_METRICS) if store.exists(tables.HOURLY_METRICS) else current_hours(store, start)
-    recent = hours.where(F.col("hour_start") >= start)
+    recent = _stored_hours(store, start) if store.exists(tables.HOURLY_METRICS) else _computed_hours(store, start)
     return recent.select(hourly.METRIC_COLUMNS).orderBy(F.desc("hour_start"), "asset")
 
 

@@ -1,7 +1,6 @@
 """What the jobs of ``market`` return, in DuckDB SQL."""
 
 from moodtape.plans.common_sql import (
-    IS_GOOD_SCORE,
     POST_LINK,
     RETURNS,
     SCORED,
@@ -23,12 +22,12 @@ def _hourly_sentiment(scores: str) -> str:
     """
 
 
-def _hourly_metrics(scores: str, ticks: str) -> str:
+def hourly_metrics(scores: str, ticks: str) -> str:
     closes = f"SELECT asset, hour_start, last(price ORDER BY tick_time, price) AS price FROM ({ticks}) GROUP BY ALL"
     return f"SELECT * FROM ({_hourly_sentiment(scores)}) LEFT JOIN ({closes}) USING (asset, hour_start)"
 
 
-HOURLY_METRICS_REBUILD = _hourly_metrics(SCORES, USABLE_TICKS)
+HOURLY_METRICS_REBUILD = hourly_metrics(SCORES, USABLE_TICKS)
 
 RECENT_HOURLY_METRICS = f"SELECT * FROM ({HOURLY_METRICS_REBUILD}) WHERE hour_start >= {WEEK_START}"
 
@@ -36,20 +35,8 @@ HOURLY_METRICS_ALL_TICKS = f"""
 SELECT s.*, price, tick_time FROM ({_hourly_sentiment(SCORES)}) s LEFT JOIN ({USABLE_TICKS}) USING (asset, hour_start)
 """
 
-HOURLY_METRICS_UPSERT = f"""
-WITH scores AS (SELECT *, scored_at >= TIMESTAMP '2024-01-30 12:30:00' AS is_new FROM ({SCORES})),
-ticks AS (SELECT *, tick_time >= TIMESTAMP '2024-01-30 12:30:00' AS is_new FROM ({USABLE_TICKS})),
-earlier AS ({_hourly_metrics("FROM scores WHERE NOT is_new", "FROM ticks WHERE NOT is_new")}),
-later AS ({_hourly_metrics(f"FROM scores WHERE is_new OR {IS_GOOD_SCORE}", "FROM ticks")}),
-touched AS (
-    SELECT asset, hour_start, true AS changed FROM scores WHERE is_new OR NOT {IS_GOOD_SCORE}
-    UNION SELECT asset, hour_start, true FROM ticks WHERE is_new
-)
-SELECT asset, hour_start, l.avg_sentiment, l.price_sentiment, l.article_count, l.price,
-       CASE WHEN e.article_count IS NULL THEN 'inserted' WHEN l.article_count IS NULL THEN 'deleted'
-            WHEN changed THEN 'updated' ELSE 'unchanged' END AS action
-FROM earlier e FULL JOIN later l USING (asset, hour_start) LEFT JOIN touched USING (asset, hour_start)
-"""
+# On a new work folder, the first call inserts every hour.
+HOURLY_METRICS_UPSERT = f"SELECT *, 'inserted' AS action FROM ({HOURLY_METRICS_REBUILD})"
 
 PUBLISH_TIME_HOURLY_SENTIMENT = f"""
 WITH

@@ -3,10 +3,14 @@
 Both work in waves. Every URL or article makes one request, the answers are stored, and the same
 rules that later read those tables decide who goes again. A restart takes up the stored waves, so only
 the requests of an unfinished one are repeated. Keep ``spark.speculation`` off for these jobs.
+
+Each has a *replay*, which goes through the same steps but answers every request from the recorded
+pages or calls. It rehearses a run, or a change of policy, without a network and at no cost.
 """
 
+import sys
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -18,15 +22,19 @@ from moodtape.operators import backlog, fetching, inference, scoring, scraping
 from moodtape.operators.fetching import Politeness
 from moodtape.operators.frontier import url_frontier
 from moodtape.operators.inference import RateLimit
+from moodtape.plans.history import history_about
 from moodtape.plans.score import purge_failures, store_outcomes
 from moodtape.plans.urls import SOURCES, closed_urls, offered_urls
 from moodtape.session import materialize, materialized
-from moodtape.settings import AS_OF
+from moodtape.settings import run_time
 from moodtape.sources import tables
 from moodtape.sources.model import Model
 from moodtape.sources.warehouse import Warehouse
 from moodtape.sources.web import FETCHERS, Fetcher
 
+# Gives a row of ``model_replies`` for each request, as its call of the given number.
+Asker = Callable[[DataFrame, int], DataFrame]
+
 
 def live_page_fetch(
     spark: SparkSession,
@@ -34,7 +42,7 @@ def live_page_fetch(
     work_dir: str | None = None,
     *,
     source: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     politeness: Politeness = Politeness(),
     fetchers: Mapping[str, Fetcher] = FETCHERS,
 ) -> DataFrame:
@@ -43,9 +51,38 @@ def live_page_fetch(
     A URL goes down its cascade of strategies and attempts only until a page gives usable text.
     Returns the new captures; a scrape run then turns them into texts.
     """
+    answer = partial(fetching.fetch, fetchers=fetchers, politeness=politeness)
     store = Warehouse(spark, data_dir, work_dir)
+    return _fetch_in_waves(store, "fetch", source, run_time(as_of, work_dir), politeness, answer)
+
+
+def page_fetch_replay(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    source: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Rehearse ``live_page_fetch`` on the recorded captures, and return the captures that it would add."""
+    store = Warehouse(spark, data_dir, work_dir)
+
+    def answer(requests: DataFrame, count: int) -> DataFrame:
+        return fetching.replay(requests, history_about(store, tables.PAGE_CAPTURES, requests.select(fetching.TRY_KEY)))
+
+    return _fetch_in_waves(store, "fetch-replay", source, run_time(as_of, work_dir), Politeness(), answer)
+
+
+def _fetch_in_waves(
+    store: Warehouse,
+    job: str,
+    source: str | None,
+    as_of: datetime,
+    politeness: Politeness,
+    answer: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
     sources = [source] if source else list(SOURCES)
-    label = run_label(f"fetch-{'-'.join(sources)}", as_of)
+    label = run_label(f"{job}-{'-'.join(sources)}", as_of)
     offers = reduce(DataFrame.union, (offered_urls(store, name, as_of) for name in sources))
     plan = fetching.fetch_plan(
         url_frontier(offers, *closed_urls(store)),
@@ -60,17 +97,15 @@ def live_page_fetch(
         with materialized(fetching.nth_tries(pending, try_no), "requests") as requests:
             if not (count := requests.count()):
                 break
-            captures = fetching.fetch(requests, count, fetchers, politeness)
-            waves.append(store.append(tables.PAGE_CAPTURES, captures, f"{label}-{try_no}"))
+            waves.append(store.append(tables.PAGE_CAPTURES, answer(requests, count), f"{label}-{try_no}"))
         pending = plan.join(scraping.usable_texts(waves[-1]).where("text is null"), "url", "left_semi")
     return reduce(DataFrame.union, waves)
 
 
-def _ask_until_decided(store: Warehouse, requests: DataFrame, model: Model, limit: RateLimit, label: str) -> None:
+def _ask_until_decided(store: Warehouse, requests: DataFrame, ask: Asker, limit: RateLimit, label: str) -> None:
     due, waves = requests.withColumn("was_invalid", F.lit(False)), []
     for call_no in range(scoring.MAX_CALLS):
-        calls = inference.call_model(due, call_no, model, limit)
-        waves.append(store.append(tables.MODEL_REPLIES, calls, f"{label}-{call_no}"))
+        waves.append(store.append(tables.MODEL_REPLIES, ask(due, call_no), f"{label}-{call_no}"))
         if len(waves) == scoring.MAX_CALLS:
             break
         retries = materialize(scoring.due_retries(reduce(DataFrame.union, waves)), "retries")
@@ -89,15 +124,36 @@ def hosted_model_scoring(
     *,
     model: Model,
     rate_limit: RateLimit = RateLimit(),
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Have a hosted model score the backlog, and return each article's outcome.
 
     Every call is appended to ``model_replies`` before it is read. Earlier failures are then purged, and
     the new sentiment rows and batch metrics appended.
     """
-    store = Warehouse(spark, data_dir, work_dir)
-    label = run_label("hosted", as_of)
+    ask = partial(inference.call_model, model=model, limit=rate_limit)
+    label = run_label("hosted", run_time(as_of, work_dir))
+    return _score_in_waves(Warehouse(spark, data_dir, work_dir), label, rate_limit, ask)
+
+
+def model_scoring_replay(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Rehearse ``hosted_model_scoring`` on each article's earliest recorded calls, and return its outcome.
+
+    The whole backlog is one portion, and nothing waits.
+    """
+    store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
+
+    def ask(requests: DataFrame, call_no: int) -> DataFrame:
+        recorded = history_about(store, tables.MODEL_REPLIES, requests.select("article_url"))
+        return inference.replay(requests, call_no, recorded, as_of)
+
+    unlimited = RateLimit(workers=1, articles_per_task=sys.maxsize, quota_wait_s=0)
+    return _score_in_waves(store, run_label("scoring-replay", as_of), unlimited, ask)
+
+
+def _score_in_waves(store: Warehouse, label: str, rate_limit: RateLimit, ask: Asker) -> DataFrame:
     requests = store.written(tables.SCORING_REQUESTS, label)
     if requests is None:
         sentiments = store.read(tables.ARTICLE_SENTIMENTS)
@@ -109,7 +165,7 @@ def hosted_model_scoring(
     portions, *batches = requests.selectExpr("max(portion) + 1", "min(batch_id)", "max(batch_id)").first()
     for number in range(portions or 0):
         portion, step = requests.where(F.col("portion") == number), f"{label}-{number}"
-        store.once(step, partial(_ask_until_decided, store, portion, model, rate_limit, step))
+        store.once(step, partial(_ask_until_decided, store, portion, ask, rate_limit, step))
 
     store.once(f"{label}-purge", partial(purge_failures, store))
     calls = store.read(tables.MODEL_REPLIES).where(F.col("batch_id").between(*batches))

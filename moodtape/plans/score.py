@@ -11,8 +11,10 @@ from moodtape.functions.times import run_label
 from moodtape.operators import backlog, scoring
 from moodtape.operators.lexicon import Lexicon, with_lexicon_scores
 from moodtape.operators.skew import lookup_join
+from moodtape.operators.tuning import sized
+from moodtape.plans.history import history_about
 from moodtape.session import concurrently, materialize
-from moodtape.settings import AS_OF
+from moodtape.settings import run_time
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
 
@@ -35,9 +37,13 @@ def store_outcomes(store: Warehouse, outcomes: DataFrame, label: str) -> DataFra
     return outcomes
 
 
-def recorded_outcomes(store: Warehouse, urls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
-    """The outcomes of the recorded calls about the distinct ``urls``. Other replies aren't parsed."""
-    calls = lookup_join(store.read(tables.MODEL_REPLIES), urls, ["article_url"], "left_semi")
+def untaken_outcomes(store: Warehouse, urls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
+    """The outcomes of recorded calls about the distinct ``urls`` that no run has stored. No other reply is parsed."""
+    calls = lookup_join(history_about(store, tables.MODEL_REPLIES, urls), urls, ["article_url"], "left_semi")
+    if store.exists(tables.SCORING_OUTCOMES):
+        taken = store.read(tables.SCORING_OUTCOMES).select(scoring.ATTEMPT_KEY)
+        taken = sized(lookup_join(taken, urls, ["article_url"], "left_semi"), "taken")
+        calls = lookup_join(calls, taken, scoring.ATTEMPT_KEY, "left_anti")
     return scoring.retry_outcomes(calls, zero_is_missing)
 
 
@@ -107,7 +113,7 @@ def sentiment_scoring_run(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     limit: int | None = None,
     zero_is_missing: bool = False,
 ) -> DataFrame:
@@ -118,38 +124,36 @@ def sentiment_scoring_run(
     it again only finishes what is missing.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    label = run_label("scoring", as_of)
+    label = run_label("scoring", run_time(as_of, work_dir))
     outcomes = store.written(tables.SCORING_OUTCOMES, label)
     if outcomes is None:
         _, urls = concurrently(spark, partial(purge_failures, store), partial(_backlog_urls, store))
-        recorded = recorded_outcomes(store, urls, zero_is_missing)
-        outcomes = scoring.first_outcomes(
-            recorded.join(store.read(tables.SCORING_OUTCOMES), scoring.ATTEMPT_KEY, "left_anti")
-        )
+        outcomes = scoring.first_outcomes(untaken_outcomes(store, urls, zero_is_missing))
         if limit is not None:
             outcomes = outcomes.orderBy("article_url").limit(limit)
     return store_outcomes(store, outcomes, label).select(*SCORE_COLUMNS, "sentiment_aspects", "error_type")
 
 
 def scoring_backlog_drain(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Purge and score again and again until the backlog can shrink no further, and report each pass.
 
-    Which outcome an article takes in which pass is worked out once and kept in ``drain_queue``. A
-    restart with the same ``as_of`` reads that queue and skips the finished passes.
+    Each pass stores what a scoring run would: outcomes, sentiment rows and batch metrics. Which outcome an
+    article takes in which pass is worked out once and kept in ``drain_queue``. A restart with the same
+    ``as_of`` reads that queue and skips the finished passes.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    run = run_label("drain", as_of)
+    run = run_label("drain", run_time(as_of, work_dir))
     queue = store.written(tables.DRAIN_QUEUE, run)
     if queue is None:
         urls = _backlog_urls(store)
-        outcomes = materialize(recorded_outcomes(store, urls), "outcomes")
+        outcomes = materialize(untaken_outcomes(store, urls), "outcomes")
         queue = store.replace(tables.DRAIN_QUEUE, backlog.drain_schedule(urls, outcomes), run)
 
     for number in range(1, (queue.agg(F.max("round_no")).first()[0] or 0) + 1):
         label = f"{run}-{number}"
-        if store.written(tables.ARTICLE_SENTIMENTS, label) is None:
+        if store.written(tables.SCORING_OUTCOMES, label) is None:
             purge_failures(store)
-            store.append(tables.ARTICLE_SENTIMENTS, queue.where(F.col("round_no") == number), label)
+        store_outcomes(store, queue.where(F.col("round_no") == number), label)
     return backlog.drain_progress(queue)

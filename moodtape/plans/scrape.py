@@ -11,9 +11,10 @@ from moodtape.functions.times import run_label
 from moodtape.operators import scraping, texts
 from moodtape.operators.frontier import url_frontier
 from moodtape.operators.skew import lookup_join, without_seen
+from moodtape.plans.history import history_about
 from moodtape.plans.urls import due_urls
 from moodtape.session import concurrently, materialize, materialized
-from moodtape.settings import AS_OF
+from moodtape.settings import run_time
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
 
@@ -38,8 +39,10 @@ def article_text_extract(spark: SparkSession, data_dir: str, work_dir: str | Non
 def cascade_outcomes(store: Warehouse, urls: DataFrame | None = None) -> DataFrame:
     """The outcome of each of ``urls``, or of every captured URL, under the strategies stored now."""
     records = store.read(tables.DOMAIN_STRATEGIES)
-    captures = scraping.without_unreachable_bodies(store.read(tables.PAGE_CAPTURES), records)
-    return scraping.resolve_cascade(scraping.passing_tries(captures, urls), records)
+    table = tables.PAGE_CAPTURES
+    captures = store.read(table) if urls is None else history_about(store, table, urls.select("url"))
+    tries = scraping.passing_tries(scraping.without_unreachable_bodies(captures, records), urls)
+    return scraping.resolve_cascade(tries, records)
 
 
 def scrape_outcomes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -91,7 +94,7 @@ def scrape_run(
     work_dir: str | None = None,
     *,
     source: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     limit: int | None = None,
 ) -> DataFrame:
     """Scrape the frontier of a source, ``news`` or ``social``: store the texts and update the strategies.
@@ -99,7 +102,7 @@ def scrape_run(
     Returns every URL's outcome beside its domain's ``strategy_after`` the run. A run is known by its
     source and ``as_of``; starting it again only finishes what is missing.
     """
-    store = Warehouse(spark, data_dir, work_dir)
+    store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
     label = run_label(f"scrape-{source}", as_of)
     with materialized(due_urls(store, source, as_of, limit), "frontier") as urls:
         outcomes, changes = _store_batch(store, cascade_outcomes(store, urls), label)
@@ -107,21 +110,21 @@ def scrape_run(
 
 
 def news_scrape_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Scrape newly listed news URLs, and return the rows that this adds to the text table."""
     return texts.encode_texts(scrape_run(spark, data_dir, work_dir, source="news", as_of=as_of))
 
 
 def social_scrape_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Scrape the links of recent English posts, and return each link's outcome and its domain's new strategy."""
     return scrape_run(spark, data_dir, work_dir, source="social", as_of=as_of)
 
 
 def scrape_until_settled(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Scrape the captured URLs again and again, relearning strategies, until nothing changes any more.
 
@@ -130,7 +133,7 @@ def scrape_until_settled(
     takes up the stored ones. At most four are needed: to evict, to relearn, to evict what still fails,
     and to find no change.
     """
-    store = Warehouse(spark, data_dir, work_dir)
+    store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
     tries = materialize(scraping.passing_tries(store.read(tables.PAGE_CAPTURES)), "tries")
     have_text = store.read(tables.URL_TEXT).where(texts.is_scorable())
     pending, won = tries, []

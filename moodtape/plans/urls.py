@@ -1,5 +1,6 @@
 """Jobs that decide which URLs to scrape, and follow them on their way to a score."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtape.operators import frontier
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
+from moodtape.sources.days import Days
+from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
 
 # The table behind each source of URLs, and the rule by which its rows offer them.
@@ -21,12 +24,17 @@ def closed_urls(store: Warehouse) -> tuple[DataFrame, DataFrame]:
     return store.read(tables.BLACKLISTED_URLS), store.read(tables.URL_TEXT)
 
 
-def offered_urls(store: Warehouse, source: str | None, as_of: datetime | None) -> DataFrame:
-    """The URLs that a source offers at ``as_of``. A missing or unknown source is an error."""
+def url_source(source: str | None) -> tuple[Table, Callable[[DataFrame, datetime | None], DataFrame]]:
+    """The entry of ``SOURCES``. A missing or unknown source is an error."""
     if source not in SOURCES:
         raise ValueError(f"source must be one of {', '.join(SOURCES)}, not {source!r}")
-    table, offers = SOURCES[source]
-    return offers(store.read(table), as_of)
+    return SOURCES[source]
+
+
+def offered_urls(store: Warehouse, source: str | None, as_of: datetime | None) -> DataFrame:
+    """The URLs that a source offers at ``as_of``."""
+    table, offers = url_source(source)
+    return offers(store.read(table, as_of and Days.since(as_of - frontier.HORIZON)), as_of)
 
 
 def due_urls(store: Warehouse, source: str | None, as_of: datetime | None, limit: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from moodtape.plans import ingest, market, remote, score, scrape
 from moodtape.plans.health import publish_report, reported_batches
 from moodtape.plans.index import weekly_index
 from moodtape.session import concurrently
-from moodtape.settings import AS_OF
+from moodtape.settings import AS_OF, run_time
 from moodtape.sources import tables
 from moodtape.sources.model import Model
 from moodtape.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def feeds_to_metrics_run(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     fetch_live: bool = False,
     politeness: Politeness = Politeness(),
     fetchers: Mapping[str, Fetcher] = FETCHERS,
@@ -55,7 +55,7 @@ def feeds_to_metrics_run(
     Each stage reads what the earlier ones wrote. Started again with the same ``as_of`` and
     ``work_dir``, the run skips its finished stages and ends with the same tables.
     """
-    store = Warehouse(spark, data_dir, work_dir)
+    store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
 
     def stage(name: str, job: Callable[..., DataFrame], **options: object) -> None:
         store.once(run_label(name, as_of), partial(job, spark, data_dir, store.work.root, **options))

@@ -36,16 +36,16 @@ _STAGES = (
 )
 
 
-def _after(stages: tuple[dict[str, str], ...], query: str) -> str:
+def after_stages(stages: tuple[dict[str, str], ...], query: str) -> str:
     """``query`` over the tables as the stages leave them; each stage's results shadow the tables' names."""
     if not stages:
         return query
     results = ", ".join(f"{name}_{len(stages)} AS MATERIALIZED ({rows})" for name, rows in stages[0].items())
     shadows = ", ".join(f"{name} AS (FROM {name}_{len(stages)})" for name in stages[0])
-    return f"WITH {results} SELECT * FROM (WITH {shadows} SELECT * FROM ({_after(stages[1:], query)}))"
+    return f"WITH {results} SELECT * FROM (WITH {shadows} SELECT * FROM ({after_stages(stages[1:], query)}))"
 
 
-FEEDS_TO_METRICS_RUN = _after(_STAGES, HOURLY_METRICS_REBUILD)
+FEEDS_TO_METRICS_RUN = after_stages(_STAGES, HOURLY_METRICS_REBUILD)
 
 DASHBOARD_REFRESH = f"""
 SELECT asset, hour_start, strftime(hour_start, '%Y-%m-%d %H:%M') AS hour_label, epoch(hour_start)::BIGINT AS epoch_s,

@@ -21,8 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default encoding of times has no statistics, so filters on them couldn't skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON may name a key twice, the last one counting. By default Spark calls that malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A few months of date folders are listed faster by one machine than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Loops and streams run the same stages again and again; these let them reuse the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,6 +31,8 @@ DEFAULT_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_SCRATCH = f"file:{tempfile.gettempdir()}/moodtape-{uuid4().hex}"
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Jobs also run on any session of the caller's."""
@@ -49,7 +51,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
+def scratch_dir(spark: SparkSession, purpose: str, unique_name: str | None = None) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
@@ -57,11 +59,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="moodtape-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/moodtape-{purpose}-{uuid4().hex}"
+        root = _LOCAL_SCRATCH
+    return f"{root.rstrip('/')}/moodtape-{purpose}-{unique_name or uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

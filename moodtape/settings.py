@@ -2,7 +2,8 @@
 
 from datetime import UTC, datetime
 
-# Jobs take the present as an argument, so that a run can be repeated. This is its default.
+# Jobs take the present as an argument, so that a run can be repeated. Trial calls from Python that leave
+# it out get this one. The command line never does, and neither does a run that is kept: see ``run_time``.
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 
 # The sides of an article that are scored separately.
@@ -16,3 +17,10 @@ NEUTRAL = 50.0
 
 # Computed doubles are compared at this many decimals, so that summation order decides nothing.
 DECIMALS = 9
+
+
+def run_time(as_of: datetime | None, work_dir: str | None) -> datetime:
+    """The time that names a run. Where runs are kept it must be given, or every later one would pass for a repeat."""
+    if as_of is None and work_dir is not None:
+        raise ValueError("as_of names the run, so it is required along with a work folder")
+    return as_of or AS_OF

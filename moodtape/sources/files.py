@@ -1,8 +1,10 @@
 """File operations through Hadoop, so that they reach every store that Spark itself can."""
 
 import re
+from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -23,26 +25,43 @@ class Folder:
         return f"{self.root}/{name}"
 
     def exists(self, name: str = "") -> bool:
-        return self._system.exists(self._to_path(self.path(name)))
+        return self._system.exists(self._located(name))
 
     def children(self, name: str) -> list[str]:
-        """The names within a subfolder, fetched from the JVM in one piece; none if it doesn't exist."""
+        """The names within a subfolder; none if it doesn't exist."""
         if not self.exists(name):
             return []
-        statuses = self._system.listStatus(self._to_path(self.path(name)))
+        statuses = self._system.listStatus(self._located(name))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [line.rpartition("/")[2] for line in lines.splitlines()]
+        return [line.rpartition("/")[2] for line in self._lines(paths)]
 
-    def signature(self, name: str) -> tuple[int, int, int]:
-        """The number of files, their total size and the time of the last change, of a file or a subfolder."""
-        path = self._to_path(self.path(name))
-        content = self._system.getContentSummary(path)
-        return content.getFileCount(), content.getLength(), self._system.getFileStatus(path).getModificationTime()
+    def files_of(self, scan: DataFrame) -> list[str]:
+        """The names of the files that a scan of something in this folder reads."""
+        root = self._system.makeQualified(self._to_path(self.root)).toUri().getPath().rstrip("/")
+        return [unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in self._lines(scan._jdf.inputFiles())]
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._located(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._system.create(self._located(name), False)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def touch(self, name: str) -> None:
-        self._system.createNewFile(self._to_path(self.path(name)))
+        self._system.createNewFile(self._located(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._system.rename(self._located(name), self._located(new_name)):
+            raise OSError(f"could not rename {self.path(name)} to {new_name}")
 
     def remove(self, name: str) -> None:
         """Delete a subfolder. Callers pass only one that they have just made themselves."""
-        self._system.delete(self._to_path(self.path(name)), True)
+        self._system.delete(self._located(name), True)
+
+    def _located(self, name: str):
+        return self._to_path(self.path(name))
+
+    def _lines(self, array) -> list[str]:
+        """The elements of a Java array as text, fetched in one piece."""
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\n").splitlines()

@@ -1,23 +1,47 @@
 """The declared schema of every table. Nothing is read or written under an inferred schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql.types import StructType
 
 from moodtape.settings import ASPECTS
 
+# In a table with a key, a row with this flag set deletes the row of the same key.
+DELETED = "deleted"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and columns, and how jobs store it.
 
-    Only a table with a ``key`` takes upserts. ``sort_by`` orders each file, so that filters can skip most of it.
+    Only a table with a ``key`` takes upserts. One that grows for ever is ``dated_by`` a time, and gets a
+    folder per UTC date. The rows of the table that it is ``fed_by`` count as its own for all readers.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
     partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
     format: str = "parquet"
+    fed_by: "Table | None" = None
+
+    @property
+    def stored_ddl(self) -> str:
+        return f"{self.ddl}, {DELETED} boolean" if self.key else self.ddl
+
+    @cached_property
+    def stored_types(self) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.stored_ddl)}
+
+    @property
+    def with_feeder(self) -> list["Table"]:
+        return [self, self.fed_by] if self.fed_by else [self]
+
+    def feeding(self, name: str) -> "Table":
+        """A table like this one that is fed by it."""
+        return replace(self, name=name, fed_by=self)
 
 
 ASPECT_SCORES = f"struct<{', '.join(f'{name}: struct<sentiment: double, relevant: boolean>' for name in ASPECTS)}>"
@@ -39,29 +63,42 @@ PAGE_CAPTURES = Table(
     "page_captures",
     "capture_id bigint, url string, strategy string, attempt int, status_code int, body string, "
     "captured_at timestamp, error string",
+    dated_by="captured_at",
 )
 MODEL_REPLIES = Table(
     "model_replies",
     "call_id bigint, batch_id bigint, article_url string, asset string, called_at timestamp, "
     "elapsed_s double, model_version string, reply string, error_class string, error_message string",
+    dated_by="called_at",
 )
 
 # Collected data. poll_id, seq and origin say where a loaded row came from; input files needn't have them.
+# The stream that loads polls has tables of its own, so that it can run beside the batch jobs.
 
-PRICE_TICKS = Table("price_ticks", "poll_id bigint, asset string, price string, polled_at string")
-NEWS_ARTICLES = Table(
-    "news_articles",
+STREAMED_TICKS = Table(
+    "streamed_ticks", "poll_id bigint, asset string, price string, polled_at string", dated_by="polled_at"
+)
+STREAMED_LISTINGS = Table(
+    "streamed_listings",
     "poll_id bigint, seq int, asset string, source string, title string, author string, "
     "description string, url string, published_at string, uploaded_at string",
+    dated_by="uploaded_at",
 )
-SOCIAL_POSTS = Table(
-    "social_posts",
+STREAMED_POSTS = Table(
+    "streamed_posts",
     "poll_id bigint, seq int, asset string, id string, author string, author_display_name string, "
     "content string, created_at timestamp, url string, lang string, card_url string, card_title string, "
     "card_description string, card_provider string, tags array<string>",
+    dated_by="created_at",
 )
+PRICE_TICKS = STREAMED_TICKS.feeding("price_ticks")
+NEWS_ARTICLES = STREAMED_LISTINGS.feeding("news_articles")
+SOCIAL_POSTS = STREAMED_POSTS.feeding("social_posts")
 SEARCH_INTEREST = Table("search_interest", "asset string, observed_at timestamp_ntz, interest double, origin string")
 
+INTEREST_HISTORY = Table(
+    "interest_history", "asset string, observed_at timestamp_ntz, interest double, poll_id bigint, linked boolean"
+)
 POST_EXPORT = Table("post_export", SOCIAL_POSTS.ddl, format="json")
 LOADED_POLLS = Table("loaded_polls", "poll_id bigint, feed string, asset string, rows_written bigint")
 QUARANTINED_POLLS = Table("quarantined_polls", f"{FEED_POLLS.ddl}, verdict string")
@@ -121,6 +158,7 @@ ARTICLE_SENTIMENTS = Table(
     "article_sentiments",
     "article_url string, overall_sentiment double, confidence_score double, scored_at timestamp, "
     f"model_version string, sentiment_aspects {ASPECT_SCORES}, raw_analysis string, asset string",
+    dated_by="scored_at",
 )
 PROCESSING_METRICS = Table(
     "processing_metrics", f"run_date date, {_BATCH_TOTALS}, errors {ERROR_LIST}, source_stats {SOURCE_LIST}"
@@ -157,21 +195,20 @@ HOURLY_METRICS = Table(
     "hourly_metrics",
     f"{_HOUR_METRICS}, failed_count bigint",
     key=("asset", "hour_start"),
-    sort_by=("hour_start",),
+    dated_by="hour_start",
 )
-HOURLY_CHANGES = Table("hourly_changes", f"{HOURLY_METRICS.ddl}, action string")
 LIVE_HOURLY_SENTIMENT = Table(
     "live_hourly_sentiment",
     f"{_HOUR}, article_count bigint, "
     + ", ".join(f"{name}_sentiment double, {name}_count bigint" for name in ("avg", *ASPECTS)),
     key=("asset", "hour_start"),
-    sort_by=("hour_start",),
+    dated_by="hour_start",
 )
 LIVE_HOURLY_METRICS = Table(
     "live_hourly_metrics",
     f"{_HOUR_METRICS}, avg_count bigint, price_count bigint, tick_time timestamp",
     key=("asset", "hour_start"),
-    sort_by=("hour_start",),
+    dated_by="hour_start",
 )
 DAILY_TALLIES = Table(
     "daily_tallies",

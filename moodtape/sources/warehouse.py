@@ -1,35 +1,35 @@
 """Reading and writing tables as plain folders, safely under stops and reruns.
 
-Input tables lie in a data folder as ``NAME.parquet`` or ``NAME.json`` and are never changed.
-Jobs work on a copy that costs nothing to make: each write adds a *part*,
+Input files lie in a data folder under ``NAME.parquet``, ``NAME.json`` or both. More may land at any
+time, but none is ever changed. Jobs work on a copy that costs nothing to make: each write adds a *part*,
 
-    WORK_DIR/NAME/<first>-<last>-<label>/
+    WORK_DIR/NAME/part=<first>-<last>-<kind>.<label>/[day=<date>/]
 
-and a table is its input plus its parts. ``last`` numbers the write. The part takes the place of
-everything numbered from ``first`` on, the input being number 0; so an append has ``first == last``
-and a snapshot has ``first == 0``.
+and a table is its input plus its parts. ``last`` numbers the write, and the part takes the place of all
+numbered from ``first`` on. One that takes the place of input files notes which, so that files that land
+later are still read.
 
-A part counts only once it is marked complete. A job that stops midway therefore leaves the old
-table whole, and a write whose label has already succeeded is not made again. Each table may have
-one writer at a time.
+A part gets its name only once it is complete. A job that stops midway therefore leaves the old table
+whole, and a write whose label has already succeeded is not made again. Each table may have one writer
+at a time.
 """
 
+import json
 import logging
 import math
 import re
-from collections.abc import Callable, Sequence
-from functools import reduce
-from hashlib import sha256
+from collections.abc import Callable, Collection, Iterable
+from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moodtape.session import scratch_dir
+from moodtape.sources.days import Days, date_of
 from moodtape.sources.files import Folder, escape_glob
-from moodtape.sources.tables import Table
+from moodtape.sources.tables import DELETED, Table
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +39,12 @@ FORMATS = ("parquet", "json")
 INPUT_OPTIONS = {"timeZone": "UTC"}
 PART_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# The empty file that is added to a part last.
-COMPLETE = "_COMPLETE"
+APPEND, UPSERT, REPLACE, PURGE, COMPACT = "append", "upsert", "replace", "purge", "compact"
 
-# In a table with a key, a row with this flag set deletes the row of the same key.
-DELETED = "deleted"
-
-_PART_NAME = re.compile(r"(\d+)-(\d+)-([\w.-]+)")
-_COMPACTION = "compact"
+_LABEL = r"[\w.-]+"
+_PART_NAME = re.compile(rf"part=(\d+)-(\d+)-([a-z]+)\.({_LABEL})")
+_UNFINISHED = "unfinished-"
+_NOTES = "_positions.json"
 
 
 class Part(NamedTuple):
@@ -55,12 +53,42 @@ class Part(NamedTuple):
     table: str
     first: int
     last: int
+    kind: str
     label: str
 
     @property
     def folder(self) -> str:
         """Relative to the work folder."""
-        return f"{self.table}/{self.first:08d}-{self.last:08d}-{self.label}"
+        return f"{self.table}/part={self.first:08d}-{self.last:08d}-{self.kind}.{self.label}"
+
+
+class Position(NamedTuple):
+    """How far a table has come: its input files, and the number of its last write."""
+
+    files: list[str] = []
+    last: int = 0
+
+
+Positions = dict[str, Position]
+
+
+class _History(NamedTuple):
+    """A table's complete parts, oldest first, and the first number that no write has used."""
+
+    parts: list[Part]
+    next_number: int
+
+    @property
+    def live(self) -> list[Part]:
+        live, replaced_from = [], math.inf
+        for part in reversed(self.parts):
+            if part.last < replaced_from:
+                live.append(part)
+                replaced_from = part.first
+        return live[::-1]
+
+    def newest(self, fits: Callable[[Part], bool]) -> Part | None:
+        return next(filter(fits, reversed(self.parts)), None)
 
 
 class Warehouse:
@@ -69,89 +97,148 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
         self.spark = spark
         self.data = Folder(spark, data_dir)
-        self.work = Folder(spark, work_dir or scratch_dir(spark, "work"))
+        self._work_dir = work_dir
+        self._scratch_name = uuid4().hex
+        self._last_scans: dict[str, dict[str, DataFrame]] = {}
         if not self.data.exists():
             raise FileNotFoundError(f"no data folder at {data_dir}")
 
+    @cached_property
+    def work(self) -> Folder:
+        """Without a ``work_dir``, a scratch folder that is asked for only when something is written."""
+        self._work_dir = self._work_dir or scratch_dir(self.spark, "work", self._scratch_name)
+        return Folder(self.spark, self._work_dir)
+
     def exists(self, table: Table) -> bool:
         """Whether the table has input or has ever been written."""
-        return bool(self._input_format(table) or self.live_parts(table))
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later writes don't change the result. Without input it starts empty."""
-        parts = self.live_parts(table)
-        if parts and (parts[0].first == 0 or not self._input_format(table)):
-            base, later = self._read_parts(table, parts[:1]), parts[1:]
-        else:
-            base, later = self._read_input(table), parts
-        if not table.key:
-            return base.unionByName(self._read_parts(table, later)) if later else base
-        rows = _apply_upserts(base, self._read_parts(table, later), table.key) if later else base
-        return rows.where(f"{DELETED} is not true").drop(DELETED)
+        return bool(self._input_formats(table) or self.live_parts(table))
+
+    def live_parts(self, table: Table) -> list[Part]:
+        """The parts that no later part has taken the place of, oldest first."""
+        return self._history(table).live
+
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        """The table as it is now, or a dated table's rows of some ``days``. Later writes don't change the result."""
+        history = self._history(table)
+        base, parts = self._read_input(table, self._notes(history), days), history.live
+        if table.key:
+            if parts and not base:
+                base = [self._read_parts(table, [parts.pop(0)], days)]
+            rows = self._united(table, base)
+            if parts:
+                rows = _apply_upserts(rows, self._read_parts(table, parts, days, "part"), table.key)
+            return rows.where(f"{DELETED} is not true").drop(DELETED)
+        if parts:
+            base.append(self._read_parts(table, parts, days))
+        if table.fed_by and self.exists(table.fed_by):
+            base.append(self.read(table.fed_by, days))
+        return self._united(table, base)
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """The table's input files, present and future, as a stream of ``max_files`` at a time."""
-        file_format = self._input_format(table) or table.format
-        reader = self.spark.readStream.format(file_format).options(**INPUT_OPTIONS)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        # Given as a pattern, the path may be a single file as well as a folder.
-        return reader.schema(table.ddl).load(f"{escape_glob(self.data.root)}/{table.name}[.]{file_format}")
+        """Every row that has landed or been appended, or ever will, once. No rewrite delivers a row again."""
+        # Spark would otherwise ignore a file that is a week older than the newest that it has seen.
+        options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+
+        def watch(folder: Folder, pattern: str, file_format: str, **more: object) -> DataFrame:
+            path = f"{escape_glob(folder.root)}/{pattern}"
+            return self.spark.readStream.load(path, file_format, table.ddl, **options, **more)
+
+        # Given as a pattern, a path may be a file, a folder or not there yet.
+        streams = [watch(self.data, f"{table.name}[.]{name}", name, **INPUT_OPTIONS) for name in FORMATS]
+        appended = f"{{{','.join(each.name for each in table.with_feeder)}}}/part={'?' * 17}-{APPEND}.*"
+        streams.append(watch(self.work, appended, table.format, recursiveFileLookup=True, **PART_OPTIONS))
+        return reduce(DataFrame.unionByName, streams)
 
     def written(self, table: Table, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there was one."""
-        part = self._newest(table, lambda other: other == label)
+        part = self._history(table).newest(lambda part: part.label == label)
         return part and self._read_parts(table, [part]).drop(DELETED)
 
+    def positions(self, *tables: Table) -> Positions:
+        """Where the tables stand now. Take this before reading them, and note it with what is derived."""
+        return {
+            table.name: Position(
+                self._files(self._scans(table).values()), max((part.last for part in self.live_parts(table)), default=0)
+            )
+            for main in tables
+            for table in main.with_feeder
+        }
+
+    def noted(self, table: Table) -> Positions:
+        """The positions that were last noted with a write to the table."""
+        return self._notes(self._history(table))
+
+    def is_current(self, table: Table, *sources: Table) -> bool:
+        """Whether none of the ``sources`` has changed since its position was noted with the table."""
+        noted = self.noted(table)
+        return bool(noted) and all(noted.get(name) == now for name, now in self.positions(*sources).items())
+
+    def changes(self, table: Table, since: Positions) -> tuple[DataFrame, set[str]]:
+        """The rows that have landed or been appended after a position, whatever their times, and the kinds of write."""
+        arrived, kinds = [], set()
+        for each in table.with_feeder:
+            last_seen = since.get(each.name, Position()).last
+            parts = [part for part in self._history(each).parts if part.last > last_seen]
+            kinds |= {part.kind for part in parts}
+            arrived += self._read_input(each, since)
+            if appended := [part for part in parts if part.kind == APPEND]:
+                arrived.append(self._read_parts(each, appended))
+        return self._united(table, arrived), kinds
+
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. An empty batch leaves no part."""
-        return self._write(table, rows, label, first=None, keep_empty=False)
+        return self._write(table, rows, APPEND, label, keep_empty=False)
 
-    def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def upsert(
+        self, table: Table, rows: DataFrame, label: str | None = None, note: Positions | None = None
+    ) -> DataFrame:
         """Insert, update or (with a true ``deleted`` column) delete by key. Each key may come once."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
-        return self._write(table, rows, label, first=None, keep_empty=False)
-
-    def replace(self, table: Table, rows: DataFrame, label: str | None = None, keep_empty: bool = True) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. They may derive from the old table.
+        return self._write(table, rows, UPSERT, label, keep_empty=bool(note), note=note)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: str | None = None,
+        keep_empty: bool = True,
+        note: Positions | None = None,
+    ) -> DataFrame:
+        """Put ``rows`` in the place of the table as it was last read, and return them as stored.
 
         Without ``keep_empty``, having no rows leaves the old table in place.
         """
-        return self._write(table, rows, label, first=0, keep_empty=keep_empty)
-
-    def rebuild(self, table: Table, sources: Sequence[Table], derive: Callable[[], DataFrame]) -> DataFrame:
-        """Replace a table with rows derived from ``sources``, noting their state for ``is_current``."""
-        label = f"{self._state(sources)}.{uuid4().hex}"
-        return self.replace(table, derive(), label)
-
-    def is_current(self, table: Table, sources: Sequence[Table]) -> bool:
-        """Whether neither the table nor any of its ``sources`` has changed since it was rebuilt from them."""
-        parts = self.live_parts(table)
-        return bool(parts) and parts[-1].label.startswith(self._state(sources))
+        return self._write(table, rows, REPLACE, label, 0, keep_empty, self._as_last_read(table) | (note or {}))
 
     def purge(self, table: Table, unwanted: Column, rule: str) -> None:
         """Delete the rows that meet a condition, known by the name ``rule``, from a table without a key.
 
-        The first purge writes a new snapshot. Later ones rewrite only what was added since.
+        The first purge writes a new snapshot. Later ones rewrite only what has landed or been written since.
         """
-        wanted, label = ~unwanted.eqNullSafe(True), f"{rule}.{uuid4().hex}"
-        last_purge = self._last_rewrite(table, rule)
-        if not last_purge:
-            self.replace(table, self.read(table).where(wanted), label)
-        elif recent := [part for part in self.live_parts(table) if part.last > last_purge]:
-            self._write(table, self._read_parts(table, recent).where(wanted), label, recent[0].first, keep_empty=True)
+        history = self._history(table)
+        before = history.newest(lambda part: part.kind == PURGE and part.label.startswith(f"{rule}."))
+        recent = [part for part in history.live if not before or part.last > before.last]
+        unchecked = self._read_input(table, self._notes(history))
+        if recent:
+            unchecked.append(self._read_parts(table, recent))
+        if unchecked:
+            rows = self._united(table, unchecked).where(~unwanted.eqNullSafe(True))
+            label, first = f"{rule}.{uuid4().hex}", recent[0].first if recent else None
+            self._write(table, rows, PURGE, label, first if before else 0, True, self._as_last_read(table), history)
 
     def compact(self, table: Table, max_parts: int = 32) -> None:
-        """Merge what was appended since the last compaction, once that is more than ``max_parts`` parts.
+        """Merge what was written since the last compaction or snapshot, once that is more than ``max_parts`` parts.
 
-        Upserts are merged into a new snapshot instead, since they change older rows.
+        Older rows are never rewritten, not even by upserts.
         """
-        last_compaction = self._last_rewrite(table, _COMPACTION)
-        recent = [part for part in self.live_parts(table) if part.first > last_compaction]
+        history = self._history(table)
+        before = history.newest(lambda part: part.kind == COMPACT or part.first == 0)
+        recent = [part for part in history.live if not before or part.last > before.last]
         if len(recent) > max_parts:
-            rows, first = (self.read(table), 0) if table.key else (self._read_parts(table, recent), recent[0].first)
-            self._write(table, rows.hint("rebalance"), f"{_COMPACTION}.{uuid4().hex}", first, keep_empty=True)
+            rows = self._read_parts(table, recent, None, "part")
+            rows = _latest(rows, table.key) if table.key else rows
+            self._write(table, rows.hint("rebalance"), COMPACT, None, recent[0].first, history=history)
 
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Run a step of a longer job, unless an earlier run has finished it."""
@@ -162,114 +249,130 @@ class Warehouse:
         action()
         self.work.touch(marker)
 
-    def live_parts(self, table: Table) -> list[Part]:
-        """The complete parts that no later part has taken the place of, oldest first."""
-        live, replaced_from = [], math.inf
-        for part in self._newest_first(table):
-            if part.last < replaced_from and self._is_complete(part):
-                live.append(part)
-                if part.first < part.last:
-                    replaced_from = part.first
-        return live[::-1]
-
-    def _newest_first(self, table: Table) -> list[Part]:
-        """Every part, complete or not."""
-        names = filter(None, map(_PART_NAME.fullmatch, self.work.children(table.name)))
-        parts = (Part(table.name, int(name[1]), int(name[2]), name[3]) for name in names)
-        return sorted(parts, key=lambda part: (part.last, part.first), reverse=True)
-
-    def _state(self, tables: Sequence[Table]) -> str:
-        inputs = [f"{table.name}.{name}" for table in tables for name in FORMATS]
-        signatures = [self.data.signature(name) for name in inputs if self.data.exists(name)]
-        return sha256(repr((self.data.root, signatures, list(map(self.live_parts, tables)))).encode()).hexdigest()[:16]
-
-    def _is_complete(self, part: Part) -> bool:
-        return self.work.exists(f"{part.folder}/{COMPLETE}")
-
-    def _newest(self, table: Table, label_fits: Callable[[str], bool]) -> Part | None:
-        fitting = (part for part in self._newest_first(table) if label_fits(part.label))
-        return next(filter(self._is_complete, fitting), None)
-
-    def _last_rewrite(self, table: Table, rule: str) -> int:
-        """The number of the last write made by a purge rule or by compaction; 0 if there is none."""
-        part = self._newest(table, lambda label: label.startswith(f"{rule}."))
-        return part.last if part else 0
+    def _history(self, table: Table) -> _History:
+        """A store that renames by copying shows both folders until it is done."""
+        names = self.work.children(table.name) if self._work_dir else []
+        unfinished = {int(name.removeprefix(_UNFINISHED)) for name in names if name.startswith(_UNFINISHED)}
+        matches = filter(None, map(_PART_NAME.fullmatch, names))
+        parts = [Part(table.name, int(match[1]), int(match[2]), match[3], match[4]) for match in matches]
+        complete = sorted((part for part in parts if part.last not in unfinished), key=lambda part: part.last)
+        return _History(complete, 1 + max([0, *unfinished, *(part.last for part in parts)]))
+
+    def _notes(self, history: _History) -> Positions:
+        """Every write but an append hands the notes on."""
+        part = history.newest(lambda part: part.kind != APPEND)
+        if not (part and self.work.exists(name := f"{part.folder}/{_NOTES}")):
+            return {}
+        return {table: Position(*position) for table, position in json.loads(self.work.read_text(name)).items()}
 
     def _write(
-        self, table: Table, rows: DataFrame, label: str | None, first: int | None, keep_empty: bool
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: str,
+        label: str | None,
+        first: int | None = None,
+        keep_empty: bool = True,
+        note: Positions | None = None,
+        history: _History | None = None,
     ) -> DataFrame:
-        if label and (stored := self.written(table, label)) is not None:
-            log.info("%s already has the write %s", table.name, label)
-            return stored
-        if label and not _PART_NAME.fullmatch(f"0-0-{label}"):
+        if label and not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        # Unfinished parts keep their numbers, so that no folder is ever written into twice.
-        number = 1 + max((part.last for part in self._newest_first(table)), default=0)
-        part = Part(table.name, number if first is None else first, number, label or uuid4().hex)
-
-        writer = _laid_out(_conform(rows, table), table).write.options(**PART_OPTIONS)
-        writer.save(self.work.path(part.folder), table.format, "errorifexists", list(table.partition_by))
-        stored = self._read_parts(table, [part]).drop(DELETED)
-        if keep_empty or not stored.isEmpty():
-            self.work.touch(f"{part.folder}/{COMPLETE}")
-            log.info("wrote %s", self.work.path(part.folder))
-            return stored
-        # Asking beforehand whether there are rows would compute them twice. This call made the folder,
-        # and no reader has seen it.
-        self.work.remove(part.folder)
-        log.info("no rows for %s", table.name)
-        return self._empty(table).drop(DELETED)
-
-    def _input_format(self, table: Table) -> str | None:
-        return next((name for name in FORMATS if self.data.exists(f"{table.name}.{name}")), None)
-
-    def _read_input(self, table: Table) -> DataFrame:
-        if file_format := self._input_format(table):
-            path = escape_glob(self.data.path(f"{table.name}.{file_format}"))
-            return self.spark.read.load(path, file_format, _stored_ddl(table), **INPUT_OPTIONS)
-        return self._empty(table)
-
-    def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
+        history = history or self._history(table)
+        if part := history.newest(lambda part: part.label == label):
+            log.info("%s already has the write %s", table.name, label)
+            return self._read_parts(table, [part]).drop(DELETED)
+
+        number = history.next_number
+        part = Part(table.name, number if first is None else first, number, kind, label or uuid4().hex)
+        draft = f"{table.name}/{_UNFINISHED}{number:08d}"
+        rows, folders = _laid_out(_conform(rows, table), table)
+        rows.write.save(self.work.path(draft), table.format, "errorifexists", folders, **PART_OPTIONS)
+        if not keep_empty and self._holds_no_rows(table, draft, folders):
+            # Asking beforehand would compute the rows twice. This call made the folder, and no reader has seen it.
+            self.work.remove(draft)
+            log.info("no rows for %s", table.name)
+            return self._united(table, []).drop(DELETED)
+        if notes := ({} if kind == REPLACE else self._notes(history)) | (note or {}):
+            self.work.write_text(f"{draft}/{_NOTES}", json.dumps(notes))
+        self.work.rename(draft, part.folder)
+        log.info("wrote %s", self.work.path(part.folder))
+        return self._read_parts(table, [part]).drop(DELETED)
+
+    def _holds_no_rows(self, table: Table, draft: str, folders: list[str]) -> bool:
+        if folders:
+            return not any("=" in name for name in self.work.children(draft))
+        return self.spark.read.load(escape_glob(self.work.path(draft)), table.format, table.stored_ddl).isEmpty()
+
+    def _input_formats(self, table: Table) -> list[str]:
+        return [name for name in FORMATS if self.data.exists(f"{table.name}.{name}")]
+
+    def _scan(self, table: Table, file_format: str, names: Collection[str], **options: str) -> DataFrame:
+        paths = [escape_glob(self.data.path(name)) for name in names]
+        return self.spark.read.load(paths, file_format, table.stored_ddl, **INPUT_OPTIONS, **options)
+
+    def _scans(self, table: Table) -> dict[str, DataFrame]:
+        """All input files as they are listed now, by format."""
+        return {name: self._scan(table, name, [f"{table.name}.{name}"]) for name in self._input_formats(table)}
+
+    def _files(self, scans: Iterable[DataFrame]) -> list[str]:
+        return sorted(name for scan in scans for name in self.data.files_of(scan))
+
+    def _as_last_read(self, table: Table) -> Positions:
+        """The input files that a rewrite takes the place of: not those that have landed since it read the table."""
+        scans = self._last_scans[table.name] if table.name in self._last_scans else self._scans(table)
+        return {table.name: Position(self._files(scans.values()))} if scans else {}
+
+    def _read_input(self, table: Table, since: Positions, days: Days | None = None) -> list[DataFrame]:
+        """Per format, the input files that have landed after a position; all of them without one."""
+        scans = self._last_scans[table.name] = self._scans(table)
+        position, fresh = since.get(table.name), []
+        for file_format, scan in scans.items():
+            root = f"{table.name}.{file_format}"
+            if not position or (names := set(self.data.files_of(scan)) - set(position.files)) == {root}:
+                fresh.append(scan)
+            elif names:
+                fresh.append(self._scan(table, file_format, names, basePath=self.data.path(root)))
+        return [days.keep(rows, table.dated_by) for rows in fresh] if days else fresh
+
+    def _read_parts(self, table: Table, parts: list[Part], days: Days | None = None, *folders: str) -> DataFrame:
+        """One scan, in which the part and the day are partition columns. Those named in ``folders`` are kept."""
         paths = [escape_glob(self.work.path(part.folder)) for part in parts]
-        reader = self.spark.read.format(table.format).schema(_stored_ddl(table)).options(**PART_OPTIONS)
-        if not table.partition_by:
-            return reader.load(paths)
-        # Spark finds partition folders under one root at a time, and puts their columns last.
-        return reduce(DataFrame.union, map(reader.load, paths)).select(_stored_schema(table).names)
-
-    def _empty(self, table: Table) -> DataFrame:
-        return self.spark.sql(f"select inline(cast(array() as array<struct<{_stored_ddl(table)}>>)) limit 0")
+        ddl = f"{table.stored_ddl}, part string{', day date' if table.dated_by else ''}"
+        rows = self.spark.read.load(paths, table.format, ddl, basePath=self.work.path(table.name), **PART_OPTIONS)
+        return (days.keep(rows, "day") if days else rows).selectExpr(*table.stored_types, *folders)
 
-
-def _stored_ddl(table: Table) -> str:
-    return f"{table.ddl}, {DELETED} boolean" if table.key else table.ddl
-
-
-def _stored_schema(table: Table) -> StructType:
-    return StructType.fromDDL(_stored_ddl(table))
+    def _united(self, table: Table, frames: list[DataFrame]) -> DataFrame:
+        if frames:
+            return reduce(DataFrame.unionByName, frames)
+        return self.spark.sql(f"select inline(cast(array() as array<struct<{table.stored_ddl}>>)) limit 0")
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in their declared order. A missing or mistyped one is an error."""
     if table.key and DELETED not in rows.columns:
         rows = rows.withColumn(DELETED, F.lit(False))
-    declared = {field.name: field.dataType.simpleString() for field in _stored_schema(table)}
+    declared = table.stored_types
     given = dict.fromkeys(declared, "missing") | dict(rows.dtypes)
     if wrong := [f"{name} is {given[name]}, not {kind}" for name, kind in declared.items() if given[name] != kind]:
         raise ValueError(f"rows don't fit {table.name}: {'; '.join(wrong)}")
     return rows.selectExpr(*declared)
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Rebalancing gives each partition folder few files, and splits a crowded one over several tasks."""
-    if table.partition_by:
-        rows = rows.hint("rebalance", *table.partition_by)
-    return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+def _laid_out(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
+    """The rows and their partition columns. Rebalancing gives a folder few files, yet splits a crowded one."""
+    folders = list(table.partition_by)
+    if table.dated_by:
+        rows, folders = rows.withColumn("day", date_of(rows, table.dated_by)), ["day"]
+    return rows.hint("rebalance", *folders) if folders else rows, folders
+
+
+def _latest(changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Per key, the row of the newest part."""
+    number = F.split_part("part", F.lit("-"), F.lit(2)).cast("long")
+    values = [F.max_by(name, number).alias(name) for name in changes.columns if name not in (*key, "part")]
+    return changes.groupBy(*key).agg(*values)
 
 
 def _apply_upserts(base: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Per key, the row of the newest part wins; a file's path holds its part's number."""
-    part_number = F.regexp_extract("_metadata.file_path", r"/\d+-(\d+)-[^/]*/[^/]*$", 1).cast("long")
-    values = [F.max_by(name, part_number).alias(name) for name in changes.columns if name not in key]
-    latest = changes.groupBy(*key).agg(*values)
-    return base.join(changes.select(*key), list(key), "left_anti").unionByName(latest)
+    return base.join(changes.select(*key), list(key), "left_anti").unionByName(_latest(changes, key))

@@ -1,8 +1,8 @@
 """Structured Streaming jobs, called like those of ``moodtape.plans``.
 
-Each watches its input tables' folders for new files. By default it works off what is there and
-returns its table; with ``every="1 minute"`` it keeps running. Started again with the same
-``work_dir``, it carries on where it stopped.
+Each gets the rows that land in its input tables and those that other jobs and streams append to them.
+By default it works off what is there and returns its table; with ``every="1 minute"`` it keeps running.
+Started again with the same ``work_dir``, it carries on where it stopped.
 
 No job drops a row for being late, so none sets a watermark. Where the keys grow with the data
 (polls, URLs, asset hours), the output table serves as the state and the stream itself holds none.

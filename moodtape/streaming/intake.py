@@ -1,41 +1,93 @@
 """Streams that take in feed responses, queue their URLs, and scrape and score the articles."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.functions.json import allow_repeated_keys
+from moodtape.functions.scores import is_failed_scoring
 from moodtape.operators import feeds, frontier, scoring, texts
-from moodtape.plans.score import recorded_outcomes, store_outcomes
+from moodtape.operators.hourly import METRIC_COLUMNS
+from moodtape.operators.skew import without_seen
+from moodtape.plans.market import refresh_hours
+from moodtape.plans.score import purge_failures, store_outcomes, untaken_outcomes
 from moodtape.plans.scrape import cascade_outcomes
-from moodtape.plans.urls import SOURCES, closed_urls
+from moodtape.plans.urls import SOURCES, closed_urls, url_source
 from moodtape.session import concurrently, materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
 from moodtape.streaming.runner import run_stream
 
-# The table that each feed is loaded into, and how its polls become rows.
+# The table that each feed's rows are read from, and how its polls become rows. Streams write to its feeder.
 FEEDS = {
     "price": (tables.PRICE_TICKS, feeds.price_rows),
     "news": (tables.NEWS_ARTICLES, feeds.news_rows),
     "social": (tables.SOCIAL_POSTS, feeds.post_rows),
 }
 
+_LOADING_WRITES = [tables.LOADED_POLLS, *(table.fed_by for table, _ in FEEDS.values())]
+_ENRICHING_WRITES = [
+    tables.ENRICHED_URLS,
+    tables.URL_TEXT,
+    tables.SCORING_OUTCOMES,
+    tables.ARTICLE_SENTIMENTS,
+    tables.PROCESSING_METRICS,
+]
 
-def _rows_per_poll(loaded: list[DataFrame]) -> DataFrame:
+
+def _rows_per_poll(loaded: Iterable[DataFrame]) -> DataFrame:
     """Count the rows of one frame per feed, given in the order of ``FEEDS``."""
     tagged = (rows.select("poll_id", F.lit(feed).alias("feed"), "asset") for feed, rows in zip(FEEDS, loaded))
     polls = reduce(DataFrame.union, tagged).where("poll_id is not null").groupBy("poll_id", "feed", "asset")
     return polls.agg(F.count("*").alias("rows_written"))
 
 
-def _adopt_loaded_polls(store: Warehouse) -> None:
-    """Enter the polls that the batch jobs have loaded in the ledger, so that the stream skips them."""
+def _landing_polls(store: Warehouse, max_files: int | None) -> DataFrame:
+    """The stream of polls. Those that the batch jobs have loaded are first entered in the ledger, to be skipped."""
     if any(store.live_parts(table) for table, _ in FEEDS.values()):
-        loaded = _rows_per_poll([store.read(table) for table, _ in FEEDS.values()])
+        loaded = _rows_per_poll(store.read(table) for table, _ in FEEDS.values())
         store.append(tables.LOADED_POLLS, loaded.join(store.read(tables.LOADED_POLLS), "poll_id", "left_anti"))
+    # A stream keeps the settings that its session has when it starts.
+    allow_repeated_keys(store.spark)
+    return store.stream(tables.FEED_POLLS, max_files).where(F.col("feed").isin(*FEEDS))
+
+
+def _load_polls(store: Warehouse, batch: DataFrame, label: str) -> dict[str, DataFrame]:
+    """Append the rows of a batch's new polls, then enter the polls in the ledger. Returns the rows by feed."""
+
+    def load_feed(feed: str, polls: DataFrame) -> DataFrame:
+        table, to_rows = FEEDS[feed]
+        return store.append(table.fed_by, to_rows(polls), label)
+
+    with materialized(feeds.distinct_polls(batch, store.read(tables.LOADED_POLLS)), "polls") as polls:
+        loaded = concurrently(store.spark, *(partial(load_feed, feed, polls) for feed in FEEDS))
+        ledger = polls.join(_rows_per_poll(loaded), ["poll_id", "feed", "asset"], "left").fillna({"rows_written": 0})
+        store.append(tables.LOADED_POLLS, ledger, label)
+    return dict(zip(FEEDS, loaded))
+
+
+def _enrich(store: Warehouse, offers: DataFrame, label: str, rescore: bool = True) -> None:
+    """Scrape and score a batch's due URLs. Without ``rescore``, one that has a good score gets no other."""
+    due = frontier.url_frontier(offers, *closed_urls(store), store.read(tables.ENRICHED_URLS))
+    with materialized(due, "frontier") as urls:
+        scraped = store.replace(tables.SCRAPE_OUTCOMES, cascade_outcomes(store, urls), label)
+    articles = scraped.where("success").selectExpr("url as article_url")
+    if not rescore:
+        good_scores = store.read(tables.ARTICLE_SENTIMENTS).where(~is_failed_scoring())
+        articles = without_seen(articles, good_scores, "article_url")
+    _, scored = concurrently(
+        store.spark,
+        lambda: store.append(tables.URL_TEXT, texts.encode_texts(scraped), label),
+        lambda: store_outcomes(store, scoring.first_outcomes(untaken_outcomes(store, articles)), label),
+    )
+    state = """case when scraping_method is null then 'not_scraped' when call_id is null then 'waiting'
+                    when error_type is null then 'scored' else 'failed' end"""
+    handled = scraped.drop("success").join(scored.withColumnRenamed("article_url", "url"), "url", "left")
+    store.append(tables.ENRICHED_URLS, handled.withColumn("state", F.expr(state)), label)
 
 
 def stream_feed_ingest(
@@ -48,24 +100,13 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Load price, news and social responses as they land, each poll exactly once.
 
-    Returns the ledger ``loaded_polls``, by which a poll is recognised however much later it comes again.
+    The rows go to ``streamed_ticks``, ``streamed_listings`` and ``streamed_posts``, which all jobs and streams
+    read along with the stored ticks, listings and posts. Returns the ledger ``loaded_polls``, by which a poll
+    is recognised however much later it comes again.
     """
     store = Warehouse(spark, data_dir, work_dir)
-
-    def load_feed(feed: str, polls: DataFrame, label: str) -> DataFrame:
-        table, to_rows = FEEDS[feed]
-        return store.append(table, to_rows(polls), label)
-
-    def load(batch: DataFrame, label: str) -> None:
-        with materialized(feeds.distinct_polls(batch, store.read(tables.LOADED_POLLS)), "polls") as polls:
-            counts = _rows_per_poll(concurrently(spark, *(partial(load_feed, feed, polls, label) for feed in FEEDS)))
-            ledger = polls.join(counts, ["poll_id", "feed", "asset"], "left").fillna({"rows_written": 0})
-            store.append(tables.LOADED_POLLS, ledger, label)
-
-    _adopt_loaded_polls(store)
-    landed = store.stream(tables.FEED_POLLS, max_files).where(F.col("feed").isin(*FEEDS))
-    writes = [tables.LOADED_POLLS, *(table for table, _ in FEEDS.values())]
-    run_stream(store, "feed-ingest", landed, load, writes, every)
+    polls = _landing_polls(store, max_files)
+    run_stream(store, "feed-ingest", polls, partial(_load_polls, store), _LOADING_WRITES, every)
     return store.read(tables.LOADED_POLLS)
 
 
@@ -95,40 +136,49 @@ def stream_enrich(
     data_dir: str,
     work_dir: str | None = None,
     *,
+    source: str = "news",
     as_of: datetime = AS_OF,
     every: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Scrape and score articles as their listings arrive, appending texts, scores and batch metrics.
+    """Scrape and score the articles of a source, ``news`` or ``social``, as their listings or posts arrive.
 
-    Micro-batches follow one another, so only one scoring runs at a time. Strategies aren't relearned,
-    which makes the result independent of how listings are split. Returns ``enriched_urls``, with the
-    state that each URL reached; it is written last, and a URL in it is never handled again.
+    Texts, scores and batch metrics are appended. Micro-batches follow one another, so only one scoring runs
+    at a time; don't run both sources at once. Strategies aren't relearned, which makes the result independent
+    of how the rows are split. Returns ``enriched_urls``, with the state that each URL reached; it is written
+    last, and a URL in it is never handled again.
     """
     store = Warehouse(spark, data_dir, work_dir)
-    state = """case when scraping_method is null then 'not_scraped' when call_id is null then 'waiting'
-                    when error_type is null then 'scored' else 'failed' end"""
-
-    def enrich(offers: DataFrame, label: str) -> None:
-        due = frontier.url_frontier(offers, *closed_urls(store), store.read(tables.ENRICHED_URLS))
-        with materialized(due, "frontier") as urls:
-            scraped = store.replace(tables.SCRAPE_OUTCOMES, cascade_outcomes(store, urls), label)
-        articles = scraped.where("success").selectExpr("url as article_url")
-        _, scored = concurrently(
-            spark,
-            lambda: store.append(tables.URL_TEXT, texts.encode_texts(scraped), label),
-            lambda: store_outcomes(store, scoring.first_outcomes(recorded_outcomes(store, articles)), label),
-        )
-        handled = scraped.drop("success").join(scored.withColumnRenamed("article_url", "url"), "url", "left")
-        store.append(tables.ENRICHED_URLS, handled.withColumn("state", F.expr(state)), label)
-
-    writes = [
-        tables.ENRICHED_URLS,
-        tables.URL_TEXT,
-        tables.SCORING_OUTCOMES,
-        tables.ARTICLE_SENTIMENTS,
-        tables.PROCESSING_METRICS,
-    ]
-    listed = frontier.news_offers(store.stream(tables.NEWS_ARTICLES, max_files), as_of)
-    run_stream(store, "enrich", listed, enrich, writes, every)
+    table, offers = url_source(source)
+    offered = offers(store.stream(table, max_files), as_of)
+    run_stream(store, f"enrich-{source}", offered, partial(_enrich, store), _ENRICHING_WRITES, every)
     return store.read(tables.ENRICHED_URLS)
+
+
+def stream_feeds_to_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    every: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Take each poll that lands through loading, scraping and scoring into ``hourly_metrics``, and return that.
+
+    Earlier failed scorings are purged at the first start. Every micro-batch passes all stages, each working
+    on what the one before has stored, so a restart finishes the batch and writes nothing twice.
+    """
+    store = Warehouse(spark, data_dir, work_dir)
+
+    def through_all_stages(polls: DataFrame, label: str) -> None:
+        loaded = _load_polls(store, polls, label)
+        offered = (offers(loaded[source], as_of) for source, (_, offers) in SOURCES.items())
+        _enrich(store, reduce(DataFrame.union, offered), label, rescore=False)
+        refresh_hours(store)
+
+    store.once("feeds-to-metrics-purge", partial(purge_failures, store))
+    writes = [*_LOADING_WRITES, *_ENRICHING_WRITES, tables.HOURLY_METRICS]
+    run_stream(store, "feeds-to-metrics", _landing_polls(store, max_files), through_all_stages, writes, every)
+    refresh_hours(store)
+    return store.read(tables.HOURLY_METRICS).select(METRIC_COLUMNS)

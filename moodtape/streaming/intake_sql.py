@@ -1,9 +1,12 @@
 """What the streams of ``intake`` have produced once all input has arrived, in DuckDB SQL."""
 
+from moodtape.plans.common_sql import IS_GOOD_SCORE, utc
 from moodtape.plans.ingest_sql import NEWS_INGEST, PRICE_INGEST, SOCIAL_INGEST
-from moodtape.plans.score_sql import DECIDING_CALLS
-from moodtape.plans.scrape_sql import NEWS_OUTCOMES
+from moodtape.plans.market_sql import HOURLY_METRICS_REBUILD
+from moodtape.plans.score_sql import DECIDING_CALLS, SENTIMENT_SCORING_RUN
+from moodtape.plans.scrape_sql import NEWS_OUTCOMES, SOCIAL_SCRAPE_RUN
 from moodtape.plans.urls_sql import NEWS_URL_FRONTIER, SOCIAL_URL_FRONTIER
+from moodtape.plans.workflows_sql import after_stages
 
 STREAM_FEED_INGEST = f"""
 WITH written AS (
@@ -26,3 +29,26 @@ SELECT url, CASE WHEN NOT page.success THEN 'not_scraped' WHEN s.success THEN 's
        if(s.success, confidence_score, NULL) AS confidence_score
 FROM ({NEWS_OUTCOMES}) page LEFT JOIN scorings s ON article_url = if(page.success, url, NULL)
 """
+
+# Each stage sees only the listings, posts and texts that the one before has added.
+_CHAIN = (
+    {
+        "price_ticks": f"FROM price_ticks UNION ALL BY NAME ({PRICE_INGEST})",
+        "news_articles": NEWS_INGEST,
+        "social_posts": SOCIAL_INGEST,
+    },
+    {
+        "url_text": " UNION ".join(
+            f"SELECT url, text, 'True' AS success FROM ({outcomes}) o WHERE o.success"
+            for outcomes in (NEWS_OUTCOMES, SOCIAL_SCRAPE_RUN)
+        ),
+    },
+    {
+        "article_sentiments": (
+            f"SELECT * REPLACE ({utc('scored_at')} AS scored_at) FROM article_sentiments WHERE {IS_GOOD_SCORE} "
+            f"UNION ALL BY NAME ({SENTIMENT_SCORING_RUN})"
+        ),
+    },
+)
+
+STREAM_FEEDS_TO_METRICS = after_stages(_CHAIN, HOURLY_METRICS_REBUILD)

@@ -4,8 +4,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from moodtape.operators.series import since_earliest
 from moodtape.session import materialized
+from moodtape.sources.days import Days
 from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
 
@@ -56,12 +56,12 @@ def upsert_updates(store: Warehouse, table: Table, updates: DataFrame, label: st
 def fold_hours(store: Warehouse, table: Table, combined: Sequence[Column], batch: DataFrame, label: str) -> None:
     """Fold a batch into an hourly table. ``combined`` aggregates rows of that table's shape into another such row.
 
-    Only stored hours from the batch's earliest on are read, and only the batch's own are written.
+    Only the batch's dates are read, however far apart, and only its hours are written.
     """
     arrived = batch.groupBy(*table.key).agg(*combined)
     if not store.exists(table):
-        store.upsert(table, arrived, label)
+        store.replace(table, arrived, label, keep_empty=False)
         return
     with materialized(arrived, "hours") as hours:
-        stored = since_earliest(store.read(table), "hour_start", hours).join(hours, list(table.key), "left_semi")
+        stored = store.read(table, Days.of(hours, "hour_start")).join(hours, list(table.key), "left_semi")
         store.upsert(table, stored.unionByName(hours).groupBy(*table.key).agg(*combined), label)

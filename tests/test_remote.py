@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from moodtape.operators.fetching import Politeness
 from moodtape.operators.inference import RateLimit
 from moodtape.plans import remote, scrape, workflows
+from moodtape.plans.score_sql import SCORING_BACKLOG, SENTIMENT_SCORING_RUN
 from moodtape.settings import STRATEGIES
 from moodtape.sources import model, tables, web
 from moodtape.sources.warehouse import Warehouse
@@ -26,7 +27,9 @@ from tests.builders import (
     Stopped,
     at,
     call,
+    capture,
     listing,
+    numbered,
     page,
     poll,
     post,
@@ -35,7 +38,7 @@ from tests.builders import (
     strategy,
     write_tables,
 )
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -79,15 +82,15 @@ def test_urls_are_fetched_only_as_far_as_needed_even_across_a_restart(spark, tmp
     options = {"politeness": Politeness(pause_s=0, first_backoff_s=0), "fetchers": made_up_web(log)}
     stop_before_writing(tables.PAGE_CAPTURES, skip=1)
     with pytest.raises(Stopped):
-        remote.live_page_fetch(spark, data, work_dir, **options)
-    captures = remote.live_page_fetch(spark, data, work_dir, **options)
+        remote.live_page_fetch(spark, data, work_dir, as_of=at(24), **options)
+    captures = remote.live_page_fetch(spark, data, work_dir, as_of=at(24), **options)
 
     once_each = dict.fromkeys(["requests http://plain/", *(f"{name} http://app/" for name in STRATEGIES)], 1)
     assert log.counts() == {"requests http://busy/": 3, "trafilatura http://down/": 3, **once_each}
     assert len(set(rows_of(captures, "capture_id"))) == captures.count() == 8
     unanswered = captures.where("error like 'TimeoutError%' and status_code is null")
     assert rows_of(unanswered, "attempt") == [(1,), (2,), (3,)]
-    texts = scrape.social_scrape_run(spark, data, work_dir)
+    texts = scrape.social_scrape_run(spark, data, work_dir, as_of=at(24))
     assert rows_of(texts, "domain", "scraping_method") == [("app", "selenium"), ("plain", "requests")]
 
 
@@ -131,8 +134,8 @@ def test_hosted_scoring_follows_the_retry_policy_and_repeats_no_call(spark, tmp_
     options = {"model": ScriptedModel(log), "rate_limit": RateLimit(calls_per_minute=600, workers=2, quota_wait_s=0)}
     stop_before_writing(tables.MODEL_REPLIES, skip=2)
     with pytest.raises(Stopped):
-        remote.hosted_model_scoring(spark, data, work_dir, **options)
-    outcomes = remote.hosted_model_scoring(spark, data, work_dir, **options)
+        remote.hosted_model_scoring(spark, data, work_dir, as_of=at(24), **options)
+    outcomes = remote.hosted_model_scoring(spark, data, work_dir, as_of=at(24), **options)
 
     assert log.counts() == {script: len(script.split()) for script in scripts.values()}
     assert rows_of(outcomes, "article_url", "asset", "tries", "error_type") == [
@@ -153,7 +156,7 @@ def test_a_large_backlog_is_scored_and_stored_portion_by_portion(spark, tmp_path
     data = write_tables(tmp_path, url_text=[scraped(f"u{n}", f"good {n}") for n in range(35)])
     limit = RateLimit(calls_per_minute=60_000, workers=2, articles_per_task=10)
     scripted = ScriptedModel(RequestLog(tmp_path))
-    outcomes = remote.hosted_model_scoring(spark, data, work_dir, model=scripted, rate_limit=limit)
+    outcomes = remote.hosted_model_scoring(spark, data, work_dir, as_of=at(24), model=scripted, rate_limit=limit)
     assert Counter(rows_of(outcomes, "batch_id", "success")) == {(1, True): 30, (2, True): 5}
     assert len(Warehouse(spark, data, work_dir).live_parts(tables.MODEL_REPLIES)) == 2
 
@@ -165,6 +168,22 @@ def test_with_nothing_due_no_request_is_made(spark, empty_dir, tmp_path):
     assert not log.counts()
 
 
+def test_a_fetch_replay_stops_at_the_first_recorded_page_that_passes(spark, tmp_path):
+    recorded = [capture("http://a/1", name) for name in STRATEGIES[::2]]
+    recorded.append(capture("http://a/1", "requests", status=503))
+    data = write_tables(tmp_path, news_articles=[listing("http://a/1")], page_captures=numbered("capture_id", recorded))
+    replayed = rows_of(remote.page_fetch_replay(spark, data), "strategy", "status_code", "error")
+    assert replayed == [("requests", 503, None), ("selenium", 200, None), ("trafilatura", None, "NotRecorded")]
+
+
+def test_a_scoring_replay_ends_as_the_recorded_calls_did(spark, sample_dir):
+    replayed = remote.model_scoring_replay(spark, sample_dir)
+    answered = f"SELECT article_url, overall_sentiment FROM ({SENTIMENT_SCORING_RUN}) WHERE error_type IS NULL"
+    assert_matches_sql(replayed.where("success").select("article_url", "overall_sentiment"), sample_dir, answered)
+    backlog = f"SELECT DISTINCT article_url FROM ({SCORING_BACKLOG})"
+    assert_matches_sql(replayed.select("article_url"), sample_dir, backlog)
+
+
 def test_the_whole_run_can_use_the_web_and_a_hosted_model(spark, tmp_path):
     polls = [
         poll(1, "news", {"articles": [{"url": "http://app/1"}]}),

@@ -1,5 +1,6 @@
 """Tables stay whole and gain nothing twice, whatever happens to a write."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtape.session import scratch_dir
+from moodtape.sources import warehouse
+from moodtape.sources.days import Days
+from moodtape.sources.files import Folder
 from moodtape.sources.tables import Table
-from moodtape.sources.warehouse import COMPLETE, Warehouse
-from tests.builders import frame
+from moodtape.sources.warehouse import Warehouse
+from tests.builders import Stopped, at, frame
 from tests.compare import rows_of
 
 LOG = Table("log", "name string, amount int")
@@ -63,10 +67,19 @@ def test_a_write_that_fails_midway_leaves_the_old_table(store, rows):
     assert rows_of(store.replace(LOG, rows(("ok", 1)), "run")) == rows_of(store.read(LOG)) == [("ok", 1)]
 
 
-def test_files_that_are_not_marked_complete_are_ignored(store, rows):
-    store.append(LOG, rows(("torn", 1)))
-    next(Path(store.work.root).rglob(COMPLETE)).unlink()
+@pytest.mark.parametrize("copied", [False, True])
+def test_a_part_whose_rename_was_cut_short_is_ignored(store, rows, monkeypatch, copied):
+    def cut_short(folder, name, new_name):
+        if copied:
+            shutil.copytree(folder.path(name), folder.path(new_name))
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Folder, "rename", cut_short)
+        store.append(LOG, rows(("torn", 1)), "run")
     assert store.read(LOG).count() == 2
+    store.append(LOG, rows(("whole", 1)), "run")
+    assert rows_of(store.read(LOG), "name") == [("input",), ("input",), ("whole",)]
 
 
 def test_rows_must_fit_the_declared_schema(store, rows):
@@ -118,6 +131,51 @@ def test_compaction_leaves_the_snapshot_and_earlier_compactions_alone(store, row
     assert rows_of(store.read(LOG), "amount") == [(amount,) for amount in range(5)]
 
 
+def test_input_that_lands_after_a_snapshot_or_purge_is_read_in_either_format(store, rows):
+    def land(*amounts: int) -> None:
+        rows(*(("landed", amount) for amount in amounts)).write.parquet(store.data.path("log.parquet"), "append")
+
+    land(2, 3)
+    assert store.read(LOG).count() == 4
+    snapshot = store.read(LOG).where("amount > 1")
+    land(4, 5)
+    store.replace(LOG, snapshot)
+    assert rows_of(store.read(LOG), "amount") == [(2,), (3,), (4,), (5,)]
+    for amount in (6, 8):
+        store.purge(LOG, F.col("amount") % 2 == 1, "odd")
+        land(amount, amount + 1)
+    assert rows_of(store.read(LOG), "amount") == [(2,), (4,), (6,), (8,), (9,)]
+
+
+def test_a_dated_table_is_read_and_compacted_only_on_the_dates_concerned(store):
+    table = Table("hours", "time timestamp, amount int", key=("time",), dated_by="time")
+
+    def hours(*days: int, amount: int):
+        return frame(store.spark, table.ddl, [(at(24 * day + 23), amount) for day in days])
+
+    store.replace(table, hours(*range(-9, 1), amount=0))
+    for amount in (1, 2):
+        store.upsert(table, hours(-9, 0, amount=amount))
+    store.compact(table, max_parts=1)
+    _, merged = store.live_parts(table)
+    rewritten = {path.name for path in Path(store.work.path(merged.folder)).glob("day=*")}
+    assert rewritten == {"day=2024-01-21", "day=2024-01-30"}
+    some = store.read(table, Days.of(hours(-9, -8, 0, amount=0), "time"))
+    assert rows_of(some) == [(at(-193), 2), (at(-169), 0), (at(23), 2)]
+
+
+def test_a_write_lists_the_parts_once(store, rows, monkeypatch):
+    listed, children = [], Folder.children
+    monkeypatch.setattr(Folder, "children", lambda folder, name: listed.append(name) or children(folder, name))
+    store.append(LOG, rows(("new", 1)), "run")
+    assert listed == ["log"]
+
+
+def test_reading_needs_no_scratch_folder(store, monkeypatch):
+    monkeypatch.setattr(warehouse, "scratch_dir", None)
+    assert Warehouse(store.spark, store.data.root).read(LOG).count() == 2
+
+
 def test_a_missing_data_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path / "typo"))

@@ -8,7 +8,7 @@ from moodtape import cli
 from moodtape.plans import health_sql, index_sql, workflows, workflows_sql
 from moodtape.sources import tables
 from moodtape.sources.model import ChatEndpoint
-from moodtape.sources.warehouse import COMPLETE, Warehouse
+from moodtape.sources.warehouse import Warehouse
 from tests.builders import Stopped, at
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -27,18 +27,18 @@ CHAIN_TABLES = [
 
 def test_a_run_that_is_stopped_twice_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, stop_before_writing):
     unbroken, resumed = (Warehouse(spark, awkward_dir, str(tmp_path / name)) for name in ("unbroken", "resumed"))
-    workflows.feeds_to_metrics_run(spark, awkward_dir, unbroken.work.root)
+    workflows.feeds_to_metrics_run(spark, awkward_dir, unbroken.work.root, as_of=at(24))
 
     for table, skip in [(tables.DOMAIN_STRATEGIES, 1), (tables.HOURLY_METRICS, 0)]:
         stop_before_writing(table, skip)
         with pytest.raises(Stopped):
-            workflows.feeds_to_metrics_run(spark, awkward_dir, resumed.work.root)
-    result = workflows.feeds_to_metrics_run(spark, awkward_dir, resumed.work.root)
+            workflows.feeds_to_metrics_run(spark, awkward_dir, resumed.work.root, as_of=at(24))
+    result = workflows.feeds_to_metrics_run(spark, awkward_dir, resumed.work.root, as_of=at(24))
 
     assert_matches_sql(result, awkward_dir, workflows_sql.FEEDS_TO_METRICS_RUN)
     for table in CHAIN_TABLES:
         assert_rows(resumed.read(table), rows_of(unbroken.read(table)))
-    writes = [len(list(Path(store.work.root).rglob(COMPLETE))) for store in (unbroken, resumed)]
+    writes = [len(list(Path(store.work.root).glob("*/part=*"))) for store in (unbroken, resumed)]
     assert writes[0] == writes[1]
 
 
@@ -68,10 +68,17 @@ def test_options_follow_the_signature_of_the_job():
     assert options == {"source": "news", "as_of": at(), "limit": 101}
 
     command = "hosted_model_scoring in --model-url https://model.test --model-version v2 --rate-limit-workers 9"
-    _, options = cli.parse_command(command.split())
+    with pytest.raises(SystemExit):
+        cli.parse_command(command.split())
+    _, options = cli.parse_command([*command.split(), "--as-of", "now"])
     assert options["model"] == ChatEndpoint("https://model.test", "v2") and options["rate_limit"].workers == 9
 
 
+def test_a_run_that_is_kept_must_be_given_its_time(spark, empty_dir, work_dir):
+    with pytest.raises(ValueError, match="as_of"):
+        workflows.feeds_to_metrics_run(spark, empty_dir, work_dir)
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
