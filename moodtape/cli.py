@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -51,11 +52,11 @@ _FROM_TEXT = {str: str, int: int, float: float, datetime: time}
 _ALWAYS_REQUIRED = ("as_of", "keyword")
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of the job modules that start with ``(spark, data_dir)``."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """Every job by name: the public functions of the modules that start with ``(spark, data_dir)``."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -101,16 +102,19 @@ def _given(arguments: argparse.Namespace, target: Callable, prefix: str = "") ->
     return values
 
 
-def parse_command(argv: Sequence[str] | None = None) -> tuple[argparse.Namespace, dict[str, object]]:
+def parse_command(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> tuple[argparse.Namespace, dict[str, object]]:
     """The parsed command line, whose ``job`` is the function to call, and that job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="moodtape", description=moodtape.__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables, which are never changed")
-        command.add_argument("work_dir", nargs="?", help="folder of the tables that jobs write; default: a new one")
+        if "work_dir" in inspect.signature(job).parameters:
+            command.add_argument("work_dir", nargs="?", help="folder of the tables that jobs write; default: a new one")
         command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
         _declare(command, job)
     arguments = parser.parse_args(argv)
@@ -120,12 +124,13 @@ def parse_command(argv: Sequence[str] | None = None) -> tuple[argparse.Namespace
         parser.error(str(incomplete_group))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show or write its result."""
-    arguments, options = parse_command(argv)
+    arguments, options = parse_command(argv, modules)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(moodtape.__name__).setLevel(logging.INFO)
-    result = arguments.job(build_session(), arguments.data_dir, arguments.work_dir, **options)
+    folders = [getattr(arguments, name) for name in ("data_dir", "work_dir") if name in arguments]
+    result = arguments.job(build_session(), *folders, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
