@@ -25,6 +25,10 @@ from moodtape.session import materialize
 _MEMO_BYTES = 128 << 20
 _MEMO_ENTRY_BYTES = 150
 
+# The two ways of choosing among the fullest combinations, and then shares of a bin that may stay empty
+# to save short pieces (Fleszar and Hindi 2002).
+_PREFERENCES = [(False, 0), (True, 0), (False, 1 / 256), (False, 1 / 64), (False, 1 / 32)]
+
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -97,18 +101,37 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The plan of ``fill_bins`` with the fewest bins, among those for each of ``_PREFERENCES``.
+
+    Filling early bins perfectly can use up the short pieces that later ones need, and no one way of choosing
+    avoids that for all histograms. The search ends with the first plan that can't be beaten.
+    """
+    volume = sum(length * count for length, count in histogram.items())
+    fewest_possible = max(-(-volume // capacity), sum(n for length, n in histogram.items() if 2 * length > capacity))
+    plans = {}
+    for longest_first, allowance in _PREFERENCES:
+        plan = list(fill_bins(histogram, capacity, longest_first, int(allowance * capacity)))
+        plans.setdefault(sum(bins for _, bins in plan), plan)
+        if fewest_possible in plans:
+            break
+    return plans[min(plans)]
+
+
+def fill_bins(
+    histogram: Mapping[int, int], capacity: int, longest_first: bool = False, allowance: int = 0
+) -> Iterator[tuple[Counter, int]]:
     """Combinations of lengths that use up the histogram, each with the number of bins that are filled with it.
 
     A bin takes the longest piece left, since those are the hardest to place, and the fullest combination
-    that fits beside it. That is repeated until it at least halves the stock of one of its lengths and
-    leaves less than a bin's worth of it, so the plan has at most about capacity * log2(capacity) entries.
+    that fits beside it. Repeating that as often as the stock allows at least halves the stock of one of its
+    lengths, so a plan has at most about capacity * log2(capacity) entries.
     """
     stock, lengths = Counter(histogram), sorted(histogram)
     while lengths:
         longest = lengths[-1]
         stock[longest] -= 1
-        combination = Counter([longest, *_fullest(lengths, stock, capacity - longest)])
+        combination = Counter([longest, *_fullest(lengths, stock, capacity - longest, longest_first, allowance)])
         stock[longest] += 1
         bins = min(stock[length] // count for length, count in combination.items())
         for length, count in combination.items():
@@ -118,25 +141,27 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
         yield combination, bins
 
 
-def _fullest(lengths: list[int], stock: Counter, room: int) -> list[int]:
-    """The lengths in stock with the largest sum within ``room``, long ones preferred.
+def _fullest(lengths: list[int], stock: Counter, room: int, longest_first: bool, allowance: int) -> list[int]:
+    """The lengths in stock with the largest sum within ``room``, or with one at most ``allowance`` short of it.
 
-    Bit s of ``reachable`` says that some of the pieces considered so far add up to s.
+    Of equally full combinations it is the one with the longest pieces at its start (``longest_first``), or else
+    at its end. Bit s of ``reachable`` says that some of the pieces considered so far add up to s.
     """
+    if stock[room]:
+        return [room]
+    fitting = lengths[: bisect_right(lengths, room)]
     reachable, within_room, steps = 1, (2 << room) - 1, []
-    for length in reversed(lengths[: bisect_right(lengths, room)]):
-        for _ in range(stock[length]):
-            grown = (reachable | reachable << length) & within_room
-            if grown == reachable:
-                break
+    for length in fitting if longest_first else reversed(fitting):
+        for _ in range(min(stock[length], room // length)):
             steps.append((length, reachable))
-            reachable = grown
-        if reachable >> room:
+            reachable = (reachable | reachable << length) & within_room
+        if not longest_first and reachable.bit_length() > room - allowance:
             break
 
     chosen, missing = [], reachable.bit_length() - 1
-    for length, reachable_without in reversed(steps):
-        if not reachable_without >> missing & 1:
+    for length, without in reversed(steps):
+        is_needed, is_usable = not without >> missing & 1, length <= missing and without >> missing - length & 1
+        if is_needed or (is_usable and longest_first):
             chosen.append(length)
             missing -= length
     return chosen
