@@ -23,8 +23,8 @@ class PrefixForest:
     """The trees of one shard. ``vectors`` are the rows of a matrix, none of them zero."""
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        shape = (vectors.shape[1] + 1, trees * HASH_BITS)
-        self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        draw = np.random.default_rng(seed)
+        self._planes = np.hstack([_random_planes(draw, vectors.shape[1] + 1) for _ in range(trees)])
 
         # One more component gives all vectors the same length, after which the largest inner product
         # is the smallest angle (Neyshabur and Srebro 2015).
@@ -89,6 +89,12 @@ class PrefixForest:
         return first, end - first
 
 
+def _random_planes(draw: np.random.Generator, width: int) -> np.ndarray:
+    """A normal per column. Perpendicular ones tell more apart than independent ones (Ji et al. 2012)."""
+    bases = np.linalg.qr(draw.standard_normal((-(-HASH_BITS // width), width, min(width, HASH_BITS)))).Q
+    return np.hstack(bases)[:, :HASH_BITS].astype(np.float32)
+
+
 def _shared_bits(differences: np.ndarray) -> np.ndarray:
     """The number of leading zero bits."""
     return HASH_BITS - np.searchsorted(_TAILS[::-1], differences)
