@@ -41,19 +41,20 @@ class MainTextExtractor(NamedTuple):
         html_col: str = "html",
         text_col: str = "text",
         max_pages: int = 2000,
-        max_depth: int = 8,
-        min_leaf: int = 10,
+        max_depth: int = 7,
+        min_saving: float = 0.001,
     ) -> Self:
         """Learn from at most ``max_pages`` pages, drawn by hash, whose main text is known.
 
-        A block is content if it is a line of that text. Rows with a null are ignored, and repeated ones
-        count once. Without any block to learn from, the extractor keeps everything.
+        A block is content if it is a line of that text. Splits that put less than the share ``min_saving``
+        of the blocks right are pruned. Rows with a null are ignored, and repeated ones count once. Without
+        any block to learn from, the extractor keeps everything.
         """
         pages = labelled.select(html_col, text_col).toDF("html", "main").dropna().distinct()
         blocks = pages.orderBy(F.xxhash64("html")).limit(max_pages).select("main", F.inline(page_blocks("html")))
         is_content = F.array_contains(F.split("main", "\n"), F.col("text"))
         *features, labels = (column.to_numpy() for column in blocks.select(*Features._fields, is_content).toArrow())
-        return cls(_grow(np.column_stack(features), labels, max_depth, min_leaf))
+        return cls(grow_tree(np.column_stack(features), labels, max_depth, min_saving))
 
     def extract(self, html: ColumnOrName) -> Column:
         """The content blocks of the whole page in order, a line each; empty if it has none or is null."""
@@ -81,23 +82,32 @@ def _decide(node: Split | bool, block: Column) -> Column:
     return F.when(is_low, _decide(node.up_to, block)).otherwise(_decide(node.above, block))
 
 
-def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """Split where the Gini impurity falls most, until the depth is used up or no split helps."""
+def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_saving: float) -> Split | bool:
+    """Pages that mark their article get a subtree of their own, so that the guesswork on others can't spoil them."""
+    is_marked = features[:, Features._fields.index("core_is_article")] > 0
+    sides = [side if side.any() else ~side for side in (~is_marked, is_marked)]
+    subtrees = (_grow(features[side], labels[side], max_depth, min_saving * side.sum())[0] for side in sides)
+    return Split("core_is_article", 0.5, *subtrees)
+
+
+def _grow(features: np.ndarray, labels: np.ndarray, depth: int, split_cost: float) -> tuple[Split | bool, float]:
+    """A tree and its cost: its errors, and ``split_cost`` per split. It splits where Gini impurity falls most."""
     total, positive = len(labels), labels.sum()
+    leaf = bool(2 * positive >= total), min(positive, total - positive)
     best, lowest = None, positive * (total - positive) / max(total, 1)
     for feature, values in enumerate(features.T if depth and lowest else ()):
         distinct, place = np.unique(values, return_inverse=True)
         low, low_positive = np.cumsum(np.bincount(place))[:-1], np.cumsum(np.bincount(place, labels))[:-1]
         high, high_positive = total - low, positive - low_positive
         impurity = low_positive * (low - low_positive) / low + high_positive * (high - high_positive) / high
-        impurity[np.minimum(low, high) < min_leaf] = np.inf
         if impurity.min(initial=np.inf) < lowest:
             cut = impurity.argmin()
             best, lowest = (feature, float(distinct[cut : cut + 2].mean())), impurity[cut]
     if best is None:
-        return bool(2 * positive >= total)
+        return leaf
 
     feature, threshold = best
     is_low = features[:, feature] <= threshold
-    up_to, above = (_grow(features[side], labels[side], depth - 1, min_leaf) for side in (is_low, ~is_low))
-    return up_to if up_to == above else Split(Features._fields[feature], threshold, up_to, above)
+    subtrees, costs = zip(*(_grow(features[side], labels[side], depth - 1, split_cost) for side in (is_low, ~is_low)))
+    split = Split(Features._fields[feature], threshold, *subtrees), sum(costs) + split_cost
+    return min(leaf, split, key=lambda tree_and_cost: tree_and_cost[1])

@@ -31,8 +31,11 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
-# The core of a page is the smallest element with this share of the words outside links and furniture.
-_CORE_SHARE = 0.7
+# The core of a page is the smallest element of several blocks that has this share of the words outside
+# links and furniture, or the smaller share and a headline. Within an article, it is that whole article.
+# A page has no core if only the whole of it would do.
+_WHOLE_PAGE = ("", "html", "body")
+_CORE_SHARE, _CORE_SHARE_WITH_HEADLINE = 0.6, 0.2
 
 # Every alternative also ends at the end of the page, so nothing is scanned twice.
 _MARKUP = re.compile(
@@ -63,9 +66,9 @@ class Features(NamedTuple):
     is_prose: bool
     is_headline: bool
     in_furniture: bool
-    in_article: bool
-    beside_article: bool
     in_core: bool
+    beside_core: bool
+    core_is_article: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -81,6 +84,7 @@ class _Element:
     holds_main: bool = False
     holds_headline: bool = False
     words: int = 0
+    blocks: int = 0
 
 
 @dataclass(slots=True)
@@ -166,12 +170,11 @@ def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
         is_furniture=tag in FURNITURE,
         is_article=tag == "article",
         holds_main=tag == "main",
-        holds_headline=tag == "h1",
     )
     if attributes:
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         element.is_hidden |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        if tag in BLOCKS and tag not in ("html", "body"):
+        if tag in BLOCKS and tag not in _WHOLE_PAGE:
             names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
             words = {word.lower() for word in _NAME_WORD.findall(names)}
             element.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)
@@ -185,13 +188,16 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     reader.read(html)
     blocks = reader.blocks
     _mark_regions(reader.elements, blocks)
-    has_article = any(block.element.is_article for block in blocks)
+    core_is_article = any(block.element.is_article and block.element.is_core for block in blocks)
+    has_core = any(block.element.is_core for block in blocks)
+    titles = [block for block in blocks if block.element.block_tag == "h1"]
+    headline = max(titles, key=lambda block: (block.element.is_core, block.words), default=None)
     shapes = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
     described = []
     for block, previous, own, following in zip(blocks, shapes, shapes[1:], shapes[2:]):
         at = block.element
-        kind = at.block_tag in PROSE, at.block_tag == "h1"
-        region = at.is_furniture, at.is_article, has_article and not at.is_article, at.is_core
+        kind = at.block_tag in PROSE, block is headline, at.is_furniture
+        region = at.is_core, has_core and not at.is_core, core_is_article
         described.append((block.text, Features(*own, *previous, *following, *kind, *region)))
     return described
 
@@ -199,30 +205,37 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
 def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
     """Hand the marks of furniture, article and core down to all descendants. Parents precede their children."""
     page, *inner = elements
-    _count_words(elements, blocks)
-    for element in reversed(inner):
-        element.parent.holds_main |= element.holds_main
-        element.parent.holds_headline |= element.holds_headline
+    _sum_up(elements, blocks)
     for element in inner:
         # A wrapper of the whole story may well be a form, or be called "has-sidebar".
-        holds_story = element.holds_main or (element.holds_headline and 2 * element.words > page.words)
+        is_large = element.tag == "article" or (element.blocks > 2 and 4 * element.words > page.words)
+        holds_story = element.holds_main or (element.holds_headline and is_large)
         is_wrapper = holds_story and element.tag not in ("nav", "header", "footer", "aside")
         element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
         element.is_article = element.parent.is_article or (element.is_article and not element.is_furniture)
 
-    plain = [block for block in blocks if not block.element.is_furniture]
-    _count_words(elements, plain)
-    needed = max([_CORE_SHARE * page.words, *(block.words - block.link_words + 1 for block in plain)])
-    next((element for element in reversed(inner) if element.words >= needed), page).is_core = True
+    _sum_up(elements, [block for block in blocks if not block.element.is_furniture])
+    groups = [element for element in inner if element.blocks > 1 or (element.blocks and element.is_article)]
+    headed = [each for each in groups if each.holds_headline and each.words >= _CORE_SHARE_WITH_HEADLINE * page.words]
+    *_, core = headed or [page, *(each for each in groups if each.words >= _CORE_SHARE * page.words)]
+    while core.is_article and core.tag != "article" and core.parent.is_article:
+        core = core.parent
+    core.is_core = core.tag not in _WHOLE_PAGE
     for element in inner:
         element.is_core |= element.parent.is_core
 
 
-def _count_words(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Give each element the number of unlinked words that ``blocks`` have within it."""
+def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Tell each element what it holds of the unlinked text of ``blocks``."""
     for element in elements:
-        element.words = 0
+        element.words, element.blocks, element.holds_headline = 0, 0, False
     for block in blocks:
-        block.element.words += block.words - block.link_words
+        if block.words > block.link_words:
+            block.element.words += block.words - block.link_words
+            block.element.blocks += 1
+            block.element.holds_headline |= block.element.block_tag == "h1"
     for element in reversed(elements[1:]):
         element.parent.words += element.words
+        element.parent.blocks += element.blocks
+        element.parent.holds_headline |= element.holds_headline
+        element.parent.holds_main |= element.holds_main

@@ -4,6 +4,7 @@ The pages combine common layouts in three styles of markup: semantic tags, telli
 names that say nothing. Only their shape matters, so all words are numbered fillers.
 """
 
+from collections.abc import Callable
 from itertools import count
 from random import Random
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 _STYLES = ("semantic", "named", "anonymous")
 
 
-def example_pages(spark: SparkSession, pages: int = 450, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 900, seed: int = 0) -> DataFrame:
     """The ``html`` of each page, and its main ``text`` with a line per block."""
     draw = Random(seed)
     rows = [_PageWriter(draw, _STYLES[number % len(_STYLES)]).page() for number in range(pages)]
@@ -24,56 +25,69 @@ class _PageWriter:
     def __init__(self, draw: Random, style: str):
         self._draw, self._style = draw, style
         self._fillers, self._main_text = count(), []
+        self._paragraph_tag = "p" if draw.random() < 0.85 else "div"
+        self._longest_aside = 40 if style == "anonymous" else 120
 
     def page(self) -> tuple[str, str]:
-        before = self._some(self._notice, self._masthead, self._menu, self._advert)
-        story = self._story()
-        after = self._some(self._comments, self._sidebar, self._advert, self._form, self._footer)
-        wrapper = self._draw.choice(["{}", "<div>{}</div>", "<main>{}</main>"])
-        return f"<html><body>{before}{wrapper.format(story)}{after}</body></html>", "\n".join(self._main_text)
+        clutter = self._draw.choice([0, 0.3, 0.6, 0.6, 0.9])
+        before = self._some(clutter, self._notice, self._masthead, self._menu, self._advert)
+        story = self._story() if self._draw.random() < 0.95 else ""
+        after = self._some(clutter, self._teasers) if len(self._main_text) > 3 else ""
+        after += self._some(clutter, self._comments, self._sidebar, self._form, self._footer)
+        nesting = self._draw.choice(["{}{}{}", "{}<div>{}</div>{}", "{}<main>{}</main>{}", "<div>{}{}{}</div>"])
+        return f"<html><body>{nesting.format(before, story, after)}</body></html>", "\n".join(self._main_text)
 
     def _story(self) -> str:
-        headline = f"<h1>{self._kept(1, 14)}</h1>"
-        if self._style != "anonymous" and self._draw.random() < 0.3:
-            headline = self._box("header", "entry-header", f"{headline}<p>{self._words(3, 8)}</p>")
-        parts = [self._part() for _ in range(self._draw.choice([1, 1, 2, 3, 5, 8, 12]))]
+        headline = f"<h1>{self._kept(1, 14)}</h1>" if self._draw.random() < 0.9 else ""
+        parts = [self._part() for _ in range(self._draw.choice([1, 2, 3, 4, 6, 8, 12]))]
+        has_box = self._draw.random() < 0.8
         if self._style != "anonymous":
-            for inset in (self._advert, self._sidebar, self._form, self._comments):
-                if self._draw.random() < 0.2:
-                    parts.insert(self._draw.randint(1, len(parts)), inset())
-        return self._box("article", self._draw.choice(["post", "entry", "story-body"]), headline + "".join(parts))
+            if has_box and self._draw.random() < 0.3:
+                headline = self._box("header", "entry-header", f"{headline}<p>{self._words(3, 8)}</p>")
+            inset = self._some(0.15, self._advert, self._sidebar, self._form, self._comments)
+            parts.insert(self._draw.randint(1, len(parts)), inset)
+        if self._draw.random() < 0.15:
+            parts.append(self._links(1, 8))
+        nesting = self._draw.choice(["{}{}{}"] * 5 + ["{}<div>{}{}</div>"] * 2 + ["<div>{}{}</div><div>{}</div>"])
+        content = nesting.format(headline, parts[0], "".join(parts[1:]))
+        return self._box("article", "story-body", content) if has_box else content
 
     def _part(self) -> str:
-        kind = self._draw.choice(["p"] * 6 + ["short"] * 4 + ["linked"] * 2 + ["h2", "ul", "blockquote", "div"])
+        kind = self._draw.choice(["p"] * 6 + ["short"] * 4 + ["linked"] * 2 + ["h2", "ul", "blockquote"])
         if kind == "ul":
             return "<ul>" + "".join(f"<li>{self._kept(1, 15)}</li>" for _ in range(3)) + "</ul>"
         if kind == "linked":
             start, link, end = self._words(1, 30), self._words(1, 6), self._words(1, 20)
             self._main_text.append(f"{start} {link} {end}")
             return f'<p>{start} <a href="/">{link}</a> {end}</p>'
-        tag = "p" if kind == "short" else kind
+        tag = self._paragraph_tag if kind in ("p", "short") else kind
         return f"<{tag}>{self._kept(1, 9) if kind in ('short', 'h2') else self._kept(10, 120)}</{tag}>"
 
     def _notice(self) -> str:
-        return self._box("dialog", "cookie-notice", self._maybe_paragraph(f"{self._words(8, 35)} {self._link(1, 3)}"))
+        notice = self._maybe_paragraph(f"{self._words(8, self._longest_aside)} {self._link(1, 3)}")
+        return self._box("dialog", "cookie-notice", notice) if self._draw.random() < 0.6 else notice
 
     def _masthead(self) -> str:
-        name = self._draw.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._link(1, 3))
+        name = self._draw.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._maybe_link(1, 3))
         return self._box("header", "masthead", name + self._maybe_paragraph(self._words(2, 8)))
 
     def _menu(self) -> str:
         return self._box("nav", "menu", self._links(1, 2))
 
     def _advert(self) -> str:
-        return self._box("aside", "ad", self._draw.choice([self._words, self._link])(3, 20))
+        return self._box("aside", "ad", self._maybe_link(3, 20))
 
     def _sidebar(self) -> str:
         about = f"<p>{self._words(10, 40)}</p>" if self._draw.random() < 0.4 else ""
         return self._box("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}{self._links(3, 10)}")
 
+    def _teasers(self) -> str:
+        teasers = (f"<h3>{self._link(3, 10)}</h3><p>{self._words(5, 20)}</p>" for _ in range(self._draw.randint(1, 2)))
+        return "".join(self._box("article", "post", teaser) for teaser in teasers)
+
     def _comments(self) -> str:
         posts = [
-            f"<div><div>{self._link(1, 2)} {self._words(1, 4)}</div><p>{self._words(3, 50)}</p></div>"
+            f"<div><div>{self._link(1, 2)} {self._words(1, 4)}</div><p>{self._words(3, self._longest_aside)}</p></div>"
             for _ in range(self._draw.randint(1, 3))
         ]
         return self._box("aside", "comments", f"<h3>{self._words(1, 2)}</h3>{''.join(posts)}")
@@ -91,12 +105,15 @@ class _PageWriter:
         is_telling = self._style == "named" and (tag in ("article", "header", "aside") or self._draw.random() < 0.7)
         return f'<div class="{name if is_telling else "x"}">{content}</div>'
 
-    def _some(self, *pieces) -> str:
-        return "".join(piece() for piece in pieces if self._draw.random() < 0.6)
+    def _some(self, chance: float, *pieces: Callable[[], str]) -> str:
+        return "".join(piece() for piece in pieces if self._draw.random() < chance)
 
     def _maybe_paragraph(self, content: str) -> str:
         return self._draw.choice(["<p>{}</p>", "<div>{}</div>"]).format(content)
 
+    def _maybe_link(self, fewest: int, most: int) -> str:
+        return self._draw.choice([self._words, self._link])(fewest, most)
+
     def _links(self, fewest: int, most: int) -> str:
         links = [self._link(fewest, most) for _ in range(self._draw.randint(2, 6))]
         return self._draw.choice([f"<div>{' | '.join(links)}</div>", f"<ul><li>{'<li>'.join(links)}</ul>"])
