@@ -48,8 +48,8 @@ NEIGHBOURS = 20
 DUPLICATE_COSINE = 0.9
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(escape_glob(f"{folder}/{name}.parquet"))
 
 
 def is_held_out(folds: int) -> Column:

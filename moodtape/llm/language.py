@@ -19,6 +19,7 @@ from moodtape.functions.columns import ColumnOrName
 from moodtape.llm.kneser_ney import CharacterModel, Windows, cross_entropies
 from moodtape.llm.tasks import arrow_schema, map_text, workspace
 from moodtape.llm.totals import totals_by_draw
+from moodtape.operators.skew import lookup_join
 from moodtape.operators.tuning import estimated_bytes
 from moodtape.session import materialize
 
@@ -57,18 +58,18 @@ class LanguageIdentifier(NamedTuple):
     ) -> Self:
         """Learn from a sample of the rows that have a language and a letter. A repeated text counts once.
 
-        Whole texts are drawn by hash until a language has ``bytes_per_language``, which bounds the task that
-        fits it and the size of its model. The limit lies midway between own and foreign text, or higher if
-        that would reject more than ``false_rejection_rate`` of the held-back texts.
+        Whole texts, none longer than ``bytes_per_language``, are drawn by hash until a language has that many.
+        This bounds the task that fits it and the size of its model. The limit lies midway between own and
+        foreign text, or higher if that would reject more than ``false_rejection_rate`` of the held-back texts.
         """
         labelled = docs.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
-        labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        labelled = labelled.withColumn("draw", F.xxhash64("text"))
+        labelled = labelled.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
+        labelled = labelled.dropna().where((F.col("size") <= bytes_per_language) & F.col("text").rlike(r"\p{L}"))
         with workspace(docs.sparkSession) as store:
-            sizes = store(labelled.select("lang", "draw", F.octet_length("text").alias("size")).distinct(), "sizes")
+            sizes = store(labelled.select("lang", "draw", "size").distinct(), "sizes")
             drawn = totals_by_draw(sizes, "lang", drawn=F.col("size")).where(f"drawn - size < {bytes_per_language}")
             last_draws = store(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")), "sample-ends")
-            sample = labelled.join(last_draws, "lang").where("draw <= last_draw")
+            sample = lookup_join(labelled, last_draws, ["lang"], "inner").where("draw <= last_draw")
             sample = sample.select("lang", "draw", F.make_valid_utf8("text").alias("text")).distinct()
             schema = arrow_schema(_MODELS)
 
