@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
-Each stage takes all that the one before it kept. All but the last return documents with their own columns.
+Each stage takes all that the one before it kept. All but the last return documents with their own columns,
+extra ones included whatever their names. Texts of any length count whole, and no documents give no rows.
 """
 
 import argparse
@@ -10,27 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtape.llm import jobs
 from moodtape.llm.mixing import mix_documents
 from moodtape.llm.simhash import drop_near_duplicates
-from moodtape.operators.tuning import use_all_cores
 from moodtape.session import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that fit none of the languages learned from the labels."""
-    return use_all_cores(docs).where(~jobs.language_prediction(docs)["rejected"])
+    """Drop the texts that are null or have no letter, and those that fit none of the languages of the labels.
+
+    A row without a label is judged like any other, and repeated rows share their fate.
+    """
+    return docs.where(~jobs.language_prediction(docs)["rejected"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep one row: the one with the smallest id."""
+    """Of each group of exact and near copies, repeated rows among them, keep one with the smallest id, nulls last.
+
+    Null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of the words, by leaving documents out or taking them twice. Blank ones go."""
+    """Give each source, the null one too, its share of the words by leaving rows out or taking them twice.
+
+    Null and blank texts go, repeated rows each have their turn, and ties go to the source that sorts first.
+    """
     return mix_documents(docs, jobs.SOURCE_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A document taken twice is placed twice."""
+    """Place every piece of every row in a training sequence; a hash orders pieces of equal length.
+
+    A repeated row is placed again, and a null or empty text is its end token alone.
+    """
     return jobs.sequence_layout(docs)
 
 

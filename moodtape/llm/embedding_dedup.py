@@ -63,7 +63,7 @@ def near_duplicate_vectors(
     Rows are linked if they are found to have a cosine of ``threshold`` or more in double precision; repeated
     rows always are. ``component_id`` is the smallest id reachable by links, null only if all those are, and
     rows with that id are kept. A vector that is null, zero or not finite links with nothing. Shorter vectors
-    are padded with zeros.
+    are padded with zeros. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")

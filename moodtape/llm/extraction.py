@@ -48,7 +48,7 @@ class MainTextExtractor(NamedTuple):
 
         A block is content if it is a line of that text. Splits that put less than the share ``min_saving``
         of the blocks right are pruned. Rows with a null are ignored, and repeated ones count once. Without
-        any block to learn from, the extractor keeps everything.
+        any block to learn from, or where the labels are tied, the extractor keeps everything.
         """
         pages = labelled.select(html_col, text_col).toDF("html", "main").dropna().distinct()
         blocks = pages.orderBy(F.xxhash64("html")).limit(max_pages).select("main", F.inline(page_blocks("html")))
@@ -57,7 +57,10 @@ class MainTextExtractor(NamedTuple):
         return cls(grow_tree(np.column_stack(features), labels, max_depth, min_saving))
 
     def extract(self, html: ColumnOrName) -> Column:
-        """The content blocks of the whole page in order, a line each; empty if it has none or is null."""
+        """The content blocks of the page in order, a line each; empty if it has none, is empty or is null.
+
+        Nothing but the page, however long, plays a part. Repeated pages agree, and repeated blocks all stay.
+        """
         content = F.filter(page_blocks(html), lambda block: _decide(self.tree, block))
         return F.array_join(content["text"], "\n")
 

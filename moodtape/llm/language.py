@@ -58,6 +58,8 @@ class LanguageIdentifier(NamedTuple):
     ) -> Self:
         """Learn from a sample of the rows that have a language and a letter. A repeated text counts once.
 
+        Other columns are ignored, and without such rows no language is learned.
+
         Whole texts, none longer than ``bytes_per_language``, are drawn by hash until a language has that many.
         This bounds the task that fits it and the size of its model. The limit lies midway between own and
         foreign text, or higher if that would reject more than ``false_rejection_rate`` of the held-back texts.
@@ -85,7 +87,8 @@ class LanguageIdentifier(NamedTuple):
         The score is the chance that the language is the best of those learned, times the calibrated chance
         that the text isn't foreign to it. Ties go to the first language by code point. A text that is null
         or has no letter is ``und``, scores 0 and is rejected. If no language was learned, all texts are
-        ``und``, but those with a letter aren't rejected.
+        ``und``, but those with a letter aren't rejected. Nothing but the text, however long, plays a part, so
+        repeated texts agree.
         """
         if estimated_bytes(self.models) > MAX_MODEL_BYTES:
             raise ValueError("the models are too large to broadcast; fit them on fewer bytes per language")

@@ -61,7 +61,8 @@ def score_texts(
     The tokens of a text are its words, with A-Z in lower case, and an end, which is all that a null or
     blank one has. The columns are ``doc_id``, ``is_training``, ``n_tokens``, ``n_known`` (seen in training),
     ``train_tokens``, and the log10 probabilities ``base_score`` under the baseline and ``score`` under the
-    model. Repeated rows count and are scored each. Without training rows both scores are 0.
+    model. Repeated rows count and are scored each. Without training rows both scores are 0. Texts of any
+    length count whole, other columns are ignored, and an empty table gives no rows.
 
     One in ``delete_one_in`` training texts is deleted to learn the weights, together with its exact copies.
     """

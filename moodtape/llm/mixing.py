@@ -48,7 +48,8 @@ def plan_mix(
     The columns are ``doc_id``, ``size``, ``source_size``, its source's ``target``, the words ``taken``,
     the whole ``copies`` that these make, and ``source``. A source falls short of its target by less than
     one document. Null is a source like any other; a null or blank text has size 0 and is never taken.
-    Equal finish times go in the order of the sources, so reruns agree.
+    Equal finish times go in the order of the sources, so reruns agree. Texts of any length count whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     return _plan(addressable(docs), mix, id_col, text_col, source_col).drop("address")
 

@@ -47,7 +47,8 @@ def nearest_neighbours(
     the true neighbours of ``audit_queries`` queries, drawn by hash, that the result holds.
 
     Rows without an id or with a vector that is null, zero or not finite take no part. A repeated row counts
-    once, different vectors under one id count apart, and shorter vectors are padded with zeros.
+    once, different vectors under one id count apart, and shorter vectors are padded with zeros. Other columns are
+    ignored, and without vectors or queries there are no rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")

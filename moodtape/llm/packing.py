@@ -44,7 +44,7 @@ def cut_pieces(
 
     A document is the ids of its whole text and then ``end_id``, which is all that a null or empty one has.
     Only one longer than ``capacity`` is cut: into full pieces, after a first one that may be shorter.
-    Rows that repeat are documents of their own.
+    Rows that repeat are documents of their own. Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
@@ -69,7 +69,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences have no gaps and hold at most ``capacity``. A length that is null or doesn't fit is an error.
     Among equal lengths a hash of the row decides, so reruns agree. Other columns are kept, except
-    any with those two names.
+    any with those two names. An empty table stays empty.
     """
     piece = F.struct(pieces.colRegex("`(?!sequence_id$|offset$).*`")).alias("piece")
     hashable = [pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]

@@ -58,7 +58,8 @@ def near_duplicate_groups(
 
     Texts are linked if their fingerprints differ in at most ``max_distance`` bits, so all null and blank
     texts are. ``component_id`` is the smallest id reachable by links; it is null only if all those ids
-    are. No task holds many more than twice ``shard_size`` fingerprints at a time.
+    are. Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
+    No task holds many more than twice ``shard_size`` fingerprints at a time.
     """
     texts = use_all_cores(docs.select(id_col, text_col).toDF("doc_id", "text"))
     with workspace(docs.sparkSession) as store:
@@ -79,7 +80,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    It is the one with the smallest id, nulls last; of rows with the same id, any one.
+    It is the one with the smallest id, nulls last; of rows with the same id, any one. An empty table stays empty.
     """
     docs = addressable(docs)
     texts = use_all_cores(docs.select(address(docs), id_col, text_col).toDF("address", "doc_id", "text"))

@@ -36,8 +36,9 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens`` of the whole text, for every row, repeated ones too.
 
-    A null or empty text has 0 of both, and a special string in a text is one token. ``broadcast_bytes``
-    changes only how the work is divided, never a count.
+    A null or empty text has 0 of both, and a special string in a text is one token. Texts of any length
+    count whole, other columns are ignored, and an empty table gives no rows. ``broadcast_bytes`` changes only
+    how the work is divided, never a count.
     """
     texts = use_all_cores(docs.select(id_col, text_col).toDF("doc_id", "text"))
     with workspace(docs.sparkSession) as store:

@@ -58,6 +58,7 @@ def judge_urls(
     ``confidence``, by the normal approximation. Without any labels only rules block.
 
     A URL that is null or lacks ``://`` has an empty host and path, and that host is judged like any other.
+    URLs of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     pages = pages.select(F.col(id_col).alias("page_id"), *_host_and_path(F.col(url_col)))
     labels = outcomes.select(_host_and_path(F.col("url"))[0], "bad")
