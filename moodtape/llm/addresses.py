@@ -28,6 +28,11 @@ def address(rows: DataFrame) -> Column:
 
 
 def take_copies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each of ``addressable`` rows, unchanged, as often as ``wanted`` (``address``, ``copies``) says."""
-    found = rows.select(address(rows), F.struct("*").alias("original")).join(wanted.where("copies > 0"), "address")
+    """Each of ``addressable`` rows, unchanged, as often as ``wanted`` (``address``, ``copies``) says.
+
+    A shuffled hash join spares sorting the texts. It also rules out a broadcast, for which Spark would go by
+    the stored size of the addresses, a thirtieth of what they take in memory.
+    """
+    wanted = wanted.where("copies > 0").hint("shuffle_hash")
+    found = rows.select(address(rows), F.struct("*").alias("original")).join(wanted, "address")
     return found.select("original", F.explode(F.sequence(F.lit(1), "copies"))).select("original.*")
