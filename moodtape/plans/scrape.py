@@ -51,10 +51,14 @@ def scrape_outcomes(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def _learn(store: Warehouse, outcomes: DataFrame, label: str | None = None) -> DataFrame:
-    """Log what a batch does to the strategies, then replace their table by way of that log."""
-    changes = scraping.strategy_changes(outcomes, store.read(tables.DOMAIN_STRATEGIES))
-    changes = store.replace(tables.STRATEGY_CHANGES, changes, label)
-    store.replace(tables.DOMAIN_STRATEGIES, scraping.next_strategy_table(changes), label)
+    """Log what a batch does to the strategies, then replace their table by way of that log.
+
+    The log notes which records it has seen, so that those that land before a restart aren't replaced unseen.
+    """
+    table, log = tables.DOMAIN_STRATEGIES, tables.STRATEGY_CHANGES
+    seen = store.positions(table)
+    changes = store.replace(log, scraping.strategy_changes(outcomes, store.read(table)), label, note=seen)
+    store.replace(table, scraping.next_strategy_table(changes), label, note=store.noted(log))
     return changes
 
 

@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few months of date folders are listed faster by one machine than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Lets several tasks share the date folders of a small write, which one would create in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Loops and streams run the same stages again and again; these let them reuse the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

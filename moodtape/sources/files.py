@@ -2,10 +2,12 @@
 
 import re
 from contextlib import closing
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How Hadoop prints a file's status. Fetching a listing as one text spares a call to the JVM per file.
+_FILE_STATUS = re.compile(r"\{path=(.*?); isDirectory=false; length=(\d+);")
+
 
 def escape_glob(path: str) -> str:
     """Spark reads a path as a pattern; this makes it stand for itself."""
@@ -33,12 +35,14 @@ class Folder:
             return []
         statuses = self._system.listStatus(self._located(name))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        return [line.rpartition("/")[2] for line in self._lines(paths)]
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [line.rpartition("/")[2] for line in lines.splitlines()]
 
-    def files_of(self, scan: DataFrame) -> list[str]:
-        """The names of the files that a scan of something in this folder reads."""
-        root = self._system.makeQualified(self._to_path(self.root)).toUri().getPath().rstrip("/")
-        return [unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in self._lines(scan._jdf.inputFiles())]
+    def files_of(self, scan: DataFrame) -> dict[str, int]:
+        """The name and size of each file that Spark has listed for a plain scan of something in this folder."""
+        root = self._system.makeQualified(self._to_path(self.root)).toString().rstrip("/")
+        statuses = scan._jdf.queryExecution().analyzed().relation().location().allFiles().mkString("\n")
+        return {path.removeprefix(f"{root}/"): int(size) for path, size in _FILE_STATUS.findall(statuses)}
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._located(name))) as stream:
@@ -61,7 +65,3 @@ class Folder:
 
     def _located(self, name: str):
         return self._to_path(self.path(name))
-
-    def _lines(self, array) -> list[str]:
-        """The elements of a Java array as text, fetched in one piece."""
-        return getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\n").splitlines()

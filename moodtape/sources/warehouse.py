@@ -63,9 +63,9 @@ class Part(NamedTuple):
 
 
 class Position(NamedTuple):
-    """How far a table has come: its input files, and the number of its last write."""
+    """How far a table has come: its input files with their sizes, and the number of its last write."""
 
-    files: list[str] = []
+    files: dict[str, int]
     last: int = 0
 
 
@@ -177,7 +177,7 @@ class Warehouse:
         """The rows that have landed or been appended after a position, whatever their times, and the kinds of write."""
         arrived, kinds = [], set()
         for each in table.with_feeder:
-            last_seen = since.get(each.name, Position()).last
+            last_seen = since[each.name].last
             parts = [part for part in self._history(each).parts if part.last > last_seen]
             kinds |= {part.kind for part in parts}
             arrived += self._read_input(each, since)
@@ -207,7 +207,7 @@ class Warehouse:
     ) -> DataFrame:
         """Put ``rows`` in the place of the table as it was last read, and return them as stored.
 
-        Without ``keep_empty``, having no rows leaves the old table in place.
+        Without ``keep_empty``, having no rows leaves the old table in place. A table that feeds it stays as it is.
         """
         return self._write(table, rows, REPLACE, label, 0, keep_empty, self._as_last_read(table) | (note or {}))
 
@@ -315,8 +315,8 @@ class Warehouse:
         """All input files as they are listed now, by format."""
         return {name: self._scan(table, name, [f"{table.name}.{name}"]) for name in self._input_formats(table)}
 
-    def _files(self, scans: Iterable[DataFrame]) -> list[str]:
-        return sorted(name for scan in scans for name in self.data.files_of(scan))
+    def _files(self, scans: Iterable[DataFrame]) -> dict[str, int]:
+        return {name: size for scan in scans for name, size in self.data.files_of(scan).items()}
 
     def _as_last_read(self, table: Table) -> Positions:
         """The input files that a rewrite takes the place of: not those that have landed since it read the table."""
@@ -326,13 +326,16 @@ class Warehouse:
     def _read_input(self, table: Table, since: Positions, days: Days | None = None) -> list[DataFrame]:
         """Per format, the input files that have landed after a position; all of them without one."""
         scans = self._last_scans[table.name] = self._scans(table)
-        position, fresh = since.get(table.name), []
+        known, fresh = since[table.name].files if table.name in since else {}, []
         for file_format, scan in scans.items():
-            root = f"{table.name}.{file_format}"
-            if not position or (names := set(self.data.files_of(scan)) - set(position.files)) == {root}:
+            listed = self.data.files_of(scan) if known else {}
+            if changed := [name for name, size in listed.items() if known.get(name, size) != size]:
+                raise ValueError(f"{changed[0]} has changed since a job took it in; land new rows in new files")
+            if listed.keys().isdisjoint(known):
                 fresh.append(scan)
-            elif names:
-                fresh.append(self._scan(table, file_format, names, basePath=self.data.path(root)))
+            elif names := listed.keys() - known.keys():
+                root = self.data.path(f"{table.name}.{file_format}")
+                fresh.append(self._scan(table, file_format, names, basePath=root))
         return [days.keep(rows, table.dated_by) for rows in fresh] if days else fresh
 
     def _read_parts(self, table: Table, parts: list[Part], days: Days | None = None, *folders: str) -> DataFrame:

@@ -147,6 +147,14 @@ def test_input_that_lands_after_a_snapshot_or_purge_is_read_in_either_format(sto
     assert rows_of(store.read(LOG), "amount") == [(2,), (4,), (6,), (8,), (9,)]
 
 
+def test_an_input_file_that_changes_after_a_snapshot_is_an_error(store):
+    store.replace(LOG, store.read(LOG))
+    with open(store.data.path("log.json"), "a") as file:
+        file.write('{"name": "added in place"}\n')
+    with pytest.raises(ValueError, match="log.json has changed"):
+        store.read(LOG)
+
+
 def test_a_dated_table_is_read_and_compacted_only_on_the_dates_concerned(store):
     table = Table("hours", "time timestamp, amount int", key=("time",), dated_by="time")
 
