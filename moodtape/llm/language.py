@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnOrName
 from moodtape.llm.kneser_ney import CharacterModel, Windows, cross_entropies
-from moodtape.llm.tasks import arrow_schema, map_text, workspace
+from moodtape.llm.tasks import map_groups, map_text, workspace
 from moodtape.llm.totals import totals_by_draw
 from moodtape.operators.skew import lookup_join
 from moodtape.operators.tuning import estimated_bytes
@@ -73,13 +73,12 @@ class LanguageIdentifier(NamedTuple):
             last_draws = store(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")), "sample-ends")
             sample = lookup_join(labelled, last_draws, ["lang"], "inner").where("draw <= last_draw")
             sample = sample.select("lang", "draw", F.make_valid_utf8("text").alias("text")).distinct()
-            schema = arrow_schema(_MODELS)
 
-            def fit_language(texts: pa.Table) -> pa.Table:
+            def fit_language(texts: pa.Table) -> list[list]:
                 row = _calibrated_model(texts.sort_by("draw")["text"].combine_chunks(), order, false_rejection_rate)
-                return pa.table([[value] for value in (texts["lang"][0].as_py(), order, *row)], schema=schema)
+                return [[value] for value in (texts["lang"][0].as_py(), order, *row)]
 
-            return cls(materialize(sample.groupBy("lang").applyInArrow(fit_language, _MODELS), "language-models"))
+            return cls(materialize(map_groups(sample, "lang", fit_language, _MODELS), "language-models"))
 
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of ``lang``, ``score`` from 0 to 1, ``cross_entropy`` and ``rejected``, from the whole text.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.llm.ngram_counts import FOLDS, Block, CorpusCounts
-from moodtape.llm.tasks import Columns, workspace
+from moodtape.llm.tasks import Columns, map_groups, workspace
 from moodtape.operators.tuning import use_all_cores
 from moodtape.session import materialize
 
@@ -102,23 +102,21 @@ def _learn_weights(corpus: CorpusCounts, order: int) -> np.ndarray:
     """The weights of all orders, a row per bucket. A bucket that no deleted token is in takes after the nearest."""
     retained = _Totals(corpus.documents[_RETAINED], corpus.tokens[_RETAINED], corpus.vocabulary)
 
-    def learn(tallies: pa.Table) -> pa.Table:
+    def learn(tallies: pa.Table) -> Columns:
         tallies = tallies.sort_by("cell")
         steps = tallies["cell"].to_numpy()[:, None] >> 8 * np.arange(order + 1) & 0xFF
         estimates = np.where(steps == _IMPOSSIBLE, 0, np.exp2(-steps / _STEPS_PER_OCTAVE))
         bucket = tallies["bucket"][0].as_py()
         weights = mixture_weights(estimates[:, : bucket // _OCTAVES + 1], tallies["tokens"].to_numpy())
-        return pa.table({"bucket": [bucket], "weights": [weights]})
+        return [bucket], [weights]
 
-    learned = dict(
+    cells = (
         corpus.map_blocks(partial(_tally_deleted, totals=retained), [_RETAINED], "cell bigint, tokens bigint")
         .groupBy("cell")
         .agg(F.sum("tokens").alias("tokens"))
         .withColumn("bucket", F.shiftright("cell", 8 * (order + 1)))
-        .groupBy("bucket")
-        .applyInArrow(learn, "bucket bigint, weights array<double>")
-        .collect()
     )
+    learned = dict(map_groups(cells, "bucket", learn, "bucket bigint, weights array<double>").collect())
     weights = np.zeros(((order + 1) * _OCTAVES, order + 1))
     for bucket, row in enumerate(weights):
         longest = bucket // _OCTAVES

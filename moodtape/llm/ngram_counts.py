@@ -29,13 +29,16 @@ from moodtape.llm.arrays import (
     split_words,
     to_varints,
 )
-from moodtape.llm.tasks import Columns, Store, arrow_schema, map_batches, map_shards
+from moodtape.llm.tasks import Columns, Store, arrow_schema, map_batches, map_groups
 from moodtape.operators.tuning import shuffle_partitions
+from moodtape.session import setting
 
 # Documents of these two folds are counted, each fold apart. Those of any other only ask.
 FOLDS = (0, 1)
 
+# A task answers for one shard at a time. It gets several on average, which evens out the tasks.
 _TOKENS_PER_SHARD = 1 << 20
+_SHARDS_PER_PARTITION = 8
 
 # No word is empty, so the empty one stands for the end of a document.
 _END = b""
@@ -86,18 +89,21 @@ class CorpusCounts:
         id_type = texts.schema["doc_id"].dataType.simpleString()
         ddl = f"docs array<struct<doc_id: {id_type}, fold: tinyint, n_tokens: bigint>>, words binary, tokens binary"
         blocks = map_batches(texts, partial(_pack_blocks, block_bytes=block_bytes), ddl)
-        self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+        # Batches just short of a block spare a task holding the texts of several.
+        with setting(texts.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(block_bytes * 15 // 16)):
+            self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
 
         folds = self._blocks.select(F.inline("docs")).groupBy("fold").agg(F.count("*"), F.sum("n_tokens")).collect()
         sizes = {fold: (documents, tokens) for fold, documents, tokens in folds}
         self.documents, self.tokens = zip(*(sizes.get(fold, (0, 0)) for fold in FOLDS))
-        shards = max(sum(tokens for _, tokens in sizes.values()) // _TOKENS_PER_SHARD + 1, shuffle_partitions(texts))
+        all_tokens = sum(tokens for _, tokens in sizes.values())
+        shards = max(all_tokens // _TOKENS_PER_SHARD, _SHARDS_PER_PARTITION * shuffle_partitions(texts))
 
         # One order at a time, the largest exchange first, keeps the least on disk.
         answers = []
         for length in range(order, 0, -1):
             questions = map_batches(self._blocks, partial(_ask, order=length, shards=shards), _QUESTIONS)
-            answered = store(map_shards(questions, F.col("shard"), shards, _answer, _ANSWERS), "ngram-counts")
+            answered = store(map_groups(questions, "shard", _answer, _ANSWERS), "ngram-counts")
             answers.append(answered.withColumn("order", F.lit(length)))
         per_shard = answers[-1].select("shard", "counted_grams").distinct()
         (self.vocabulary,) = per_shard.agg(F.zeroifnull(F.sum("counted_grams"))).first()
@@ -144,13 +150,13 @@ def _ask(blocks: pa.RecordBatch, order: int, shards: int) -> Iterator[Columns]:
         yield shard[cuts[:-1]], np.full(len(cuts) - 1, number), cut_bytes(keys, cuts), _cut_counts(counts, cuts)
 
 
-def _answer(questions: pa.Table) -> Iterator[Columns]:
+def _answer(questions: pa.Table) -> Columns:
     keys, offsets = flat_bytes(questions["keys"])
     _, gram = np.unique(keys.view(np.uint64), return_inverse=True)
     counts = from_varints(flat_bytes(questions["counts"])[0]).reshape(-1, len(FOLDS))
     totals = np.column_stack([np.bincount(gram, counts[:, fold]).astype(np.int64) for fold in FOLDS])
     counted_grams = np.full(len(questions), totals.any(axis=1).sum())
-    yield questions["shard"], questions["block"], _cut_counts(totals.take(gram, axis=0), offsets // 8), counted_grams
+    return questions["shard"], questions["block"], _cut_counts(totals.take(gram, axis=0), offsets // 8), counted_grams
 
 
 def _cut_counts(counts: np.ndarray, cuts: np.ndarray) -> pa.Array:

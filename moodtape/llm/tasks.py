@@ -60,6 +60,12 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Colum
     )
 
 
+def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
+    """The rows of schema ``ddl`` that ``work`` gives for all rows of each ``key``. The caller bounds a group."""
+    schema = arrow_schema(ddl)
+    return rows.groupBy(key).applyInArrow(lambda group: pa.table(list(work(group)), schema=schema), ddl)
+
+
 def map_shards(
     rows: DataFrame, shard: Column, shards: int, work: Callable[[pa.Table], Iterable[Columns]], ddl: str
 ) -> DataFrame:
