@@ -5,13 +5,13 @@ import os
 import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from moodtape.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
@@ -22,7 +22,9 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 _KIND_PROBES = "a1!"
 _SPACE = len(_KIND_PROBES)
 
-_PRE_TOKENS_PER_CALL = 1000
+# A vocabulary spells visible bytes as themselves, and the others as the characters from U+0100 on.
+_INVISIBLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_BYTE_SPELLING = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 class BytePairTokenizer:
@@ -43,7 +45,8 @@ class BytePairTokenizer:
         ):
             raise ValueError("only byte-level tokenizers that split the unchanged text by their own pattern will do")
         self._definition = definition
-        specials = sorted((token["content"].encode() for token in added), key=len, reverse=True)
+        self._special_ids = {token["content"]: [token["id"]] for token in added}
+        specials = sorted(map(str.encode, self._special_ids), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, specials)) or rb"(?!)")
         self._kinds: dict[str, int] = {}
 
@@ -83,19 +86,17 @@ class BytePairTokenizer:
 
     def encode(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the pre-tokens end to end, and their number per pre-token."""
-        ids, counts = [], []
-        for some in batched(pre_tokens, _PRE_TOKENS_PER_CALL):
-            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
+        ids, counts, merge = [], [], self._library.model.tokenize
+        for pre_token in pre_tokens:
+            spelled = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            own = self._special_ids.get(pre_token) or [token.id for token in merge(spelled)]
+            ids += own
+            counts.append(len(own))
         return np.array(ids, "<u4"), np.array(counts, np.int64)
 
     @cached_property
     def _library(self) -> Tokenizer:
-        library = Tokenizer.from_str(self._definition)
-        library.no_truncation()
-        library.no_padding()
-        return library
+        return Tokenizer.from_str(self._definition)
 
     def _kind(self, character: str) -> int:
         """The library itself is asked, so that its version of Unicode decides."""
