@@ -23,11 +23,11 @@ INVISIBLE = frozenset("template svg canvas select button object audio video".spl
 
 # Words in a class, id or role that mark page furniture, and that mark an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe tags toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion feedback foot footer "
+    "gdpr header login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup "
+    "promo promotion recommended related replies reply respond responses search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe subscription tags toolbar topbar trending widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
