@@ -2,8 +2,8 @@
 
 Each source queues its documents in a shuffled order, once for every repeat that is allowed. A document
 finishes at the virtual time (words of its source up to and including it) / (the source's weight). All
-queues are merged by that time and cut off at the budget. A source that runs dry simply stops
-competing, so the others share what it leaves by their weights.
+queues are merged by that time and cut off at the budget. A source that has run dry or reached its
+target stops competing, and the others share what is left by their weights.
 """
 
 from collections.abc import Mapping, Sequence
@@ -46,7 +46,7 @@ def plan_mix(
     """What the mix takes of every row, repeated ones too, in words.
 
     The columns are ``doc_id``, ``size``, ``source_size``, its source's ``target``, the words ``taken``,
-    the whole ``copies`` that these make, and ``source``. A source falls short of its target by less than
+    the whole ``copies`` that these make, and ``source``. A source misses its target by less than
     one document. Null is a source like any other; a null or blank text has size 0 and is never taken.
     Equal finish times go in the order of the sources, so reruns agree. Texts of any length count whole,
     other columns are ignored, and an empty table gives no rows.
@@ -75,7 +75,8 @@ def _plan(docs: DataFrame, mix: Mix, id_col: str, text_col: str, source_col: str
         sizes = store(sizes, "sizes")
         sources, budget = _source_targets(sizes, mix, store)
         queued = lookup_join(sizes, store(sources, "sources"), ["queue"])
-        finish = F.try_divide(F.col("repeat") * F.col("source_size") + F.col("queued"), "weight")
+        given = F.col("repeat") * F.col("source_size") + F.col("queued")
+        finish = F.when(given - F.col("size") < F.col("target"), given / F.col("weight"))
         turns = (
             totals_by_draw(queued, "queue", ["address"], queued=F.col("size"))
             .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(mix.max_repeats - 1))))
