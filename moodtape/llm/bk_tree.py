@@ -1,6 +1,6 @@
 """Burkhard-Keller trees over 64-bit fingerprints, built and searched a whole level at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -39,8 +39,17 @@ class BKTrees(NamedTuple):
             edges.append(taken)
         return cls(buckets, np.concatenate(nodes), np.concatenate(edges))
 
-    def search(self, buckets: np.ndarray, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in ``probes`` and in ``nodes`` of all pairs within ``radius`` in the same bucket, in portions."""
+    def search(
+        self,
+        buckets: np.ndarray,
+        probes: np.ndarray,
+        radius: int,
+        can_skip: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in ``probes`` and in ``nodes`` of all pairs within ``radius`` in the same bucket, in portions.
+
+        Given such positions, ``can_skip`` may say which probes have no use for a node and all below it.
+        """
         has_tree = np.flatnonzero(np.isin(buckets, self.buckets))
         waiting = [(has_tree, np.searchsorted(self.buckets, buckets[has_tree]))]
         while waiting:
@@ -48,6 +57,9 @@ class BKTrees(NamedTuple):
             if len(probe) > _VISITS_AT_ONCE:
                 waiting.append((probe[_VISITS_AT_ONCE:], node[_VISITS_AT_ONCE:]))
                 probe, node = probe[:_VISITS_AT_ONCE], node[:_VISITS_AT_ONCE]
+            if can_skip:
+                is_wanted = ~can_skip(probe, node)
+                probe, node = probe[is_wanted], node[is_wanted]
             distance = _distance(probes[probe], self.nodes[node])
             yield probe[distance <= radius], node[distance <= radius]
 
@@ -57,6 +69,14 @@ class BKTrees(NamedTuple):
             if (followed := end - first).any():
                 waiting.append((np.repeat(probe, followed), len(self.buckets) + spans(first, followed)))
 
+    def shared_labels(self, labels: np.ndarray) -> np.ndarray:
+        """Each node's label if all below it have the same one, else -1."""
+        shared, parents = labels.copy(), self.edges // _DISTANCES
+        children = shared[len(self.buckets) :]
+        while len(mixed := parents[(children != shared[parents]) & (shared[parents] >= 0)]):
+            shared[mixed] = -1
+        return shared
+
 
 def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64)).astype(np.int64)

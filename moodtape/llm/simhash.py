@@ -168,9 +168,23 @@ def _build_trees(parts: pa.RecordBatch) -> Iterator[Columns]:
 def _probe_trees(met: pa.RecordBatch, radius: int) -> Iterator[Columns]:
     for row, entries in enumerate(met["entries"]):
         trees = BKTrees(*(met[name][row].values.to_numpy() for name in BKTrees._fields))
-        buckets, probes = _unpacked(entries)
-        names, numbers = np.unique(np.concatenate([probes, trees.nodes]), return_inverse=True)
-        sets = DisjointSets(len(names))
-        for probe, node in trees.search(buckets, probes, radius):
-            sets.union(numbers[probe], numbers[len(probes) + node])
-        yield sets.spanning_links(names)
+        yield _spanning_links(trees, *_unpacked(entries), radius)
+
+
+def _spanning_links(trees: BKTrees, buckets: np.ndarray, probes: np.ndarray, radius: int) -> Columns:
+    """A probe skips the subtrees that lie wholly in its component, so a crowd isn't compared pair by pair.
+
+    Which those are is worked out anew whenever the number of probes made has doubled.
+    """
+    names, numbers = np.unique(np.concatenate([trees.nodes, probes]), return_inverse=True)
+    of_node, of_probe = np.split(numbers, [len(trees.nodes)])
+    sets = DisjointSets(len(names))
+    for some in np.split(np.arange(len(probes)), 1 << np.arange(6, len(probes).bit_length())):
+        joined = trees.shared_labels(sets.find(of_node))
+
+        def can_skip(probe: np.ndarray, node: np.ndarray) -> np.ndarray:
+            return sets.find(of_probe[some[probe]]) == joined[node]
+
+        for probe, node in trees.search(buckets[some], probes[some], radius, can_skip):
+            sets.union(of_probe[some[probe]], of_node[node])
+    return sets.spanning_links(names)
