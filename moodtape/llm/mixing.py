@@ -76,15 +76,16 @@ def _plan(docs: DataFrame, mix: Mix, id_col: str, text_col: str, source_col: str
         sources, budget = _source_targets(sizes, mix, store)
         queued = lookup_join(sizes, store(sources, "sources"), ["queue"])
         given = F.col("repeat") * F.col("source_size") + F.col("queued")
-        finish = F.when(given - F.col("size") < F.col("target"), given / F.col("weight"))
+        offered = F.when(given - F.col("size") < F.col("target"), F.col("size")).otherwise(0)
         turns = (
             totals_by_draw(queued, "queue", ["address"], queued=F.col("size"))
             .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(mix.max_repeats - 1))))
-            .withColumn("finish", finish)
-            .drop("draw", "queued", "repeat", "weight")
+            .withColumns({"finish": F.try_divide(given, "weight"), "offered": offered})
+            .drop("queued", "repeat", "weight")
         )
-        merged = totals_in_order(turns, [F.asc_nulls_last("finish"), "place"], store, spent=F.col("size"))
-        copies = F.count_if((F.col("spent") <= budget) & (F.col("size") > 0) & F.isnotnull("finish"))
+        # The draw spreads blank texts and weightless sources, whose finish times are all alike, over the ranges.
+        merged = totals_in_order(turns, ["finish", "place", "draw"], store, spent=F.col("offered"))
+        copies = F.count_if((F.col("spent") <= budget) & (F.col("offered") > 0))
         described = ["address", "doc_id", "size", "source_size", "target"]
         plan = merged.groupBy(*described, "queue").agg(copies.alias("copies"))
         return materialize(plan.selectExpr(*described, "size * copies as taken", "copies", "queue.source"), "mix")
