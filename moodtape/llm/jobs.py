@@ -14,11 +14,11 @@ from moodtape.llm.language import LanguageIdentifier
 from moodtape.llm.lm_scoring import score_texts
 from moodtape.llm.mixing import Mix, plan_mix
 from moodtape.llm.neighbours import nearest_neighbours
-from moodtape.llm.packing import cut_pieces, place_pieces
+from moodtape.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from moodtape.llm.simhash import near_duplicate_groups
 from moodtape.llm.token_counts import count_tokens
-from moodtape.llm.tokenizer import BytePairTokenizer
 from moodtape.llm.url_filter import Rule, judge_urls
+from moodtape.llm.word_tokenizers import load_tokenizer
 from moodtape.operators.skew import lookup_join
 from moodtape.operators.tuning import use_all_cores
 from moodtape.sources.files import escape_glob
@@ -62,12 +62,18 @@ def language_prediction(docs: DataFrame) -> Column:
     return LanguageIdentifier.fit(docs.where(~is_held_out(LANGUAGE_FOLDS))).predict("text")
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER_FILE) -> DataFrame:
     """The place of every piece of ``docs`` in the training sequences, with a checksum instead of its ids."""
-    pieces = cut_pieces(docs, BytePairTokenizer.load(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    pieces = cut_pieces(docs, load_tokenizer(tokenizer, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER_FILE) -> DataFrame:
+    """The training sequences of ``docs`` themselves: their token ids, and the offsets at which pieces start."""
+    pieces = cut_pieces(docs, load_tokenizer(tokenizer, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return assemble_sequences(place_pieces(pieces, SEQUENCE_LENGTH))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash, in hex, and the smallest id of its group of near copies."""
     docs = read_table(spark, data_dir, "documents")
@@ -95,9 +101,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, outcomes, URL_RULES)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER_FILE
+) -> DataFrame:
     """Pack all documents into as few sequences of 1024 tokens as possible."""
-    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir, tokenizer)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +134,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER_FILE
+) -> DataFrame:
     """Count the bytes and tokens of each document, and flag those longer than a training sequence."""
-    tokenizer = BytePairTokenizer.load(TOKENIZER_FILE, tokenizer_dir)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    counts = count_tokens(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_LENGTH)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodtape.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, slices_by_size, spans
 from moodtape.llm.tasks import SLICE_BYTES, Columns, map_batches
-from moodtape.llm.tokenizer import BytePairTokenizer
+from moodtape.llm.tokenizer import TwoStepTokenizer
 from moodtape.llm.totals import totals_by_draw
 from moodtape.operators.tuning import use_all_cores
 from moodtape.session import materialize
@@ -34,7 +34,7 @@ _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequ
 
 def cut_pieces(
     docs: DataFrame,
-    tokenizer: BytePairTokenizer,
+    tokenizer: TwoStepTokenizer,
     capacity: int,
     end_id: int,
     id_col: str = "doc_id",
@@ -182,7 +182,7 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
 class _Encoder:
     """Encodes the documents of one task, each distinct pre-token once."""
 
-    def __init__(self, tokenizer: BytePairTokenizer, end_id: int):
+    def __init__(self, tokenizer: TwoStepTokenizer, end_id: int):
         self._tokenizer, self._end_id = tokenizer, end_id
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0

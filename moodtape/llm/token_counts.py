@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodtape.llm.arrays import owners, slices_by_size
 from moodtape.llm.tasks import SLICE_BYTES, map_batches, map_text, workspace
-from moodtape.llm.tokenizer import BytePairTokenizer
+from moodtape.llm.tokenizer import TwoStepTokenizer
 from moodtape.operators.skew import lookup_join
 from moodtape.operators.tuning import use_all_cores
 from moodtape.session import materialize
@@ -29,7 +29,7 @@ _SUBTOTAL = "struct<common_tokens: bigint, rare: array<struct<pre_token: string,
 
 def count_tokens(
     docs: DataFrame,
-    tokenizer: BytePairTokenizer,
+    tokenizer: TwoStepTokenizer,
     id_col: str = "doc_id",
     text_col: str = "text",
     broadcast_bytes: int = 8 << 20,
@@ -59,7 +59,7 @@ def count_tokens(
         return materialize(subtotals.join(rare, "row", "left").select("doc_id", "n_bytes", n_tokens), "token-counts")
 
 
-def pre_token_vocabulary(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "text") -> DataFrame:
+def pre_token_vocabulary(docs: DataFrame, tokenizer: TwoStepTokenizer, text_col: str = "text") -> DataFrame:
     """Every distinct ``pre_token`` of the corpus, its ``occurrences``, and the ``pieces`` that it is encoded in."""
 
     def tally(batch: pa.RecordBatch):
@@ -80,7 +80,7 @@ def _most_common(vocabulary: DataFrame, room: int) -> pa.Table:
     return vocabulary.where(band.isin(fitting)).select("pre_token", "pieces").toArrow()
 
 
-def _subtotals(texts: pa.Array, tokenizer: BytePairTokenizer, common: Broadcast) -> pa.Array:
+def _subtotals(texts: pa.Array, tokenizer: TwoStepTokenizer, common: Broadcast) -> pa.Array:
     """Per text, the tokens of its common pre-tokens, and the frequencies of the others."""
     pre_tokens, per_text = tokenizer.split(texts)
     pairs, frequency = np.unique(owners(per_text) << 32 | pre_tokens.indices.to_numpy(), return_counts=True)

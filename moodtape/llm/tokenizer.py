@@ -3,10 +3,10 @@
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
-from typing import Self
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,29 @@ _INVISIBLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
 _BYTE_SPELLING = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
+class TwoStepTokenizer(Protocol):
+    """What counting and packing need of a tokenizer."""
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All pre-tokens of the texts in order, and their number per text. No token spans two pre-tokens."""
+
+    def encode(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the pre-tokens end to end, and their number per pre-token."""
+
+
+def vocabulary_path(name: str, folder: str | None) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and their lengths."""
+    ids, counts = [], []
+    for own in encoded:
+        ids += own
+        counts.append(len(own))
+    return np.array(ids, "<u4"), np.array(counts, np.int64)
+
+
 class BytePairTokenizer:
     """Gives the ids that the ``tokenizers`` library gives, without added begin or end tokens.
 
@@ -34,32 +57,34 @@ class BytePairTokenizer:
     """
 
     def __init__(self, definition: str):
-        parsed = json.loads(definition)
-        splitter, added = parsed["pre_tokenizer"] or {}, parsed["added_tokens"]
-        if (
-            parsed["normalizer"]
-            or splitter.get("type") != "ByteLevel"
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        ):
+        if not self.fits(definition):
             raise ValueError("only byte-level tokenizers that split the unchanged text by their own pattern will do")
         self._definition = definition
-        self._special_ids = {token["content"]: [token["id"]] for token in added}
+        self._special_ids = {token["content"]: [token["id"]] for token in json.loads(definition)["added_tokens"]}
         specials = sorted(map(str.encode, self._special_ids), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, specials)) or rb"(?!)")
         self._kinds: dict[str, int] = {}
 
+    @staticmethod
+    def fits(definition: str) -> bool:
+        """Whether a ``tokenizers`` definition splits the unchanged text by the byte-level pattern alone."""
+        parsed = json.loads(definition)
+        splitter = parsed["pre_tokenizer"] or {}
+        return not (
+            parsed["normalizer"]
+            or splitter.get("type") != "ByteLevel"
+            or splitter["add_prefix_space"]
+            or not splitter.get("use_regex", True)
+            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parsed["added_tokens"])
+        )
+
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Self:
         """Read a ``tokenizers`` JSON file from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+        return cls(vocabulary_path(name, folder).read_text(encoding="utf-8"))
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """All pre-tokens of the texts in order, and their number per text. No token spans two pre-tokens.
-
-        A pre-token is a special string, a contraction, or a run of letters, digits, signs or white space.
-        """
+        """A pre-token is a special string, a contraction, or a run of letters, digits, signs or white space."""
         data, offsets = flat_bytes(texts)
         raw, kinds = data.tobytes(), self._kinds_of(data)
         is_edge = np.zeros(len(data) + 1, bool)
@@ -85,14 +110,12 @@ class BytePairTokenizer:
         return pre_tokens, np.diff(np.searchsorted(cuts, offsets))
 
     def encode(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the pre-tokens end to end, and their number per pre-token."""
-        ids, counts, merge = [], [], self._library.model.tokenize
-        for pre_token in pre_tokens:
-            spelled = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            own = self._special_ids.get(pre_token) or [token.id for token in merge(spelled)]
-            ids += own
-            counts.append(len(own))
-        return np.array(ids, "<u4"), np.array(counts, np.int64)
+        merge = self._library.model.tokenize
+
+        def merged(pre_token: str) -> list[int]:
+            return [token.id for token in merge(pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+
+        return end_to_end(self._special_ids.get(pre_token) or merged(pre_token) for pre_token in pre_tokens)
 
     @cached_property
     def _library(self) -> Tokenizer:
