@@ -5,13 +5,16 @@ extra ones included whatever their names. Texts of any length count whole, and n
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.llm import jobs
 from moodtape.llm.mixing import mix_documents
 from moodtape.llm.simhash import drop_near_duplicates
+from moodtape.llm.tasks import workspace
 from moodtape.session import build_session, materialize
+from moodtape.sources.files import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,16 +58,43 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each result is stored as Parquet in the shared folder."""
+    """Apply the stages to the documents of a data folder, and return the layout of the sequences.
+
+    Each result is stored as Parquet in the shared folder. Only the last one stays there.
+    """
     rows = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
-    return rows
+    *selecting, (last_name, last_stage) = STAGES
+    with workspace(spark) as store:
+        for name, stage in selecting:
+            rows = store(stage(spark, rows, sf_dir), name)
+        return materialize(last_stage(spark, rows, sf_dir), last_name)
+
+
+def build_training_set(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every result under ``output_dir``, and end in ``sequences`` with their token ids.
+
+    A result gets its name only once it is complete, so a restart with the same folder goes on after the
+    last finished stage. Other documents need another folder. Returns the stored results by name.
+    """
+    output, results = Folder(spark, output_dir), {}
+    rows = jobs.read_table(spark, data_dir, "documents")
+    for name, stage in [*STAGES[:-1], ("sequences", _fill_sequences)]:
+        if not output.exists(f"{name}.parquet"):
+            draft = f"_unfinished-{uuid4().hex}"
+            stage(spark, rows, data_dir).write.parquet(output.path(draft))
+            output.rename(draft, f"{name}.parquet")
+        rows = results[name] = jobs.read_table(spark, output_dir, name)
+    return results
+
+
+def _fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return jobs.token_sequences(docs)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="new folder for the layout of the sequences")
+    parser.add_argument("output_dir", help="folder for the results; give it again to go on after a stop")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    for table, stored in build_training_set(build_session(), arguments.data_dir, arguments.output_dir).items():
+        print(f"{table}: {stored.count()} rows")

@@ -3,12 +3,14 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from moodtape import cli
 from moodtape.llm import jobs
 from moodtape.session import materialize
+from tests.builders import Stopped
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, prose
@@ -63,6 +65,27 @@ def test_a_run_equals_its_stages(spark, tmp_path, results, has_rows):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(results[-1].where(str(has_rows)))
 
 
+def test_a_stopped_build_goes_on_and_ends_in_the_ids_of_the_mix(spark, tmp_path, results, library_ids, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    results[0].write.parquet(str(tmp_path / "documents.parquet"))
+    folders = str(tmp_path), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(corpus_pipeline, "mix_documents", stop)
+        corpus_pipeline.build_training_set(spark, *folders)
+
+    monkeypatch.setattr(jobs, "language_prediction", stop)
+    stored = corpus_pipeline.build_training_set(spark, *folders)
+    mixed = ids_and_texts(stored["source_mix"])
+    sequences = [np.frombuffer(ids, "<u4") for (ids,) in rows_of(stored["sequences"], "ids")]
+    expected = [token for _, text in mixed.elements() for token in (*library_ids(text), jobs.END_OF_DOCUMENT)]
+    assert mixed == ids_and_texts(results[3])
+    assert sorted(np.concatenate(sequences).tolist()) == sorted(expected)
+    assert max(map(len, sequences)) <= jobs.SEQUENCE_LENGTH
+    assert len(sequences) == results[4].select("sequence_id").distinct().count()
+
+
 def test_the_command_line_runs_a_corpus_job(spark, tmp_path, results, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     results[0].write.parquet(str(tmp_path / "documents.parquet"))
