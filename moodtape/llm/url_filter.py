@@ -28,6 +28,12 @@ COMPOUND_SUFFIXES = (
 # The weight of a prior, in pages: where no siblings can be compared, at least, and at most.
 DEFAULT_STRENGTH, MIN_STRENGTH, MAX_STRENGTH = 10.0, 2.0, 1000.0
 
+# A posterior is credited with at least this many bad and good pages, so that none is ever a certainty.
+_LEAST_BAD, _LEAST_GOOD = 1e-6, 0.25
+
+# A posterior is summed over this many cells on either side of its peak, which widen at this rate.
+_CELLS, _WIDENING = 56, 0.125
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -55,7 +61,7 @@ def judge_urls(
     ``outcomes`` has the ``url`` of labelled pages and whether each is ``bad``; null labels are ignored
     and repeated ones count. The longest rule that fits decides, the first listed on a tie. Without one, a
     page is blocked if its host's posterior rate of bad pages is above ``max_bad_rate`` with the given
-    ``confidence``, by the normal approximation. Without any labels only rules block.
+    ``confidence``, that is, if its ``beta_lower_bound`` is. Without any labels only rules block.
 
     A URL that is null or lacks ``://`` has an empty host and path, and that host is judged like any other.
     URLs of any length count whole, other columns are ignored, and an empty table gives no rows.
@@ -66,9 +72,9 @@ def judge_urls(
     hosts = tallies.agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     with workspace(pages.sparkSession) as store:
         hosts = _posteriors(store(_with_ancestors(hosts, compound_suffixes), "hosts"), store)
-        rate = F.col("bad_rate")
-        bound = rate - NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (F.col("evidence") + 1))
-        hosts = materialize(hosts.select("host", rate, F.greatest(bound, F.lit(0)).alias("bad_rate_bound")), "repute")
+        rate, evidence = F.col("bad_rate"), F.col("evidence")
+        bound = beta_lower_bound(rate * evidence, (1 - rate) * evidence, confidence)
+        hosts = materialize(hosts.select("host", rate, bound.alias("bad_rate_bound")), "repute")
 
     by_repute = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
     return (
@@ -79,6 +85,35 @@ def judge_urls(
     )
 
 
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The value that a beta variable exceeds with the given ``confidence``.
+
+    A host with few labels has a lopsided posterior, which no normal curve fits. So the density of the log
+    odds is summed from the left until it reaches the share that ``confidence`` leaves.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError(f"the confidence must lie between 0 and 1, not {confidence}")
+    alpha, beta = F.greatest(alpha, F.lit(_LEAST_BAD)), F.greatest(beta, F.lit(_LEAST_GOOD))
+    spread = F.least(F.sqrt(1 / alpha + 1 / beta), F.lit(1.0))
+
+    def from_peak(cell: Column) -> Column:
+        return spread * F.sinh(cell * _WIDENING)
+
+    def mass(cell: Column) -> Column:
+        shift, total = from_peak(cell), alpha + beta
+        return F.exp(alpha * shift - total * F.log1p(alpha / total * F.expm1(shift))) * F.cosh(cell * _WIDENING)
+
+    def advance(reached: Column, in_cell: Column) -> Column:
+        missing = reached["missing"]
+        share = F.when(missing <= 0, 0.0).when(missing < in_cell, missing / in_cell).otherwise(1.0)
+        return F.struct((missing - in_cell).alias("missing"), (reached["edge"] + share).alias("edge"))
+
+    masses = F.transform(F.sequence(F.lit(-_CELLS), F.lit(_CELLS)), mass)
+    tail = (1 - confidence) * F.reduce(masses, F.lit(0.0), lambda so_far, in_cell: so_far + in_cell)
+    edge = F.reduce(masses, F.struct(tail.alias("missing"), F.lit(-_CELLS - 0.5).alias("edge")), advance)["edge"]
+    return 1 - 1 / (1 + alpha / beta * F.exp(from_peak(edge)))
+
+
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     return F.translate(host, _UPPER, _UPPER.lower()).alias("host"), path.alias("path")

@@ -1,13 +1,15 @@
 """URL rules and host reputation. The hosts and their labels are made up."""
 
 import re
+from itertools import product
 from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodtape.llm import jobs
-from moodtape.llm.url_filter import DEFAULT_STRENGTH, judge_urls, prior_strength
+from moodtape.llm.url_filter import DEFAULT_STRENGTH, beta_lower_bound, judge_urls, prior_strength
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.llm.corpus import with_clashing_columns
@@ -66,9 +68,28 @@ def test_hosts_with_few_labels_take_after_their_relatives(spark, no_broadcasts):
 
 def test_the_posterior_of_a_worked_example(spark):
     # No siblings can be compared, so every prior has the default strength around the overall rate of 0.9.
-    bound = 0.9 - 1.6448536269514722 * (0.9 * 0.1 / (10 + DEFAULT_STRENGTH + 1)) ** 0.5
     verdicts = judge(spark, [(1, "http://a.org/"), (2, "http://a.org/fr/")], {"a.org": (9, 1)}, jobs.URL_RULES)
-    assert_rows(verdicts.drop("host", "path", "rule"), [(1, "block", 0.9, bound), (2, "allow", 0.9, bound)])
+    assert_rows(verdicts.select("page_id", "verdict", "bad_rate"), [(1, "block", 0.9), (2, "allow", 0.9)])
+
+    # The posterior is then Beta(18, 2), whose distribution function is a polynomial.
+    assert DEFAULT_STRENGTH == 10
+    ((bound,),) = set(rows_of(verdicts, "bad_rate_bound"))
+    assert 19 * bound**18 - 18 * bound**19 == pytest.approx(0.05, abs=0.001)
+
+
+@pytest.mark.parametrize("confidence", [0.8, 0.95, 0.99])
+def test_bounds_agree_with_draws_from_the_posterior(spark, confidence):
+    shapes = list(product([0.01, 0.5, 1.0, 2.0, 3.0, 8.0, 40.0, 1e6], [0.25, 0.5, 1.0, 3.0, 40.0, 1e6]))
+    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)
+    draw = np.random.default_rng(0)
+    for alpha, beta, found in rows_of(frame(spark, "alpha double, beta double", shapes).withColumn("bound", bound)):
+        assert found == pytest.approx(np.quantile(draw.beta(alpha, beta, 200_000), 1 - confidence), abs=0.006)
+
+
+def test_a_posterior_without_bad_or_without_good_pages_has_a_bound(spark):
+    shapes = frame(spark, "alpha double, beta double", [(0.0, 5.0), (3.0, 0.0)])
+    (spotless,), (all_bad,) = rows_of(shapes.select(beta_lower_bound(F.col("alpha"), F.col("beta"), 0.95).alias("low")))
+    assert spotless == 0 and 0.5 < all_bad < 0.7
 
 
 def test_the_strength_of_a_known_prior_is_recovered(spark):
