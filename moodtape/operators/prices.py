@@ -6,12 +6,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtape.functions.columns import ColumnOrName
 from moodtape.functions.numbers import parse_price, percent_change, settled
 from moodtape.functions.times import HOUR_MICROS, epoch_hour, from_epoch_hour, hour_start, parse_tick_time, utc_date
 from moodtape.operators.ranking import top_per_group
 from moodtape.operators.series import clock_hours, hours_later, in_time_order, so_far, whole_series, with_clock
-from moodtape.operators.skew import SALT, HotKeys
-from moodtape.operators.tuning import with_computed
+from moodtape.operators.skew import SALT, HotKeys, lookup_join
+from moodtape.operators.tuning import fits_broadcast, with_computed
+from moodtape.session import materialize
+
+# A crowded slot of the as-of join is cut into cells this long. Each has at most one price per microsecond and delay.
+_CELL_MICROS = 1_000_000
 
 
 def typed_ticks(ticks: DataFrame) -> DataFrame:
@@ -143,28 +148,71 @@ def _quotes_by_slot(usable: DataFrame, delays: set[int], slot: Column) -> DataFr
         .withColumn("_micros", F.unix_micros("tick_time") - F.col("_delay") * HOUR_MICROS)
         .drop("tick_time")
     )
-    handed_on = quotes.groupBy("asset", "_delay", (slot + 1).alias("_slot")).agg(
+    handed_on = _last_quotes(quotes, (slot + 1).alias("_slot"))
+    return quotes.withColumn("_slot", slot).unionByName(handed_on)
+
+
+def _last_quotes(quotes: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    return quotes.groupBy("asset", "_delay", *keys).agg(
         F.max("_micros").alias("_micros"), F.max_by("_price", "_micros").alias("_price")
     )
-    return quotes.withColumn("_slot", slot).unionByName(handed_on)
+
+
+def _in_cells(events: DataFrame, quotes: DataFrame, slot_micros: int, max_quotes: int) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``_cell``: their second within a slot of more than ``max_quotes``, and 0 within any other.
+
+    A cell's last quote is repeated in the following ones, up to the next that has a quote of its own.
+    """
+    key = F.xxhash64("asset", "_slot")
+    crowded = quotes.groupBy(key.alias("_key")).agg(F.count("*").alias("_quotes")).where(F.col("_quotes") > max_quotes)
+    crowded = materialize(crowded, "crowded-slots")
+    second = F.greatest(F.floor((F.col("_micros") - F.col("_slot") * slot_micros) / _CELL_MICROS), F.lit(0))
+    events, quotes = (
+        lookup_join(rows.withColumn("_key", key), crowded, ["_key"])
+        .withColumn("_cell", F.when(F.isnotnull("_quotes"), second).otherwise(0))
+        .drop("_key")
+        for rows in (events, quotes)
+    )
+    if not crowded.isEmpty():
+        cells_in_order = Window.partitionBy("asset", "_delay", "_slot").orderBy("_cell")
+        next_cell = F.lead("_cell", 1, slot_micros // _CELL_MICROS).over(cells_in_order)
+        handed_on = (
+            _last_quotes(quotes.where(F.isnotnull("_quotes")), "_slot", "_cell")
+            .withColumn("_next", next_cell)
+            .withColumn("_cell", F.explode(F.sequence(F.col("_cell") + 1, "_next")))
+        )
+        quotes = quotes.unionByName(handed_on.drop("_next"), allowMissingColumns=True)
+    return events.drop("_quotes"), quotes.drop("_quotes")
 
 
 def with_prices_at(
-    events: DataFrame, usable: DataFrame, time: str, delays: Mapping[str, int], max_age_hours: int = 2
+    events: DataFrame,
+    usable: DataFrame,
+    time: str,
+    delays: Mapping[str, int],
+    max_age_hours: int = 2,
+    quotes_per_slot: int = 250_000,
 ) -> DataFrame:
     """As-of join: add a column per entry of ``delays``, with the asset's price that many hours after ``time``.
 
     The price at an instant is that of the latest tick up to it, if that is at most ``max_age_hours`` old.
 
     Events and ticks are merged in time order within slots of that length, so a hot asset is spread over
-    many tasks, and a slot crowded with events is salted besides. A delay moves the ticks back instead
-    of the events forward, so events are shuffled once for all delays.
+    many tasks. A slot with more than ``quotes_per_slot`` prices is cut into seconds, and one crowded with
+    events is salted; neither changes a result. A delay moves the ticks back instead of the events forward,
+    so events are shuffled once for all delays.
     """
-    slot = F.floor(F.col("_micros") / (max(max_age_hours, 1) * HOUR_MICROS))
-    slots = HotKeys(events.withColumn("_micros", F.unix_micros(time)).withColumn("_slot", slot), ["asset", "_slot"])
+    slot_micros = max(max_age_hours, 1) * HOUR_MICROS
+    slot = F.floor(F.col("_micros") / slot_micros)
+    asked = events.withColumn("_micros", F.unix_micros(time)).withColumn("_slot", slot)
+    quotes, place = _quotes_by_slot(usable, set(delays.values()), slot), ["_slot", "asset"]
+    if not fits_broadcast(usable):
+        asked, quotes = _in_cells(asked, quotes, slot_micros, quotes_per_slot)
+        place.append("_cell")
+
     is_event = F.isnull("_price")
     up_to_row = (
-        Window.partitionBy("_slot", "asset", SALT)
+        Window.partitionBy(*place, SALT)
         .orderBy("_micros", is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -175,9 +223,10 @@ def with_prices_at(
 
         return F.when(F.col("_micros") - latest("_micros") <= max_age_hours * HOUR_MICROS, latest("_price"))
 
+    places = HotKeys(asked, place)
     return (
-        slots.scattered()
-        .unionByName(slots.replicated(_quotes_by_slot(usable, set(delays.values()), slot)), allowMissingColumns=True)
+        places.scattered()
+        .unionByName(places.replicated(quotes), allowMissingColumns=True)
         .withColumns({name: price_after(delay) for name, delay in delays.items()})
         .where(is_event)
         .select(*events.columns, *delays)
