@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 # Kinds of HTML elements.
@@ -23,17 +24,29 @@ INVISIBLE = frozenset("template svg canvas select button object audio video".spl
 
 # Words in a class, id or role that mark page furniture, and that mark an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion feedback foot footer "
-    "gdpr header login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup "
-    "promo promotion recommended related replies reply respond responses search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe subscription tags toolbar topbar trending widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
+    "disqus feedback foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
+    "overlay pager pagination popup promo promotion recommended related replies reply respond responses search share "
+    "sharing side sidebar signup social sponsor sponsored subscribe subscription tags toolbar topbar trending "
+    "widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Class names that say what an element has or is filed under, and not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_][\w-]*+")
+
+# Headings that open a box of furniture.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\W]*+(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|advertisement|sponsored)[\d\W]*+",
+    re.I,
+)
+
 # The core of a page is the smallest element of several blocks that has this share of the words outside
-# links and furniture, or the smaller share and a headline. Within an article, it is that whole article.
-# A page has no core if only the whole of it would do.
+# links and furniture, or the smaller share and a headline. The largest <article> or <main> with a headline
+# needs no share. Within an article, the core is that whole article. A page has no core if only the whole
+# of it would do.
 _WHOLE_PAGE = ("", "html", "body")
 _CORE_SHARE, _CORE_SHARE_WITH_HEADLINE = 0.6, 0.2
 
@@ -45,6 +58,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.I) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -80,9 +94,11 @@ class _Element:
     is_hidden: bool = False
     is_furniture: bool = False
     is_article: bool = False
+    is_main: bool = False
     is_core: bool = False
     holds_main: bool = False
     holds_headline: bool = False
+    first_block: int = 0
     words: int = 0
     blocks: int = 0
 
@@ -105,6 +121,7 @@ class _Reader:
     def read(self, html: str) -> None:
         self._current, self._open = self.elements[0], Counter()
         self._runs, self._link_words = [], 0
+        self._story_has_begun = False
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -144,9 +161,20 @@ class _Reader:
                 self._close(self._current.block_tag)
         if tag not in VOID and not (tag in INVISIBLE and attributes.endswith("/")):
             self._current = _new_element(tag, attributes, self._current)
+            self._current.first_block = len(self.blocks)
             self.elements.append(self._current)
+            self._follow_story(tag)
             self._open[tag] += 1
 
+    def _follow_story(self, tag: str) -> None:
+        """An article within another, after a paragraph of that one, is a comment on it."""
+        if not self._open["article"]:
+            self._story_has_begun = False
+        elif tag == "article":
+            self._current.is_furniture |= self._story_has_begun
+        elif tag == "p" and self._open["article"] == 1 and not self._open["header"]:
+            self._story_has_begun = True
+
     def _close(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
@@ -169,14 +197,19 @@ def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
         is_hidden=parent.is_hidden or tag in INVISIBLE,
         is_furniture=tag in FURNITURE,
         is_article=tag == "article",
-        holds_main=tag == "main",
+        is_main=tag == "main",
     )
     if attributes:
-        values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        element.is_hidden |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        element.is_hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        element.is_main |= values.get("role") == "main"
+        if element.block_tag in HEADINGS:
+            # A heading's id spells its text, and a link to that id leads nowhere else.
+            values.pop("id", None)
+            element.is_link &= parent.is_link or not re.match("#.", values.get("href", ""))
         if tag in BLOCKS and tag not in _WHOLE_PAGE:
             names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
+            words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
             element.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)
             element.is_article |= not words.isdisjoint(ARTICLE_WORDS)
     return element
@@ -190,8 +223,7 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     _mark_regions(reader.elements, blocks)
     core_is_article = any(block.element.is_article and block.element.is_core for block in blocks)
     has_core = any(block.element.is_core for block in blocks)
-    titles = [block for block in blocks if block.element.block_tag == "h1"]
-    headline = max(titles, key=lambda block: (block.element.is_core, block.words), default=None)
+    headline = _headline(blocks)
     shapes = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
     described = []
     for block, previous, own, following in zip(blocks, shapes, shapes[1:], shapes[2:]):
@@ -202,33 +234,72 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     return described
 
 
+def _headline(blocks: list[_Block]) -> _Block | None:
+    """The longest <h1> of the core, or else a heading that opens the core, or else the longest <h1> of the page."""
+    core = [block for block in blocks if block.element.is_core]
+    for among, tags in ((core, {"h1"}), (core[:1], HEADINGS), (blocks, {"h1"})):
+        if titles := [block for block in among if block.element.block_tag in tags]:
+            return max(titles, key=attrgetter("words"))
+    return None
+
+
 def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
     """Hand the marks of furniture, article and core down to all descendants. Parents precede their children."""
     page, *inner = elements
     _sum_up(elements, blocks)
+    for number, block in enumerate(blocks):
+        box = block.element.parent
+        if block.element.tag in HEADINGS and box.first_block == number and box.tag not in _WHOLE_PAGE:
+            box.is_furniture |= bool(_FURNITURE_HEADING.fullmatch(block.text))
     for element in inner:
-        # A wrapper of the whole story may well be a form, or be called "has-sidebar".
-        is_large = element.tag == "article" or (element.blocks > 2 and 4 * element.words > page.words)
-        holds_story = element.holds_main or (element.holds_headline and is_large)
-        is_wrapper = holds_story and element.tag not in ("nav", "header", "footer", "aside")
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+        is_inside = element.parent.is_furniture and not _heads_a_section(element)
+        element.is_furniture = is_inside or (element.is_furniture and not _wraps_the_story(element, page))
         element.is_article = element.parent.is_article or (element.is_article and not element.is_furniture)
 
     _sum_up(elements, [block for block in blocks if not block.element.is_furniture])
+    for core in _cores(page, inner):
+        core.is_core = True
+    for element in inner:
+        element.is_core |= element.parent.is_core
+
+
+def _heads_a_section(element: _Element) -> bool:
+    """Whether this is the heading in the header of a section of an article."""
+    if element.tag not in HEADINGS or element.parent.tag != "header":
+        return False
+    section = element.parent.parent
+    return section.tag == "section" and section.is_article and not section.is_furniture
+
+
+def _wraps_the_story(element: _Element, page: _Element) -> bool:
+    """A wrapper of the whole story may well be a form, or be called "sidebar-left"."""
+    if element.tag == "form" and element.blocks > 2 and element.words == page.words:
+        return True
+    is_large = element.tag == "article" or (element.blocks > 2 and 4 * element.words > page.words)
+    holds_story = element.holds_main or (element.holds_headline and is_large)
+    return holds_story and element.tag not in ("nav", "header", "footer", "aside")
+
+
+def _cores(page: _Element, inner: list[_Element]) -> list[_Element]:
+    """The core, if any. Where that is only a headline and its lead, the larger article after them comes too."""
     groups = [element for element in inner if element.blocks > 1 or (element.blocks and element.is_article)]
-    headed = [each for each in groups if each.holds_headline and each.words >= _CORE_SHARE_WITH_HEADLINE * page.words]
+    headed, by_words = [each for each in groups if each.holds_headline], attrgetter("words")
+    declared = [each for each in headed if each.blocks > 1 and (each.is_main or each.tag == "article")]
+    story = max(declared, key=by_words, default=None)
+    headed = [each for each in headed if each is story or each.words >= _CORE_SHARE_WITH_HEADLINE * page.words]
     *_, core = headed or [page, *(each for each in groups if each.words >= _CORE_SHARE * page.words)]
     while core.is_article and core.tag != "article" and core.parent.is_article:
         core = core.parent
-    core.is_core = core.tag not in _WHOLE_PAGE
-    for element in inner:
-        element.is_core |= element.parent.is_core
+    if core.tag in _WHOLE_PAGE:
+        return []
+    bodies = [each for each in groups if each.tag == "article" and each.first_block > core.first_block]
+    return [core] if story or core.is_article else [core, max([core, *bodies], key=by_words)]
 
 
 def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
     """Tell each element what it holds of the unlinked text of ``blocks``."""
     for element in elements:
-        element.words, element.blocks, element.holds_headline = 0, 0, False
+        element.words, element.blocks, element.holds_headline, element.holds_main = 0, 0, False, element.is_main
     for block in blocks:
         if block.words > block.link_words:
             block.element.words += block.words - block.link_words

@@ -18,6 +18,7 @@ COMMENT = "I was there and " + "it was not like that at all " * 3
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World news", "Sport")) + "</ul>"
 STORY = f"<h1>Harbour opens</h1><p>{FIRST}<h2>At noon</h2><p>{SECOND}</p><p>Yes.</p>"
 STORY_TEXT = f"Harbour opens\n{FIRST}\nAt noon\n{SECOND}\nYes."
+UNDER_H2 = STORY.replace("h1>", "h2>")
 
 LAYOUTS = [
     f"<header><h1>Gazette</h1><nav>{LINKS}</nav></header><main><article>{STORY}<aside>{COMMENT}</aside></article>"
@@ -30,6 +31,17 @@ LAYOUTS = [
     f"<div class=a4><h3>Comments</h3><div><a href=/>Kim</a><p>{COMMENT}</p></div></div><div>All rights reserved</div>",
     f"<article>{STORY.replace('<p>Yes', f'<div class=ad>{LINKS}</div><p>Yes')}</article><div><p>{COMMENT * 5}</div>",
     STORY,
+    f"<header><h1>Gazette</h1></header><main><article class='post tag-social'>{UNDER_H2}</article></main>",
+    f"<nav>{LINKS}</nav><div class='layout has-sidebar'><div>{UNDER_H2}</div><div class=sidebar>{COMMENT}</div></div>",
+    f"<div class=sidebar-left><div role=main>{UNDER_H2}</div><div role=complementary>{COMMENT}</div></div>",
+    f"<form><nav>{LINKS}</nav><article>{UNDER_H2}</article></form>",
+    f"<article>{STORY}</article><div><p>{COMMENT * 12}<p>{COMMENT * 12}</div>",
+    f"<main>{STORY}</main><div><p>{COMMENT * 12}<p>{COMMENT * 12}</div>",
+    f"<article>{STORY.replace('<h2>At noon</h2>', '<section><header><h2>At noon</h2><p>Updated</header>')}</article>",
+    f"<article>{STORY.replace('<h2>At noon', '<h2 id=market-share><a href=#market-share>At noon</a>')}</article>",
+    f"<article>{STORY}<section><article><p>{COMMENT}</article><article><p>{COMMENT}</article></section></article>",
+    f"<article>{STORY}<div><h3>2 Comments</h3><p>{COMMENT}<p>{COMMENT}</div></article>",
+    f"<article>{STORY}<ol class=commentlist><li>{COMMENT}</ol><p style='VISIBILITY: hidden'>{COMMENT}</article>",
 ]
 
 
@@ -68,6 +80,14 @@ def test_layouts_that_the_tree_has_not_seen(spark, extractor):
     assert evaluate(spark, extractor.extract("value"), LAYOUTS) == [STORY_TEXT] * len(LAYOUTS)
 
 
+def test_a_lead_before_the_article_and_an_article_made_of_articles_stay_whole(spark, extractor):
+    pages = [
+        f"<nav>{LINKS}</nav><div><h1>Harbour opens</h1><p>{SECOND}</div><article><p>{FIRST}<p>{SECOND}</article>",
+        f"<article><h1>Harbour opens</h1><article><p>{SECOND}</article><article><p>{FIRST}<p>{SECOND}</article>",
+    ]
+    assert evaluate(spark, extractor.extract("value"), pages) == [f"Harbour opens\n{SECOND}\n{FIRST}\n{SECOND}"] * 2
+
+
 def test_held_out_example_pages(spark, extractor):
     pairs = rows_of(example_pages(spark, 150, seed=1).select("text", extractor.extract("html")))
     lines = [(set(wanted.split("\n")), set(found.split("\n"))) for wanted, found in pairs]
