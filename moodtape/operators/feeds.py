@@ -184,10 +184,8 @@ def poll_verdicts(polls: DataFrame) -> DataFrame:
     """Each poll once, with its ``verdict``, its number of ``deliveries`` and its usable ``entries``.
 
     An unreadable payload that is large enough to outgrow a variant is ``oversized`` rather than ``malformed``.
+    Polls are judged as they are read, and only a bad one keeps its payload, so the good ones are never shuffled.
     """
-    fields = [F.first(name).alias(name) for name in polls.columns if name != "poll_id"]
-    distinct = polls.groupBy("poll_id").agg(*fields, F.count("*").alias("deliveries"))
-
     amount = json_string(F.try_variant_get("document", PRICE_PATH, "variant"))
     size = F.when(F.col("feed") == "price", (amount != "").cast("int"))
     for feed, path in LIST_PATHS.items():
@@ -203,11 +201,19 @@ def poll_verdicts(polls: DataFrame) -> DataFrame:
                  when size = 0 then 'empty'
                  else 'ok' end"""
     )
-    return (
-        with_computed(distinct, document=_document(polls))
+    judged = (
+        with_computed(polls, document=_document(polls))
         .withColumn("size", size)
-        .select(*distinct.columns, verdict.alias("verdict"), F.coalesce("size", F.lit(0)).alias("entries"))
+        .select(*polls.columns, verdict.alias("verdict"), F.coalesce("size", F.lit(0)).alias("entries"))
+        .withColumn("payload", F.when(is_bad_poll(), F.col("payload")))
     )
+    fields = [F.first(name).alias(name) for name in judged.columns if name != "poll_id"]
+    return judged.groupBy("poll_id").agg(*fields, F.count("*").alias("deliveries"))
+
+
+def is_bad_poll() -> Column:
+    """Whether a row of ``poll_verdicts`` belongs in quarantine."""
+    return ~F.col("verdict").isin("ok", "empty")
 
 
 def verdict_counts(verdicts: DataFrame) -> DataFrame:

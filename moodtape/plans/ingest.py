@@ -4,7 +4,6 @@ Each loaded row carries the id of its poll, so a rerun recognises what is there
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodtape.operators import feeds
 from moodtape.operators.interest import linked_history
@@ -61,10 +60,8 @@ def search_interest_history(spark: SparkSession, data_dir: str, work_dir: str |
 def feed_payload_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count landed responses by feed, asset and verdict, and set the bad ones aside in ``quarantined_polls``."""
     store = Warehouse(spark, data_dir, work_dir)
-    is_bad = ~F.col("verdict").isin("ok", "empty")
-    verdicts = feeds.poll_verdicts(store.read(tables.FEED_POLLS))
-    verdicts = materialize(verdicts.withColumn("payload", F.when(is_bad, F.col("payload"))), "verdicts")
-    store.replace(tables.QUARANTINED_POLLS, verdicts.where(is_bad))
+    verdicts = materialize(feeds.poll_verdicts(store.read(tables.FEED_POLLS)), "verdicts")
+    store.replace(tables.QUARANTINED_POLLS, verdicts.where(feeds.is_bad_poll()))
     return feeds.verdict_counts(verdicts)
 
 
