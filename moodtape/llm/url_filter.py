@@ -152,20 +152,22 @@ def _posteriors(hosts: DataFrame, store: Store) -> DataFrame:
     """The hosts with the mean ``bad_rate`` of their beta posterior, and its two parameters' sum as ``evidence``."""
     sums = [F.sum(name).alias(name) for name in ("labelled", "bad")]
     domains = store(hosts.groupBy("suffix", "domain").agg(*sums), "domains")
+    (overall,) = domains.agg(F.zeroifnull(F.try_divide(F.sum("bad"), F.sum("labelled")))).first()
     suffixes = domains.groupBy(F.lit("").alias("web"), "suffix").agg(*sums)
-    above = suffixes.groupBy("web").agg(F.zeroifnull(F.try_divide(F.sum("bad"), F.sum("labelled"))).alias("bad_rate"))
-    for level, parent in ((suffixes, "web"), (domains, "suffix"), (hosts, "domain")):
+    above = _shrunk(suffixes.withColumn("prior", F.lit(overall)), prior_strength(suffixes, "web"))
+    for level, parent in ((domains, "suffix"), (hosts, "domain")):
         strength = prior_strength(level, parent)
         log.info("the prior from the %s weighs as much as %.1f pages", parent, strength)
         priors = store(above.select(parent, F.col("bad_rate").alias("prior")), "priors")
-        above = (
-            lookup_join(level, priors, [parent])
-            .withColumn("evidence", F.col("labelled") + strength)
-            .withColumn("bad_rate", (F.col("bad") + strength * F.col("prior")) / F.col("evidence"))
-        )
+        above = _shrunk(lookup_join(level, priors, [parent]), strength)
     return above
 
 
+def _shrunk(counts: DataFrame, strength: float) -> DataFrame:
+    evidence = F.col("labelled") + strength
+    return counts.withColumns({"evidence": evidence, "bad_rate": (F.col("bad") + strength * F.col("prior")) / evidence})
+
+
 def prior_strength(children: DataFrame, parent: str) -> float:
     """The method-of-moments estimate of alpha + beta, from the ``labelled`` and ``bad`` counts of siblings.
 
