@@ -59,10 +59,13 @@ def nearest_neighbours(
         shards = max(shard_count(n_vectors, search.width, shard_size), MIN_SHARDS)
         vectors = vectors.withColumn("shard", shard_of(shards, "key"))
 
+        def nearest(found: DataFrame) -> DataFrame:
+            return top_per_group(found, _QUERY, [F.desc("score"), "vec_id"], k)
+
         def over_all_shards(asked: DataFrame, blocks: int, work, ddl: str) -> DataFrame:
             asked = asked.withColumn("shard", shard_of(blocks, "key"))
-            found = meet_shards(asked, vectors, product(range(blocks), range(shards)), work, ddl, store)
-            return store(top_per_group(found, _QUERY, [F.desc("score"), "vec_id"], k), "nearest")
+            found = meet_shards(asked, vectors, product(range(blocks), range(shards)), work, ddl, store, nearest)
+            return store(nearest(found), "nearest")
 
         audited = queries.orderBy("key").limit(audit_queries)
         truth = over_all_shards(audited, 1, search.exact, f"{_FOUND}, budget bigint")

@@ -59,10 +59,11 @@ def meet_shards(
     work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     ddl: str,
     store: Store,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Run ``work`` in one task for each pair of a ``shard`` of ``left`` and one of ``right``, unless one is empty.
 
-    Meetings take place in waves. What a wave has found is stored before the next one starts.
+    Meetings take place in waves. What ``condense`` leaves of a wave's findings is stored before the next one starts.
     """
 
     def split_sides(rows: pa.Table) -> Iterable[Columns]:
@@ -75,5 +76,5 @@ def meet_shards(
         seats = [(meeting, side, shard) for meeting, pair in enumerate(wave) for side, shard in enumerate(pair)]
         seats = spark.createDataFrame(pa.table(list(np.array(seats, np.int32).T), ["meeting", "side", "shard"]))
         seated = both.join(F.broadcast(seats), ["side", "shard"])
-        found.append(store(map_shards(seated, F.col("meeting"), len(wave), split_sides, ddl), "meetings"))
+        found.append(store(condense(map_shards(seated, F.col("meeting"), len(wave), split_sides, ddl)), "meetings"))
     return reduce(DataFrame.union, found)
