@@ -79,7 +79,8 @@ class PieceTokenizer:
     def encode(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The library puts a word's first space back, unless that is all there is to it."""
         space = [self._library.piece_to_id(_SPACE_MARK)]
-        return end_to_end(ids or space for ids in self._library.encode([word[1:] for word in pre_tokens], num_threads=1))
+        encoded = self._library.encode([word[1:] for word in pre_tokens], num_threads=1)
+        return end_to_end(ids or space for ids in encoded)
 
 
 def _split_each(texts: pa.Array, words_of: Callable[[str], list[str]]) -> tuple[pa.DictionaryArray, np.ndarray]:
