@@ -40,6 +40,16 @@ class Windows(NamedTuple):
         rows = np.column_stack([pc.utf8_length(lowered).to_numpy() + 1, np.full(len(texts), order - 1)])
         return cls(points, np.repeat(numbers.ravel(), rows.ravel())[: len(points)], len(texts))
 
+    def only(self, chosen: np.ndarray) -> Self:
+        """The rows of the texts that ``chosen`` marks, with those texts numbered anew."""
+        rows = np.append(chosen, False)[self.text]
+        return type(self)(self.points[rows], (np.cumsum(chosen) - 1)[self.text[rows]], int(chosen.sum()))
+
+    def distinct_rows(self) -> np.ndarray:
+        """The number of rows of each text, where equal rows share one count among them, whichever texts have them."""
+        _, row, copies = np.unique(_hash(self.points), return_inverse=True, return_counts=True)
+        return np.bincount(self.text, 1 / copies[row], self.n_texts + 1)[:-1]
+
 
 class CharacterModel(NamedTuple):
     """P(character | context) = discounted(n-gram) + backoff(context) * P(character | shorter context).

@@ -1,8 +1,9 @@
 """Language identification: the language whose character model needs the fewest bits per character for a text.
 
-Even the best model may fit badly. So each language has a limit, calibrated on texts that were held back
-from its model: as they are, they show what its own texts cost, and read backwards, what foreign text in
-the same letters costs.
+Even the best model may fit badly. So each language has a limit, a little above what its own texts cost when
+they are held back from its model. Texts quote other languages, so they are learned and judged by the passage:
+a model that learned the quotations would take their languages for its own, and no single model fits a text
+that mixes two.
 """
 
 from functools import partial
@@ -28,12 +29,32 @@ UNDETERMINED = "und"
 # All models together may take this many bytes, since every task gets them.
 MAX_MODEL_BYTES = 512 << 20
 
-# One in this many training texts is held back for calibration.
+# One in this many training passages is held back for calibration, until all have had their turn.
 _HELD_BACK_EVERY = 5
 
 # Cross-entropies are taken to scatter by at least this many bits, however few texts show it.
 _LEAST_SPREAD = 0.25
 
+# Texts are cut evenly into passages of at most this many characters, about a sentence.
+_PASSAGE_LENGTH = 100
+
+# A run of this many characters that comes twice is taken for a copy.
+_COPY_LENGTH = 32
+
+# This share of the passages, those with the rarest letters, is learned only if a model of the others accepts it.
+_SUSPECT_SHARE = 0.1
+
+# Leaving stray passages out makes the remaining ones stand out. So the search is made up to this many times,
+# until it changes its mind about no more than this share of the passages.
+_MAX_SIFTS = 8
+_SETTLED_SHARE = 0.001
+
+# Keys and addresses have letters, but no language.
+_CODE = r"[!-~]*([0-9]|\w@\w|://)[!-~]*"
+
+# What stands between two words, unless it is a single space.
+_WORD_GAP = r"[^\pL\pM]{2,}|[^\pL\pM ]"
+
 _MODELS = (
     "lang string, order int, limit double, slope double, "
     "grams array<bigint>, discounted array<float>, contexts array<bigint>, backoff array<float>"
@@ -61,8 +82,10 @@ class LanguageIdentifier(NamedTuple):
         Other columns are ignored, and without such rows no language is learned.
 
         Whole texts, none longer than ``bytes_per_language``, are drawn by hash until a language has that many.
-        This bounds the task that fits it and the size of its model. The limit lies midway between own and
-        foreign text, or higher if that would reject more than ``false_rejection_rate`` of the held-back texts.
+        This bounds the task that fits it and the size of its model. Passages that cost far more than is usual
+        under their label are strays, and aren't learned. The limit lies a margin above the cost that
+        ``false_rejection_rate`` of the other passages exceed when they are held back. A second script that has
+        less than a tenth of a language's text counts as stray too, so give it a label of its own.
         """
         labelled = docs.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
         labelled = labelled.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
@@ -83,9 +106,10 @@ class LanguageIdentifier(NamedTuple):
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of ``lang``, ``score`` from 0 to 1, ``cross_entropy`` and ``rejected``, from the whole text.
 
-        The score is the chance that the language is the best of those learned, times the calibrated chance
-        that the text isn't foreign to it. Ties go to the first language by code point. A text that is null
-        or has no letter is ``und``, scores 0 and is rejected. If no language was learned, all texts are
+        The score is the chance that the language is the best of those learned, times the share of the text
+        that is expected to be in any of them. A text is rejected if that share is below half. Punctuation,
+        numbers, keys and addresses only separate words. Ties go to the first language by code point. A text that
+        is null or has no letter is ``und``, scores 0 and is rejected. If no language was learned, all texts are
         ``und``, but those with a letter aren't rejected. Nothing but the text, however long, plays a part, so
         repeated texts agree.
         """
@@ -95,18 +119,67 @@ class LanguageIdentifier(NamedTuple):
         return map_text(text, partial(_predict, broadcast=models), _PREDICTION)
 
 
+def _passages(texts: pa.Array, order: int) -> tuple[Windows, np.ndarray]:
+    """The windows of all words of ``texts``, numbered by passage, and the text that each passage is from."""
+    words = pc.replace_substring_regex(texts.fill_null(""), _CODE, " ")
+    words = pc.utf8_trim(pc.replace_substring_regex(words, _WORD_GAP, " "), " ")
+    points, lengths = Windows.of(words, order).points, pc.utf8_length(words).to_numpy() + 1
+    counts = -(-lengths // _PASSAGE_LENGTH)
+    text, ends = np.repeat(np.arange(len(texts)), counts), np.cumsum(counts)
+    numbers = np.arange(len(text), dtype=np.int32)
+    rows = (lengths[text] + ends[text] - 1 - numbers) // counts[text]
+    passage = np.repeat(np.insert(numbers, ends, len(text)), np.insert(rows, ends, order - 1))
+    return Windows(points, passage[: len(points)], len(text)), text
+
+
+def _costs(entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Cross-entropies less about one standard error, so that a short text gets the benefit of the doubt."""
+    return entropies / (1 + 1 / np.sqrt(lengths))
+
+
+def _held_back_costs(passages: Windows, is_learned: np.ndarray, n_folds: int) -> np.ndarray:
+    """What each passage costs a model of the learned ones outside its fold, or of all if none lies outside."""
+    costs, folds = [], np.arange(passages.n_texts) * n_folds // passages.n_texts
+    for fold in np.unique(folds):
+        others = is_learned & (folds != fold)
+        trial = CharacterModel.fit(passages.only(others if others.any() else is_learned))
+        costs.append(_costs(*cross_entropies([trial], passages.only(folds == fold)))[0])
+    return np.concatenate(costs)
+
+
+def _usual_costs(costs: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
+    """The median, a standard deviation that outliers don't move, and the fence beyond which a cost is one."""
+    median = partial(np.quantile, q=0.5, weights=weights, method="inverted_cdf")
+    usual = median(costs)
+    spread = 1.4826 * median(abs(costs - usual))
+    return usual, spread, usual + max(3 * spread, 2 * _LEAST_SPREAD)
+
+
+def _own_passages(passages: Windows, weights: np.ndarray) -> np.ndarray:
+    """Which passages aren't strays. Letters give away a language that is quoted so often that n-grams learn it."""
+    letters = passages._replace(points=passages.points[:, -1:])
+    costs = _costs(*cross_entropies([CharacterModel.fit(letters)], letters))[0]
+    is_own = costs <= np.quantile(costs, 1 - _SUSPECT_SHARE, weights=weights, method="inverted_cdf")
+    for _ in range(_MAX_SIFTS):
+        costs = _held_back_costs(passages, is_own, n_folds=2)
+        *_, fence = _usual_costs(costs, weights)
+        was_own, is_own = is_own, costs <= fence
+        if np.mean(was_own != is_own) <= _SETTLED_SHARE:
+            break
+    return is_own
+
+
 def _calibrated_model(texts: pa.Array, order: int, false_rejection_rate: float) -> tuple:
-    """The limit, the slope of the log odds around it, and the arrays of the model of all ``texts``."""
-    is_held_back = np.arange(len(texts)) % _HELD_BACK_EVERY == 1
-    trial = [CharacterModel.fit(Windows.of(texts.filter(~is_held_back), order))]
-    held_back = texts.filter(is_held_back) if is_held_back.any() else texts
-    own, foreign = (
-        cross_entropies(trial, Windows.of(some, order))[0][0] for some in (held_back, pc.utf8_reverse(held_back))
-    )
-    gap = max(np.median(foreign) - np.median(own), 2 * _LEAST_SPREAD)
-    limit = max(np.median(own) + gap / 2, np.quantile(own, 1 - false_rejection_rate, method="higher"))
-    slope = gap / max((own.var() + foreign.var()) / 2, _LEAST_SPREAD**2)
-    return limit, slope, *CharacterModel.fit(Windows.of(texts, order))
+    """The limit, the slope of the log odds around it, and the arrays of the model of ``texts`` without strays."""
+    passages, _ = _passages(texts, order)
+    # Copies cost next to nothing. If each counted fully, many of them would make all other text look stray.
+    weights = _passages(texts, _COPY_LENGTH)[0].distinct_rows()
+    is_own = _own_passages(passages, weights)
+    own = _held_back_costs(passages, is_own, _HELD_BACK_EVERY)[is_own]
+    usual, spread, fence = _usual_costs(own, weights[is_own])
+    limit = max(fence, np.quantile(own, 1 - false_rejection_rate, method="higher") + _LEAST_SPREAD)
+    slope = 2 * (limit - usual) / max(spread, _LEAST_SPREAD) ** 2
+    return limit, slope, *CharacterModel.fit(passages.only(is_own))
 
 
 def _predict(texts: pa.Array, broadcast: Broadcast) -> pa.Array:
@@ -118,11 +191,16 @@ def _predict(texts: pa.Array, broadcast: Broadcast) -> pa.Array:
 
     arrays = zip(*(table[name] for name in CharacterModel._fields))
     models = [CharacterModel(*(array.values.to_numpy() for array in row)) for row in arrays]
-    entropies, lengths = cross_entropies(models, Windows.of(texts, table["order"][0].as_py()))
-    best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-    headroom = table["limit"].to_numpy()[best] - lowest
-    is_best = 1 / np.exp2((lowest - entropies) * lengths).sum(axis=0)
-    is_known = (1 + np.tanh(table["slope"].to_numpy()[best] * headroom / 2)) / 2
+    passages, text = _passages(texts, table["order"][0].as_py())
+    entropies, lengths = cross_entropies(models, passages)
+    nearest, sizes = entropies.argmin(axis=0), np.bincount(text, lengths)
+    headroom = table["limit"].to_numpy()[nearest] - _costs(entropies.min(axis=0), lengths)
+    is_known = (1 + np.tanh(table["slope"].to_numpy()[nearest] * headroom / 2)) / 2
+    known_share = np.bincount(text, is_known * lengths) / sizes
+
+    bits = np.array([np.bincount(text, row * lengths) for row in entropies])
+    best, fewest = bits.argmin(axis=0), bits.min(axis=0)
+    is_best = 1 / np.exp2(fewest - bits).sum(axis=0)
     lang = table["lang"].combine_chunks().cast(pa.string()).take(best)
-    predicted = pa.StructArray.from_arrays([lang, is_best * is_known, lowest, headroom < 0], names)
+    predicted = pa.StructArray.from_arrays([lang, is_best * known_share, fewest / sizes, known_share < 0.5], names)
     return pc.if_else(has_letter, predicted, unknown)

@@ -59,6 +59,39 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, i
     assert lang == "ka" and others == [("und", 0.0, None, True)] * 3
 
 
+def test_a_text_is_rejected_only_if_most_of_it_is_in_no_learned_language(spark, identifier):
+    draw = Random(10)
+    mixes = [("ka", "lö", "мы"), ("ka", "qu", "ka"), ("qu", "ka", "qu")]
+    texts = [" ".join(prose(draw, 100, lang) for lang in mix) for mix in mixes]
+    assert [rejected for *_, rejected in evaluate(spark, identifier.predict("value"), texts)] == [False, False, True]
+
+
+def test_symbols_keys_and_addresses_do_not_make_a_text_foreign(spark, identifier):
+    words = prose(Random(13), 8)
+    # The key, the addresses and the litter of symbols are made up for the test.
+    codes = "key=3fa9c0de77b1 someone@mail.example https://site.example/page"
+    texts = [words, words.replace(" ", "!! $$$ "), f"{words} {codes}", codes]
+    plain, littered, with_codes, only_codes = evaluate(spark, identifier.predict("value"), texts)
+    assert plain == littered == with_codes and not plain[-1] and only_codes[-1]
+
+
+def test_a_language_that_the_training_texts_only_quote_is_rejected(spark):
+    draw = Random(11)
+    texts = [prose(draw, 200) + (f" {prose(draw, 100, 'qu')}" if number % 20 == 0 else "") for number in range(100)]
+    quoting = LanguageIdentifier.fit(documents(spark, [(0, text, "ka", "s") for text in texts]))
+    found = evaluate(spark, quoting.predict("value"), [prose(draw, 80, lang) for lang in ["ka", "qu"] * 20])
+    assert [rejected for *_, rejected in found] == [False, True] * 20
+
+
+def test_many_near_copies_do_not_make_the_rest_of_a_language_foreign(spark):
+    draw = Random(12)
+    original = prose(draw, 200)
+    texts = [f"{prose(draw, 3)} {original}" for _ in range(300)] + [prose(draw, 200) for _ in range(30)]
+    crowded = LanguageIdentifier.fit(documents(spark, [(0, text, "ka", "s") for text in texts]))
+    found = evaluate(spark, crowded.predict("value"), [prose(draw, 80, lang) for lang in ["ka", "qu"] * 20])
+    assert [rejected for *_, rejected in found] == [False, True] * 20
+
+
 def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark):
     rows = odd_documents()[:90]
     first, second, whole = (
@@ -95,3 +128,12 @@ def test_the_job_is_accurate_on_the_held_out_sample(spark, sample_dir):
     assert [row[:2] for row in found] == [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id in truth]
     assert all(0 <= score <= 1 for *_, score, _ in found)
     assert np.mean([truth[doc_id] == lang and not rejected for doc_id, held, lang, _, rejected in found if held]) > 0.98
+
+
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_a_language_left_out_of_the_labels_is_rejected_and_the_others_stay(spark, sample_dir, unlearned):
+    docs = jobs.read_table(spark, sample_dir, "documents").withColumn("is_foreign", F.col("lang") == unlearned)
+    docs = docs.withColumn("lang", F.when(~F.col("is_foreign"), F.col("lang")))
+    judged = docs.where(jobs.is_held_out(5)).withColumn("rejected", jobs.language_prediction(docs)["rejected"])
+    shares = dict(rows_of(judged.groupBy("is_foreign").agg(F.avg(F.col("rejected").cast("int")))))
+    assert shares[True] > 0.98 and shares[False] < 0.01
