@@ -1,12 +1,16 @@
 """Each corpus operator with its production settings, applied to a whole table of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
-``embeddings`` (vec_id, embedding) and ``labels`` (doc_id, quality, toxic), each as ``NAME.parquet``.
+``embeddings`` (vec_id, embedding), ``labels`` (doc_id, quality, toxic), ``benchmark`` (text) and
+``conversations`` (conv_id, turn, role, text), each as ``NAME.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.llm.bpe import BytePairCodec, encode_documents
+from moodtape.llm.conversations import repair_conversations, repaired_turns
+from moodtape.llm.edit_search import Costs
 from moodtape.llm.embedding_dedup import near_duplicate_vectors
 from moodtape.llm.extraction import MainTextExtractor
 from moodtape.llm.html_examples import example_pages
@@ -15,6 +19,7 @@ from moodtape.llm.lm_scoring import score_texts
 from moodtape.llm.mixing import Mix, plan_mix
 from moodtape.llm.neighbours import nearest_neighbours
 from moodtape.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from moodtape.llm.resampling import Draw, Features, importance_ranks, resample
 from moodtape.llm.simhash import near_duplicate_groups
 from moodtape.llm.token_counts import count_tokens
 from moodtape.llm.url_filter import Rule, judge_urls
@@ -47,6 +52,13 @@ QUERY_EVERY = 20
 NEIGHBOURS = 20
 DUPLICATE_COSINE = 0.9
 
+REPAIR_COSTS = Costs(rerole=1, delete=2, insert=5, truncated=5)
+
+TARGET_FEATURES = Features(shortest=1, longest=1, buckets=10_000)
+TARGET_DRAW = Draw(percent=10, min_words=20, seed=2024)
+
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{folder}/{name}.parquet"))
@@ -145,3 +157,40 @@ def document_token_counts(
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that are linked by a cosine of 0.9 or more, and keep the first of each group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), DUPLICATE_COSINE)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make every conversation alternate between user and assistant, by the cheapest edits."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations"), REPAIR_COSTS))
+
+
+def benchmark_likeness_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by how much its words resemble the benchmark's, and rank the tenth that is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_ranks(docs, target, TARGET_FEATURES, TARGET_DRAW)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble the benchmark's."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, TARGET_FEATURES, TARGET_DRAW)
+
+
+def document_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = WORD_TOKENIZER_FILE
+) -> DataFrame:
+    """Encode each document into byte-pair token ids."""
+    return encode_documents(read_table(spark, data_dir, "documents"), BytePairCodec.load(tokenizer, tokenizer_dir))
+
+
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = WORD_TOKENIZER_FILE
+) -> DataFrame:
+    """Encode and decode each document, and give checksums by which two tokenizer builds can be compared."""
+    codec = BytePairCodec.load(tokenizer, tokenizer_dir)
+    return encode_documents(read_table(spark, data_dir, "documents"), codec, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -24,7 +24,7 @@ _SPACE = len(_KIND_PROBES)
 
 # A vocabulary spells visible bytes as themselves, and the others as the characters from U+0100 on.
 _INVISIBLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-_BYTE_SPELLING = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+BYTE_SPELLING = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 class TwoStepTokenizer(Protocol):
@@ -113,7 +113,7 @@ class BytePairTokenizer:
         merge = self._library.model.tokenize
 
         def merged(pre_token: str) -> list[int]:
-            return [token.id for token in merge(pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+            return [token.id for token in merge(pre_token.encode().decode("latin-1").translate(BYTE_SPELLING))]
 
         return end_to_end(self._special_ids.get(pre_token) or merged(pre_token) for pre_token in pre_tokens)
 
