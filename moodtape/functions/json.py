@@ -42,6 +42,13 @@ def json_records(text: ColumnOrName, ddl: str, text_field: str) -> Column:
     return _sole_value(text, "[", ddl, f'[{{"{text_field}": "%s"}}]')
 
 
+def json_value(text: Column) -> Column:
+    """A text that is known to be well-formed, as a variant. One that is too large for that is an error."""
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _STRICT)
+    too_large = F.format_string("a JSON value of %d bytes is more than Spark can hold", F.octet_length(text))
+    return F.when(text.isNotNull(), F.coalesce(F.get(wrapped, 0), F.raise_error(too_large)))
+
+
 def json_string(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

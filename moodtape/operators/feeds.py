@@ -1,7 +1,8 @@
 """From landed feed responses to table rows.
 
 A poll that failed, or whose payload is broken, gives no rows and never stops a job. A poll that
-landed more than once counts once.
+landed more than once counts once. A payload that is well-formed is read however large or deeply nested it
+is; only a single entry of over 128 MB can't be, and raises.
 """
 
 from collections.abc import Mapping
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.html import html_to_text
-from moodtape.functions.json import MAX_DOCUMENT_BYTES, allow_repeated_keys, json_number, json_object, json_string
+from moodtape.functions.json import allow_repeated_keys, json_number, json_object, json_string, json_value
+from moodtape.functions.json_scan import may_be_object, scanned_object
 from moodtape.functions.times import (
     epoch_hour,
     format_plain_time,
@@ -27,7 +29,7 @@ from moodtape.settings import NEUTRAL
 
 # Where each feed's payload keeps its content.
 PRICE_PATH = "$.data.amount"
-LIST_PATHS = {"news": "$.articles", "social": "$.statuses", "trends": "$.points"}
+LIST_KEYS = {"news": "articles", "social": "statuses", "trends": "points"}
 
 # The fields that are read from an entry of each list. Further keys are ignored.
 ENTRY_SCHEMAS = {
@@ -44,17 +46,37 @@ ENTRY_SCHEMAS = {
     "trends": "struct<datetime: string, value: variant>",
 }
 
+PAYLOAD_SCHEMAS = {
+    "price": "data struct<amount: variant>",
+    **{feed: f"{key} array<{ENTRY_SCHEMAS[feed]}>" for feed, key in LIST_KEYS.items()},
+}
+
 FALLBACK_HOURS = 168
 
 
-def _document(polls: DataFrame) -> Column:
+def _with_documents(polls: DataFrame) -> DataFrame:
+    """Add each payload as a variant ``document``, which is null if the poll failed or it is malformed.
+
+    Only a payload that Spark's parser refuses goes on to the second reader. The elements of its list are then
+    not in the document, but in ``detached`` as JSON texts.
+    """
     allow_repeated_keys(polls.sparkSession)
-    return F.when(F.col("http_status") == 200, json_object("payload"))
+    succeeded = F.col("http_status") == 200
+    parsed = with_computed(polls, parsed=F.when(succeeded, json_object("payload")))
+    is_refused = succeeded & F.isnull("parsed") & may_be_object("payload")
+    sifted = with_computed(parsed, refused=F.when(is_refused, F.col("payload")))
+    return with_computed(sifted, scanned=scanned_object("refused", "feed", PAYLOAD_SCHEMAS)).select(
+        *polls.columns,
+        F.coalesce("parsed", json_value(F.col("scanned.outline"))).alias("document"),
+        F.coalesce("scanned.entries", F.array()).alias("detached"),
+    )
 
 
-def _entries(polls: DataFrame, feed: str) -> Column:
-    """The poll's list under its declared schema; null if the poll failed or has no such list."""
-    return F.try_variant_get(_document(polls), LIST_PATHS[feed], f"array<{ENTRY_SCHEMAS[feed]}>")
+def _entries(feed: str) -> Column:
+    """The document's list under its declared schema; null if there is no document or it has no such list."""
+    listed = F.try_variant_get("document", f"$.{LIST_KEYS[feed]}", f"array<{ENTRY_SCHEMAS[feed]}>")
+    detached = F.transform("detached", lambda entry: F.try_variant_get(json_value(entry), "$", ENTRY_SCHEMAS[feed]))
+    return F.concat(listed, detached)
 
 
 def distinct_polls(polls: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -71,15 +93,15 @@ def price_rows(polls: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """One tick per price poll with an amount, stamped with the time of the fetch."""
     amount = json_string(F.try_variant_get("document", PRICE_PATH, "variant"))
     return (
-        with_computed(_new_polls(polls, "price", loaded), document=_document(polls))
+        _with_documents(_new_polls(polls, "price", loaded))
         .select("poll_id", "asset", amount.alias("price"), format_tick_time("fetched_at").alias("polled_at"))
         .where("price != ''")
     )
 
 
 def _entry_rows(polls: DataFrame, feed: str, loaded: DataFrame | None) -> DataFrame:
-    entry = F.posexplode(_entries(polls, feed)).alias("seq", "entry")
-    return _new_polls(polls, feed, loaded).select("poll_id", "asset", "interval_end", entry)
+    entry = F.posexplode(_entries(feed)).alias("seq", "entry")
+    return _with_documents(_new_polls(polls, feed, loaded)).select("poll_id", "asset", "interval_end", entry)
 
 
 def news_rows(polls: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -134,38 +156,39 @@ def polled_interest(polls: DataFrame) -> DataFrame:
     """
     newest = (
         polls.where("feed = 'trends'")
-        .groupBy("asset")
+        .groupBy("asset", "feed")
         .agg(F.max(F.struct("fetched_at", "poll_id", "http_status", "payload")).alias("poll"))
-        .select("asset", "poll.*")
+        .select("asset", "feed", "poll.*")
     )
     last_hour = epoch_hour("fetched_at")
     neutral = F.transform(
         F.sequence(last_hour - (FALLBACK_HOURS - 1), last_hour),
         lambda hour: _point(from_epoch_hour(hour), F.lit(NEUTRAL), "fallback"),
     )
-    return _last_points(newest, F.coalesce(_listed_points(polls), neutral), ["asset"])
+    return _last_points(newest, F.coalesce(_listed_points(), neutral), ["asset"])
 
 
 def trends_points(polls: DataFrame) -> DataFrame:
     """The points of every good trends poll, with its ``poll_id`` and ``fetched_at``."""
-    return _last_points(_new_polls(polls, "trends", None), _listed_points(polls), ["asset", "poll_id", "fetched_at"])
+    return _last_points(_new_polls(polls, "trends", None), _listed_points(), ["asset", "poll_id", "fetched_at"])
 
 
 def _point(time: Column, interest: Column, origin: str) -> Column:
     return F.struct(to_utc_clock(time).alias("observed_at"), interest.alias("interest"), F.lit(origin).alias("origin"))
 
 
-def _listed_points(polls: DataFrame) -> Column:
+def _listed_points() -> Column:
     def read(entry: Column) -> Column:
         return _point(parse_plain_time(entry.datetime), json_number(entry.value), "feed")
 
-    return F.transform(_entries(polls, "trends"), read)
+    return F.transform(_entries("trends"), read)
 
 
 def _last_points(polls: DataFrame, points: Column, poll_key: list[str]) -> DataFrame:
     """Of each poll's points with a readable time, the last listed per time."""
     return (
-        polls.select(*poll_key, F.posexplode(points).alias("seq", "point"))
+        _with_documents(polls)
+        .select(*poll_key, F.posexplode(points).alias("seq", "point"))
         .select(*poll_key, "seq", "point.*")
         .where("observed_at is not null")
         .groupBy(*poll_key, "observed_at", "origin")
@@ -183,26 +206,25 @@ def refreshed_interest(stored: DataFrame, polled: DataFrame) -> DataFrame:
 def poll_verdicts(polls: DataFrame) -> DataFrame:
     """Each poll once, with its ``verdict``, its number of ``deliveries`` and its usable ``entries``.
 
-    An unreadable payload that is large enough to outgrow a variant is ``oversized`` rather than ``malformed``.
     Polls are judged as they are read, and only a bad one keeps its payload, so the good ones are never shuffled.
     """
     amount = json_string(F.try_variant_get("document", PRICE_PATH, "variant"))
     size = F.when(F.col("feed") == "price", (amount != "").cast("int"))
-    for feed, path in LIST_PATHS.items():
-        size = size.when(F.col("feed") == feed, F.array_size(F.try_variant_get("document", path, "array<boolean>")))
+    for feed, key in LIST_KEYS.items():
+        listed = F.array_size(F.try_variant_get("document", f"$.{key}", "array<boolean>"))
+        size = size.when(F.col("feed") == feed, listed + F.array_size("detached"))
 
     verdict = F.expr(
-        f"""case when http_status is null then 'no_response'
-                 when http_status = 429 then 'rate_limited'
-                 when http_status != 200 then 'http_error'
-                 when document is null and octet_length(payload) > {MAX_DOCUMENT_BYTES // 2} then 'oversized'
-                 when document is null then 'malformed'
-                 when size is null then 'no_content'
-                 when size = 0 then 'empty'
-                 else 'ok' end"""
+        """case when http_status is null then 'no_response'
+                when http_status = 429 then 'rate_limited'
+                when http_status != 200 then 'http_error'
+                when document is null then 'malformed'
+                when size is null then 'no_content'
+                when size = 0 then 'empty'
+                else 'ok' end"""
     )
     judged = (
-        with_computed(polls, document=_document(polls))
+        _with_documents(polls)
         .withColumn("size", size)
         .select(*polls.columns, verdict.alias("verdict"), F.coalesce("size", F.lit(0)).alias("entries"))
         .withColumn("payload", F.when(is_bad_poll(), F.col("payload")))

@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import moodtape
 from moodtape.sources.files import Folder, escape_glob
 
 T = TypeVar("T")
@@ -45,12 +46,20 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a SQL setting of the session for the actions within the block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def send_code_with_tasks() -> None:
+    """Have the few functions that run in tasks travel with them, so that executors needn't have this package."""
+    cloudpickle.register_pickle_by_value(moodtape)
 
 
 def scratch_dir(spark: SparkSession, purpose: str, unique_name: str | None = None) -> str:
