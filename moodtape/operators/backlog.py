@@ -6,31 +6,45 @@ from pyspark.sql import functions as F
 from moodtape.functions.replies import scoring_prompt
 from moodtape.functions.scores import is_failed_scoring
 from moodtape.operators.ranking import in_batches
-from moodtape.operators.skew import lookup_join
+from moodtape.operators.skew import lookup_join, narrowed_to
 from moodtape.operators.texts import is_scorable
 from moodtape.operators.tuning import sized
 
 BATCH_SIZE = 30
 
 
-def unscored_urls(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """Each scraped URL that has no good score yet, once, and whether it has ``failed_before``."""
-    scraped = texts.where(is_scorable()).selectExpr("url as article_url", "true as scraped")
+def scraped_urls(texts: DataFrame) -> DataFrame:
+    """The ``article_url`` of every text that can be scored."""
+    return texts.where(is_scorable()).selectExpr("url as article_url")
+
+
+def unscored_urls(scraped: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """Each of the ``scraped`` URLs that has no good score yet, once, and whether it has ``failed_before``."""
     scorings = sentiments.select("article_url", is_failed_scoring().alias("failed"))
-    urls = (
-        scraped.unionByName(scorings, allowMissingColumns=True)
+    return (
+        scraped.selectExpr("article_url", "true as scraped")
+        .unionByName(scorings, allowMissingColumns=True)
         .groupBy("article_url")
         .agg(F.bool_or("scraped").alias("scraped"), F.bool_and("failed").alias("always_failed"))
         .where("scraped and always_failed is not false")
         .selectExpr("article_url", "always_failed is true as failed_before")
     )
-    return sized(urls, "backlog")
 
 
-def unscored_texts(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """Every text of the ``unscored_urls``, repeats included. While those are few, no text is shuffled."""
+def still_unscored(waiting: DataFrame, new_texts: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """``unscored_urls`` from those that were ``waiting`` at some time and the texts that have come since.
+
+    No other URL can be due while good scores stay, so the sentiments are searched for these alone.
+    """
+    candidates = sized(waiting.select("article_url").union(scraped_urls(new_texts)).distinct(), "candidates")
+    return unscored_urls(candidates, narrowed_to(sentiments, candidates))
+
+
+def texts_of(urls: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every text of the backlog's ``urls``, repeats included. While those are few, no text is shuffled."""
+    urls = sized(urls, "backlog")
     articles = texts.where(is_scorable()).selectExpr("url as article_url", "text as article_text")
-    return lookup_join(articles, unscored_urls(texts, sentiments), ["article_url"], "inner")
+    return lookup_join(narrowed_to(articles, urls.select("article_url")), urls, ["article_url"], "inner")
 
 
 def one_text_per_article(articles: DataFrame) -> DataFrame:

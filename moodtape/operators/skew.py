@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.operators.tuning import fits_broadcast, shuffle_partitions
+from moodtape.operators.key_filter import KeyFilter
+from moodtape.operators.tuning import fits_broadcast, shuffle_partitions, sized
 from moodtape.session import materialize
 
 SALT = "_salt"
@@ -15,9 +16,6 @@ SALT = "_salt"
 # ordinary keys share a bucket with a hot one and are copied along with it.
 BUCKETS_PER_PARTITION = 16
 
-# A bitmap of keys has at most this many rows of 64 bits.
-BITMAP_WORDS = 1 << 20
-
 
 class HotKeys:
     """The crowded keys of ``rows``, measured when first needed and then split by salting.
@@ -92,28 +90,30 @@ def thinned_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
-def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of the ``keys``, and a few others if those are too many to broadcast. No row is shuffled.
+def probably_among(rows: DataFrame, keys: DataFrame | KeyFilter) -> DataFrame:
+    """The rows with one of the distinct ``keys``, and at most two in a hundred of the others.
+
+    No row is shuffled, unless the keys are too many for any filter.
+    """
+    wanted = keys if isinstance(keys, KeyFilter) else KeyFilter(keys)
+    if wanted.is_selective:
+        return wanted.thin(rows)
+    return lookup_join(rows, wanted.keys, wanted.keys.columns, "left_semi")
+
+
+def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """A long ``history`` without most rows that have none of the distinct ``keys``; a later join must do the rest.
 
-    Many keys are hashed into a bitmap of fixed size, which lets one in seven others pass at ten million keys.
+    A short one is left as it is, which spares the jobs that measure the keys.
     """
-    if fits_broadcast(keys):
-        return thinned_to(rows, keys, keys.columns)
-    position = F.pmod(F.xxhash64(*keys.columns), 64 * BITMAP_WORDS)
-    word = F.shiftright(position, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return history if fits_broadcast(history) else KeyFilter(sized(keys, "keys")).thin(history)
 
 
 def without_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """The ``rows``, which are distinct in ``key``, whose key doesn't occur in ``seen``.
 
     ``seen`` is made distinct before it is shuffled, so its copies of a key are no burden. If it is a
-    long history and ``rows`` are few, as in a micro-batch, it is only scanned for their keys.
+    long history, it is first narrowed to the keys of the ``rows``.
     """
-    seen = seen.select(key).where(F.isnotnull(key))
-    if not fits_broadcast(seen):
-        seen = thinned_to(seen, rows, [key])
+    seen = narrowed_to(seen.select(key).where(F.isnotnull(key)), rows.select(key))
     return rows.join(seen.distinct(), key, "left_anti")

@@ -1,21 +1,47 @@
 """Finding the rows about a few keys in a long history of bulky rows, such as pages or replies."""
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
 
-from moodtape.operators.skew import lookup_join, probably_among
-from moodtape.operators.tuning import fits_broadcast
-from moodtape.sources.days import Days
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moodtape.operators.key_filter import KeyFilter
+from moodtape.operators.skew import probably_among
+from moodtape.operators.tuning import fits_broadcast, sized
+from moodtape.session import concurrently
+from moodtape.sources import tables
+from moodtape.sources.days import Days, date_of
 from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
 
+# The histories that other systems land. The sentiment table is rewritten by its first purge anyway.
+LANDED_HISTORIES = (tables.URL_TEXT, tables.PAGE_CAPTURES, tables.MODEL_REPLIES)
+
 
 def history_about(store: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """All rows of a dated table that have one of the distinct ``keys``, and few others, without shuffling any.
+    """All rows of a dated table that have one of the distinct ``keys``, and few others.
 
     The key and time columns alone show on which dates, however old, such rows lie. Only those are read in full.
     """
     rows = store.read(table)
     if fits_broadcast(rows):
         return rows
-    mentions = lookup_join(rows.select(*keys.columns, table.dated_by), keys, keys.columns, "left_semi")
-    return probably_among(store.read(table, Days.of(mentions, table.dated_by)), keys)
+    wanted = KeyFilter(sized(keys, "keys"))
+    dated = wanted.thin(rows).select(*keys.columns, date_of(rows, table.dated_by).cast("string").alias("_day"))
+    days = Days.of(dated.distinct().join(wanted.keys, keys.columns, "left_semi"), "_day")
+    return probably_among(store.read(table, days), wanted)
+
+
+def history_index_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rewrite landed texts, pages and model calls with Bloom filters on their URLs, and count each table's rows.
+
+    Jobs write such filters themselves, but files from elsewhere have none, so a search for a few URLs would read
+    them all. No row changes. A later build rewrites only what has landed or been written since.
+    """
+    store = Warehouse(spark, data_dir, work_dir)
+    concurrently(spark, *(partial(store.purge, table, lambda rows, _: rows, "index") for table in LANDED_HISTORIES))
+    counts = (
+        store.read(table).select(F.lit(table.name).alias("table_name"), F.count("*").alias("indexed_rows"))
+        for table in LANDED_HISTORIES
+    )
+    return reduce(DataFrame.union, counts)

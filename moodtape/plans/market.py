@@ -10,6 +10,7 @@ from moodtape.operators import comovement, hourly
 from moodtape.operators.interest import with_interest
 from moodtape.operators.prices import usable_ticks
 from moodtape.operators.series import HOUR_KEY
+from moodtape.plans.score import withdrawn_scores
 from moodtape.session import materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
@@ -57,8 +58,10 @@ def _stale_hours(store: Warehouse, built_at: Positions) -> DataFrame:
     stored = store.read(tables.HOURLY_METRICS)
     if REPLACE in score_writes | tick_writes:
         scores = store.read(tables.ARTICLE_SENTIMENTS)
+    elif PURGE in score_writes:
+        stored, scores = stored.where("failed_count > 0"), scores.unionByName(withdrawn_scores(store, built_at))
     else:
-        stored = stored.where(F.lit(PURGE in score_writes) & (F.col("failed_count") > 0))
+        stored = stored.limit(0)
     return hourly.touched_hours(scores, usable_ticks(ticks)).union(stored.select(HOUR_KEY)).distinct()
 
 

@@ -1,5 +1,6 @@
 """Jobs that get scraped articles scored and keep the sentiment table in order."""
 
+import math
 from datetime import datetime
 from functools import partial
 
@@ -10,20 +11,52 @@ from moodtape.functions.scores import is_failed_scoring
 from moodtape.functions.times import run_label
 from moodtape.operators import backlog, scoring
 from moodtape.operators.lexicon import Lexicon, with_lexicon_scores
-from moodtape.operators.skew import lookup_join
+from moodtape.operators.skew import lookup_join, narrowed_to
 from moodtape.operators.tuning import sized
 from moodtape.plans.history import history_about
 from moodtape.session import concurrently, materialize
 from moodtape.settings import run_time
 from moodtape.sources import tables
-from moodtape.sources.warehouse import Warehouse
+from moodtape.sources.warehouse import REPLACE, Positions, Warehouse
 
 SCORE_COLUMNS = ["article_url", "asset", "scored_at", "model_version", "overall_sentiment", "confidence_score"]
 
+BACKLOG_SOURCES = (tables.URL_TEXT, tables.ARTICLE_SENTIMENTS)
 
-def purge_failures(store: Warehouse) -> None:
-    """Delete the failed scorings from the sentiment table."""
-    store.purge(tables.ARTICLE_SENTIMENTS, is_failed_scoring(), "purge-failed")
+
+def purge_failures(store: Warehouse, withdrawn: DataFrame | None = None, back_to: float = math.inf) -> None:
+    """Delete the failed scorings from the sentiment table, and ``withdrawn`` scores written after write ``back_to``.
+
+    The rows are first added to ``retracted_sentiments``, from which streams learn of it. If a stop comes between
+    the two writes, the next purge finds them there and adds only the rest, so each row is retracted once.
+    """
+
+    def sift(rows: DataFrame, last_purge: int) -> DataFrame:
+        leaving, staying = rows.where(is_failed_scoring()), rows.where(~is_failed_scoring())
+        if withdrawn is not None:
+            leaving = leaving.unionByName(lookup_join(staying, withdrawn, scoring.SCORE_KEY, "left_semi"))
+            staying = lookup_join(staying, withdrawn, scoring.SCORE_KEY, "left_anti")
+        leaving = leaving.withColumn("after_purge", F.lit(last_purge))
+        if store.exists(tables.RETRACTED_SENTIMENTS):
+            announced = store.read(tables.RETRACTED_SENTIMENTS).where(F.col("after_purge") == last_purge)
+            leaving = leaving.exceptAll(announced)
+        store.append(tables.RETRACTED_SENTIMENTS, leaving.hint("rebalance"))
+        return staying
+
+    store.purge(tables.ARTICLE_SENTIMENTS, sift, "purge-failed", back_to)
+
+
+def withdrawn_scores(store: Warehouse, since: Positions) -> DataFrame:
+    """The good scores that purges have taken out after a position of the sentiment table, and perhaps just before."""
+    retracted = store.read(tables.RETRACTED_SENTIMENTS)
+    earlier = retracted.where(F.col("after_purge") <= since[tables.ARTICLE_SENTIMENTS.name].last)
+    was_open = F.col("after_purge") >= F.zeroifnull(earlier.agg(F.max("after_purge")).scalar())
+    return retracted.where(was_open & ~is_failed_scoring()).drop("after_purge")
+
+
+def store_scores(store: Warehouse, outcomes: DataFrame, label: str) -> DataFrame:
+    """Log some outcomes, and then append the sentiment rows that derive from that log."""
+    return store.append(tables.ARTICLE_SENTIMENTS, store.append(tables.SCORING_OUTCOMES, outcomes, label), label)
 
 
 def store_outcomes(store: Warehouse, outcomes: DataFrame, label: str) -> DataFrame:
@@ -41,15 +74,29 @@ def untaken_outcomes(store: Warehouse, urls: DataFrame, zero_is_missing: bool =
     """The outcomes of recorded calls about the distinct ``urls`` that no run has stored. No other reply is parsed."""
     calls = lookup_join(history_about(store, tables.MODEL_REPLIES, urls), urls, ["article_url"], "left_semi")
     if store.exists(tables.SCORING_OUTCOMES):
-        taken = store.read(tables.SCORING_OUTCOMES).select(scoring.ATTEMPT_KEY)
+        taken = narrowed_to(store.read(tables.SCORING_OUTCOMES).select(scoring.ATTEMPT_KEY), urls)
         taken = sized(lookup_join(taken, urls, ["article_url"], "left_semi"), "taken")
         calls = lookup_join(calls, taken, scoring.ATTEMPT_KEY, "left_anti")
     return scoring.retry_outcomes(calls, zero_is_missing)
 
 
-def _backlog_urls(store: Warehouse) -> DataFrame:
-    urls = backlog.unscored_urls(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
-    return urls.select("article_url")
+def backlog_urls(store: Warehouse) -> DataFrame:
+    """Each scraped URL without a good score, and whether it has ``failed_before``.
+
+    Once a run has kept its backlog, only those URLs and the newly scraped ones are looked up among the scores.
+    """
+    sentiments = store.read(tables.ARTICLE_SENTIMENTS)
+    if kept_at := store.noted(tables.BACKLOG_URLS):
+        (new_texts, text_writes), (_, score_writes) = (store.changes(table, kept_at) for table in BACKLOG_SOURCES)
+        if REPLACE not in text_writes | score_writes and withdrawn_scores(store, kept_at).isEmpty():
+            return backlog.still_unscored(store.read(tables.BACKLOG_URLS), new_texts, sentiments)
+    return backlog.unscored_urls(backlog.scraped_urls(store.read(tables.URL_TEXT)), sentiments)
+
+
+def keep_backlog(store: Warehouse) -> DataFrame:
+    """``backlog_urls``, stored for the next run to go on from."""
+    positions = store.positions(*BACKLOG_SOURCES)
+    return store.replace(tables.BACKLOG_URLS, backlog_urls(store), note=positions)
 
 
 def failed_sentiment_purge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -62,7 +109,7 @@ def failed_sentiment_purge(spark: SparkSession, data_dir: str, work_dir: str | N
 def scoring_backlog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Scraped articles that still need a score."""
     store = Warehouse(spark, data_dir, work_dir)
-    return backlog.unscored_texts(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
+    return backlog.texts_of(backlog_urls(store), store.read(tables.URL_TEXT))
 
 
 def scoring_prompts(
@@ -127,8 +174,8 @@ def sentiment_scoring_run(
     label = run_label("scoring", run_time(as_of, work_dir))
     outcomes = store.written(tables.SCORING_OUTCOMES, label)
     if outcomes is None:
-        _, urls = concurrently(spark, partial(purge_failures, store), partial(_backlog_urls, store))
-        outcomes = scoring.first_outcomes(untaken_outcomes(store, urls, zero_is_missing))
+        _, urls = concurrently(spark, partial(purge_failures, store), partial(keep_backlog, store))
+        outcomes = scoring.first_outcomes(untaken_outcomes(store, urls.select("article_url"), zero_is_missing))
         if limit is not None:
             outcomes = outcomes.orderBy("article_url").limit(limit)
     return store_outcomes(store, outcomes, label).select(*SCORE_COLUMNS, "sentiment_aspects", "error_type")
@@ -147,7 +194,7 @@ def scoring_backlog_drain(
     run = run_label("drain", run_time(as_of, work_dir))
     queue = store.written(tables.DRAIN_QUEUE, run)
     if queue is None:
-        urls = _backlog_urls(store)
+        urls = keep_backlog(store).select("article_url")
         outcomes = materialize(untaken_outcomes(store, urls), "outcomes")
         queue = store.replace(tables.DRAIN_QUEUE, backlog.drain_schedule(urls, outcomes), run)
 

@@ -10,6 +10,14 @@ from moodtape.settings import ASPECTS
 # In a table with a key, a row with this flag set deletes the row of the same key.
 DELETED = "deleted"
 
+# In JSON parts, times are ISO 8601 text.
+PART_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+# Parquet fits each row group's Bloom filter to its distinct keys, at five to ten bytes for each and 2 MB at most.
+# Thousands of keys are looked for at once, so a single one must hardly ever be found by mistake.
+_BLOOM_OPTIONS = {"enabled": "true", "candidates.number": "10", "fpp": "0.000001"}
+_BLOOM_SIZING = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(2 << 20)}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -17,6 +25,7 @@ class Table:
 
     Only a table with a ``key`` takes upserts. One that grows for ever is ``dated_by`` a time, and gets a
     folder per UTC date. The rows of the table that it is ``fed_by`` count as its own for all readers.
+    One that is searched for a few values of a column is ``indexed_by`` it: each row group gets a Bloom filter.
     """
 
     name: str
@@ -26,6 +35,14 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     fed_by: "Table | None" = None
+    indexed_by: str | None = None
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        if not self.indexed_by:
+            return PART_OPTIONS
+        of_column = {f"parquet.bloom.filter.{name}#{self.indexed_by}": value for name, value in _BLOOM_OPTIONS.items()}
+        return PART_OPTIONS | of_column | _BLOOM_SIZING
 
     @property
     def stored_ddl(self) -> str:
@@ -64,12 +81,14 @@ PAGE_CAPTURES = Table(
     "capture_id bigint, url string, strategy string, attempt int, status_code int, body string, "
     "captured_at timestamp, error string",
     dated_by="captured_at",
+    indexed_by="url",
 )
 MODEL_REPLIES = Table(
     "model_replies",
     "call_id bigint, batch_id bigint, article_url string, asset string, called_at timestamp, "
     "elapsed_s double, model_version string, reply string, error_class string, error_message string",
     dated_by="called_at",
+    indexed_by="article_url",
 )
 
 # Collected data. poll_id, seq and origin say where a loaded row came from; input files needn't have them.
@@ -128,10 +147,12 @@ DOMAIN_STRATEGIES = Table("domain_strategies", "seq bigint, domain string, strat
 URL_TEXT = Table(
     "url_text",
     "url string, text string, status_code string, success string, retry_count string, scraping_method string",
+    indexed_by="url",
 )
 
 BACKFILL_QUEUE = Table("backfill_queue", "url string, origin string, batch_no bigint, slot int")
 URL_QUEUE = Table("url_queue", "url string, domain string")
+INHERITED_QUEUE = Table("inherited_queue", "url string", indexed_by="url")
 FETCH_PLAN = Table(
     "fetch_plan", "url string, site string, strategies array<string>, lanes int, first_capture_id bigint"
 )
@@ -159,28 +180,47 @@ ARTICLE_SENTIMENTS = Table(
     "article_url string, overall_sentiment double, confidence_score double, scored_at timestamp, "
     f"model_version string, sentiment_aspects {ASPECT_SCORES}, raw_analysis string, asset string",
     dated_by="scored_at",
+    indexed_by="article_url",
 )
 PROCESSING_METRICS = Table(
     "processing_metrics", f"run_date date, {_BATCH_TOTALS}, errors {ERROR_LIST}, source_stats {SOURCE_LIST}"
 )
 
+# Every row that a purge has taken out, with the number of the table's write by which it was purged before.
+RETRACTED_SENTIMENTS = Table("retracted_sentiments", f"{ARTICLE_SENTIMENTS.ddl}, after_purge int")
+# As a stream: the rows of the sentiment table as they came, and once more, with an after_purge, as they went.
+SENTIMENT_CHANGES = RETRACTED_SENTIMENTS.feeding(ARTICLE_SENTIMENTS.name)
+
+BACKLOG_URLS = Table("backlog_urls", "article_url string, failed_before boolean")
 BATCH_METRICS = Table("batch_metrics", f"batch_id bigint, {PROCESSING_METRICS.ddl}")
 SCORING_REQUESTS = Table(
     "scoring_requests",
     "portion bigint, batch_id bigint, first_call_id bigint, article_url string, asset string, article_text string",
 )
+RETRY_QUEUE = Table(
+    "retry_queue",
+    f"{SCORING_REQUESTS.ddl}, was_invalid boolean, due_at timestamp, calls array<struct<{MODEL_REPLIES.ddl}>>",
+)
 SCORING_OUTCOMES = Table(
     "scoring_outcomes",
     "batch_id bigint, call_id bigint, success boolean, error_type string, tries int, elapsed_s double, "
     f"{ARTICLE_SENTIMENTS.ddl}",
+    indexed_by="article_url",
 )
 DRAIN_QUEUE = Table("drain_queue", f"round_no int, {SCORING_OUTCOMES.ddl}")
 ENRICHED_URLS = Table(
     "enriched_urls",
     "url string, state string, scraping_method string, error_type string, overall_sentiment double, "
     "confidence_score double",
+    indexed_by="url",
 )
 
+# What the stream of scoring runs keeps. received_after is the sentiment table's last write when a call arrived.
+
+RECEIVED_CALLS = Table("received_calls", f"{MODEL_REPLIES.ddl}, received_after int", indexed_by="article_url")
+NEWEST_RUN = Table("newest_run", "batch_id bigint")
+SENTIMENT_EDITS = Table("sentiment_edits", f"{ARTICLE_SENTIMENTS.ddl}, withdrawn boolean, received_after int")
+
 # Saved models.
 
 _WEIGHTS = "target string, term string, weight double"
@@ -200,13 +240,13 @@ HOURLY_METRICS = Table(
 LIVE_HOURLY_SENTIMENT = Table(
     "live_hourly_sentiment",
     f"{_HOUR}, article_count bigint, "
-    + ", ".join(f"{name}_sentiment double, {name}_count bigint" for name in ("avg", *ASPECTS)),
+    + ", ".join(f"{name}_sentiment double, {name}_count bigint, {name}_sum double" for name in ("avg", *ASPECTS)),
     key=("asset", "hour_start"),
     dated_by="hour_start",
 )
 LIVE_HOURLY_METRICS = Table(
     "live_hourly_metrics",
-    f"{_HOUR_METRICS}, avg_count bigint, price_count bigint, tick_time timestamp",
+    f"{_HOUR_METRICS}, avg_count bigint, price_count bigint, avg_sum double, price_sum double, tick_time timestamp",
     key=("asset", "hour_start"),
     dated_by="hour_start",
 )

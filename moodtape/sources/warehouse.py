@@ -23,13 +23,13 @@ from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.session import scratch_dir
 from moodtape.sources.days import Days, date_of
 from moodtape.sources.files import Folder, escape_glob
-from moodtape.sources.tables import DELETED, Table
+from moodtape.sources.tables import DELETED, PART_OPTIONS, Table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,6 @@ FORMATS = ("parquet", "json")
 
 # In JSON, times are ISO 8601 text. Input may have any form of it, and is in UTC unless it says otherwise.
 INPUT_OPTIONS = {"timeZone": "UTC"}
-PART_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 APPEND, UPSERT, REPLACE, PURGE, COMPACT = "append", "upsert", "replace", "purge", "compact"
 
@@ -70,6 +69,7 @@ class Position(NamedTuple):
 
 
 Positions = dict[str, Position]
+Sift = Callable[[DataFrame, int], DataFrame]
 
 
 class _History(NamedTuple):
@@ -211,21 +211,21 @@ class Warehouse:
         """
         return self._write(table, rows, REPLACE, label, 0, keep_empty, self._as_last_read(table) | (note or {}))
 
-    def purge(self, table: Table, unwanted: Column, rule: str) -> None:
-        """Delete the rows that meet a condition, known by the name ``rule``, from a table without a key.
+    def purge(self, table: Table, sift: Sift, rule: str, back_to: float = math.inf) -> None:
+        """Keep only the rows that ``sift(rows, number of the rule's last purge)`` leaves of a table without a key.
 
-        The first purge writes a new snapshot. Later ones rewrite only what has landed or been written since.
+        The first purge writes a new snapshot. Later ones rewrite only what came since, or after the write ``back_to``.
         """
         history = self._history(table)
         before = history.newest(lambda part: part.kind == PURGE and part.label.startswith(f"{rule}."))
-        recent = [part for part in history.live if not before or part.last > before.last]
-        unchecked = self._read_input(table, self._notes(history))
+        recent = [part for part in history.live if not before or part.last > min(before.last, back_to)]
+        unchecked, note = self._read_input(table, self._notes(history)), self._as_last_read(table)
         if recent:
             unchecked.append(self._read_parts(table, recent))
         if unchecked:
-            rows = self._united(table, unchecked).where(~unwanted.eqNullSafe(True))
+            rows = sift(self._united(table, unchecked), before.last if before else 0)
             label, first = f"{rule}.{uuid4().hex}", recent[0].first if recent else None
-            self._write(table, rows, PURGE, label, first if before else 0, True, self._as_last_read(table), history)
+            self._write(table, rows, PURGE, label, first if before else 0, True, note, history)
 
     def compact(self, table: Table, max_parts: int = 32) -> None:
         """Merge what was written since the last compaction or snapshot, once that is more than ``max_parts`` parts.
@@ -287,7 +287,7 @@ class Warehouse:
         part = Part(table.name, number if first is None else first, number, kind, label or uuid4().hex)
         draft = f"{table.name}/{_UNFINISHED}{number:08d}"
         rows, folders = _laid_out(_conform(rows, table), table)
-        rows.write.save(self.work.path(draft), table.format, "errorifexists", folders, **PART_OPTIONS)
+        rows.write.save(self.work.path(draft), table.format, "errorifexists", folders, **table.write_options)
         if not keep_empty and self._holds_no_rows(table, draft, folders):
             # Asking beforehand would compute the rows twice. This call made the folder, and no reader has seen it.
             self.work.remove(draft)

@@ -98,27 +98,29 @@ def test_upserts_apply_in_order_and_survive_compaction(store, rows):
     assert rows_of(store.read(BALANCES)) == expected
 
 
+def without_odd(rows, last_purge):
+    return rows.where("(amount % 2 = 1) is not true")
+
+
 def test_later_purges_rewrite_only_what_was_added_since(store, rows):
-    is_odd = F.col("amount") % 2 == 1
-    store.purge(LOG, is_odd, "odd")
+    store.purge(LOG, without_odd, "odd")
     (snapshot,) = store.live_parts(LOG)
     store.append(LOG, rows(("a", 3), ("b", 4)))
-    store.purge(LOG, is_odd, "odd")
+    store.purge(LOG, without_odd, "odd")
     assert store.live_parts(LOG)[0] == snapshot
     assert rows_of(store.read(LOG)) == [("b", 4), ("input", None)]
 
     written = files(store)
-    store.purge(LOG, is_odd, "odd")
+    store.purge(LOG, without_odd, "odd")
     assert files(store) == written
 
 
 def test_purge_and_compaction_can_alternate(store, rows):
-    is_odd = F.col("amount") % 2 == 1
     for amount in (10, 20):
         store.append(LOG, rows(("a", amount), ("a", amount + 1)))
         store.append(LOG, rows(("a", amount + 2)))
         store.compact(LOG, max_parts=1)
-        store.purge(LOG, is_odd, "odd")
+        store.purge(LOG, without_odd, "odd")
     assert rows_of(store.read(LOG), "amount") == [(None,), (10,), (12,), (20,), (22,)]
 
 
@@ -142,7 +144,7 @@ def test_input_that_lands_after_a_snapshot_or_purge_is_read_in_either_format(sto
     store.replace(LOG, snapshot)
     assert rows_of(store.read(LOG), "amount") == [(2,), (3,), (4,), (5,)]
     for amount in (6, 8):
-        store.purge(LOG, F.col("amount") % 2 == 1, "odd")
+        store.purge(LOG, without_odd, "odd")
         land(amount, amount + 1)
     assert rows_of(store.read(LOG), "amount") == [(2,), (4,), (6,), (8,), (9,)]
 
