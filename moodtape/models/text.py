@@ -25,11 +25,14 @@ MIN_EVIDENCE = 3.0
 
 PENALTY = 0.05
 
+# The model version of stored scores that these models gave. They never learn from those.
+LEARNED_VERSION = "learned-text"
+
 
 def labelled_articles(texts: DataFrame, sentiments: DataFrame) -> DataFrame:
     """One example per scraped and scored URL: its text, first scoring time, mean ``label`` and a flag per aspect."""
     labels = (
-        sentiments.where(has_score())
+        sentiments.where(has_score() & ~F.col("model_version").eqNullSafe(LEARNED_VERSION))
         .groupBy(F.col("article_url").alias("url"))
         .agg(
             F.min("scored_at").alias("scored_at"),

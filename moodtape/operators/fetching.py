@@ -6,6 +6,7 @@ site still sees one request per pause.
 """
 
 import math
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -13,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtape.functions.times import in_utc
 from moodtape.functions.urls import url_site
 from moodtape.operators.ranking import top_per_group, with_new_ids
 from moodtape.operators.remote import NOT_RECORDED, call_per_row
@@ -30,12 +32,16 @@ TRY_KEY = ["url", "strategy", "attempt"]
 
 @dataclass(frozen=True)
 class Politeness:
-    """Seconds between two requests to a site, and how a plain HTTP request is repeated after a passing fault."""
+    """Seconds between two requests to a site, and how a plain HTTP request is repeated after a passing fault.
+
+    A site that names a longer pause gets it. If that is over ``longest_retry_after_s``, the try is given up instead.
+    """
 
     pause_s: float = 5.0
     transport_retries: int = 5
     first_backoff_s: float = 2.0
     urls_per_lane: int = 200
+    longest_retry_after_s: float = 300.0
 
 
 def fetch_plan(urls: DataFrame, records: DataFrame, captures: DataFrame, politeness: Politeness) -> DataFrame:
@@ -73,13 +79,16 @@ def fetch(requests: DataFrame, count: int, fetchers: Mapping[str, Fetcher], poli
     def capture(request: dict, pacer: Pacer) -> dict:
         lane, interval_s = (request["site"], request["lane"]), politeness.pause_s * request["lanes"]
         retries = politeness.transport_retries if request["strategy"] == PLAIN_HTTP else 0
+        response = Response(None, None)
         for backoff_s in (0.0, *(politeness.first_backoff_s * 2**retry for retry in range(retries))):
+            time.sleep(response.retry_after_s)
             pacer.wait(lane, max(interval_s, backoff_s), first_after_s=politeness.pause_s * (request["lane"] + 1))
             try:
                 response, error = fetchers[request["strategy"]](request["url"]), None
             except Exception as failure:
                 response, error = Response(None, None), failure
-            if not isinstance(error, OSError) and response.status not in RETRYABLE_STATUSES:
+            is_passing_fault = isinstance(error, OSError) or response.status in RETRYABLE_STATUSES
+            if not is_passing_fault or response.retry_after_s > politeness.longest_retry_after_s:
                 break
         answer = {"status_code": response.status, "body": response.body, "error": error and repr(error)}
         return {**request, **answer, "captured_at": datetime.now(UTC)}
@@ -97,8 +106,9 @@ def fetch(requests: DataFrame, count: int, fetchers: Mapping[str, Fetcher], poli
     return call_per_row(queued, capture, PAGE_CAPTURES.ddl)
 
 
-def replay(requests: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Like ``fetch``, but each request gets the latest ``recorded`` capture of the same try, or else no answer."""
+def replay(requests: DataFrame, recorded: DataFrame, now: datetime) -> DataFrame:
+    """Like ``fetch``, but each request gets the latest ``recorded`` capture of the same try, or else fails ``now``."""
     answers = top_per_group(recorded, TRY_KEY, [F.desc("capture_id")], 1).drop("capture_id")
     error = F.when(F.isnull("place"), NOT_RECORDED).otherwise(F.col("error"))
-    return requests.join(answers, TRY_KEY, "left").withColumn("error", error)
+    captured_at = F.coalesce("captured_at", F.lit(in_utc(now)))
+    return requests.join(answers, TRY_KEY, "left").withColumns({"error": error, "captured_at": captured_at})

@@ -1,8 +1,14 @@
-"""Asking a hosted model about articles across the cluster, within one shared rate limit."""
+"""Asking a model about articles across the cluster, within one shared rate limit.
+
+Requests wait in a queue, each with the ``calls`` made for it so far and the time it is ``due_at``. A wave takes
+those that are due, and the retry policy either decides an article or puts it back with a new time.
+"""
 
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +18,13 @@ from moodtape.functions.times import in_utc
 from moodtape.functions.urls import post_link
 from moodtape.operators.backlog import BATCH_SIZE, one_text_per_article
 from moodtape.operators.ranking import top_per_group, with_position
-from moodtape.operators.remote import NOT_RECORDED, call_per_row
+from moodtape.operators.remote import NOT_RECORDED, call_per_task
 from moodtape.operators.scoring import MAX_CALLS
-from moodtape.sources.model import Model
+from moodtape.operators.skew import narrowed_to
+from moodtape.sources.batching import in_model_batches, score_batch
+from moodtape.sources.model import BatchModel
 from moodtape.sources.pacing import Pacer
-from moodtape.sources.tables import MODEL_REPLIES
+from moodtape.sources.tables import MODEL_REPLIES, RETRY_QUEUE, SCORING_REQUESTS
 
 UNKNOWN_ASSET = "unknown"
 
@@ -25,9 +33,9 @@ UNKNOWN_ASSET = "unknown"
 class RateLimit:
     """What the whole cluster may ask of the model.
 
-    ``workers`` tasks share ``calls_per_minute`` equally. Replies are stored after each has dealt with
-    ``articles_per_task`` articles, which bounds the calls that a lost executor wastes. Articles that
-    met a quota error wait ``quota_wait_s`` together, and twice that if they meet another.
+    ``workers`` tasks share ``calls_per_minute`` equally, a batch of prompts being one call. Replies are stored
+    after each has dealt with ``articles_per_task`` new articles, which bounds the calls that a lost executor
+    wastes. An article that meets a quota error is due again ``quota_wait_s`` later, and after another twice that.
     """
 
     calls_per_minute: float = 15.0
@@ -36,20 +44,21 @@ class RateLimit:
     quota_wait_s: float = 60.0
 
 
-def article_assets(listings: DataFrame, posts: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """The asset that each URL was collected for, which scraped texts don't record; of several, the first by name."""
-    mentions = (
-        sentiments.select("article_url", "asset")
-        .union(listings.select("url", "asset"))
-        .union(posts.select(post_link(), "asset"))
-    )
-    return mentions.groupBy("article_url").agg(F.min("asset").alias("asset"))
+def article_assets(urls: DataFrame, listings: DataFrame, posts: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """The asset that each of the ``urls`` was collected for, which texts don't record; of several, the first by name.
+
+    Earlier sentiment rows are asked only about a URL that no listing or post has. Some other URLs may come too.
+    """
+    collected = listings.selectExpr("url as article_url", "asset").union(posts.select(post_link(), "asset"))
+    scored = sentiments.where(F.col("asset") != UNKNOWN_ASSET).selectExpr("article_url", "asset as scored_for")
+    mentions = narrowed_to(collected.unionByName(scored, allowMissingColumns=True), urls)
+    return mentions.groupBy("article_url").agg(F.coalesce(F.min("asset"), F.min("scored_for")).alias("asset"))
 
 
 def scoring_requests(backlog: DataFrame, assets: DataFrame, calls: DataFrame, limit: RateLimit) -> DataFrame:
     """One request per URL of the backlog, with a batch id and call ids that ``calls`` hasn't used.
 
-    ``portion`` counts from 0 the groups of requests that are made, and stored, one after the other.
+    ``portion`` counts from 0 the groups of requests that join the queue, one with each wave.
     """
     articles = one_text_per_article(backlog)
     last_batch, last_call = calls.selectExpr("coalesce(max(batch_id), 0)", "coalesce(max(call_id), 0)").first()
@@ -63,50 +72,80 @@ def scoring_requests(backlog: DataFrame, assets: DataFrame, calls: DataFrame, li
     )
 
 
-def call_model(requests: DataFrame, call_no: int, model: Model, limit: RateLimit) -> DataFrame:
-    """Make each request's call number ``call_no``, from 0, and record its reply or its error.
+def newly_queued(requests: DataFrame) -> DataFrame:
+    """Requests for which no call has been made. They have no time, and are due at once."""
+    start = {"was_invalid": F.lit(False), "due_at": F.lit(None), "calls": F.array()}
+    return requests.withColumns({name: value.cast(RETRY_QUEUE.stored_types[name]) for name, value in start.items()})
+
+
+def next_wave(queue: DataFrame, now: datetime) -> DataFrame:
+    """The requests that are due. If none is, all are taken, and each is made when its own time has come."""
+    due = queue.where(F.isnull("due_at") | (F.col("due_at") <= now))
+    return queue if due.isEmpty() else due
+
 
-    Requests with a true ``was_invalid`` get the wording for a second try. A failing call never fails
-    its task. Store the result before using it.
+def calls_so_far(queue: DataFrame, newest: DataFrame) -> DataFrame:
+    """The earlier calls of all queued requests, and the ``newest`` ones."""
+    return queue.select(F.inline("calls")).unionByName(newest)
+
+
+def requeued(queue: DataFrame, calls: DataFrame, progress: DataFrame, limit: RateLimit) -> DataFrame:
+    """The requests that are to be retried, by the ``progress`` of their ``calls``, each with the time for that."""
+    wait_s = f"if(setback = 'quota', {limit.quota_wait_s} * pow(2, quota_errors - 1), 0)"
+    retries = progress.where("retried").selectExpr("article_url", "was_invalid", f"{wait_s} as wait_s")
+    answered_s = F.max(F.col("called_at").cast("double") + F.zeroifnull("elapsed_s")).alias("answered_s")
+    made = calls.groupBy("article_url").agg(F.collect_list(F.struct(*calls.columns)).alias("calls"), answered_s)
+    waiting = queue.select(*SCORING_REQUESTS.stored_types).join(retries, "article_url").join(made, "article_url")
+    return waiting.withColumn("due_at", F.expr("if(wait_s > 0, timestamp_seconds(answered_s + wait_s), null)"))
+
+
+def call_model(requests: DataFrame, model: BatchModel, limit: RateLimit) -> DataFrame:
+    """Make the next call of each queued request, and record its reply or its error. Store the result before using it.
+
+    A task loads the model once, if it has any request, and gives it batches of prompts of similar length, which
+    need little padding. A failing call never fails its task, but a model that can't be loaded does.
     """
     interval_s = 60 * limit.workers / limit.calls_per_minute
 
-    def call(request: dict, pacer: Pacer) -> dict:
+    def answer(queued: Iterator[dict], pacer: Pacer) -> Iterator[dict]:
         # The first call waits too, since another task may only just have made its last.
-        pacer.wait(model.version, interval_s, first_after_s=interval_s)
-        record, started = {"called_at": datetime.now(UTC), "model_version": model.version}, time.monotonic()
-        try:
-            record["reply"] = model(request["prompt"])
-        except Exception as error:
-            record.update(error_class=type(error).__name__, error_message=str(error))
-        return {**request, **record, "elapsed_s": time.monotonic() - started}
+        scorer, wait_for_turn = None, partial(pacer.wait, model.version, interval_s, first_after_s=interval_s)
+        for batch in in_model_batches(queued, model):
+            scorer = model.load() if scorer is None else scorer
+            time.sleep(max(0.0, batch[-1]["due_s"] - time.time()))
+            calls = score_batch(scorer, [request["prompt"] for request in batch], wait_for_turn)
+            yield from (request | call | {"model_version": model.version} for request, call in zip(batch, calls))
 
     second_try, first_try = (scoring_prompt("article_text", retry) for retry in (True, False))
+    prompt = F.when(F.col("was_invalid"), second_try).otherwise(first_try) if model.prompted else F.col("article_text")
     prompts = requests.repartition(limit.workers).select(
-        (F.col("first_call_id") + call_no).alias("call_id"),
+        (F.col("first_call_id") + F.size("calls")).alias("call_id"),
         "batch_id",
         "article_url",
         "asset",
-        F.when(F.col("was_invalid"), second_try).otherwise(first_try).alias("prompt"),
+        F.make_valid_utf8(prompt).alias("prompt"),
+        F.zeroifnull(F.col("due_at").cast("double")).alias("due_s"),
     )
-    return call_per_row(prompts, call, MODEL_REPLIES.ddl)
+    return call_per_task(prompts.sortWithinPartitions("due_s", F.octet_length("prompt")), answer, MODEL_REPLIES.ddl)
 
 
-def replay(requests: DataFrame, call_no: int, recorded: DataFrame, now: datetime) -> DataFrame:
-    """Like ``call_model``, but each request gets the call of that number in its article's earliest ``recorded`` batch.
+def replay(requests: DataFrame, recorded: DataFrame, now: datetime) -> DataFrame:
+    """Like ``call_model``, but each request gets the next call of its article's earliest ``recorded`` batch.
 
     Without such a call, it fails ``now`` with the error class ``NOT_RECORDED``.
     """
     answers = (
-        top_per_group(recorded, ["article_url"], ["batch_id", "call_id"], call_no + 1)
+        top_per_group(recorded, ["article_url"], ["batch_id", "call_id"], MAX_CALLS)
         .withColumn("first_batch", F.min("batch_id").over(Window.partitionBy("article_url")))
-        .where(f"place = {call_no + 1} and batch_id = first_batch")
+        .where("batch_id = first_batch")
         .drop("call_id", "batch_id", "asset")
     )
-    asked = requests.selectExpr(f"first_call_id + {call_no} as call_id", "batch_id", "article_url", "asset")
-    return asked.join(answers, "article_url", "left").withColumns(
+    asked = requests.selectExpr(
+        "first_call_id + size(calls) as call_id", "batch_id", "article_url", "asset", "size(calls) + 1 as place"
+    )
+    return asked.join(answers, ["article_url", "place"], "left").withColumns(
         {
-            "error_class": F.when(F.isnull("place"), NOT_RECORDED).otherwise(F.col("error_class")),
+            "error_class": F.when(F.isnull("first_batch"), NOT_RECORDED).otherwise(F.col("error_class")),
             "called_at": F.coalesce("called_at", F.lit(in_utc(now))),
         }
     )

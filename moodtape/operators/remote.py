@@ -1,37 +1,45 @@
-"""Making a request to a remote service for each row."""
+"""Making requests to a remote service, or to a model in the task, for the rows of a table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import moodtape
+from moodtape.session import send_code_with_tasks
 from moodtape.sources.pacing import Pacer
 
-# Answers can be whole pages, so they are handed back to Spark this many at a time.
-ANSWERS_PER_BATCH = 128
+# Requests and answers can be whole pages, so they pass between Spark and Python this many at a time.
+ROWS_AT_A_TIME = 128
 
 # The error of a replayed request to which no answer was recorded.
 NOT_RECORDED = "NotRecorded"
 
 
-def call_per_row(requests: DataFrame, call: Callable[[dict, Pacer], dict], ddl: str) -> DataFrame:
-    """One row of schema ``ddl`` per request, from ``call(request, pacer)``. Each task has one pacer.
+def call_per_task(
+    requests: DataFrame, answer: Callable[[Iterator[dict], Pacer], Iterable[dict]], ddl: str
+) -> DataFrame:
+    """The rows of schema ``ddl`` that ``answer(requests, pacer)`` yields. It runs once per task, on its rows in order.
 
     Spark makes the calls again whenever it recomputes the result, so write it before anything reads it.
     """
-    # The few functions that run in tasks travel with them, so executors needn't have this package.
-    cloudpickle.register_pickle_by_value(moodtape)
+    send_code_with_tasks()
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pacer = Pacer()
+    def as_dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ANSWERS_PER_BATCH):
-                rows = batch.slice(start, ANSWERS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([call(row, pacer) for row in rows], schema)
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                yield from batch.slice(start, ROWS_AT_A_TIME).to_pylist()
+
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for answers in batched(answer(as_dicts(batches), Pacer()), ROWS_AT_A_TIME):
+            yield pa.RecordBatch.from_pylist(list(answers), schema)
+
+    return requests.mapInArrow(answer_all, ddl)
 
-    return requests.mapInArrow(call_all, ddl)
+
+def call_per_row(requests: DataFrame, call: Callable[[dict, Pacer], dict], ddl: str) -> DataFrame:
+    """Like ``call_per_task``, with one row from ``call(request, pacer)`` for each request."""
+    return call_per_task(requests, lambda rows, pacer: (call(row, pacer) for row in rows), ddl)

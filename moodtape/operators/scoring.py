@@ -12,21 +12,24 @@ from moodtape.functions.urls import url_domain
 from moodtape.operators.ranking import top_per_group
 from moodtape.operators.tuning import use_all_cores, with_computed
 from moodtape.settings import ASPECTS
+from moodtape.sources.model import QUOTA_MESSAGE
 
 # How often an article is asked about again, in one batch, after each kind of setback.
 QUOTA_RETRIES = 2
 INVALID_RETRIES = 1
 MAX_CALLS = 1 + QUOTA_RETRIES + INVALID_RETRIES
 
-# The error class of a prompt that the model refuses, and the pattern of messages about a used-up quota.
+# The error class of a prompt that the model refuses.
 BLOCKED_ERROR = "BlockedPromptException"
-QUOTA_MESSAGE = "RESOURCE_EXHAUSTED|(?i:quota)"
 
 # The error types under which failures are reported, other than an error's own class.
 BLOCKED, UNUSABLE, GAVE_UP = "blocked_content", "TypeError", "Exception"
 
 ATTEMPT_KEY = ["batch_id", "article_url"]
 
+# What a good sentiment row keeps of the call that gave it: the article, the time and the reply.
+SCORE_KEY = ["article_url", "scored_at", "raw_analysis"]
+
 
 def cleaned_replies(calls: DataFrame) -> DataFrame:
     """Each reply as the parser gets it, and whether it came in a code fence."""
@@ -137,6 +140,11 @@ def retry_outcomes(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame
     once. ``tries`` and ``elapsed_s`` cover the calls up to the deciding one. A failure leaves a
     placeholder without scores whose model version is ``FAILED_VERSION``.
     """
+    return retry_progress(calls, zero_is_missing).drop("retried", "setback", "was_invalid", "quota_errors")
+
+
+def retry_progress(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame:
+    """``retry_outcomes`` if no more calls come, whether each would be ``retried``, and what has gone wrong so far."""
     return _deciding_calls(parse_replies(calls, zero_is_missing)).selectExpr(
         *ATTEMPT_KEY,
         "call_id",
@@ -153,15 +161,13 @@ def retry_outcomes(calls: DataFrame, zero_is_missing: bool = False) -> DataFrame
         f"if(success, model_version, '{FAILED_VERSION}') as model_version",
         *_scores_if("success"),
         "if(success, reply, null) as raw_analysis",
+        "retried",
+        "setback",
+        "invalid_replies > 0 as was_invalid",
+        "quota_errors",
     )
 
 
-def due_retries(calls: DataFrame) -> DataFrame:
-    """The articles that the policy would ask about again, with what has gone wrong for them so far."""
-    undecided = _deciding_calls(parse_replies(calls)).where("retried")
-    return undecided.selectExpr(*ATTEMPT_KEY, "setback", "invalid_replies > 0 as was_invalid", "quota_errors")
-
-
 def first_outcomes(outcomes: DataFrame) -> DataFrame:
     """Each article's outcome of its earliest batch."""
     return top_per_group(outcomes, ["article_url"], ["batch_id"], 1).drop("place")

@@ -1,19 +1,27 @@
 """Jobs that train a model, save it, and apply it as it was saved to examples that it hasn't seen."""
 
+import math
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.functions.times import run_label
 from moodtape.models import market, text
 from moodtape.models.holdout import split_by_date
+from moodtape.models.linear import LinearModel
 from moodtape.models.regimes import regime_profiles, with_regimes
+from moodtape.models.text_scorer import learned_model
 from moodtape.operators import backlog
+from moodtape.operators.inference import RateLimit
 from moodtape.plans.index import index_inputs, weekly_index
 from moodtape.plans.market import week_start
-from moodtape.session import materialize
-from moodtape.settings import AS_OF, ASPECTS
+from moodtape.plans.remote import score_backlog
+from moodtape.plans.score import scoring_backlog
+from moodtape.session import concurrently, materialize
+from moodtape.settings import AS_OF, ASPECTS, run_time
 from moodtape.sources import tables
 from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
@@ -59,12 +67,38 @@ def learned_backlog_scoring(spark: SparkSession, data_dir: str, work_dir: str |
     store = Warehouse(spark, data_dir, work_dir)
     if not store.exists(tables.SENTIMENT_WEIGHTS):
         text_sentiment_model(spark, data_dir, store.work.root)
-    unscored = backlog.unscored_texts(store.read(tables.URL_TEXT), store.read(tables.ARTICLE_SENTIMENTS))
+    unscored = scoring_backlog(spark, data_dir, store.work.root)
     articles = backlog.one_text_per_article(unscored).withColumnRenamed("article_text", "text")
     scores = text.predict_sentiment(articles, store.read(tables.SENTIMENT_WEIGHTS))
     return scores.withColumnRenamed("prediction", "overall_sentiment")
 
 
+def local_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: datetime | None = None,
+    articles_per_task: int = 50_000,
+) -> DataFrame:
+    """Let the saved text models stand in for the hosted one: score the backlog, and store and return the outcomes.
+
+    A model that is missing is trained first. Each task builds one scorer from the weights. The scores count like
+    any others and take their articles off the backlog, but have a model version that training leaves out.
+    """
+    store, label = Warehouse(spark, data_dir, work_dir), run_label("local", run_time(as_of, work_dir))
+    trainers = {tables.SENTIMENT_WEIGHTS: text_sentiment_model, tables.RELEVANCE_WEIGHTS: aspect_relevance_model}
+
+    def saved(table: Table, folder: str) -> LinearModel:
+        if not store.exists(table):
+            trainers[table](spark, data_dir, folder)
+        return LinearModel.load(store.read(table))
+
+    model = learned_model(*concurrently(spark, *(partial(saved, table, store.work.root) for table in trainers)))
+    all_cores = RateLimit(math.inf, spark.sparkContext.defaultParallelism, articles_per_task)
+    return score_backlog(store, model, all_cores, label)
+
+
 def price_direction_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn the chance that an asset's price rises in the next hour, and predict it for the newest hours."""
     store = Warehouse(spark, data_dir, work_dir)

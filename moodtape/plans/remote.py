@@ -5,14 +5,15 @@ rules that later read those tables decide who goes again. A restart takes up the
 the requests of an unfinished one are repeated. Keep ``spark.speculation`` off for these jobs.
 
 Each has a *replay*, which goes through the same steps but answers every request from the recorded
-pages or calls. It rehearses a run, or a change of policy, without a network and at no cost.
+pages or calls. It rehearses a run, or a change of policy, without a network and at no cost. What it
+would have written goes to a folder of its own under ``WORK/_rehearsals``; no real table changes.
 """
 
 import sys
-import time
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +23,26 @@ from moodtape.operators import backlog, fetching, inference, scoring, scraping
 from moodtape.operators.fetching import Politeness
 from moodtape.operators.frontier import url_frontier
 from moodtape.operators.inference import RateLimit
+from moodtape.operators.tuning import sized
 from moodtape.plans.history import history_about
-from moodtape.plans.score import purge_failures, store_outcomes
+from moodtape.plans.score import backlog_urls, keep_backlog, purge_failures, store_scores
 from moodtape.plans.urls import SOURCES, closed_urls, offered_urls
-from moodtape.session import materialize, materialized
+from moodtape.session import concurrently, materialized
 from moodtape.settings import run_time
 from moodtape.sources import tables
-from moodtape.sources.model import Model
+from moodtape.sources.model import BatchModel, Model
 from moodtape.sources.warehouse import Warehouse
 from moodtape.sources.web import FETCHERS, Fetcher
 
-# Gives a row of ``model_replies`` for each request, as its call of the given number.
-Asker = Callable[[DataFrame, int], DataFrame]
+# Gives a row of ``model_replies`` for each queued request, as its next call.
+Asker = Callable[[DataFrame], DataFrame]
+
+
+def _rehearsal(store: Warehouse, label: str) -> Warehouse:
+    """Tables that start empty and that no other job reads."""
+    store.work.touch(f"_rehearsals/{label}/_started")
+    folder = store.work.path(f"_rehearsals/{label}")
+    return Warehouse(store.spark, folder, folder)
 
 
 def live_page_fetch(
@@ -53,7 +62,7 @@ def live_page_fetch(
     """
     answer = partial(fetching.fetch, fetchers=fetchers, politeness=politeness)
     store = Warehouse(spark, data_dir, work_dir)
-    return _fetch_in_waves(store, "fetch", source, run_time(as_of, work_dir), politeness, answer)
+    return _fetch_in_waves(store, store, source, run_time(as_of, work_dir), politeness, answer)
 
 
 def page_fetch_replay(
@@ -65,24 +74,24 @@ def page_fetch_replay(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Rehearse ``live_page_fetch`` on the recorded captures, and return the captures that it would add."""
-    store = Warehouse(spark, data_dir, work_dir)
+    store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
 
-    def answer(requests: DataFrame, count: int) -> DataFrame:
-        return fetching.replay(requests, history_about(store, tables.PAGE_CAPTURES, requests.select(fetching.TRY_KEY)))
+    def answer(requests: DataFrame, number: int) -> DataFrame:
+        return fetching.replay(requests, history_about(store, tables.PAGE_CAPTURES, requests.select("url")), as_of)
 
-    return _fetch_in_waves(store, "fetch-replay", source, run_time(as_of, work_dir), Politeness(), answer)
+    return _fetch_in_waves(store, _rehearsal(store, run_label("fetch", as_of)), source, as_of, Politeness(), answer)
 
 
 def _fetch_in_waves(
     store: Warehouse,
-    job: str,
+    target: Warehouse,
     source: str | None,
     as_of: datetime,
     politeness: Politeness,
     answer: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
     sources = [source] if source else list(SOURCES)
-    label = run_label(f"{job}-{'-'.join(sources)}", as_of)
+    label = run_label(f"fetch-{'-'.join(sources)}", as_of)
     offers = reduce(DataFrame.union, (offered_urls(store, name, as_of) for name in sources))
     plan = fetching.fetch_plan(
         url_frontier(offers, *closed_urls(store)),
@@ -90,50 +99,43 @@ def _fetch_in_waves(
         store.read(tables.PAGE_CAPTURES),
         politeness,
     )
-    plan = pending = store.replace(tables.FETCH_PLAN, plan, label)
+    plan = pending = target.replace(tables.FETCH_PLAN, plan, label)
 
     waves = [store.read(tables.PAGE_CAPTURES).limit(0)]
     for try_no in range(fetching.MAX_TRIES):
         with materialized(fetching.nth_tries(pending, try_no), "requests") as requests:
-            if not (count := requests.count()):
+            if not (number := requests.count()):
                 break
-            waves.append(store.append(tables.PAGE_CAPTURES, answer(requests, count), f"{label}-{try_no}"))
+            waves.append(target.append(tables.PAGE_CAPTURES, answer(requests, number), f"{label}-{try_no}"))
         pending = plan.join(scraping.usable_texts(waves[-1]).where("text is null"), "url", "left_semi")
     return reduce(DataFrame.union, waves)
 
 
-def _ask_until_decided(store: Warehouse, requests: DataFrame, ask: Asker, limit: RateLimit, label: str) -> None:
-    due, waves = requests.withColumn("was_invalid", F.lit(False)), []
-    for call_no in range(scoring.MAX_CALLS):
-        waves.append(store.append(tables.MODEL_REPLIES, ask(due, call_no), f"{label}-{call_no}"))
-        if len(waves) == scoring.MAX_CALLS:
-            break
-        retries = materialize(scoring.due_retries(reduce(DataFrame.union, waves)), "retries")
-        articles, quota_errors = retries.selectExpr("count(*)", "max(if(setback = 'quota', quota_errors, 0))").first()
-        if not articles:
-            break
-        if quota_errors:
-            time.sleep(limit.quota_wait_s * 2 ** (quota_errors - 1))
-        due = requests.join(retries, scoring.ATTEMPT_KEY)
-
-
 def hosted_model_scoring(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     *,
-    model: Model,
+    model: Model | BatchModel,
     rate_limit: RateLimit = RateLimit(),
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Have a hosted model score the backlog, and return each article's outcome.
+    """Have a model score the backlog, prompt by prompt or in batches, and return each article's outcome.
 
-    Every call is appended to ``model_replies`` before it is read. Earlier failures are then purged, and
-    the new sentiment rows and batch metrics appended.
+    Earlier failures are purged first. Every call is appended to ``model_replies`` before it is read, and an article's
+    sentiment row with the wave that decides it, so one that waits for its quota holds up no other. Batch metrics
+    are appended at the end.
     """
-    ask = partial(inference.call_model, model=model, limit=rate_limit)
-    label = run_label("hosted", run_time(as_of, work_dir))
-    return _score_in_waves(Warehouse(spark, data_dir, work_dir), label, rate_limit, ask)
+    store, label = Warehouse(spark, data_dir, work_dir), run_label("hosted", run_time(as_of, work_dir))
+    return score_backlog(store, BatchModel.of(model), rate_limit, label)
+
+
+def score_backlog(store: Warehouse, model: BatchModel, limit: RateLimit, label: str) -> DataFrame:
+    """The run of ``hosted_model_scoring`` that is known by ``label``."""
+    requests = store.written(tables.SCORING_REQUESTS, label)
+    if requests is None:
+        requests = store.replace(tables.SCORING_REQUESTS, _requests(store, keep_backlog(store), limit), label)
+    return _score_in_waves(store, requests, partial(inference.call_model, model=model, limit=limit), limit, label)
 
 
 def model_scoring_replay(
@@ -144,29 +146,49 @@ def model_scoring_replay(
     The whole backlog is one portion, and nothing waits.
     """
     store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
+    label, unlimited = run_label("scoring", as_of), RateLimit(workers=1, articles_per_task=sys.maxsize, quota_wait_s=0)
 
-    def ask(requests: DataFrame, call_no: int) -> DataFrame:
+    def ask(requests: DataFrame) -> DataFrame:
         recorded = history_about(store, tables.MODEL_REPLIES, requests.select("article_url"))
-        return inference.replay(requests, call_no, recorded, as_of)
+        return inference.replay(requests, recorded, as_of)
 
-    unlimited = RateLimit(workers=1, articles_per_task=sys.maxsize, quota_wait_s=0)
-    return _score_in_waves(store, run_label("scoring-replay", as_of), unlimited, ask)
+    target, urls = _rehearsal(store, label), sized(backlog_urls(store), "backlog")
+    requests = target.replace(tables.SCORING_REQUESTS, _requests(store, urls, unlimited), label)
+    return _score_in_waves(target, requests, ask, unlimited, label)
 
 
-def _score_in_waves(store: Warehouse, label: str, rate_limit: RateLimit, ask: Asker) -> DataFrame:
-    requests = store.written(tables.SCORING_REQUESTS, label)
-    if requests is None:
-        sentiments = store.read(tables.ARTICLE_SENTIMENTS)
-        assets = inference.article_assets(store.read(tables.NEWS_ARTICLES), store.read(tables.SOCIAL_POSTS), sentiments)
-        articles = backlog.unscored_texts(store.read(tables.URL_TEXT), sentiments)
-        numbered = inference.scoring_requests(articles, assets, store.read(tables.MODEL_REPLIES), rate_limit)
-        requests = store.replace(tables.SCORING_REQUESTS, numbered, label)
-
-    portions, *batches = requests.selectExpr("max(portion) + 1", "min(batch_id)", "max(batch_id)").first()
-    for number in range(portions or 0):
-        portion, step = requests.where(F.col("portion") == number), f"{label}-{number}"
-        store.once(step, partial(_ask_until_decided, store, portion, ask, rate_limit, step))
-
-    store.once(f"{label}-purge", partial(purge_failures, store))
-    calls = store.read(tables.MODEL_REPLIES).where(F.col("batch_id").between(*batches))
-    return store_outcomes(store, scoring.retry_outcomes(calls), label)
+def _requests(store: Warehouse, urls: DataFrame, limit: RateLimit) -> DataFrame:
+    mentions = map(store.read, (tables.NEWS_ARTICLES, tables.SOCIAL_POSTS, tables.ARTICLE_SENTIMENTS))
+    assets = inference.article_assets(urls.select("article_url"), *mentions)
+    articles = backlog.texts_of(urls, store.read(tables.URL_TEXT))
+    return inference.scoring_requests(articles, assets, store.read(tables.MODEL_REPLIES), limit)
+
+
+def _score_in_waves(store: Warehouse, requests: DataFrame, ask: Asker, limit: RateLimit, label: str) -> DataFrame:
+    """Each wave takes one more portion of the ``requests``, and the retries that have fallen due by then."""
+    (portions, *batches), _ = concurrently(
+        store.spark,
+        requests.selectExpr("coalesce(max(portion) + 1, 0)", "min(batch_id)", "max(batch_id)").first,
+        partial(store.once, f"{label}-purge", partial(purge_failures, store)),
+    )
+    waiting = inference.newly_queued(requests.limit(0))
+    for number in count():
+        if number >= portions and waiting.isEmpty():
+            break
+        queue = waiting.unionByName(inference.newly_queued(requests.where(F.col("portion") == number)))
+        waiting = _wave(store, queue, ask, limit, f"{label}-{number}")
+
+    outcomes = store.read(tables.SCORING_OUTCOMES).where(F.col("batch_id").between(*batches))
+    store.append(tables.PROCESSING_METRICS, scoring.batch_metrics(outcomes), label)
+    return outcomes
+
+
+def _wave(store: Warehouse, queue: DataFrame, ask: Asker, limit: RateLimit, label: str) -> DataFrame:
+    """Make the due calls, store the articles that they decide, and last of all the queue that is left."""
+    if (left := store.written(tables.RETRY_QUEUE, label)) is not None:
+        return left
+    newest = store.append(tables.MODEL_REPLIES, ask(inference.next_wave(queue, datetime.now(UTC))), label)
+    calls = inference.calls_so_far(queue, newest)
+    with materialized(scoring.retry_progress(calls), "progress") as progress:
+        store_scores(store, progress.where("not retried"), label)
+        return store.replace(tables.RETRY_QUEUE, inference.requeued(queue, calls, progress, limit), label)

@@ -19,7 +19,7 @@ from moodtape.plans.index import weekly_index
 from moodtape.session import concurrently
 from moodtape.settings import AS_OF, run_time
 from moodtape.sources import tables
-from moodtape.sources.model import Model
+from moodtape.sources.model import BatchModel, Model
 from moodtape.sources.warehouse import Warehouse
 from moodtape.sources.web import FETCHERS, Fetcher
 
@@ -33,6 +33,7 @@ GROWING_TABLES = (
     tables.MODEL_REPLIES,
     tables.SCORING_OUTCOMES,
     tables.ARTICLE_SENTIMENTS,
+    tables.RETRACTED_SENTIMENTS,
     tables.PROCESSING_METRICS,
 )
 
@@ -46,7 +47,7 @@ def feeds_to_metrics_run(
     fetch_live: bool = False,
     politeness: Politeness = Politeness(),
     fetchers: Mapping[str, Fetcher] = FETCHERS,
-    model: Model | None = None,
+    model: Model | BatchModel | None = None,
     rate_limit: RateLimit = RateLimit(),
 ) -> DataFrame:
     """Load the feeds, scrape, score and rebuild the hourly table, which is returned.

@@ -1,12 +1,20 @@
-"""One call to a hosted scoring model. Models are copied to the executors and called there."""
+"""Scoring models, which answer one prompt or a batch. They are copied to the executors and called there."""
 
 import json
 import os
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
+# The pattern of error messages about a used-up quota.
+QUOTA_MESSAGE = "RESOURCE_EXHAUSTED|(?i:quota)"
+
+# What a scorer says to one prompt: a text, the JSON object itself, nothing, or why it can't answer that one.
+Reply = str | Mapping | Exception | None
+Scorer = Callable[[list[str]], Sequence[Reply]]
+
 
 class BlockedPromptException(Exception):
     """The model refused the prompt. It would do so again, so the call isn't repeated."""
@@ -24,6 +32,33 @@ class Model(Protocol):
     def __call__(self, prompt: str) -> str | None: ...
 
 
+@dataclass(frozen=True)
+class BatchModel:
+    """A model that is costly to set up and answers many prompts at once.
+
+    Only ``load`` travels to the executors. Each task calls it once for its scorer, which gives one reply per prompt,
+    in order. A batch has at most ``batch_size`` prompts and ``batch_characters``. A model that isn't ``prompted``,
+    such as a classifier, gets the bare article texts.
+    """
+
+    version: str
+    load: Callable[[], Scorer]
+    batch_size: int = 32
+    batch_characters: int = 1 << 20
+    prompted: bool = True
+
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError(f"batch size must be positive, not {self.batch_size}")
+
+    @classmethod
+    def of(cls, model: "Model | BatchModel") -> Self:
+        """The model itself, or one that puts its prompts to it one by one."""
+        if isinstance(model, cls):
+            return model
+        return cls(model.version, lambda: lambda prompts: list(map(model, prompts)), batch_size=1)
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
     """A model behind a chat-completions HTTP endpoint, which most hosted and self-hosted models offer.

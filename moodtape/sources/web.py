@@ -5,6 +5,7 @@ A fetcher returns whatever the site answered, error pages included, and raises i
 
 import time
 from collections.abc import Callable, Mapping
+from email.utils import mktime_tz, parsedate_tz
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
@@ -22,6 +23,7 @@ class Response(NamedTuple):
 
     status: int | None
     body: str | None
+    retry_after_s: float = 0.0
 
 
 Fetcher = Callable[[str], Response]
@@ -36,6 +38,14 @@ def web_address(url: str) -> str:
     return parts._replace(path=path, query=query, fragment="").geturl()
 
 
+def retry_after_s(header: str | None) -> float:
+    """The pause that a ``Retry-After`` header asks for, in seconds or by a date; 0 if it is absent or unreadable."""
+    if header and header.strip().isdecimal():
+        return float(header)
+    date = parsedate_tz(header)
+    return max(0.0, mktime_tz(date) - time.time()) if date and date[0] < 10_000 else 0.0
+
+
 def fetch_plain(url: str) -> Response:
     """A plain HTTP GET that follows redirects."""
     try:
@@ -45,9 +55,10 @@ def fetch_plain(url: str) -> Response:
     with answer:
         content = answer.read()
     try:
-        return Response(answer.status, content.decode(answer.headers.get_content_charset("utf-8"), "replace"))
+        body = content.decode(answer.headers.get_content_charset("utf-8"), "replace")
     except LookupError:
-        return Response(answer.status, content.decode("utf-8", "replace"))
+        body = content.decode("utf-8", "replace")
+    return Response(answer.status, body, retry_after_s(answer.headers["Retry-After"]))
 
 
 def fetch_by_crawler(url: str) -> Response:

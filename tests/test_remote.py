@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from moodtape.operators.fetching import Politeness
 from moodtape.operators.inference import RateLimit
 from moodtape.plans import remote, scrape, workflows
+from moodtape.plans.common_sql import POST_LINK
 from moodtape.plans.score_sql import SCORING_BACKLOG, SENTIMENT_SCORING_RUN
 from moodtape.settings import STRATEGIES
 from moodtape.sources import model, tables, web
@@ -127,7 +128,7 @@ def test_hosted_scoring_follows_the_retry_policy_and_repeats_no_call(spark, tmp_
         tmp_path,
         url_text=[scraped(url, script) for url, script in scripts.items()] * 2,
         news_articles=[listing("a", asset="gold")],
-        article_sentiments=[score(at(), None, "b")],
+        article_sentiments=[score(at(), None, "a"), score(at(), None, "b")],
         model_replies=[call("earlier", call_id=50, batch_id=7)],
     )
     log = RequestLog(tmp_path)
@@ -168,20 +169,30 @@ def test_with_nothing_due_no_request_is_made(spark, empty_dir, tmp_path):
     assert not log.counts()
 
 
-def test_a_fetch_replay_stops_at_the_first_recorded_page_that_passes(spark, tmp_path):
+def test_a_fetch_replay_stops_at_the_first_recorded_page_that_passes(spark, tmp_path, work_dir):
     recorded = [capture("http://a/1", name) for name in STRATEGIES[::2]]
     recorded.append(capture("http://a/1", "requests", status=503))
     data = write_tables(tmp_path, news_articles=[listing("http://a/1")], page_captures=numbered("capture_id", recorded))
-    replayed = rows_of(remote.page_fetch_replay(spark, data), "strategy", "status_code", "error")
-    assert replayed == [("requests", 503, None), ("selenium", 200, None), ("trafilatura", None, "NotRecorded")]
+    replayed = remote.page_fetch_replay(spark, data, work_dir, as_of=at(24))
+    assert rows_of(replayed, "strategy", "status_code", "error", "captured_at") == [
+        ("requests", 503, None, at()),
+        ("selenium", 200, None, at()),
+        ("trafilatura", None, "NotRecorded", at(24)),
+    ]
+    assert [folder.name for folder in Path(work_dir).iterdir()] == ["_rehearsals"]
 
 
-def test_a_scoring_replay_ends_as_the_recorded_calls_did(spark, sample_dir):
-    replayed = remote.model_scoring_replay(spark, sample_dir)
+def test_a_scoring_replay_ends_as_the_recorded_calls_did(spark, sample_dir, work_dir):
+    replayed = remote.model_scoring_replay(spark, sample_dir, work_dir, as_of=at(24))
     answered = f"SELECT article_url, overall_sentiment FROM ({SENTIMENT_SCORING_RUN}) WHERE error_type IS NULL"
     assert_matches_sql(replayed.where("success").select("article_url", "overall_sentiment"), sample_dir, answered)
-    backlog = f"SELECT DISTINCT article_url FROM ({SCORING_BACKLOG})"
-    assert_matches_sql(replayed.select("article_url"), sample_dir, backlog)
+    collected = f"SELECT url, asset FROM news_articles UNION SELECT {POST_LINK}, asset FROM social_posts"
+    assets = f"""SELECT DISTINCT article_url, coalesce(
+        (SELECT min(asset) FROM ({collected}) WHERE url = b.article_url),
+        (SELECT min(asset) FROM article_sentiments s WHERE s.article_url = b.article_url), 'unknown') AS asset
+        FROM ({SCORING_BACKLOG}) b"""
+    assert_matches_sql(replayed.select("article_url", "asset"), sample_dir, assets)
+    assert [folder.name for folder in Path(work_dir).iterdir()] == ["_rehearsals"]
 
 
 def test_the_whole_run_can_use_the_web_and_a_hosted_model(spark, tmp_path):
@@ -221,10 +232,35 @@ def answering(monkeypatch, module, status: int, body: bytes, content_type: str =
 @pytest.mark.parametrize("status, charset, body", [(200, "latin-1", b"\xe9"), (404, "nonsense", "é".encode())])
 def test_plain_fetches_decode_pages_and_error_pages(monkeypatch, status, charset, body):
     requests = answering(monkeypatch, web, status, body, f"text/html; charset={charset}")
-    assert web.fetch_plain("https://a.test/ü x%20?q=1#top") == (status, "é")
+    assert web.fetch_plain("https://a.test/ü x%20?q=1#top") == (status, "é", 0)
     assert requests[0].full_url == "https://a.test/%C3%BC%20x%20?q=1"
 
 
+def test_a_site_gets_the_pause_that_it_asks_for_unless_that_is_too_long(spark, tmp_path):
+    log = RequestLog(tmp_path)
+
+    def answer(url: str) -> web.Response:
+        if log.add(url) == 1 or "closed" in url:
+            return web.Response(429, "later", web.retry_after_s("86400" if "closed" in url else " 1 "))
+        return web.Response(200, page())
+
+    hosts = ["busy", "closed"]
+    data = write_tables(
+        tmp_path,
+        news_articles=[listing(f"http://{host}/") for host in hosts],
+        domain_strategies=[strategy(seq, host, "requests") for seq, host in enumerate(hosts)],
+    )
+    remote.live_page_fetch(spark, data, politeness=Politeness(0, first_backoff_s=0), fetchers={"requests": answer})
+    assert log.counts() == {"http://busy/": 2, "http://closed/": 3}
+    times = [file.stat().st_mtime for file in tmp_path.glob("*.request") if "busy" in file.read_text()]
+    assert max(times) - min(times) >= 0.9
+
+
+@pytest.mark.parametrize("header", [None, "", "soon", "-5", "Wed, 21 Oct 2015 07:28:00 GMT"])
+def test_an_unreadable_or_past_time_to_retry_asks_for_no_pause(header):
+    assert web.retry_after_s(header) == 0 < web.retry_after_s("Fri, 01 Jan 2999 00:00:00 GMT")
+
+
 def test_only_web_addresses_are_fetched():
     with pytest.raises(ValueError, match="not a web address"):
         web.fetch_plain("file://host/some/file")
