@@ -37,6 +37,14 @@ def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def double_bits(positive: ColumnOrName) -> Column:
+    """The IEEE 754 bits of a positive, finite double as an integer. Those sort exactly as the doubles do."""
+    number = as_column(positive)
+    nearest = F.greatest(F.rint(F.log2(number)), F.lit(-1021.0))
+    exponent = nearest - (number < F.pow(2.0, nearest)).cast("double")
+    return (exponent + 1022).cast("long") * 2**52 + (number / F.pow(2.0, exponent) * 2.0**52).cast("long")
+
+
 def parse_price(text: ColumnOrName) -> Column:
     """A plain decimal above zero. Signs, exponents, separators and padding give null."""
     text = as_column(text)

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnOrName
-from moodtape.functions.numbers import parse_price, percent_change, settled
+from moodtape.functions.numbers import double_bits, parse_price, percent_change, settled
 from moodtape.functions.times import HOUR_MICROS, epoch_hour, from_epoch_hour, hour_start, parse_tick_time, utc_date
 from moodtape.operators.ranking import top_per_group
 from moodtape.operators.series import clock_hours, hours_later, in_time_order, so_far, whole_series, with_clock
@@ -46,15 +47,23 @@ def usable_ticks(ticks: DataFrame, from_hour: datetime | None = None) -> DataFra
     return typed.where("tick_time is not null and price is not null").select("asset", "tick_time", "price")
 
 
+def with_tick_order(usable: DataFrame) -> DataFrame:
+    """Add ``tick_order``, one number that sorts ticks by time and then by price.
+
+    Spark aggregates in a hash table only while every value has a fixed width. For a struct it would sort all ticks.
+    """
+    time, price = F.unix_micros("tick_time").cast("decimal(18)"), double_bits("price").cast("decimal(19)")
+    return usable.withColumn("tick_order", time * F.lit(Decimal(2**63)) + price)
+
+
 def closing_tick() -> list[Column]:
-    """Aggregates: ``tick_time`` and ``price`` of the latest tick, the highest of several at that instant."""
-    latest = F.max(F.struct("tick_time", "price"))
-    return [latest["tick_time"].alias("tick_time"), latest["price"].alias("price")]
+    """Aggregates: ``tick_time`` and ``price`` of the latest tick by ``tick_order``, so the highest at that instant."""
+    return [F.max("tick_time").alias("tick_time"), F.max_by("price", "tick_order").alias("price")]
 
 
 def hourly_closes(usable: DataFrame) -> DataFrame:
     """The ``closing_tick`` of each asset and hour."""
-    return usable.groupBy("asset", hour_start("tick_time").alias("hour_start")).agg(*closing_tick())
+    return with_tick_order(usable).groupBy("asset", hour_start("tick_time").alias("hour_start")).agg(*closing_tick())
 
 
 def hourly_return(price: str = "price") -> Column:
@@ -64,12 +73,11 @@ def hourly_return(price: str = "price") -> Column:
 
 def price_bars(usable: DataFrame) -> DataFrame:
     """Open, high, low and close of each asset and hour, with the number of ticks and the hour's return."""
-    tick = F.struct("tick_time", "price")
-    bars = usable.groupBy("asset", hour_start("tick_time").alias("hour_start")).agg(
-        F.min(tick)["price"].alias("open_price"),
+    bars = with_tick_order(usable).groupBy("asset", hour_start("tick_time").alias("hour_start")).agg(
+        F.min_by("price", "tick_order").alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        F.max(tick)["price"].alias("close_price"),
+        F.max_by("price", "tick_order").alias("close_price"),
         F.count("*").alias("ticks"),
     )
     return with_clock(bars).select(*bars.columns, hourly_return("close_price").alias("return_pct"))
