@@ -19,6 +19,7 @@ from moodtape.functions.times import floor_hour
 from moodtape.plans import (
     collection,
     health,
+    history,
     index,
     ingest,
     learn,
@@ -33,12 +34,12 @@ from moodtape.plans import (
 )
 from moodtape.session import build_session
 from moodtape.sources.model import ChatEndpoint, Model
-from moodtape.streaming import intake, metrics
+from moodtape.streaming import intake, metrics, rescore
 
 Job = Callable[..., DataFrame]
 
 BATCH_MODULES = (ingest, collection, urls, remote, scrape, score, prices, market, index, sentiment, health, learn)
-JOB_MODULES = (workflows, *BATCH_MODULES, intake, metrics)
+JOB_MODULES = (workflows, *BATCH_MODULES, history, intake, metrics, rescore)
 
 
 def time(text: str) -> datetime:
@@ -69,7 +70,7 @@ def _options(target: Callable) -> Iterator[tuple[inspect.Parameter, type]]:
     """The parameters that can be given as text, or as a group of options for a dataclass's fields."""
     for parameter in inspect.signature(target).parameters.values():
         kind = parameter.annotation
-        if type(None) in get_args(kind):
+        if type(None) in get_args(kind) or Model in get_args(kind):
             kind = get_args(kind)[0]
         if kind is Model:
             kind = ChatEndpoint

@@ -16,6 +16,7 @@ from moodtape.operators.prices import hourly_closes
 from moodtape.operators.series import HOUR_KEY
 from moodtape.operators.skew import lookup_join, thinned_to
 from moodtape.operators.tuning import sized
+from moodtape.settings import DECIMALS
 
 SENTIMENT_COLUMNS = [*HOUR_KEY, "avg_sentiment", "price_sentiment", "article_count"]
 METRIC_COLUMNS = [*SENTIMENT_COLUMNS, "price"]
@@ -40,26 +41,37 @@ def hourly_sentiment(sentiments: DataFrame, aspects: Sequence[str] = ("price",),
     )
 
 
-def single_score_hours(sentiments: DataFrame, aspects: Sequence[str] = ("price",)) -> DataFrame:
-    """Each score as the hour that it alone would make, ready for ``combined_sentiment``."""
-    scores = _scores(aspects)
-    return sentiments.select(
+def single_score_hours(changes: DataFrame, is_retraction: Column, aspects: Sequence[str] = ("price",)) -> DataFrame:
+    """Each score as the hour that it alone would make, ready for ``combined_sentiment``. A retraction counts -1."""
+    scores, weight = _scores(aspects), F.when(is_retraction, -1).otherwise(1)
+    return changes.select(
         "asset",
         hour_start("scored_at").alias("hour_start"),
-        F.lit(1).alias("article_count"),
+        weight.alias("article_count"),
         *(score.alias(f"{name}_sentiment") for name, score in scores.items()),
-        *(score.isNotNull().cast("int").alias(f"{name}_count") for name, score in scores.items()),
+        *((weight * score.isNotNull().cast("int")).alias(f"{name}_count") for name, score in scores.items()),
+        *((weight * score).alias(f"{name}_sum") for name, score in scores.items()),
     )
 
 
 def combined_sentiment(aspects: Sequence[str] = ("price",)) -> list[Column]:
-    """Aggregates that fold several rows of means and counts for one hour into the row for all their scores."""
-    names = ("avg", *aspects)
-    return [
-        F.sum("article_count").alias("article_count"),
-        *(F.expr(f"try_divide(sum({x}_sentiment * {x}_count), sum({x}_count)) as {x}_sentiment") for x in names),
-        *(F.sum(f"{name}_count").alias(f"{name}_count") for name in names),
-    ]
+    """Aggregates that fold several rows of counts and sums for one hour into the row for all their scores.
+
+    A retraction may come before its score, so a count can pass through zero; a mean alone wouldn't survive that.
+    It stands in for the sum only in a row that has none.
+    """
+    aggregates = [F.sum("article_count").alias("article_count")]
+    for name in ("avg", *aspects):
+        total, count = F.expr(f"sum(coalesce({name}_sum, {name}_sentiment * {name}_count))"), F.sum(f"{name}_count")
+        mean = F.when(count > 0, total / count)
+        aggregates += [mean.alias(f"{name}_sentiment"), count.alias(f"{name}_count"), total.alias(f"{name}_sum")]
+    return aggregates
+
+
+def is_emptied(aspects: Sequence[str] = ("price",)) -> Column:
+    """Whether retractions have taken back all that a row of ``combined_sentiment`` held."""
+    nothing_left = (f"{name}_count = 0 and abs(zeroifnull({name}_sum)) < 1e-{DECIMALS}" for name in ("avg", *aspects))
+    return F.expr(" and ".join(["article_count = 0", *nothing_left]))
 
 
 def hourly_metrics(sentiments: DataFrame, usable: DataFrame, with_quiet_hours: bool = False) -> DataFrame:

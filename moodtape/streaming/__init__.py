@@ -4,7 +4,6 @@ Each gets the rows that land in its input tables and those that other jobs and s
 By default it works off what is there and returns its table; with ``every="1 minute"`` it keeps running.
 Started again with the same ``work_dir``, it carries on where it stopped.
 
-No job drops a row for being late, so none sets a watermark. Where the keys grow with the data
-(polls, URLs, asset hours), the output table serves as the state and the stream itself holds none.
-Only small key spaces (domains, dates) live in the state store.
+No job drops a row for being late, so none sets a watermark. Offered URLs, domains and dates live in Spark's
+state store. Where other jobs need the same rows (polls, scores, asset hours), the output table is the state.
 """

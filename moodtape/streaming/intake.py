@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.json import allow_repeated_keys
 from moodtape.functions.scores import is_failed_scoring
+from moodtape.functions.urls import is_valid_url
 from moodtape.operators import feeds, frontier, scoring, texts
 from moodtape.operators.hourly import METRIC_COLUMNS
 from moodtape.operators.skew import without_seen
@@ -20,7 +21,7 @@ from moodtape.session import concurrently, materialized
 from moodtape.settings import AS_OF
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
-from moodtape.streaming.runner import run_stream
+from moodtape.streaming.runner import LARGE_STATE, first_sightings, run_stream
 
 # The table that each feed's rows are read from, and how its polls become rows. Streams write to its feeder.
 FEEDS = {
@@ -119,15 +120,28 @@ def stream_new_urls(
     every: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Append each scrapeable URL to ``url_queue`` once, as listings and posts arrive, and return the queue."""
+    """Append each scrapeable URL to ``url_queue`` once, as listings and posts arrive, and return the queue.
+
+    The stream's state knows every URL that was ever offered, so a micro-batch never reads the queue. A URL is
+    judged the first time only: one that was blacklisted then is left to ``frontier_backfill_batches``. What the
+    queue held before the stream's first start is set aside once, and is closed like the scraped URLs.
+    """
     store = Warehouse(spark, data_dir, work_dir)
 
-    def enqueue(offers: DataFrame, label: str) -> None:
-        urls = frontier.url_frontier(offers, *closed_urls(store), store.read(tables.URL_QUEUE))
-        store.append(tables.URL_QUEUE, urls, label)
+    def inherit_queue() -> None:
+        if store.exists(tables.URL_QUEUE):
+            store.replace(tables.INHERITED_QUEUE, store.read(tables.URL_QUEUE))
+
+    def enqueue(batch: DataFrame, label: str) -> None:
+        # Spark commits the state when a batch is read to its end, so a replayed one is read too, and each just once.
+        with materialized(batch.hint("rebalance"), "new-urls") as offers:
+            urls = frontier.url_frontier(offers, *closed_urls(store), store.read(tables.INHERITED_QUEUE))
+            store.append(tables.URL_QUEUE, urls, label)
 
+    store.once("url-queue-inherited", inherit_queue)
     streams = (offers(store.stream(table, max_files), as_of) for table, offers in SOURCES.values())
-    run_stream(store, "new-urls", reduce(DataFrame.union, streams), enqueue, [tables.URL_QUEUE], every)
+    fresh = first_sightings(reduce(DataFrame.union, streams).where(is_valid_url("url")), "url")
+    run_stream(store, "url-queue", fresh, enqueue, [tables.URL_QUEUE], every, "update", LARGE_STATE)
     return store.read(tables.URL_QUEUE)
 
 

@@ -1,17 +1,36 @@
 """Streams that keep aggregates current. Each upserts only the rows that a micro-batch changes."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtape.functions.times import hour_start
 from moodtape.operators import health, hourly, prices, scraping
+from moodtape.operators.series import HOUR_KEY
 from moodtape.settings import ASPECTS
 from moodtape.sources import tables
 from moodtape.sources.warehouse import Warehouse
 from moodtape.streaming.runner import fold_hours, run_stream, upsert_updates
 
 
+def _score_hours(store: Warehouse, max_files: int | None, aspects: Sequence[str]) -> DataFrame:
+    """The stream of scores as they come, and with the opposite sign as they are purged."""
+    changes = store.stream(tables.SENTIMENT_CHANGES, max_files)
+    return hourly.single_score_hours(changes, F.isnotnull("after_purge"), aspects)
+
+
+def _combined_sentiment(rows: DataFrame) -> DataFrame:
+    hours = rows.groupBy(HOUR_KEY).agg(*hourly.combined_sentiment(ASPECTS))
+    return hours.withColumn(tables.DELETED, hourly.is_emptied(ASPECTS))
+
+
+def _combined_metrics(rows: DataFrame) -> DataFrame:
+    hours = prices.with_tick_order(rows).groupBy(HOUR_KEY).agg(*hourly.combined_sentiment(), *prices.closing_tick())
+    return hours.withColumn(tables.DELETED, hourly.is_emptied() & F.isnull("price"))
+
+
 def stream_hourly_sentiment(
     spark: SparkSession,
     data_dir: str,
@@ -20,14 +39,16 @@ def stream_hourly_sentiment(
     every: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep hourly sentiment, overall and per aspect, current. A late score corrects its own hour."""
+    """Keep hourly sentiment, overall and per aspect, current.
+
+    A late score corrects its own hour, a purged one is taken out of it again, and an emptied hour is deleted.
+    """
     store = Warehouse(spark, data_dir, work_dir)
     table = tables.LIVE_HOURLY_SENTIMENT
-    scores = hourly.single_score_hours(store.stream(tables.ARTICLE_SENTIMENTS, max_files), ASPECTS)
-    fold = partial(fold_hours, store, table, hourly.combined_sentiment(ASPECTS))
-    run_stream(store, "hourly-sentiment", scores, fold, [table], every)
+    fold = partial(fold_hours, store, table, _combined_sentiment)
+    run_stream(store, "hourly-sentiment", _score_hours(store, max_files, ASPECTS), fold, [table], every)
     means = (f"{name}_sentiment" for name in ("avg", *ASPECTS))
-    return store.read(table).select(*table.key, "article_count", *means)
+    return store.read(table).where("article_count > 0").select(*table.key, "article_count", *means)
 
 
 def stream_hourly_metrics(
@@ -41,15 +62,14 @@ def stream_hourly_metrics(
     """Keep hourly sentiment beside price current, from scores and ticks that arrive independently.
 
     The two streams are united instead of joined, so neither waits for the other. An hour that so far
-    has only ticks is kept, to price the scores that may follow, but isn't returned.
+    has only ticks is kept, to price the scores that may follow, but isn't returned. Purged scores are taken out.
     """
     store = Warehouse(spark, data_dir, work_dir)
     table = tables.LIVE_HOURLY_METRICS
-    scores = hourly.single_score_hours(store.stream(tables.ARTICLE_SENTIMENTS, max_files))
+    scores = _score_hours(store, max_files, ["price"])
     ticks = prices.usable_ticks(store.stream(tables.PRICE_TICKS, max_files))
     both = scores.unionByName(ticks.withColumn("hour_start", hour_start("tick_time")), allowMissingColumns=True)
-    fold = partial(fold_hours, store, table, [*hourly.combined_sentiment(), *prices.closing_tick()])
-    run_stream(store, "hourly-metrics", both, fold, [table], every)
+    run_stream(store, "hourly-metrics", both, partial(fold_hours, store, table, _combined_metrics), [table], every)
     return store.read(table).where("article_count > 0").select(hourly.METRIC_COLUMNS)
 
 

@@ -1,14 +1,28 @@
 """Running a stream into warehouse tables with exactly-once results."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moodtape.session import materialized
+from moodtape.session import materialized, setting
 from moodtape.sources.days import Days
 from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
 
+# For state that grows with the data: it is kept on disk and not in the heap, and a batch uploads only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A stream copies the session's settings as it starts, so no other may start while they are changed for it.
+_STARTING = Lock()
+
 
 def run_stream(
     store: Warehouse,
@@ -18,6 +32,7 @@ def run_stream(
     writes: Sequence[Table],
     every: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Call ``handle(batch, label)`` for one micro-batch at a time, and keep the tables it ``writes`` compact.
 
@@ -29,19 +44,33 @@ def run_stream(
         for table in writes:
             store.compact(table)
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", store.work.path(f"_checkpoints/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with _STARTING, ExitStack() as changed:
+        for key, value in (settings or {}).items():
+            changed.enter_context(setting(store.spark, key, value))
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of a stream in the micro-batch that first brings it, and never again. Run it in update mode.
+
+    The state store remembers every key, without a watermark. ``dropDuplicates`` would too, but it sends all copies
+    of a hot key to one task, whereas an aggregation combines them beforehand. A micro-batch is known by its time,
+    which it keeps when it is replayed.
+    """
+    stamped = stream.select(key, F.current_timestamp().alias("batch_time"))
+    return stamped.groupBy(key).agg(F.expr("min(batch_time) = max(batch_time) as is_new")).where("is_new").select(key)
+
+
 def upsert_updates(store: Warehouse, table: Table, updates: DataFrame, label: str) -> DataFrame:
     """Upsert rows that come from a stateful aggregation, and return them as stored.
 
@@ -53,15 +82,16 @@ def upsert_updates(store: Warehouse, table: Table, updates: DataFrame, label: st
     return store.upsert(table, updates.coalesce(store.spark.sparkContext.defaultParallelism), label)
 
 
-def fold_hours(store: Warehouse, table: Table, combined: Sequence[Column], batch: DataFrame, label: str) -> None:
-    """Fold a batch into an hourly table. ``combined`` aggregates rows of that table's shape into another such row.
+def fold_hours(
+    store: Warehouse, table: Table, combine: Callable[[DataFrame], DataFrame], batch: DataFrame, label: str
+) -> None:
+    """Fold a batch into an hourly table. ``combine`` turns rows of that table's shape into one such row per hour.
 
     Only the batch's dates are read, however far apart, and only its hours are written.
     """
-    arrived = batch.groupBy(*table.key).agg(*combined)
     if not store.exists(table):
-        store.replace(table, arrived, label, keep_empty=False)
+        store.replace(table, combine(batch), label, keep_empty=False)
         return
-    with materialized(arrived, "hours") as hours:
+    with materialized(combine(batch), "hours") as hours:
         stored = store.read(table, Days.of(hours, "hour_start")).join(hours, list(table.key), "left_semi")
-        store.upsert(table, stored.unionByName(hours).groupBy(*table.key).agg(*combined), label)
+        store.upsert(table, combine(stored.union(hours.select(stored.columns))), label)
