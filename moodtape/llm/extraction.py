@@ -41,8 +41,8 @@ class MainTextExtractor(NamedTuple):
         html_col: str = "html",
         text_col: str = "text",
         max_pages: int = 2000,
-        max_depth: int = 7,
-        min_saving: float = 0.001,
+        max_depth: int = 12,
+        min_saving: float = 0.0004,
     ) -> Self:
         """Learn from at most ``max_pages`` pages, drawn by hash, whose main text is known.
 
@@ -86,11 +86,8 @@ def _decide(node: Split | bool, block: Column) -> Column:
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_saving: float) -> Split | bool:
-    """Pages that mark their article get a subtree of their own, so that the guesswork on others can't spoil them."""
-    is_marked = features[:, Features._fields.index("core_is_article")] > 0
-    sides = [side if side.any() else ~side for side in (~is_marked, is_marked)]
-    subtrees = (_grow(features[side], labels[side], max_depth, min_saving * side.sum())[0] for side in sides)
-    return Split("core_is_article", 0.5, *subtrees)
+    """One tree for all pages, every split of which comes from the labels."""
+    return _grow(features, labels, max_depth, min_saving * len(labels))[0]
 
 
 def _grow(features: np.ndarray, labels: np.ndarray, depth: int, split_cost: float) -> tuple[Split | bool, float]:

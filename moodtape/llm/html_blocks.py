@@ -22,16 +22,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("script style title textarea noscript noframes iframe".split())
 INVISIBLE = frozenset("template svg canvas select button object audio video".split())
 
-# Words in a class, id or role that mark page furniture, and that mark an article.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus feedback foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "overlay pager pagination popup promo promotion recommended related replies reply respond responses search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe subscription tags toolbar topbar trending "
-    "widget".split()
+# Words in a class, id or role that hint at an advert, at any page furniture and at an article, and that fit any box.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer discussion disqus feedback foot footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice overlay pager pagination popup promo promotion recommended related "
+    "replies reply respond responses search share sharing side sidebar signup social sponsor subscribe subscription "
+    "tags toolbar topbar trending widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
+BOX_WORDS = ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box buttons container content form inner item left links list main page "
+    "panel posts right section site slot text thread top unit wrap wrapper".split()
+)
 
 # Class names that say what an element has or is filed under, and not what it is.
 _MODIFIER = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_][\w-]*+")
@@ -43,12 +47,14 @@ _FURNITURE_HEADING = re.compile(
     re.I,
 )
 
-# The core of a page is the smallest element of several blocks that has this share of the words outside
-# links and furniture, or the smaller share and a headline. The largest <article> or <main> with a headline
-# needs no share. Within an article, the core is that whole article. A page has no core if only the whole
-# of it would do.
+# Unspaced scripts make "words" longer than this on average. Their texts count as a word for every so many bytes.
+_LONGEST_MEAN_WORD, _BYTES_PER_WORD = 12, 6
+
+# The core of a page has two of three marks: it is an <article>, it has a headline, and it is a <main> or has the
+# smaller of these shares of the words outside links and furniture. Of such elements that contain no other, the one
+# with most words is taken. Failing that, it is the smallest with the larger share, unless that is the whole page.
 _WHOLE_PAGE = ("", "html", "body")
-_CORE_SHARE, _CORE_SHARE_WITH_HEADLINE = 0.6, 0.2
+_CORE_SHARE, _MARKED_CORE_SHARE = 0.6, 0.2
 
 # Every alternative also ends at the end of the page, so nothing is scanned twice.
 _MARKUP = re.compile(
@@ -60,6 +66,7 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.I) for ta
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE_ENDS = tuple(".!?。！？")
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # An element that is left open ends where one of these starts beside it.
@@ -69,7 +76,11 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 
 
 class Features(NamedTuple):
-    """Word counts and shares of linked words, as in Kohlschütter et al. (2010), and hints from the markup."""
+    """Word counts and shares of linked characters, after Kohlschütter et al. (2010), and hints from the markup.
+
+    ``furniture`` is 1 within a tag or name that stands for page furniture, and a half where a name only mentions
+    some, as "side-effects" does.
+    """
 
     words: float
     link_density: float
@@ -77,12 +88,16 @@ class Features(NamedTuple):
     previous_link_density: float
     next_words: float
     next_link_density: float
+    is_alone: bool
+    ends_sentence: bool
     is_prose: bool
+    is_heading: bool
     is_headline: bool
-    in_furniture: bool
+    furniture: float
+    in_article_header: bool
     in_core: bool
+    in_core_article: bool
     beside_core: bool
-    core_is_article: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -93,13 +108,15 @@ class _Element:
     is_link: bool = False
     is_hidden: bool = False
     is_furniture: bool = False
+    is_doubtful: bool = False
+    is_header: bool = False
     is_article: bool = False
     is_main: bool = False
     is_core: bool = False
     holds_main: bool = False
     holds_headline: bool = False
     first_block: int = 0
-    words: int = 0
+    words: float = 0
     blocks: int = 0
 
 
@@ -107,7 +124,7 @@ class _Element:
 class _Block:
     text: str
     words: int
-    link_words: int
+    link_density: float
     element: _Element
 
 
@@ -120,7 +137,7 @@ class _Reader:
 
     def read(self, html: str) -> None:
         self._current, self._open = self.elements[0], Counter()
-        self._runs, self._link_words = [], 0
+        self._runs, self._linked = [], 0
         self._story_has_begun = False
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -143,12 +160,16 @@ class _Reader:
             # Eight digits are already beyond Unicode, and Python refuses to read thousands.
             run = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", run)) if "&" in run else run
             self._runs.append(run)
-            self._link_words += len(run.split()) if self._current.is_link else 0
+            self._linked += sum(map(len, run.split())) if self._current.is_link else 0
 
     def _end_block(self) -> None:
         if words := "".join(self._runs).split():
-            self.blocks.append(_Block(" ".join(words), len(words), min(self._link_words, len(words)), self._current))
-        self._runs, self._link_words = [], 0
+            text = " ".join(words)
+            characters = len(text) - len(words) + 1
+            is_spaced = characters <= _LONGEST_MEAN_WORD * len(words)
+            count = len(words) if is_spaced else len(text.encode()) // _BYTES_PER_WORD
+            self.blocks.append(_Block(text, count, self._linked / characters, self._current))
+        self._runs, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -196,6 +217,7 @@ def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
         is_link=parent.is_link or (tag == "a" and "href" in attributes.lower()),
         is_hidden=parent.is_hidden or tag in INVISIBLE,
         is_furniture=tag in FURNITURE,
+        is_header=tag == "header",
         is_article=tag == "article",
         is_main=tag == "main",
     )
@@ -207,30 +229,49 @@ def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
             # A heading's id spells its text, and a link to that id leads nowhere else.
             values.pop("id", None)
             element.is_link &= parent.is_link or not re.match("#.", values.get("href", ""))
-        if tag in BLOCKS and tag not in _WHOLE_PAGE:
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
-            element.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)
-            element.is_article |= not words.isdisjoint(ARTICLE_WORDS)
+        if tag not in _WHOLE_PAGE:
+            _read_names(element, " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
     return element
 
 
+def _read_names(element: _Element, names: str) -> None:
+    """A name stands for furniture only if it says nothing else, and no other name calls the element an article.
+
+    An advert within a line of text is no block that could be judged, so it is passed over like hidden text.
+    """
+    stands_for_furniture = stands_for_article = False
+    for name in _MODIFIER.sub("", names).split():
+        words = {word for word in map(str.lower, _NAME_WORD.findall(name)) if len(word) > 2 or word in ADVERT_WORDS}
+        telling = words - BOX_WORDS
+        if element.tag not in BLOCKS:
+            element.is_hidden |= bool(telling) and telling <= ADVERT_WORDS
+        elif telling.isdisjoint(FURNITURE_WORDS):
+            stands_for_article |= not words.isdisjoint(ARTICLE_WORDS)
+        else:
+            element.is_doubtful = True
+            element.is_header |= telling == {"header"}
+            stands_for_furniture |= telling <= FURNITURE_WORDS
+    element.is_article |= stands_for_article
+    element.is_furniture |= stands_for_furniture and not stands_for_article
+
+
 def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The visible text of a page block by block, with references decoded and white space made single spaces."""
     reader = _Reader()
     reader.read(html)
     blocks = reader.blocks
     _mark_regions(reader.elements, blocks)
-    core_is_article = any(block.element.is_article and block.element.is_core for block in blocks)
     has_core = any(block.element.is_core for block in blocks)
     headline = _headline(blocks)
-    shapes = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
+    shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     described = []
     for block, previous, own, following in zip(blocks, shapes, shapes[1:], shapes[2:]):
         at = block.element
-        kind = at.block_tag in PROSE, block is headline, at.is_furniture
-        region = at.is_core, has_core and not at.is_core, core_is_article
-        described.append((block.text, Features(*own, *previous, *following, *kind, *region)))
+        text = len(blocks) == 1, block.text.endswith(_SENTENCE_ENDS)
+        kind = at.block_tag in PROSE, at.block_tag in HEADINGS, block is headline
+        hints = at.is_furniture or 0.5 * at.is_doubtful, at.is_header
+        region = at.is_core, at.is_core and at.is_article, has_core and not at.is_core
+        described.append((block.text, Features(*own, *previous, *following, *text, *kind, *hints, *region)))
     return described
 
 
@@ -252,9 +293,13 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
         if block.element.tag in HEADINGS and box.first_block == number and box.tag not in _WHOLE_PAGE:
             box.is_furniture |= bool(_FURNITURE_HEADING.fullmatch(block.text))
     for element in inner:
-        is_inside = element.parent.is_furniture and not _heads_a_section(element)
-        element.is_furniture = is_inside or (element.is_furniture and not _wraps_the_story(element, page))
-        element.is_article = element.parent.is_article or (element.is_article and not element.is_furniture)
+        parent = element.parent
+        heads_article = element.is_header and parent.is_article
+        is_part_of_story = heads_article or _wraps_the_story(element, page)
+        element.is_furniture = parent.is_furniture or (element.is_furniture and not is_part_of_story)
+        element.is_doubtful = parent.is_doubtful or (element.is_doubtful and not is_part_of_story)
+        element.is_header = parent.is_header or heads_article
+        element.is_article = parent.is_article or (element.is_article and not element.is_furniture)
 
     _sum_up(elements, [block for block in blocks if not block.element.is_furniture])
     for core in _cores(page, inner):
@@ -263,14 +308,6 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
         element.is_core |= element.parent.is_core
 
 
-def _heads_a_section(element: _Element) -> bool:
-    """Whether this is the heading in the header of a section of an article."""
-    if element.tag not in HEADINGS or element.parent.tag != "header":
-        return False
-    section = element.parent.parent
-    return section.tag == "section" and section.is_article and not section.is_furniture
-
-
 def _wraps_the_story(element: _Element, page: _Element) -> bool:
     """A wrapper of the whole story may well be a form, or be called "sidebar-left"."""
     if element.tag == "form" and element.blocks > 2 and element.words == page.words:
@@ -281,19 +318,24 @@ def _wraps_the_story(element: _Element, page: _Element) -> bool:
 
 
 def _cores(page: _Element, inner: list[_Element]) -> list[_Element]:
-    """The core, if any. Where that is only a headline and its lead, the larger article after them comes too."""
+    """The core, if any, as a whole article. If it has no headline, a box with one that precedes it comes too."""
     groups = [element for element in inner if element.blocks > 1 or (element.blocks and element.is_article)]
-    headed, by_words = [each for each in groups if each.holds_headline], attrgetter("words")
-    declared = [each for each in headed if each.blocks > 1 and (each.is_main or each.tag == "article")]
-    story = max(declared, key=by_words, default=None)
-    headed = [each for each in headed if each is story or each.words >= _CORE_SHARE_WITH_HEADLINE * page.words]
-    *_, core = headed or [page, *(each for each in groups if each.words >= _CORE_SHARE * page.words)]
-    while core.is_article and core.tag != "article" and core.parent.is_article:
+    innermost, holds_one, is_group = [], set(), set(groups)
+    for element in reversed(inner):
+        is_large = element.is_main or element.words >= _MARKED_CORE_SHARE * page.words
+        qualifies = element in is_group and (element.tag == "article") + element.holds_headline + is_large >= 2
+        if qualifies and element not in holds_one:
+            innermost.append(element)
+        if qualifies or element in holds_one:
+            holds_one.add(element.parent)
+    *_, largest = [page, *(each for each in groups if each.words >= _CORE_SHARE * page.words)]
+    core = max(reversed(innermost), key=attrgetter("words"), default=largest)
+    while core.is_article and not (core.tag == "article" and core.holds_headline) and core.parent.is_article:
         core = core.parent
     if core.tag in _WHOLE_PAGE:
         return []
-    bodies = [each for each in groups if each.tag == "article" and each.first_block > core.first_block]
-    return [core] if story or core.is_article else [core, max([core, *bodies], key=by_words)]
+    leads = [each for each in innermost if each.first_block < core.first_block and not each.is_article]
+    return [core] if core.holds_headline else [core, *leads[:1]]
 
 
 def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -301,8 +343,8 @@ def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements:
         element.words, element.blocks, element.holds_headline, element.holds_main = 0, 0, False, element.is_main
     for block in blocks:
-        if block.words > block.link_words:
-            block.element.words += block.words - block.link_words
+        if block.link_density < 1:
+            block.element.words += block.words * (1 - block.link_density)
             block.element.blocks += 1
             block.element.holds_headline |= block.element.block_tag == "h1"
     for element in reversed(elements[1:]):

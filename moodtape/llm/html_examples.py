@@ -1,7 +1,8 @@
 """A small labelled table of made-up pages, for training the extractor where no labelled pages are at hand.
 
 The pages combine common layouts in three styles of markup: semantic tags, telling class names, and
-names that say nothing. Only their shape matters, so all words are numbered fillers.
+names that say nothing. Some names mislead either way, so that a tree learns to weigh them against the text.
+Only the shape of a page matters, so all words are numbered fillers.
 """
 
 from collections.abc import Callable
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 _STYLES = ("semantic", "named", "anonymous")
 
+# Names that mention furniture. They are given to furniture and to parts of the story alike.
+_DOUBTFUL_NAMES = ("share-this", "social-change", "promo-week", "related-work", "search-results")
 
-def example_pages(spark: SparkSession, pages: int = 900, seed: int = 0) -> DataFrame:
+
+def example_pages(spark: SparkSession, pages: int = 1800, seed: int = 0) -> DataFrame:
     """The ``html`` of each page, and its main ``text`` with a line per block."""
     draw = Random(seed)
     rows = [_PageWriter(draw, _STYLES[number % len(_STYLES)]).page() for number in range(pages)]
@@ -29,6 +33,8 @@ class _PageWriter:
         self._longest_aside = 40 if style == "anonymous" else 120
 
     def page(self) -> tuple[str, str]:
+        if self._draw.random() < 0.04:
+            return self._kept(1, self._draw.choice([5, 200])), self._main_text[0]
         clutter = self._draw.choice([0, 0.3, 0.6, 0.6, 0.9])
         before = self._some(clutter, self._notice, self._masthead, self._menu, self._advert)
         story = self._story() if self._draw.random() < 0.95 else ""
@@ -39,30 +45,50 @@ class _PageWriter:
 
     def _story(self) -> str:
         headline = f"<h1>{self._kept(1, 14)}</h1>" if self._draw.random() < 0.9 else ""
-        parts = [self._part() for _ in range(self._draw.choice([1, 2, 3, 4, 6, 8, 12]))]
         has_box = self._draw.random() < 0.8
+        is_marked = has_box and self._style != "anonymous"
+        if is_marked and self._draw.random() < 0.3:
+            extras = self._some(0.6, lambda: f"<p>{self._kept(10, 50)}</p>", lambda: f"<p>{self._words(1, 8)}</p>")
+            headline = self._box("header", "entry-header", headline + extras)
+        parts = [self._part(is_marked) for _ in range(self._draw.choice([1, 2, 3, 4, 6, 8, 12]))]
         if self._style != "anonymous":
-            if has_box and self._draw.random() < 0.3:
-                headline = self._box("header", "entry-header", f"{headline}<p>{self._words(3, 8)}</p>")
             inset = self._some(0.15, self._advert, self._sidebar, self._form, self._comments)
             parts.insert(self._draw.randint(1, len(parts)), inset)
+        parts.insert(self._draw.randint(1, len(parts)), self._some(0.2, self._doubtful_furniture, self._pointer))
         if self._draw.random() < 0.15:
             parts.append(self._links(1, 8))
         nesting = self._draw.choice(["{}{}{}"] * 5 + ["{}<div>{}{}</div>"] * 2 + ["<div>{}{}</div><div>{}</div>"])
+        if self._draw.random() < 0.3:
+            nesting = nesting.replace("<div>", f'<div class="{self._draw.choice(_DOUBTFUL_NAMES)}">')
         content = nesting.format(headline, parts[0], "".join(parts[1:]))
         return self._box("article", "story-body", content) if has_box else content
 
-    def _part(self) -> str:
-        kind = self._draw.choice(["p"] * 6 + ["short"] * 4 + ["linked"] * 2 + ["h2", "ul", "blockquote"])
+    def _part(self, is_marked: bool) -> str:
+        kind = self._draw.choice(["p"] * 6 + ["short"] * 4 + ["linked"] * 2 + ["h2", "ul", "blockquote", "section"])
+        if kind == "section":
+            heading = f"<h2>{self._kept(1, 6)}</h2>" if self._draw.random() < 0.8 else ""
+            heading = f"<header>{heading}</header>" if is_marked and self._draw.random() < 0.3 else heading
+            body = f"<p>{self._kept(10, 90)}</p>" + self._some(0.5, lambda: self._part(is_marked))
+            return f'<section id="{self._draw.choice([*_DOUBTFUL_NAMES, "one", "two"])}">{heading}{body}</section>'
         if kind == "ul":
             return "<ul>" + "".join(f"<li>{self._kept(1, 15)}</li>" for _ in range(3)) + "</ul>"
         if kind == "linked":
-            start, link, end = self._words(1, 30), self._words(1, 6), self._words(1, 20)
-            self._main_text.append(f"{start} {link} {end}")
-            return f'<p>{start} <a href="/">{link}</a> {end}</p>'
+            start, link = self._words(1, self._draw.choice([3, 30])), self._words(1, 9)
+            end = self._draw.choice([".", f" {self._words(1, 20)}."])
+            self._main_text.append(f"{start} {link}{end}")
+            return f'<p>{start} <a href="/">{link}</a>{end}</p>'
         tag = self._paragraph_tag if kind in ("p", "short") else kind
         return f"<{tag}>{self._kept(1, 9) if kind in ('short', 'h2') else self._kept(10, 120)}</{tag}>"
 
+    def _doubtful_furniture(self) -> str:
+        content = self._draw.choice([self._words(1, 8), self._links(1, 8), self._words(1, 3) + self._links(1, 2)])
+        return f'<div class="{self._draw.choice(_DOUBTFUL_NAMES)}">{content}</div>'
+
+    def _pointer(self) -> str:
+        """A link to another story, or a list of them under a short title."""
+        titled_list = f"<div>{self._words(1, 3)}</div>{self._links(3, 10)}"
+        return self._draw.choice([self._maybe_paragraph(f"{self._words(1, 2)}: {self._link(5, 12)}"), titled_list])
+
     def _notice(self) -> str:
         notice = self._maybe_paragraph(f"{self._words(8, self._longest_aside)} {self._link(1, 3)}")
         return self._box("dialog", "cookie-notice", notice) if self._draw.random() < 0.6 else notice
@@ -78,16 +104,16 @@ class _PageWriter:
         return self._box("aside", "ad", self._maybe_link(3, 20))
 
     def _sidebar(self) -> str:
-        about = f"<p>{self._words(10, 40)}</p>" if self._draw.random() < 0.4 else ""
+        about = f"<p>{self._text(10, 40)}</p>" if self._draw.random() < 0.4 else ""
         return self._box("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}{self._links(3, 10)}")
 
     def _teasers(self) -> str:
-        teasers = (f"<h3>{self._link(3, 10)}</h3><p>{self._words(5, 20)}</p>" for _ in range(self._draw.randint(1, 2)))
+        teasers = (f"<h3>{self._link(3, 10)}</h3><p>{self._text(5, 20)}</p>" for _ in range(self._draw.randint(1, 2)))
         return "".join(self._box("article", "post", teaser) for teaser in teasers)
 
     def _comments(self) -> str:
         posts = [
-            f"<div><div>{self._link(1, 2)} {self._words(1, 4)}</div><p>{self._words(3, self._longest_aside)}</p></div>"
+            f"<div><div>{self._link(1, 2)} {self._words(1, 4)}</div><p>{self._text(3, self._longest_aside)}</p></div>"
             for _ in range(self._draw.randint(1, 3))
         ]
         return self._box("aside", "comments", f"<h3>{self._words(1, 2)}</h3>{''.join(posts)}")
@@ -97,13 +123,14 @@ class _PageWriter:
 
     def _footer(self) -> str:
         links = self._links(1, 3) if self._draw.random() < 0.6 else ""
-        return self._box("footer", "footer", links + self._maybe_paragraph(self._words(3, 25)))
+        return self._box("footer", "footer", links + self._maybe_paragraph(self._text(3, 25)))
 
     def _box(self, tag: str, name: str, content: str) -> str:
         if self._style == "semantic":
             return f"<{tag}>{content}</{tag}>"
         is_telling = self._style == "named" and (tag in ("article", "header", "aside") or self._draw.random() < 0.7)
-        return f'<div class="{name if is_telling else "x"}">{content}</div>'
+        other_name = self._draw.choice(_DOUBTFUL_NAMES) if tag != "article" and self._draw.random() < 0.3 else "x"
+        return f'<div class="{name if is_telling else other_name}">{content}</div>'
 
     def _some(self, chance: float, *pieces: Callable[[], str]) -> str:
         return "".join(piece() for piece in pieces if self._draw.random() < chance)
@@ -112,7 +139,7 @@ class _PageWriter:
         return self._draw.choice(["<p>{}</p>", "<div>{}</div>"]).format(content)
 
     def _maybe_link(self, fewest: int, most: int) -> str:
-        return self._draw.choice([self._words, self._link])(fewest, most)
+        return self._draw.choice([self._text, self._link])(fewest, most)
 
     def _links(self, fewest: int, most: int) -> str:
         links = [self._link(fewest, most) for _ in range(self._draw.randint(2, 6))]
@@ -122,8 +149,11 @@ class _PageWriter:
         return f'<a href="/">{self._words(fewest, most)}</a>'
 
     def _kept(self, fewest: int, most: int) -> str:
-        self._main_text.append(self._words(fewest, most))
+        self._main_text.append(self._text(fewest, most))
         return self._main_text[-1]
 
+    def _text(self, fewest: int, most: int) -> str:
+        return self._words(fewest, most) + self._draw.choice([".", ".", ""])
+
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(f"w{next(self._fillers)}" for _ in range(self._draw.randint(fewest, most)))

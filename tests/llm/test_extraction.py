@@ -3,10 +3,11 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodtape.llm import jobs
-from moodtape.llm.extraction import MainTextExtractor
-from moodtape.llm.html_blocks import text_blocks
+from moodtape.llm.extraction import MainTextExtractor, Split
+from moodtape.llm.html_blocks import Features, text_blocks
 from moodtape.llm.html_examples import example_pages
 from tests.builders import evaluate, frame
 from tests.compare import rows_of, sql_rows
@@ -42,8 +43,28 @@ LAYOUTS = [
     f"<article>{STORY}<section><article><p>{COMMENT}</article><article><p>{COMMENT}</article></section></article>",
     f"<article>{STORY}<div><h3>2 Comments</h3><p>{COMMENT}<p>{COMMENT}</div></article>",
     f"<article>{STORY}<ol class=commentlist><li>{COMMENT}</ol><p style='VISIBILITY: hidden'>{COMMENT}</article>",
+    f"<nav>{LINKS}</nav><article class='post comments-open'>{UNDER_H2}</article>",
+    f"<article>{STORY.replace('</h1>', '</h1><div class="article-body share-enabled">')}</div></article>",
+    *(
+        f"<article>{STORY.replace('<h2>', f'<section id={name}><h2>')}</section></article>"
+        for name in ("side-effects", "binary-search", "social-history")
+    ),
+    f"<article>{STORY}</article><article><h1>Next story</h1><p>{COMMENT}</article>",
+    f"<main><article>{UNDER_H2}</article><article><h1>Next story</h1><p>{COMMENT}</article></main>",
+    f"<article><header>{STORY.replace('<h2>', '<p>By Kim Lee</header><h2>')}</article>",
+    f"<article>{STORY.replace('Boats ', 'Boats <span class=ad>Buy now</span>')}<ins class=adsbygoogle>Sale</ins>",
+    f"<article>{STORY}<div>More to read</div>{LINKS}<div class=share-on-air>Tell your friends</div></article>",
+    f"<div class=cookie-law-info><p>{COMMENT}.</div><article>{STORY}</article><div id=talk-comments><p>{COMMENT}.",
 ]
 
+CHINESE = "港口在漫长的冬季之后于周一重新开放" * 4
+KEPT_WHOLE = {
+    f"<article>{STORY}<p>See <a href=/r>the full report</a>.<p>{FIRST}": f"{STORY_TEXT}\nSee the full report.\n{FIRST}",
+    f"<article>{STORY}<p>{CHINESE}<a href=/r>报告</a>{CHINESE}</article>": f"{STORY_TEXT}\n{CHINESE}报告{CHINESE}",
+    FIRST: FIRST,
+    "Only this": "Only this",
+}
+
 
 @pytest.fixture(scope="module")
 def extractor(spark):
@@ -66,7 +87,7 @@ def test_blocks(html, expected):
 
 def test_blocks_know_the_words_and_links_of_their_neighbours():
     _, (_, middle), _ = text_blocks("<p><a href=x>one</a><p>one two <a href=x>three</a> four<p><a name=x>one two</a>")
-    assert middle[:6] == (4, 0.25, 1, 1.0, 2, 0.0)
+    assert middle[:6] == (4, 5 / 15, 1, 1.0, 2, 0.0)
 
 
 @pytest.mark.parametrize("piece", ["<a", "<!--", '<a b="', "<div>x", "</div>", "<b>x</i>", "<li><b>", "<a =", "&a"])
@@ -80,6 +101,25 @@ def test_layouts_that_the_tree_has_not_seen(spark, extractor):
     assert evaluate(spark, extractor.extract("value"), LAYOUTS) == [STORY_TEXT] * len(LAYOUTS)
 
 
+def test_linked_sentences_unspaced_scripts_and_bare_text_stay(spark, extractor):
+    assert evaluate(spark, extractor.extract("value"), list(KEPT_WHOLE) * 2) == list(KEPT_WHOLE.values()) * 2
+
+
+def walk(tree: Split | bool, block: Features, asked: set[str]) -> bool:
+    while isinstance(tree, Split):
+        asked.add(tree.feature)
+        tree = tree.up_to if getattr(block, tree.feature) <= tree.threshold else tree.above
+    return tree
+
+
+def test_spark_agrees_with_a_plain_walk_which_asks_about_words_and_neighbours_within_articles(spark, extractor):
+    asked = {True: set(), False: set()}
+    for html, found in rows_of(example_pages(spark, 150, seed=2).select("html", extractor.extract("html"))):
+        kept = (text for text, block in text_blocks(html) if walk(extractor.tree, block, asked[block.in_core_article]))
+        assert found == "\n".join(kept)
+    assert {"words", "link_density"} < asked[True] and asked[True] & set(Features._fields[2:6])
+
+
 def test_a_lead_before_the_article_and_an_article_made_of_articles_stay_whole(spark, extractor):
     pages = [
         f"<nav>{LINKS}</nav><div><h1>Harbour opens</h1><p>{SECOND}</div><article><p>{FIRST}<p>{SECOND}</article>",
@@ -88,8 +128,10 @@ def test_a_lead_before_the_article_and_an_article_made_of_articles_stay_whole(sp
     assert evaluate(spark, extractor.extract("value"), pages) == [f"Harbour opens\n{SECOND}\n{FIRST}\n{SECOND}"] * 2
 
 
-def test_held_out_example_pages(spark, extractor):
-    pairs = rows_of(example_pages(spark, 150, seed=1).select("text", extractor.extract("html")))
+@pytest.mark.parametrize("names", ["$0", '$1="zq"'])
+def test_held_out_example_pages_with_their_names_and_without(spark, extractor, names):
+    html = F.regexp_replace("html", '(class|id)="[^"]*"', names)
+    pairs = rows_of(example_pages(spark, 150, seed=1).select("text", extractor.extract(html)))
     lines = [(set(wanted.split("\n")), set(found.split("\n"))) for wanted, found in pairs]
     shared = sum(len(wanted & found) for wanted, found in lines)
     assert shared > 0.9 * sum(len(wanted | found) for wanted, found in lines)
@@ -111,6 +153,7 @@ def test_the_tree_comes_from_the_labels(spark):
 
     assert learned_from([(page, "short"), (page, "short"), (page, None), (None, "")]) == ["short"]
     assert learned_from([]) == [f"{FIRST}\nshort\n{SECOND}"]
+    assert learned_from([(page, "short"), (page, f"{FIRST}\n{SECOND}")]) == [f"{FIRST}\nshort\n{SECOND}"]
 
 
 def test_the_job_gives_back_the_documents_that_the_sample_pages_show(spark, sample_dir):
