@@ -3,9 +3,11 @@
 Even the best model may fit badly. So each language has a limit, a little above what its own texts cost when
 they are held back from its model. Texts quote other languages, so they are learned and judged by the passage:
 a model that learned the quotations would take their languages for its own, and no single model fits a text
-that mixes two.
+that mixes two. But where whole texts differ from the rest of their label and agree with one another, as those in a
+second script do, they are a variety of the language and get a model of their own.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -27,7 +29,7 @@ from moodtape.session import materialize
 UNDETERMINED = "und"
 
 # All models together may take this many bytes, since every task gets them.
-MAX_MODEL_BYTES = 512 << 20
+MAX_MODEL_BYTES = 128 << 20
 
 # One in this many training passages is held back for calibration, until all have had their turn.
 _HELD_BACK_EVERY = 5
@@ -49,6 +51,13 @@ _SUSPECT_SHARE = 0.1
 _MAX_SIFTS = 8
 _SETTLED_SHARE = 0.001
 
+# A variety needs this many texts, of which no more than this share fits the label's main model.
+_VARIETY_TEXTS = 3
+_VARIETY_OVERLAP = 0.1
+
+# Unless it has a script of its own, context must save it this many bits per character, which random letters don't.
+_VARIETY_STRUCTURE = 0.5
+
 # Keys and addresses have letters, but no language.
 _CODE = r"[!-~]*([0-9]|\w@\w|://)[!-~]*"
 
@@ -63,7 +72,7 @@ _PREDICTION = "struct<lang: string, score: double, cross_entropy: double, reject
 
 
 class LanguageIdentifier(NamedTuple):
-    """A table of ``models``, a row per language. It can be written and read back like any other."""
+    """A table of ``models``, a row per language or variety of one. It can be written and read back like any other."""
 
     models: DataFrame
 
@@ -81,15 +90,16 @@ class LanguageIdentifier(NamedTuple):
 
         Other columns are ignored, and without such rows no language is learned.
 
-        Whole texts, none longer than ``bytes_per_language``, are drawn by hash until a language has that many.
-        This bounds the task that fits it and the size of its model. Passages that cost far more than is usual
-        under their label are strays, and aren't learned. The limit lies a margin above the cost that
-        ``false_rejection_rate`` of the other passages exceed when they are held back. A second script that has
-        less than a tenth of a language's text counts as stray too, so give it a label of its own.
+        Texts are drawn by hash until a language has ``bytes_per_language``, and one that is longer than that takes
+        part piece by piece. This bounds the task that fits a language and the size of its models. Passages that
+        cost far more than is usual under their label are strays, and are learned only if they make up the whole of
+        three texts or more that form a variety. A model's limit lies a margin above the cost that
+        ``false_rejection_rate`` of its passages exceed when they are held back.
         """
-        labelled = docs.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
+        labelled = docs.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text").dropna()
+        labelled = labelled.withColumn("text", F.explode(_pieces(F.col("text"), bytes_per_language)))
         labelled = labelled.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
-        labelled = labelled.dropna().where((F.col("size") <= bytes_per_language) & F.col("text").rlike(r"\p{L}"))
+        labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
         with workspace(docs.sparkSession) as store:
             sizes = store(labelled.select("lang", "draw", "size").distinct(), "sizes")
             drawn = totals_by_draw(sizes, "lang", drawn=F.col("size")).where(f"drawn - size < {bytes_per_language}")
@@ -98,8 +108,8 @@ class LanguageIdentifier(NamedTuple):
             sample = sample.select("lang", "draw", F.make_valid_utf8("text").alias("text")).distinct()
 
             def fit_language(texts: pa.Table) -> list[list]:
-                row = _calibrated_model(texts.sort_by("draw")["text"].combine_chunks(), order, false_rejection_rate)
-                return [[value] for value in (texts["lang"][0].as_py(), order, *row)]
+                found = _varieties(texts.sort_by("draw")["text"].combine_chunks(), order, false_rejection_rate)
+                return list(map(list, zip(*((texts["lang"][0].as_py(), order, *row) for row in found))))
 
             return cls(materialize(map_groups(sample, "lang", fit_language, _MODELS), "language-models"))
 
@@ -119,6 +129,13 @@ class LanguageIdentifier(NamedTuple):
         return map_text(text, partial(_predict, broadcast=models), _PREDICTION)
 
 
+def _pieces(text: Column, most_bytes: int) -> Column:
+    """The text alone or, if it has more than ``most_bytes``, all of it in pieces that haven't."""
+    length = max(most_bytes // 4, 1)
+    pieces = F.transform(F.sequence(F.lit(1), F.length(text), F.lit(length)), lambda at: F.substring(text, at, length))
+    return F.when(F.octet_length(text) <= most_bytes, F.array(text)).otherwise(pieces)
+
+
 def _passages(texts: pa.Array, order: int) -> tuple[Windows, np.ndarray]:
     """The windows of all words of ``texts``, numbered by passage, and the text that each passage is from."""
     words = pc.replace_substring_regex(texts.fill_null(""), _CODE, " ")
@@ -155,10 +172,15 @@ def _usual_costs(costs: np.ndarray, weights: np.ndarray) -> tuple[float, float,
     return usual, spread, usual + max(3 * spread, 2 * _LEAST_SPREAD)
 
 
+def _letter_costs(passages: Windows) -> np.ndarray:
+    """What each passage costs a model of nothing but the frequencies of their letters."""
+    letters = passages._replace(points=passages.points[:, -1:])
+    return _costs(*cross_entropies([CharacterModel.fit(letters)], letters))[0]
+
+
 def _own_passages(passages: Windows, weights: np.ndarray) -> np.ndarray:
     """Which passages aren't strays. Letters give away a language that is quoted so often that n-grams learn it."""
-    letters = passages._replace(points=passages.points[:, -1:])
-    costs = _costs(*cross_entropies([CharacterModel.fit(letters)], letters))[0]
+    costs = _letter_costs(passages)
     is_own = costs <= np.quantile(costs, 1 - _SUSPECT_SHARE, weights=weights, method="inverted_cdf")
     for _ in range(_MAX_SIFTS):
         costs = _held_back_costs(passages, is_own, n_folds=2)
@@ -169,9 +191,26 @@ def _own_passages(passages: Windows, weights: np.ndarray) -> np.ndarray:
     return is_own
 
 
-def _calibrated_model(texts: pa.Array, order: int, false_rejection_rate: float) -> tuple:
-    """The limit, the slope of the log odds around it, and the arrays of the model of ``texts`` without strays."""
-    passages, _ = _passages(texts, order)
+def _varieties(texts: pa.Array, order: int, false_rejection_rate: float) -> Iterator[tuple]:
+    """The limit, slope and arrays of the model of most of a label's texts, then of most of the rest, and so on."""
+    learned_letters = []
+    while not learned_letters or len(texts) >= _VARIETY_TEXTS:
+        passages, text = _passages(texts, order)
+        is_own, usual, model = _calibrated_model(texts, passages, false_rejection_rate)
+        own = passages.only(is_own)
+        letters, counts = np.unique(own.points[:, -1], return_counts=True)
+        has_own_script = 2 * counts[np.isin(letters, learned_letters)].sum() < counts.sum()
+        if has_own_script or usual <= np.median(_letter_costs(own)) - _VARIETY_STRUCTURE:
+            learned_letters += letters.tolist()
+            yield model
+        is_left = np.bincount(text, is_own) <= _VARIETY_OVERLAP * np.bincount(text)
+        if is_left.all():
+            return
+        texts = texts.filter(is_left)
+
+
+def _calibrated_model(texts: pa.Array, passages: Windows, false_rejection_rate: float) -> tuple:
+    """Which passages are no strays, their usual cost, and their model: limit, slope of the log odds there, arrays."""
     # Copies cost next to nothing. If each counted fully, many of them would make all other text look stray.
     weights = _passages(texts, _COPY_LENGTH)[0].distinct_rows()
     is_own = _own_passages(passages, weights)
@@ -179,7 +218,7 @@ def _calibrated_model(texts: pa.Array, order: int, false_rejection_rate: float)
     usual, spread, fence = _usual_costs(own, weights[is_own])
     limit = max(fence, np.quantile(own, 1 - false_rejection_rate, method="higher") + _LEAST_SPREAD)
     slope = 2 * (limit - usual) / max(spread, _LEAST_SPREAD) ** 2
-    return limit, slope, *CharacterModel.fit(passages.only(is_own))
+    return is_own, usual, (limit, slope, *CharacterModel.fit(passages.only(is_own)))
 
 
 def _predict(texts: pa.Array, broadcast: Broadcast) -> pa.Array:
@@ -200,7 +239,8 @@ def _predict(texts: pa.Array, broadcast: Broadcast) -> pa.Array:
 
     bits = np.array([np.bincount(text, row * lengths) for row in entropies])
     best, fewest = bits.argmin(axis=0), bits.min(axis=0)
-    is_best = 1 / np.exp2(fewest - bits).sum(axis=0)
-    lang = table["lang"].combine_chunks().cast(pa.string()).take(best)
+    odds, labels = np.exp2(fewest - bits), table["lang"].to_numpy()
+    is_best = (odds * (labels[:, None] == labels)[:, best]).sum(axis=0) / odds.sum(axis=0)
+    lang = pa.array(labels, pa.string()).take(best)
     predicted = pa.StructArray.from_arrays([lang, is_best * known_share, fewest / sizes, known_share < 0.5], names)
     return pc.if_else(has_letter, predicted, unknown)

@@ -3,6 +3,7 @@
 import math
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, prose
 
 TRAINING = ["banana bandana", "an änanas", "nab"]
+SHORT_AND_LONG = [(300, "ka"), (10_000, "мы")]
 
 
 def test_cross_entropy_follows_the_definition():
@@ -83,6 +85,39 @@ def test_a_language_that_the_training_texts_only_quote_is_rejected(spark):
     assert [rejected for *_, rejected in found] == [False, True] * 20
 
 
+def test_whole_texts_of_a_rare_script_or_dialect_are_learned_but_random_letters_are_not(spark):
+    draw = Random(14)
+
+    def written(kind: str) -> str:
+        return "".join(draw.choices(ascii_lowercase + "    ", k=600)) if kind == "junk" else prose(draw, 120, kind)
+
+    kinds = ["ka"] * 380 + ["мы", "qu", "junk"] * 10
+    varied = LanguageIdentifier.fit(documents(spark, [(0, written(kind), "ka", "s") for kind in kinds]))
+    found = evaluate(spark, varied.predict("value"), list(map(written, ["ka", "мы", "qu", "junk", "lö"] * 10)))
+    assert [rejected for *_, rejected in found] == [False, False, False, True, True] * 10
+    assert all(lang == "ka" and (rejected or score > 0.9) for lang, score, _, rejected in found)
+
+
+def test_a_language_whose_texts_all_exceed_the_sample_is_learned_from_pieces(spark):
+    draw = Random(15)
+    docs = documents(spark, [(n, prose(draw, *shape), shape[1], "s") for n in range(3) for shape in SHORT_AND_LONG])
+    found = LanguageIdentifier.fit(docs, bytes_per_language=20_000).predict("text")
+    assert set(rows_of(docs.select(found["lang"] == docs.lang, found["rejected"]))) == {(True, False)}
+
+
+def test_the_choice_is_the_language_of_fewest_bits_by_the_definition(spark):
+    training = {"a": "banana bandana", "b": "an änanas nab", "c": "dab bad abba"}
+    docs = documents(spark, [(0, text, lang, "s") for lang, text in training.items()])
+    fitted = LanguageIdentifier.fit(docs, order=3)
+    chances = {lang: brute_force.kneser_ney([text], 3) for lang, text in training.items()}
+    draw = Random(16)
+    texts = ["".join(draw.choices("abndsä", k=draw.randint(1, 250))) for _ in range(40)] + list(training.values())
+    for text, (lang, _, entropy, _) in zip(texts, evaluate(spark, fitted.predict("value"), texts)):
+        windows = [f"  {text} "[start : start + 3] for start in range(len(text) + 1)]
+        best = min((-np.mean(np.log2(list(map(chance, windows)))), name) for name, chance in chances.items())
+        assert (entropy, lang) == (pytest.approx(best[0]), best[1])
+
+
 def test_many_near_copies_do_not_make_the_rest_of_a_language_foreign(spark):
     draw = Random(12)
     original = prose(draw, 200)
