@@ -3,7 +3,8 @@
 Each source queues its documents in a shuffled order, once for every repeat that is allowed. A document
 finishes at the virtual time (words of its source up to and including it) / (the source's weight). All
 queues are merged by that time and cut off at the budget. A source that has run dry or reached its
-target stops competing, and the others share what is left by their weights.
+target stops competing, and the others share what is left by their weights. The document at which a source
+reaches its target, or the mix its budget, is taken in part.
 """
 
 from collections.abc import Mapping, Sequence
@@ -46,8 +47,8 @@ def plan_mix(
     """What the mix takes of every row, repeated ones too, in words.
 
     The columns are ``doc_id``, ``size``, ``source_size``, its source's ``target``, the words ``taken``,
-    the whole ``copies`` that these make, and ``source``. A source misses its target by less than
-    one document. Null is a source like any other; a null or blank text has size 0 and is never taken.
+    the nearest whole number of ``copies``, and ``source``. The words add up to the budget and, but for rounding,
+    to each target. Null is a source like any other; a null or blank text has size 0 and is never taken.
     Equal finish times go in the order of the sources, so reruns agree. Texts of any length count whole,
     other columns are ignored, and an empty table gives no rows.
     """
@@ -57,7 +58,7 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
-    """Every row, with all its columns, as many times as ``plan_mix`` takes it."""
+    """Every row, with all its columns, in the whole ``copies`` of ``plan_mix``. No text is cut."""
     docs = addressable(docs)
     return take_copies(docs, _plan(docs, mix, id_col, text_col, source_col).select("address", "copies"))
 
@@ -76,23 +77,30 @@ def _plan(docs: DataFrame, mix: Mix, id_col: str, text_col: str, source_col: str
         sources, budget = _source_targets(sizes, mix, store)
         queued = lookup_join(sizes, store(sources, "sources"), ["queue"])
         given = F.col("repeat") * F.col("source_size") + F.col("queued")
-        offered = F.when(given - F.col("size") < F.col("target"), F.col("size")).otherwise(0)
+        offered = _part_within(F.col("quota"), given, F.col("size"))
+        finish = F.try_divide(F.when(offered > 0, F.least(given, "quota")).otherwise(given), "weight")
         turns = (
             totals_by_draw(queued, "queue", ["address"], queued=F.col("size"))
             .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(mix.max_repeats - 1))))
-            .withColumns({"finish": F.try_divide(given, "weight"), "offered": offered})
-            .drop("queued", "repeat", "weight")
+            .withColumns({"finish": finish, "offered": offered})
+            .drop("queued", "repeat", "weight", "quota")
         )
         # The draw spreads blank texts and weightless sources, whose finish times are all alike, over the ranges.
         merged = totals_in_order(turns, ["finish", "place", "draw"], store, spent=F.col("offered"))
-        copies = F.count_if((F.col("spent") <= budget) & (F.col("offered") > 0))
+        taken = F.sum(_part_within(F.lit(round(budget)), F.col("spent"), F.col("offered")))
         described = ["address", "doc_id", "size", "source_size", "target"]
-        plan = merged.groupBy(*described, "queue").agg(copies.alias("copies"))
-        return materialize(plan.selectExpr(*described, "size * copies as taken", "copies", "queue.source"), "mix")
+        plan = merged.groupBy(*described, "queue").agg(taken.alias("taken"))
+        copies = "if(size = 0, 0, (2 * taken + size) div (2 * size)) as copies"
+        return materialize(plan.selectExpr(*described, "taken", copies, "queue.source"), "mix")
+
+
+def _part_within(limit: Column, total: Column, amount: Column) -> Column:
+    """How much of an ``amount``, which has brought a running sum to ``total``, lies within the ``limit``."""
+    return F.greatest(F.least(amount, limit - total + amount), F.lit(0))
 
 
 def _source_targets(sizes: DataFrame, mix: Mix, store: Store) -> tuple[DataFrame, float]:
-    """Each ``queue`` with its ``place``, ``source_size``, ``weight`` and ``target``, and the budget in words."""
+    """Each ``queue`` with its ``place``, ``source_size``, ``weight``, ``target`` and whole ``quota``; the budget."""
     sources = store(sizes.groupBy("queue").agg(F.sum("size").alias("source_size")), "source-sizes")
     sources = totals_in_order(sources, [F.asc_nulls_last("queue.source")], store, place=F.lit(1))
     sources = sources.withColumn("weight", _weight(mix.weights))
@@ -107,8 +115,9 @@ def _source_targets(sizes: DataFrame, mix: Mix, store: Store) -> tuple[DataFrame
     # spent. Every wrong supposition overrates the supply, so the latest of these times is the true one.
     spent_at = F.try_divide(budget - F.col("supplied") + supply, all_weight - F.col("weight_gone") + weight)
     (end,) = sources.where(weight > 0).agg(F.zeroifnull(F.max(spent_at))).first()
-    target = F.least(supply.cast("double"), weight * end).alias("target")
-    return sources.select("queue", "place", "source_size", weight, target), budget
+    target = F.least(supply.cast("double"), weight * end)
+    shares = target.alias("target"), F.ceil(F.round(target, 6)).alias("quota")
+    return sources.select("queue", "place", "source_size", weight, *shares), budget
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
