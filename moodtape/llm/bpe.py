@@ -1,6 +1,6 @@
 """Encoding documents into byte-pair token ids, and decoding ids into text.
 
-A task cuts its texts at spaces and looks only at the distinct stretches that it hasn't met yet. Their distinct
+A task cuts its texts into ``stretches`` and looks only at the distinct ones that it hasn't met yet. Their distinct
 words go into a trie and are encoded in one walk (``word_trie``); all other occurrences are gathered from those.
 Nothing is shuffled, so copies and frequent words make a task faster and never larger.
 """
@@ -17,22 +17,16 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from moodtape.functions.columns import ColumnOrName
-from moodtape.llm.arrays import cut_bytes, flat_bytes, offsets_of, slices_by_size
+from moodtape.llm.arrays import offsets_of, slices_by_size
+from moodtape.llm.stretches import StretchSplitter, cut_stretches, may_be_cut
 from moodtape.llm.tasks import SLICE_BYTES, arrow_schema
 from moodtape.llm.tokenizer import BYTE_SPELLING, end_to_end, vocabulary_path
-from moodtape.llm.word_tokenizers import WordTokenizer
 from moodtape.llm.word_trie import Merges, WordTrie
 from moodtape.operators.tuning import use_all_cores
 
 # A task forgets the stretches that it has encoded once they and their ids take this much.
 MEMORY_BYTES = 32 << 20
 
-# The first bytes of all white space in UTF-8. A text is cut before each space that none of them follows.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
-# A tokenizer must split these as it splits their concatenation.
-_TRIAL_STRETCHES = ["It's", " a", " trial, ", " of", " 12", " 345", " cuts.\n", " -", " -"]
-
 
 class BytePairCodec:
     """Gives the ids and the decoded texts that the ``tokenizers`` library gives for a byte-level BPE definition.
@@ -48,14 +42,14 @@ class BytePairCodec:
         unsupported = ("dropout", "continuing_subword_prefix", "ignore_merges")
         if model["type"] != "BPE" or any(map(model.get, unsupported)) or self._decoder not in (None, "ByteLevel"):
             raise ValueError("only plain BPE with the byte-level decoder, or with none, will do")
-        if "ByteLevel" not in json.dumps(parsed["pre_tokenizer"]) or not self._may_be_cut(definition):
-            raise ValueError("words must be spelled in bytes, and none may reach across a space")
+        if not may_be_cut(definition):
+            raise ValueError("words must be spelled in bytes, and none may reach across a space or a full stop")
 
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         spellings = {number: token for token, number in (vocabulary | self._special_ids).items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._splitter = WordTokenizer(definition)
+        self._splitter = StretchSplitter(definition)
         self._merges = Merges(merges, max(spellings) + 1)
         self._inner_symbols, self._last_symbols = np.zeros((2, max(BYTE_SPELLING) + 1), np.int32)
         for character in ByteLevel.alphabet():
@@ -93,11 +87,6 @@ class BytePairCodec:
         texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces.drop_null()), separator)
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _may_be_cut(self, definition: str) -> bool:
-        split = WordTokenizer(definition).split
-        apart, whole = (split(pa.array(texts))[0] for texts in (_TRIAL_STRETCHES, ["".join(_TRIAL_STRETCHES)]))
-        return apart.to_pylist() == whole.to_pylist() and not any(" " in special for special in self._special_ids)
-
     def _decoded_tokens(self, spellings: dict[int, str]) -> pa.Array:
         """What each id stands for: its bytes under the byte-level decoder, else its spelling."""
         byte_of = {chr(code): byte for byte, code in enumerate(BYTE_SPELLING)}
@@ -109,20 +98,16 @@ class BytePairCodec:
 
 
 class _TaskEncoder:
-    """Encodes slice after slice of texts, and each stretch between two spaces only the first time that it comes."""
+    """Encodes slice after slice of texts, and each stretch only the first time that it comes."""
 
     def __init__(self, codec: BytePairCodec, memory_bytes: int):
         self._codec, self._memory_bytes = codec, memory_bytes
         self._known, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
-        data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
-        return _joined(self._ids_of(stretches.dictionary).take(stretches.indices), np.searchsorted(cuts, offsets))
+        stretches, offsets = cut_stretches(texts)
+        stretches = stretches.dictionary_encode()
+        return _joined(self._ids_of(stretches.dictionary).take(stretches.indices), offsets)
 
     def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
         if self._known.nbytes + self._ids.nbytes > self._memory_bytes:

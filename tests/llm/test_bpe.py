@@ -71,6 +71,14 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name, texts):
     assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [round_trip(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_letter_with_case_is_spelled_as_the_library_spells_it(name):
+    draw, (codec, library) = Random(7), both(name)
+    letters = [letter for letter in map(chr, range(0x20000)) if letter.lower() != letter.upper()] + list("\u1100\u1161")
+    words = [f" {draw.choice(letters)}{letter}{draw.choice(['', 'e', 'Σ', *letters[-2:]])}" for letter in letters]
+    assert codec.encode(pa.array(words)).to_pylist() == [round_trip(library, word)[0] for word in words]
+
+
 @pytest.mark.parametrize(("name", "memory_bytes"), [(FILES[0], 1 << 20), (FILES[0], 0), (FILES[1], 5000)])
 def test_odd_documents_match_the_library_whatever_a_task_remembers(spark, name, memory_bytes):
     draw, (codec, library) = Random(4), both(name)
