@@ -13,10 +13,15 @@ DELETED = "deleted"
 # In JSON parts, times are ISO 8601 text.
 PART_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Parquet fits each row group's Bloom filter to its distinct keys, at five to ten bytes for each and 2 MB at most.
-# Thousands of keys are looked for at once, so a single one must hardly ever be found by mistake.
+# Parquet fits each row group's Bloom filter to its distinct keys, at five to ten bytes for each: thousands of keys
+# are looked for at once, so a single one must hardly ever be found by mistake. A row group ends before it has more
+# keys than the largest filter can hold, which with narrow rows it otherwise would.
 _BLOOM_OPTIONS = {"enabled": "true", "candidates.number": "10", "fpp": "0.000001"}
-_BLOOM_SIZING = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(2 << 20)}
+_BLOOM_SIZING = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(2 << 20),
+    "parquet.block.row.count.limit": "300000",
+}
 
 
 @dataclass(frozen=True)
