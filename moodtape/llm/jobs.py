@@ -21,8 +21,9 @@ from moodtape.llm.neighbours import nearest_neighbours
 from moodtape.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from moodtape.llm.resampling import Draw, Features, importance_ranks, resample
 from moodtape.llm.simhash import near_duplicate_groups
+from moodtape.llm.tasks import Store
 from moodtape.llm.token_counts import count_tokens
-from moodtape.llm.url_filter import Rule, judge_urls
+from moodtape.llm.url_filter import COMPOUND_SUFFIXES, Rule, judge_urls, read_suffixes
 from moodtape.llm.word_tokenizers import load_tokenizer
 from moodtape.operators.skew import lookup_join
 from moodtape.operators.tuning import use_all_cores
@@ -80,10 +81,12 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
-def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER_FILE) -> DataFrame:
+def token_sequences(
+    docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER_FILE, store: Store | None = None
+) -> DataFrame:
     """The training sequences of ``docs`` themselves: their token ids, and the offsets at which pieces start."""
     pieces = cut_pieces(docs, load_tokenizer(tokenizer, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return assemble_sequences(place_pieces(pieces, SEQUENCE_LENGTH))
+    return assemble_sequences(place_pieces(pieces, SEQUENCE_LENGTH, store))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,18 +102,20 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, suffix_file: str | None = None) -> DataFrame:
     """Allow or block each page, by the rules or else by the reputation of its host.
 
     A page's path ends in the id of the document that it shows. It is bad if a label of that document says
-    toxic or of low quality, and unlabelled if there is none.
+    toxic or of low quality, and unlabelled if there is none. ``suffix_file`` is a copy of the Public Suffix List;
+    without it only a few compound suffixes are known, and all sites under any other share one domain's prior.
     """
     pages = read_table(spark, data_dir, "pages")
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(is_bad).alias("bad"))
     doc_id = F.regexp_extract("url", r"^[^?#]*?[^/]/([0-9]+)(?:/|\.html?)?(?:[?#]|$)", 1).try_cast("long")
     outcomes = lookup_join(pages.select("url", doc_id.alias("doc_id")).dropna(), labels, ["doc_id"], "inner")
-    return judge_urls(pages, outcomes, URL_RULES)
+    suffixes = read_suffixes(suffix_file) if suffix_file else COMPOUND_SUFFIXES
+    return judge_urls(pages, outcomes, URL_RULES, compound_suffixes=suffixes)
 
 
 def packed_sequences(

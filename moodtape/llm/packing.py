@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, slices_by_size, spans
-from moodtape.llm.tasks import SLICE_BYTES, Columns, map_batches
+from moodtape.llm.tasks import SLICE_BYTES, Columns, Store, map_batches
 from moodtape.llm.tokenizer import TwoStepTokenizer
 from moodtape.llm.totals import totals_by_draw
 from moodtape.operators.tuning import use_all_cores
@@ -64,16 +64,17 @@ def cut_pieces(
     return map_batches(texts, cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary")
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, store: Store | None = None) -> DataFrame:
     """Give each row a ``sequence_id``, and the ``offset`` at which its ``length`` lies there; both count from 0.
 
     Sequences have no gaps and hold at most ``capacity``. A length that is null or doesn't fit is an error.
     Among equal lengths a hash of the row decides, so reruns agree. Other columns are kept, except
-    any with those two names. An empty table stays empty.
+    any with those two names. An empty table stays empty. The result reads a stored copy of the pieces; to have
+    that removed, pass the ``store`` of a workspace and write the result within it.
     """
     piece = F.struct(pieces.colRegex("`(?!sequence_id$|offset$).*`")).alias("piece")
     hashable = [pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]
-    pieces = materialize(pieces.select(piece, "length", F.xxhash64(*hashable).alias("draw")), "pieces")
+    pieces = (store or materialize)(pieces.select(piece, "length", F.xxhash64(*hashable).alias("draw")), "pieces")
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting_length).count().collect())
     if None in histogram:

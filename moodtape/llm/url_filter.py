@@ -7,7 +7,7 @@ from how much siblings differ (empirical Bayes). A host with few labels is thus
 
 import logging
 from collections.abc import Sequence
-from statistics import NormalDist
+from pathlib import Path
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,12 @@ class Rule(NamedTuple):
     path: str
 
 
+def read_suffixes(path: str) -> list[str]:
+    """The compound suffixes in a file of the Public Suffix List's format. Wildcards and exceptions are left out."""
+    rules = (line.split()[0].lower() for line in Path(path).read_text(encoding="utf-8").splitlines() if line.strip())
+    return sorted({rule for rule in rules if "." in rule and not rule.startswith(("//", "*", "!"))})
+
+
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,

@@ -117,6 +117,17 @@ def test_each_bin_is_the_fullest_possible_around_the_longest_piece(seed, longest
     assert set(left.values()) == {0}
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_a_relaxed_bin_is_within_its_allowance_of_the_fullest(seed):
+    left = Counter(Random(seed).choices(range(3, 40), k=12))
+    for combination, bins in fill_bins(dict(left), 50, allowance=4):
+        longest, *others = sorted(left.elements(), reverse=True)
+        sums = (longest + sum(some) for count in range(len(others) + 1) for some in combinations(others, count))
+        assert 0 <= max(total for total in sums if total <= 50) - sum(combination.elements()) <= 4
+        left.subtract(list(combination.elements()) * bins)
+    assert set(left.values()) == {0}
+
+
 def test_minimum_slack_beats_first_fit_and_plans_billions_of_pieces_at_once():
     assert sum(bins for _, bins in plan_bins({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == 2
     assert first_fit_decreasing([5, 4, 3, 3, 3, 2], 10) == 3

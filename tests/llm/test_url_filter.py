@@ -1,6 +1,7 @@
 """URL rules and host reputation. The hosts and their labels are made up."""
 
 import re
+from collections import defaultdict
 from itertools import product
 from urllib.parse import urlsplit
 
@@ -9,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtape.llm import jobs
-from moodtape.llm.url_filter import DEFAULT_STRENGTH, beta_lower_bound, judge_urls, prior_strength
+from moodtape.llm.url_filter import DEFAULT_STRENGTH, Rule, beta_lower_bound, judge_urls, prior_strength, read_suffixes
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.llm.corpus import with_clashing_columns
 
 
-def judge(spark, pages: list[tuple], labels: dict[str, tuple[int, int]], rules=()):
+def judge(spark, pages: list[tuple], labels: dict[str, tuple[int, int]], rules=(), **options):
     """``labels`` has the bad and the good pages of each host."""
     outcomes = [
         (f"http://{host}/", is_bad)
@@ -23,7 +24,7 @@ def judge(spark, pages: list[tuple], labels: dict[str, tuple[int, int]], rules=(
         for is_bad in [True] * bad + [False] * good + [None]
     ]
     pages = with_clashing_columns(frame(spark, "page_id bigint, url string", pages))
-    return judge_urls(pages, frame(spark, "url string, bad boolean", outcomes), rules)
+    return judge_urls(pages, frame(spark, "url string, bad boolean", outcomes), rules, **options)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -113,3 +114,51 @@ def test_the_job_is_native_and_learns_from_the_labels_of_the_documents_shown(spa
     shown = r"FROM pages JOIN labels ON doc_id = regexp_extract(url, '/(\d+)', 1)::BIGINT"
     ((overall,),) = sql_rows(sample_dir, f"SELECT avg((quality = 0 OR toxic = 1)::INT) {shown}")
     assert np.mean(rows_of(verdicts, "bad_rate")) == pytest.approx(overall, abs=0.02)
+
+
+def strength_by_hand(families: list[np.ndarray]) -> float:
+    """From Pearson's statistic of each family's rows of bad and good pages."""
+    excess = room = 0
+    for family in (rows[rows.any(axis=1)] for rows in families):
+        if len(family) > 1 and family.sum(axis=0).all():
+            sizes = family.sum(axis=1)
+            expected = np.outer(sizes, family.sum(axis=0)) / sizes.sum()
+            excess += ((family - expected) ** 2 / expected).sum() - (len(family) - 1)
+            room += sizes.sum() - sizes @ sizes / sizes.sum() - (len(family) - 1)
+    return np.clip(room / excess - 1, 2, 1000)
+
+
+def test_reputation_equals_shrinking_level_by_level_by_hand(spark, tmp_path):
+    draw, labels, lineage = np.random.default_rng(0), {}, {}
+    for suffix, of_suffix in {"test": 0.15, "pages.test": 0.45, "example": 0.75}.items():
+        for site, of_site in enumerate(draw.beta(8 * of_suffix, 8 * (1 - of_suffix), 6)):
+            for number, rate in enumerate(draw.beta(9 * of_site, 9 * (1 - of_site), 4)):
+                host, pages = f"h{number}.site{site}.{suffix}", int(draw.choice([0, 2, 15, 40]))
+                bad = int(draw.binomial(pages, rate))
+                labels[host], lineage[host] = (bad, pages - bad), ("", suffix, f"site{site}.{suffix}", host)
+
+    posteriors = {"": np.sum(list(labels.values()), axis=0)}
+    for level in (1, 2, 3):
+        families = defaultdict(lambda: defaultdict(lambda: np.zeros(2)))
+        for host, names in lineage.items():
+            families[names[level - 1]][names[level]] += labels[host]
+        strength = strength_by_hand([np.array(list(family.values())) for family in families.values()])
+        for parent, family in families.items():
+            prior = strength * posteriors[parent] / posteriors[parent].sum()
+            posteriors |= {name: prior + counts for name, counts in family.items()}
+
+    (tmp_path / "suffixes.dat").write_text("// A comment.\n\ntest\nPages.test  remark\n*.other\n!www.other\n")
+    pages = [(number, f"http://{host}/") for number, host in enumerate(labels)]
+    judged = judge(spark, pages, labels, compound_suffixes=read_suffixes(tmp_path / "suffixes.dat"))
+    found = rows_of(judged, "host", "bad_rate", "bad_rate_bound", "verdict")
+    for host, rate, bound, verdict in found:
+        assert rate == pytest.approx(posteriors[host][0] / posteriors[host].sum())
+        assert bound == pytest.approx(np.quantile(draw.beta(*posteriors[host], 100_000), 0.05), abs=0.01)
+        assert verdict == ("block" if bound > 0.5 else "allow")
+    assert 5 < sum(verdict == "block" for *_, verdict in found) < 40
+
+
+def test_of_two_rules_of_equal_length_the_first_decides(spark):
+    rules = [Rule("block", "a.test", "/"), Rule("allow", "test", "/x/")]
+    verdicts = [rows_of(judge(spark, [(1, "http://a.test/x/")], {}, rules[::step]), "verdict") for step in (1, -1)]
+    assert verdicts == [[("block",)], [("allow",)]]
