@@ -20,7 +20,8 @@ from moodtape.sources.files import Folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null or have no letter, and those that fit none of the languages of the labels.
 
-    A row without a label is judged like any other, and repeated rows share their fate.
+    A label's rarer script or dialect is learned too, if three whole texts of its sample show it. A row without a
+    label is judged like any other, and repeated rows share their fate.
     """
     return docs.where(~jobs.language_prediction(docs)["rejected"])
 
@@ -36,6 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source, the null one too, its share of the words by leaving rows out or taking them twice.
 
+    A row that the mix takes in part is rounded to the nearer number of copies, so no text is cut.
     Null and blank texts go, repeated rows each have their turn, and ties go to the source that sorts first.
     """
     return mix_documents(docs, jobs.SOURCE_MIX)
@@ -78,17 +80,18 @@ def build_training_set(spark: SparkSession, data_dir: str, output_dir: str) -> d
     """
     output, results = Folder(spark, output_dir), {}
     rows = jobs.read_table(spark, data_dir, "documents")
-    for name, stage in [*STAGES[:-1], ("sequences", _fill_sequences)]:
-        if not output.exists(f"{name}.parquet"):
-            draft = f"_unfinished-{uuid4().hex}"
-            stage(spark, rows, data_dir).write.parquet(output.path(draft))
-            output.rename(draft, f"{name}.parquet")
-        rows = results[name] = jobs.read_table(spark, output_dir, name)
-    return results
+    with workspace(spark) as store:
 
+        def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+            return jobs.token_sequences(docs, store=store)
 
-def _fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return jobs.token_sequences(docs)
+        for name, stage in [*STAGES[:-1], ("sequences", fill_sequences)]:
+            if not output.exists(f"{name}.parquet"):
+                draft = f"_unfinished-{uuid4().hex}"
+                stage(spark, rows, data_dir).write.parquet(output.path(draft))
+                output.rename(draft, f"{name}.parquet")
+            rows = results[name] = jobs.read_table(spark, output_dir, name)
+    return results
 
 
 if __name__ == "__main__":
