@@ -63,7 +63,8 @@ def near_duplicate_vectors(
     Rows are linked if they are found to have a cosine of ``threshold`` or more in double precision; repeated
     rows always are. ``component_id`` is the smallest id reachable by links, null only if all those are, and
     rows with that id are kept. A vector that is null, zero or not finite links with nothing. Shorter vectors
-    are padded with zeros. Other columns are ignored, and an empty table gives no rows.
+    are padded with zeros, and very long ones count whole and make shards smaller. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
@@ -98,7 +99,7 @@ def _search_all_shards(nodes: DataFrame, threshold: float, settings: GraphSettin
     search = _GraphSearch(threshold, width, settings)
     nodes = nodes.select("node", "copies", "vector", "digest.*").withColumn("shard", shard_of(shards, "low"))
     ddl = f"{nodes.schema.toDDL()}, neighbours array<int>, clump int, beam int, recall double"
-    graphs = store(map_shards(nodes, F.col("shard"), shards, search.build, ddl), "graphs")
+    graphs = store.in_steps([map_shards(nodes, F.col("shard"), shards, search.build, ddl)], "graphs", ["shard"])
     beam, recall = graphs.agg(F.max("beam"), F.min("recall")).first()
     log.info("with beams of up to %s, the lowest audited recall of %d graphs is %s", beam, shards, recall)
     meetings = combinations_with_replacement(range(shards), 2)

@@ -2,6 +2,7 @@
 
 How many candidates a query needs depends on the data. So some queries are first answered by brute force
 over all shards, and the forests get the smallest budget that finds the wanted share of those answers.
+Further queries, which had no say in that, audit the result, and the budget is doubled until they are content.
 """
 
 import logging
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from moodtape.llm.arrays import owners
 from moodtape.llm.prefix_forest import PrefixForest
 from moodtape.llm.tasks import Columns, shard_of, workspace
-from moodtape.llm.vectors import MIN_SHARDS, as_matrix, count_and_width, is_usable, meet_shards, shard_count
+from moodtape.llm.vectors import MIN_SHARDS, as_matrix, count_and_width, in_shards, is_usable, meet_shards, shard_count
 from moodtape.operators.ranking import top_per_group
 from moodtape.session import materialize
 
@@ -39,16 +40,18 @@ def nearest_neighbours(
     trees: int = 64,
     shard_size: int = 65_536,
     seed: int = 0,
+    least_recall: float = 0.92,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query, or all if fewer.
 
     The score is the exact inner product in double precision; ties go to the smaller integer id. Every
     vector is indexed, and is a candidate for all queries with another id. Column ``recall`` is the share of
-    the true neighbours of ``audit_queries`` queries, drawn by hash, that the result holds.
+    the true neighbours of ``audit_queries`` queries that the result holds, and is ``least_recall`` or more. They
+    are drawn by hash, apart from as many that set the budget; with fewer queries than both need, all are audited.
 
     Rows without an id or with a vector that is null, zero or not finite take no part. A repeated row counts
-    once, different vectors under one id count apart, and shorter vectors are padded with zeros. Other columns are
-    ignored, and without vectors or queries there are no rows.
+    once, different vectors under one id count apart, and shorter vectors are padded with zeros. Very long ones
+    count whole and make shards smaller. Other columns are ignored, and without vectors or queries there are no rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -57,25 +60,32 @@ def nearest_neighbours(
         (n_vectors, width), (n_queries, query_width) = count_and_width(vectors), count_and_width(queries)
         search = _ShardSearch(k, max(width, query_width), trees, seed)
         shards = max(shard_count(n_vectors, search.width, shard_size), MIN_SHARDS)
-        vectors = vectors.withColumn("shard", shard_of(shards, "key"))
+        vectors = in_shards(vectors, shard_of(shards, "key"), store)
 
         def nearest(found: DataFrame) -> DataFrame:
             return top_per_group(found, _QUERY, [F.desc("score"), "vec_id"], k)
 
         def over_all_shards(asked: DataFrame, blocks: int, work, ddl: str) -> DataFrame:
-            asked = asked.withColumn("shard", shard_of(blocks, "key"))
             found = meet_shards(asked, vectors, product(range(blocks), range(shards)), work, ddl, store, nearest)
             return store(nearest(found), "nearest")
 
-        audited = queries.orderBy("key").limit(audit_queries)
-        truth = over_all_shards(audited, 1, search.exact, f"{_FOUND}, budget bigint")
-        budgets = truth.select("budget").toArrow()["budget"].to_numpy()
+        drawn = queries.orderBy("key").limit(2 * audit_queries).withColumn("shard", F.lit(0))
+        truth = setting = audit = over_all_shards(drawn, 1, search.exact, f"{_FOUND}, budget bigint")
+        if n_queries >= 2 * audit_queries:
+            (middle,) = drawn.orderBy("key").limit(audit_queries).agg(F.max("key")).first()
+            setting, audit = truth.where(F.col("query_key") <= middle), truth.where(F.col("query_key") > middle)
+        budgets, audited = setting.select("budget").toArrow()["budget"].to_numpy(), audit.count()
         budget = int(np.quantile(budgets, target_recall, method="inverted_cdf")) if len(budgets) else 1
 
         blocks = shard_count(n_queries, search.width, max(shard_size // 8, 1))
-        found = over_all_shards(queries, blocks, partial(search.approximate, budget=budget), _FOUND)
-        recall = truth.join(found, [*_QUERY, "vec_id"], "left_semi").count() / len(budgets) if len(budgets) else 1.0
-        log.info("recall is %.3f with %d entries per query in each of %d shards", recall, budget, shards)
+        queries = in_shards(queries, shard_of(blocks, "key"), store)
+        while True:
+            found = over_all_shards(queries, blocks, partial(search.approximate, budget=budget), _FOUND)
+            recall = audit.join(found, [*_QUERY, "vec_id"], "left_semi").count() / audited if audited else 1.0
+            log.info("recall is %.3f with %d entries per query in each of %d shards", recall, budget, shards)
+            if recall >= min(least_recall, 1):
+                break
+            budget *= 2
         ranked = found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
         return materialize(ranked.withColumn("recall", F.lit(recall)), "neighbours")
 

@@ -7,18 +7,17 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-import moodtape
 from moodtape.functions.columns import ColumnOrName
 from moodtape.llm.arrays import slices_by_size
-from moodtape.session import materialized, setting
+from moodtape.session import materialized, scratch_dir, send_code_with_tasks, setting
+from moodtape.sources.files import Folder, escape_glob
 
-cloudpickle.register_pickle_by_value(moodtape)
+send_code_with_tasks()
 
 # Texts are worked on in slices of this many bytes, which bounds the arrays made from them.
 SLICE_BYTES = 2 << 20
@@ -26,8 +25,24 @@ SLICE_BYTES = 2 << 20
 # The columns of some rows, each anything that Arrow can make an array of.
 Columns = Sequence
 
-# Computes rows into the shared scratch folder, under the given purpose, and reads them back.
-Store = Callable[[DataFrame, str], DataFrame]
+
+class Store:
+    """Computes rows into tables of the shared scratch folder, which are removed when ``cleanup`` closes."""
+
+    def __init__(self, spark: SparkSession, cleanup: ExitStack):
+        self._spark, self._cleanup = spark, cleanup
+
+    def __call__(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return self._cleanup.enter_context(materialized(rows, purpose))
+
+    def in_steps(self, steps: Iterable[DataFrame], purpose: str, folders: Sequence[str] = ()) -> DataFrame:
+        """Compute one frame after the other into a single table, with a folder for each value of ``folders``."""
+        path = scratch_dir(self._spark, purpose)
+        root, _, own_folder = path.rpartition("/")
+        self._cleanup.callback(Folder(self._spark, root).remove, own_folder)
+        for rows in steps:
+            rows.write.parquet(path, "append", list(folders))
+        return self._spark.read.schema(rows.schema).parquet(escape_glob(path)).select(rows.columns)
 
 
 @contextmanager
@@ -37,7 +52,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     The shuffle files that led to a table are dropped as soon as it is written.
     """
     with ExitStack() as tables, setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        yield lambda rows, purpose: tables.enter_context(materialized(rows, purpose))
+        yield Store(spark, tables)
 
 
 def map_text(text: ColumnOrName, work: Callable[[pa.Array], pa.Array], ddl: str) -> Column:

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterable
-from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -64,17 +63,28 @@ def meet_shards(
     """Run ``work`` in one task for each pair of a ``shard`` of ``left`` and one of ``right``, unless one is empty.
 
     Meetings take place in waves. What ``condense`` leaves of a wave's findings is stored before the next one starts.
+    Store both sides with a folder per shard, and a wave reads only the shards that it needs.
     """
 
     def split_sides(rows: pa.Table) -> Iterable[Columns]:
         sides = [rows.filter(pc.field("side") == side) for side in (0, 1)]
         return work(*sides) if all(map(len, sides)) else ()
 
-    spark, found = left.sparkSession, []
-    both = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)), allowMissingColumns=True)
-    for wave in batched(meetings, _MEETINGS_PER_CORE * spark.sparkContext.defaultParallelism):
+    def findings(wave: tuple[tuple[int, int], ...]) -> DataFrame:
+        lefts, rights = (
+            rows.where(f"shard in ({', '.join({str(pair[side]) for pair in wave})})").withColumn("side", F.lit(side))
+            for side, rows in enumerate((left, right))
+        )
         seats = [(meeting, side, shard) for meeting, pair in enumerate(wave) for side, shard in enumerate(pair)]
         seats = spark.createDataFrame(pa.table(list(np.array(seats, np.int32).T), ["meeting", "side", "shard"]))
-        seated = both.join(F.broadcast(seats), ["side", "shard"])
-        found.append(store(condense(map_shards(seated, F.col("meeting"), len(wave), split_sides, ddl)), "meetings"))
-    return reduce(DataFrame.union, found)
+        seated = lefts.unionByName(rights, allowMissingColumns=True).join(F.broadcast(seats), ["side", "shard"])
+        return condense(map_shards(seated, F.col("meeting"), len(wave), split_sides, ddl))
+
+    spark = left.sparkSession
+    waves = batched(meetings, _MEETINGS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return store.in_steps(map(findings, waves), "meetings")
+
+
+def in_shards(rows: DataFrame, shard: Column, store: Store) -> DataFrame:
+    """The rows with their ``shard``, stored with a folder for each."""
+    return store.in_steps([rows.withColumn("shard", shard).hint("rebalance", "shard")], "shards", ["shard"])

@@ -1,16 +1,19 @@
 """Nearest neighbours and near-duplicate embeddings against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodtape.llm import jobs
 from moodtape.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from moodtape.llm.hnsw import SmallWorld
 from moodtape.llm.neighbours import nearest_neighbours
 from moodtape.llm.prefix_forest import PrefixForest
-from moodtape.llm.vectors import unit_rows
+from moodtape.llm.tasks import workspace
+from moodtape.llm.vectors import in_shards, meet_shards, unit_rows
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.llm import brute_force
@@ -40,9 +43,51 @@ def test_neighbours_reach_the_recall_on_queries_that_were_not_audited(spark, nor
     vectors = unit_rows(draw.standard_normal((6000, 24))) * draw.lognormal(0, norm_spread, (6000, 1))
     rows = table(spark, enumerate(vectors.tolist()))
     found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, audit_queries=60, trees=16, shard_size=1500)
+    assert recall_of(found, vectors, 10) >= 0.92
+
+    drawn = rows.where("vec_id % 20 = 0").orderBy(F.xxhash64("vec_id", "embedding")).take(120)
+    audited = [row.vec_id for row in drawn[60:]]
+    pairs, scores = set(rows_of(found, "query_id", "vec_id")), vectors @ vectors[audited].T
+    scores[audited, range(60)] = -np.inf
+    nearest = np.argsort(-scores, axis=0)[:10].T
+    held_out_recall = np.mean([(query, n) in pairs for query, neighbours in zip(audited, nearest) for n in neighbours])
+    assert found.first().recall == pytest.approx(held_out_recall) and held_out_recall >= 0.92
+
+
+def test_a_budget_that_fails_the_audit_is_raised(spark):
+    vectors = unit_rows(np.random.default_rng(3).standard_normal((4000, 24)))
+    rows = table(spark, enumerate(vectors.tolist()))
+    options = {"target_recall": 0.7, "least_recall": 0.96, "audit_queries": 60, "trees": 16}
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, **options)
     assert recall_of(found, vectors, 10) >= 0.92 and found.first().recall >= 0.96
 
 
+def test_a_wave_reads_only_its_own_shards_and_all_waves_make_one_table(spark, monkeypatch, capsys):
+    def explained(wave):
+        wave.explain()
+        return wave
+
+    monkeypatch.setattr("moodtape.llm.vectors._MEETINGS_PER_CORE", 1)
+    shards = spark.sparkContext.defaultParallelism + 1
+    with workspace(spark) as store:
+        rows = in_shards(spark.range(3 * shards), (F.col("id") % shards).cast("int"), store)
+        meetings = [(shard, shard) for shard in range(shards)]
+        found = meet_shards(rows, rows, meetings, lambda a, b: [[[len(a) + len(b)]]], "met int", store, explained)
+        assert rows_of(found) == [(6,)] * shards
+        assert len(re.findall(r"PartitionFilters: \[[^\]]*shard", capsys.readouterr().out)) == 4
+        found.explain()
+        assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_very_long_vectors_count_whole(spark):
+    first, second = np.random.default_rng(4).standard_normal((2, 20_000))
+    turned = np.concatenate([first[:15_000], -first[15_000:]])
+    rows = table(spark, enumerate(vector.tolist() for vector in (first, second, turned, first + second / 9)))
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), 2, trees=2)
+    assert_rows(found.select("vec_id", "score"), [(2, first @ turned), (3, first @ (first + second / 9))])
+    assert rows_of(near_duplicate_vectors(rows), "vec_id", "component_id") == [(0, 0), (1, 1), (2, 2), (3, 0)]
+
+
 def test_a_forest_offers_few_rows_and_knows_the_budget_for_each():
     vectors = unit_rows(np.random.default_rng(1).standard_normal((5000, 16)))
     forest, offered = PrefixForest(vectors, trees=16, seed=0), []
