@@ -38,7 +38,10 @@ _IMPOSSIBLE = 255
 # Learning ends once a step gains less than this in log-likelihood per token.
 _TOLERANCE = 1e-7
 
-_SCORES = "is_training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_SCORES = (
+    "is_training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, "
+    "score_by_others double"
+)
 
 
 class _Totals(NamedTuple):
@@ -61,9 +64,12 @@ def score_texts(
     The tokens of a text are its words, with A-Z in lower case, and an end, which is all that a null or
     blank one has. The columns are ``doc_id``, ``is_training``, ``n_tokens``, ``n_known`` (seen in training),
     ``train_tokens``, and the log10 probabilities ``base_score`` under the baseline and ``score`` under the
-    model. Repeated rows count and are scored each. Without training rows both scores are 0. Texts of any
+    model. Repeated rows count and are scored each. Without training rows all scores are 0. Texts of any
     length count whole, other columns are ignored, and an empty table gives no rows.
 
+    The model has counted a training text, so even junk scores well there. ``score_by_others`` takes the row's own
+    counts out first. It is the one to filter by: it compares across all rows, and a text with a copy stands out.
+
     One in ``delete_one_in`` training texts is deleted to learn the weights, together with its exact copies.
     """
     if not 1 <= order <= MAX_ORDER:
@@ -76,7 +82,7 @@ def score_texts(
         totals = _Totals(sum(corpus.documents), sum(corpus.tokens), corpus.vocabulary)
         score = partial(_score_block, totals=totals, weights=_learn_weights(corpus, order))
         ddl = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
-        return materialize(corpus.map_blocks(score, [_RETAINED, _DELETED], ddl), "lm-scores")
+        return materialize(corpus.map_blocks(score, ddl), "lm-scores")
 
 
 def _context_counts(block: Block, counts: list[np.ndarray], totals: _Totals) -> Iterator[np.ndarray]:
@@ -111,7 +117,7 @@ def _learn_weights(corpus: CorpusCounts, order: int) -> np.ndarray:
         return [bucket], [weights]
 
     cells = (
-        corpus.map_blocks(partial(_tally_deleted, totals=retained), [_RETAINED], "cell bigint, tokens bigint")
+        corpus.map_blocks(partial(_tally_deleted, totals=retained), "cell bigint, tokens bigint", second_by_first=True)
         .groupBy("cell")
         .agg(F.sum("tokens").alias("tokens"))
         .withColumn("bucket", F.shiftright("cell", 8 * (order + 1)))
@@ -143,18 +149,29 @@ def mixture_weights(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _tally_deleted(block: Block, counts: list[np.ndarray], totals: _Totals) -> Columns:
     """Cells, which are a bucket followed by a byte per estimate, and the number of deleted tokens in each."""
     bucket, estimates = _estimates(block, counts, totals)
-    is_deleted = block.folds == _DELETED
-    cell = bucket[is_deleted].astype(np.int64)
+    cell = bucket.astype(np.int64)
     for estimate in reversed(estimates):
         with np.errstate(divide="ignore"):
-            step = np.minimum(np.rint(-_STEPS_PER_OCTAVE * np.log2(estimate[is_deleted])), _IMPOSSIBLE)
+            step = np.minimum(np.rint(-_STEPS_PER_OCTAVE * np.log2(estimate)), _IMPOSSIBLE)
         cell = cell << 8 | step.astype(np.int64)
     return np.unique(cell, return_counts=True)
 
 
-def _score_block(block: Block, counts: list[np.ndarray], totals: _Totals, weights: np.ndarray) -> Columns:
+def _log_chances(block: Block, counts: list[np.ndarray], totals: _Totals, weights: np.ndarray) -> np.ndarray:
     bucket, estimates = _estimates(block, counts, totals)
     mixed = sum(weight[bucket] * estimate for weight, estimate in zip(weights.T, estimates))
+    return np.add.reduceat(np.log10(mixed), block.starts)
+
+
+def _without_own(block: Block, counts: list[np.ndarray], totals: _Totals) -> tuple[list[np.ndarray], _Totals]:
+    """The counts as they would be without each token's document; the totals per document and per token."""
+    lengths, is_counted = block.docs.field("n_tokens").to_numpy(), block.folds != _NOT_TRAINING
+    others = [count - is_counted * block.own_counts(order) for order, count in enumerate(counts, 1)]
+    tokens = totals.tokens - is_counted * np.repeat(lengths, lengths)
+    return others, _Totals(totals.documents - is_counted[block.starts], tokens, totals.vocabulary)
+
+
+def _score_block(block: Block, counts: list[np.ndarray], totals: _Totals, weights: np.ndarray) -> Columns:
     baseline = (counts[0] + BASELINE_ADDEND) / (totals.tokens + BASELINE_ADDEND * (totals.vocabulary + 1))
     return (
         block.docs.field("doc_id"),
@@ -163,5 +180,6 @@ def _score_block(block: Block, counts: list[np.ndarray], totals: _Totals, weight
         np.add.reduceat(counts[0] > 0, block.starts, dtype=np.int64),
         np.full(len(block.docs), totals.tokens),
         np.add.reduceat(np.log10(baseline), block.starts),
-        np.add.reduceat(np.log10(mixed), block.starts),
+        _log_chances(block, counts, totals, weights),
+        _log_chances(block, *_without_own(block, counts, totals), weights),
     )

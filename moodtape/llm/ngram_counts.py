@@ -10,6 +10,7 @@ Words and n-grams are told apart by 64-bit hashes.
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -24,6 +25,7 @@ from moodtape.llm.arrays import (
     flat_bytes,
     from_varints,
     offsets_of,
+    owners,
     scramble,
     slices_by_size,
     split_words,
@@ -36,10 +38,16 @@ from moodtape.session import setting
 # Documents of these two folds are counted, each fold apart. Those of any other only ask.
 FOLDS = (0, 1)
 
-# A task answers for one shard at a time. It gets several on average, which evens out the tasks.
-_TOKENS_PER_SHARD = 1 << 20
+# The second fold has blocks of its own, with odd numbers, so that a pass over it needn't move the others.
+_IN_SECOND_FOLD = "block % 2 = 1"
+
+# A task answers for one shard at a time. It gets several on average, which evens out the tasks, but every
+# block sends a row to every shard, so none is made tiny for that.
+_TOKENS_PER_SHARD, _FEWEST_TOKENS_PER_SHARD = 1 << 20, 1 << 17
 _SHARDS_PER_PARTITION = 8
 
+_TOKENS_AT_ONCE = 1 << 15
+
 # No word is empty, so the empty one stands for the end of a document.
 _END = b""
 
@@ -70,13 +78,31 @@ class Block(NamedTuple):
         return np.repeat(self.docs.field("fold").to_numpy(), self.docs.field("n_tokens").to_numpy())
 
     def distinct_grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Their sorted hashes, and for each token the place of the one that it ends. Documents start with padding."""
+        """Their sorted hashes, and for each token the place of the one that it ends."""
+        return np.unique(self._grams(order), return_inverse=True)
+
+    def own_counts(self, order: int) -> np.ndarray:
+        """For each token, how often the n-gram that it ends occurs in its own document."""
+        document = owners(self.docs.field("n_tokens").to_numpy()).astype(np.uint64)
+        _, gram, counts = np.unique(self._grams(order) + document, return_inverse=True, return_counts=True)
+        return counts[gram]
+
+    def parts(self) -> Iterator[tuple[Self, slice]]:
+        """Runs of whole documents that are small enough to work on, each with the places of its tokens."""
+        offsets = offsets_of(self.docs.field("n_tokens").to_numpy())
+        cuts = np.searchsorted(offsets, [*range(0, offsets[-1], _TOKENS_AT_ONCE), offsets[-1]])
+        for first, end in pairwise(np.unique(cuts).tolist()):
+            places = slice(offsets[first], offsets[end])
+            yield type(self)(self.docs[first:end], self.tokens[places]), places
+
+    def _grams(self, order: int) -> np.ndarray:
+        """The hash of the n-gram that each token ends. Documents start with padding."""
         keys = self.tokens
         for _ in range(order - 1):
             before = np.roll(keys, 1)
             before[self.starts] = 0
             keys = scramble(before) ^ self.tokens
-        return np.unique(keys, return_inverse=True)
+        return keys
 
 
 class CorpusCounts:
@@ -91,13 +117,15 @@ class CorpusCounts:
         blocks = map_batches(texts, partial(_pack_blocks, block_bytes=block_bytes), ddl)
         # Batches just short of a block spare a task holding the texts of several.
         with setting(texts.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(block_bytes * 15 // 16)):
-            self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+            number = 2 * F.monotonically_increasing_id() + (F.col("docs")[0]["fold"] == FOLDS[1]).cast("int")
+            self._blocks = store(blocks.withColumn("block", number), "token-blocks")
 
         folds = self._blocks.select(F.inline("docs")).groupBy("fold").agg(F.count("*"), F.sum("n_tokens")).collect()
         sizes = {fold: (documents, tokens) for fold, documents, tokens in folds}
         self.documents, self.tokens = zip(*(sizes.get(fold, (0, 0)) for fold in FOLDS))
         all_tokens = sum(tokens for _, tokens in sizes.values())
-        shards = max(all_tokens // _TOKENS_PER_SHARD, _SHARDS_PER_PARTITION * shuffle_partitions(texts))
+        evened_out = min(_SHARDS_PER_PARTITION * shuffle_partitions(texts), all_tokens // _FEWEST_TOKENS_PER_SHARD)
+        shards = max(all_tokens // _TOKENS_PER_SHARD, evened_out, _SHARDS_PER_PARTITION)
 
         # One order at a time, the largest exchange first, keeps the least on disk.
         answers = []
@@ -109,8 +137,14 @@ class CorpusCounts:
         (self.vocabulary,) = per_shard.agg(F.zeroifnull(F.sum("counted_grams"))).first()
         self._answers = reduce(DataFrame.union, answers).drop("counted_grams")
 
-    def map_blocks(self, work: Callable[[Block, list[np.ndarray]], Columns], folds: list[int], ddl: str) -> DataFrame:
-        """Run ``work`` on each block and, per order from 1, the count in ``folds`` of the n-gram at each token."""
+    def map_blocks(
+        self, work: Callable[[Block, list[np.ndarray]], Columns], ddl: str, second_by_first: bool = False
+    ) -> DataFrame:
+        """Run ``work`` on each part of each block and, per order from 1, the count of the n-gram at each token.
+
+        With ``second_by_first``, it gets only the documents of the second fold, and only the counts of the first.
+        """
+        folds, chosen = (FOLDS[:1], _IN_SECOND_FOLD) if second_by_first else (FOLDS, "true")
         schema = arrow_schema(ddl)
 
         def on_block(packed: pa.Table, answers: pa.Table) -> pa.Table:
@@ -119,24 +153,25 @@ class CorpusCounts:
                 answered = answers.filter(pc.field("order") == order).sort_by("shard")["counts"]
                 totals = from_varints(flat_bytes(answered)[0]).reshape(-1, len(FOLDS))
                 counts.append(sum(totals[:, fold] for fold in folds)[block.distinct_grams(order)[1]])
-            return pa.table(list(work(block, counts)), schema=schema)
+            results = (work(part, [count[places] for count in counts]) for part, places in block.parts())
+            return pa.concat_tables(pa.table(list(columns), schema=schema) for columns in results).combine_chunks()
 
-        return self._blocks.groupBy("block").cogroup(self._answers.groupBy("block")).applyInArrow(on_block, ddl)
+        blocks, answers = (rows.where(chosen).groupBy("block") for rows in (self._blocks, self._answers))
+        return blocks.cogroup(answers).applyInArrow(on_block, ddl)
 
 
 def _pack_blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[Columns]:
     """A block is stored as the hashes of its words, the most frequent first, and its tokens as places among them."""
-    for part in slices_by_size(batch["text"], block_bytes):
-        words, n_words = split_words(batch["text"][part])
+    sides = (batch.filter(compare(batch["fold"], FOLDS[1])) for compare in (pc.equal, pc.not_equal))
+    for rows in (side[part] for side in sides for part in slices_by_size(side["text"], block_bytes)):
+        words, n_words = split_words(rows["text"])
         words = words.cast(pa.binary()).dictionary_encode()
         distinct = [*words.dictionary.to_numpy(zero_copy_only=False), _END]
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         tokens = np.insert(words.indices.to_numpy(), offsets_of(n_words)[1:], len(distinct) - 1)
         by_frequency = np.argsort(-np.bincount(tokens), kind="stable")
         packed, _ = to_varints(np.argsort(by_frequency)[tokens])
-        docs = pa.StructArray.from_arrays(
-            [batch["doc_id"][part], batch["fold"][part], n_words + 1], ["doc_id", "fold", "n_tokens"]
-        )
+        docs = pa.StructArray.from_arrays([rows["doc_id"], rows["fold"], n_words + 1], ["doc_id", "fold", "n_tokens"])
         yield pa.ListArray.from_arrays([0, len(docs)], docs), [hashes[by_frequency].tobytes()], [packed.tobytes()]
 
 
