@@ -174,7 +174,9 @@ def sentiment_scoring_run(
     label = run_label("scoring", run_time(as_of, work_dir))
     outcomes = store.written(tables.SCORING_OUTCOMES, label)
     if outcomes is None:
-        _, urls = concurrently(spark, partial(purge_failures, store), partial(keep_backlog, store))
+        # A purge takes the place of the files that its warehouse listed last, so nothing else may list through it.
+        purged = Warehouse(spark, data_dir, store.work.root)
+        _, urls = concurrently(spark, partial(purge_failures, purged), partial(keep_backlog, store))
         outcomes = scoring.first_outcomes(untaken_outcomes(store, urls.select("article_url"), zero_is_missing))
         if limit is not None:
             outcomes = outcomes.orderBy("article_url").limit(limit)
