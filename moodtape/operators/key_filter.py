@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodtape.operators.tuning import fits_broadcast
 from moodtape.session import materialize
 
-# Up to this many text keys, of this size together, are written into the scan's filter.
+# Up to this many texts or ids, of this size together, are written into the scan's filter.
 MAX_LISTED_KEYS = 4096
 MAX_LISTED_BYTES = 1 << 20
 
@@ -65,11 +65,14 @@ class KeyFilter:
 
     @cached_property
     def _listed(self) -> Column | None:
-        """Keys come from strangers and needn't be valid UTF-8, so they are spelled in hex."""
+        """Texts come from strangers and needn't be valid UTF-8, so they are spelled in hex."""
         (name, kind), *further = self.keys.dtypes
-        if further or kind != "string" or self._size[0] > MAX_LISTED_KEYS or self._size[1] > MAX_LISTED_BYTES:
+        if further or kind not in ("string", "bigint"):
             return None
-        literals = [f"string(x'{key}')" for (key,) in self.keys.dropna().select(F.hex(name)).collect()]
+        if self._size[0] > MAX_LISTED_KEYS or self._size[1] > MAX_LISTED_BYTES:
+            return None
+        spelled = F.format_string("string(x'%s')", F.hex(name)) if kind == "string" else F.format_string("%dL", name)
+        literals = [literal for (literal,) in self.keys.dropna().select(spelled).collect()]
         return F.expr(f"`{name}` in ({', '.join(literals)})") if literals else F.lit(False)
 
     @property
