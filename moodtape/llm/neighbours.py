@@ -3,10 +3,14 @@
 How many candidates a query needs depends on the data. So some queries are first answered by brute force
 over all shards, and the forests get the smallest budget that finds the wanted share of those answers.
 Further queries, which had no say in that, audit the result, and the budget is doubled until they are content.
+
+A task builds the forest of one shard, and the queries stream past it. A few shards are searched first. The last
+score that a query keeps from those is its floor in all others, which therefore report next to nothing in vain.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -16,10 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.llm.arrays import owners
+from moodtape.llm.leaders import Field, Leaders
 from moodtape.llm.prefix_forest import PrefixForest
 from moodtape.llm.tasks import Columns, shard_of, workspace
-from moodtape.llm.vectors import MIN_SHARDS, as_matrix, count_and_width, in_shards, is_usable, meet_shards, shard_count
+from moodtape.llm.vectors import (
+    MIN_SHARDS,
+    as_matrix,
+    count_and_width,
+    in_shards,
+    is_usable,
+    shard_count,
+    stream_past_shards,
+)
 from moodtape.operators.ranking import top_per_group
 from moodtape.session import materialize
 
@@ -28,6 +40,10 @@ log = logging.getLogger(__name__)
 _QUERY = ["query_id", "query_key"]
 _FOUND = "query_id bigint, query_key bigint, vec_id bigint, score double"
 
+# A task holds this many queries at a time, or fewer if they would have more components than this.
+_QUERIES_AT_ONCE = 8192
+_COMPONENTS_AT_ONCE = 1 << 21
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -41,6 +57,7 @@ def nearest_neighbours(
     shard_size: int = 65_536,
     seed: int = 0,
     least_recall: float = 0.92,
+    queries_per_task: int = 1 << 20,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query, or all if fewer.
 
@@ -48,6 +65,8 @@ def nearest_neighbours(
     vector is indexed, and is a candidate for all queries with another id. Column ``recall`` is the share of
     the true neighbours of ``audit_queries`` queries that the result holds, and is ``least_recall`` or more. They
     are drawn by hash, apart from as many that set the budget; with fewer queries than both need, all are audited.
+    A shard's forest is built once for the audit and once for every ``queries_per_task``, which bounds what a lost
+    executor undoes.
 
     Rows without an id or with a vector that is null, zero or not finite take no part. A repeated row counts
     once, different vectors under one id count apart, and shorter vectors are padded with zeros. Very long ones
@@ -65,22 +84,32 @@ def nearest_neighbours(
         def nearest(found: DataFrame) -> DataFrame:
             return top_per_group(found, _QUERY, [F.desc("score"), "vec_id"], k)
 
-        def over_all_shards(asked: DataFrame, blocks: int, work, ddl: str) -> DataFrame:
-            found = meet_shards(asked, vectors, product(range(blocks), range(shards)), work, ddl, store, nearest)
-            return store(nearest(found), "nearest")
+        def ask(asked: DataFrame, blocks: int, among: range, work, ddl: str = _FOUND) -> DataFrame:
+            at_once = max(min(_QUERIES_AT_ONCE, _COMPONENTS_AT_ONCE // search.width), 1)
+            return stream_past_shards(asked, vectors, product(range(blocks), among), work, ddl, store, at_once, nearest)
+
+        def ask_all_shards(asked: DataFrame, blocks: int, work) -> DataFrame:
+            first = max(math.isqrt(shards), math.ceil(asked.sparkSession.sparkContext.defaultParallelism / blocks))
+            found = store(nearest(ask(asked, blocks, range(min(first, shards)), work)), "nearest")
+            if first >= shards:
+                return found
+            floors = found.where(F.col("place") == k).select(*_QUERY, "score").toDF("id", "key", "floor")
+            asked = in_shards(asked.join(floors, ["id", "key"], "left"), F.col("shard"), store)
+            return store(nearest(found.unionByName(ask(asked, blocks, range(first, shards), work))), "nearest")
 
         drawn = queries.orderBy("key").limit(2 * audit_queries).withColumn("shard", F.lit(0))
-        truth = setting = audit = over_all_shards(drawn, 1, search.exact, f"{_FOUND}, budget bigint")
+        answers = ask(drawn, 1, range(shards), search.exact, f"{_FOUND}, budget bigint")
+        truth = setting = audit = store(nearest(answers), "nearest")
         if n_queries >= 2 * audit_queries:
             (middle,) = drawn.orderBy("key").limit(audit_queries).agg(F.max("key")).first()
             setting, audit = truth.where(F.col("query_key") <= middle), truth.where(F.col("query_key") > middle)
         budgets, audited = setting.select("budget").toArrow()["budget"].to_numpy(), audit.count()
         budget = int(np.quantile(budgets, target_recall, method="inverted_cdf")) if len(budgets) else 1
 
-        blocks = shard_count(n_queries, search.width, max(shard_size // 8, 1))
+        blocks = max(math.ceil(n_queries / queries_per_task), 1)
         queries = in_shards(queries, shard_of(blocks, "key"), store)
         while True:
-            found = over_all_shards(queries, blocks, partial(search.approximate, budget=budget), _FOUND)
+            found = ask_all_shards(queries, blocks, partial(search.approximate, budget=budget))
             recall = audit.join(found, [*_QUERY, "vec_id"], "left_semi").count() / audited if audited else 1.0
             log.info("recall is %.3f with %d entries per query in each of %d shards", recall, budget, shards)
             if recall >= min(least_recall, 1):
@@ -98,46 +127,43 @@ def _distinct_usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame
 
 @dataclass(frozen=True)
 class _ShardSearch:
-    """What a task does with one block of queries and one shard."""
+    """What a task does with one shard and the queries that pass it."""
 
     k: int
     width: int
     trees: int
     seed: int
 
-    def approximate(self, queries: pa.Table, shard: pa.Table, budget: int) -> Iterator[Columns]:
-        ids, vectors, forest = self._indexed(shard)
-        most_under_one_id = np.unique_counts(ids).counts.max()
-        offered = forest.candidates(as_matrix(queries["vector"], self.width), budget, self.k + most_under_one_id)
-        yield _as_columns(queries, ids, *zip(*self._best(queries, ids, vectors, offered)))
+    def approximate(self, passing: Iterator[pa.Table], shard: pa.Table, budget: int) -> Iterator[Columns]:
+        field, forest = self._indexed(shard)
+        for queries in passing:
+            vectors, leaders = self._entered(queries, field)
+            for asking, rows in forest.candidates(vectors, budget, field.enough):
+                leaders.offer(asking, rows)
+            yield _as_columns(queries, field, *leaders.best())
 
-    def exact(self, queries: pa.Table, shard: pa.Table) -> Iterator[Columns]:
+    def exact(self, passing: Iterator[pa.Table], shard: pa.Table) -> Iterator[Columns]:
         """The true neighbours, each with the budget that the forest needs to find it."""
-        ids, vectors, forest = self._indexed(shard)
-        rows, scores = zip(*self._best(queries, ids, vectors, [np.arange(len(ids))] * len(queries)))
-        budgets = map(forest.budgets_to_find, as_matrix(queries["vector"], self.width), rows)
-        yield *_as_columns(queries, ids, rows, scores), np.concatenate(list(budgets))
-
-    def _indexed(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray, PrefixForest]:
-        """A forest is several times the size of its vectors, so it is cheaper to build again than to ship."""
+        field, forest = self._indexed(shard)
+        for queries in passing:
+            vectors, leaders = self._entered(queries, field)
+            leaders.offer(np.arange(len(queries)), np.arange(len(shard)))
+            query, rows, scores = leaders.best()
+            by_query = np.split(rows, np.searchsorted(query, range(1, len(queries))))
+            budgets = np.concatenate(list(map(forest.budgets_to_find, vectors, by_query)))
+            yield *_as_columns(queries, field, query, rows, scores), budgets
+
+    def _indexed(self, shard: pa.Table) -> tuple[Field, PrefixForest]:
+        """A forest is several times the size of its vectors, so it is built where it is used and never shipped."""
         shard = shard.sort_by("id")
         vectors = as_matrix(shard["vector"], self.width)
-        return shard["id"].to_numpy(), vectors, PrefixForest(vectors, self.trees, self.seed)
-
-    def _best(
-        self, queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, offered: Iterable[np.ndarray]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for own_id, query, rows in zip(queries["id"].to_numpy(), as_matrix(queries["vector"], self.width), offered):
-            rows = rows[ids[rows] != own_id]
-            # Unlike a matrix product, this rounds the same wherever a vector lies, so equal vectors tie.
-            scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-            if len(rows) > self.k:
-                in_reach = scores >= np.partition(scores, -self.k)[-self.k]
-                rows, scores = rows[in_reach], scores[in_reach]
-            best = np.argsort(-scores, kind="stable")[: self.k]
-            yield rows[best], scores[best]
-
-
-def _as_columns(queries: pa.Table, ids: np.ndarray, rows: tuple, scores: tuple) -> Columns:
-    asked = queries.select(["id", "key"]).take(owners(np.array([len(found) for found in rows])))
-    return *asked.columns, ids[np.concatenate(rows)], np.concatenate(scores)
+        return Field(shard["id"].to_numpy(), vectors, self.k), PrefixForest(vectors, self.trees, self.seed)
+
+    def _entered(self, queries: pa.Table, field: Field) -> tuple[np.ndarray, Leaders]:
+        vectors = as_matrix(queries["vector"], self.width)
+        floors = queries["floor"] if "floor" in queries.column_names else pa.nulls(len(queries), pa.float64())
+        return vectors, Leaders(field, queries["id"].to_numpy(), vectors, floors.fill_null(-math.inf).to_numpy())
+
+
+def _as_columns(queries: pa.Table, field: Field, query: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> Columns:
+    return *queries.select(["id", "key"]).take(query).columns, field.ids[rows], scores

@@ -5,10 +5,10 @@ A tree is the sorted array of these strings, in which all that share a prefix li
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from moodtape.llm.arrays import spans
 from moodtape.llm.vectors import unit_rows
 
 HASH_BITS = 64
@@ -34,28 +34,27 @@ class PrefixForest:
         self._rows = np.argsort(self._hashes, axis=1).astype(np.int32)
         self._trees = np.take_along_axis(self._hashes, self._rows, axis=1)
 
-    def candidates(self, queries: np.ndarray, budget: int, at_least: int) -> Iterator[np.ndarray]:
-        """For each query, in ascending order, the rows that share the longest prefixes with it.
+    def candidates(self, queries: np.ndarray, budget: int, at_least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each prefix of each tree at which queries stop: the numbers of those queries, and the rows under it.
 
-        From its longest match in any tree, all trees ascend together until they offer ``budget`` entries
-        and ``at_least`` different rows. Everything under the prefixes then reached is taken.
+        From a query's longest match in any tree, all trees ascend together until they offer ``budget`` entries
+        and ``at_least`` different rows. Everything under the prefixes then reached is its candidate.
         """
-        n_trees, n_rows = self._trees.shape
-        for start in range(0, len(queries), _ROWS_AT_ONCE):
-            hashes = self._hash_queries(queries[start : start + _ROWS_AT_ONCE])
-            depth = self._descend(hashes)
-            rising = np.flatnonzero(depth)
-            while len(rising):
-                _, sizes = self._under(hashes[:, rising], depth[rising])
-                rising = rising[(sizes.sum(axis=0) < budget) | (sizes.max(axis=0) < at_least)]
-                depth[rising] -= 1
-                rising = rising[depth[rising] > 0]
-
-            firsts, sizes = self._under(hashes, depth)
-            for first, size in zip(firsts.T + np.arange(n_trees) * n_rows, sizes.T):
-                is_offered = np.zeros(n_rows, bool)
-                is_offered[self._rows.ravel()[spans(first, size)]] = True
-                yield np.flatnonzero(is_offered)
+        hashes = self._hash_queries(queries)
+        depth = self._descend(hashes)
+        rising = np.flatnonzero(depth)
+        while len(rising):
+            _, sizes = self._under(hashes[:, rising], depth[rising])
+            rising = rising[(sizes.sum(axis=0) < budget) | (sizes.max(axis=0) < at_least)]
+            depth[rising] -= 1
+            rising = rising[depth[rising] > 0]
+
+        for rows, firsts, sizes in zip(self._rows, *self._under(hashes, depth)):
+            prefixes = firsts * (len(rows) + 1) + sizes
+            asking = np.argsort(prefixes)
+            for start, end in pairwise([*np.flatnonzero(np.diff(prefixes[asking], prepend=-1)).tolist(), len(asking)]):
+                first, size = firsts[asking[start]], sizes[asking[start]]
+                yield asking[start:end], rows[first : first + size]
 
     def budgets_to_find(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """For each of ``rows``, a budget from which on it is among the candidates of the query."""

@@ -1,8 +1,8 @@
 """Sharding embeddings, and bringing every block of queries together with every shard."""
 
 import math
-from collections.abc import Callable, Iterable
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.llm.tasks import Columns, Store, map_shards
+from moodtape.llm.tasks import Columns, Store, arrow_schema, map_shards
 
 # A shard has at most this many components in all, however long the vectors are.
 _SHARD_COMPONENTS = 1 << 24
@@ -20,6 +20,9 @@ MIN_SHARDS = 4
 
 # Shards are copied for this many meetings per core at a time, which bounds the shuffle files on disk.
 _MEETINGS_PER_CORE = 8
+_STREAMS_PER_CORE = 2
+
+_Wave = tuple[tuple[int, int], ...]
 
 
 def is_usable(vector: Column) -> Column:
@@ -70,21 +73,70 @@ def meet_shards(
         sides = [rows.filter(pc.field("side") == side) for side in (0, 1)]
         return work(*sides) if all(map(len, sides)) else ()
 
-    def findings(wave: tuple[tuple[int, int], ...]) -> DataFrame:
-        lefts, rights = (
-            rows.where(f"shard in ({', '.join({str(pair[side]) for pair in wave})})").withColumn("side", F.lit(side))
-            for side, rows in enumerate((left, right))
-        )
-        seats = [(meeting, side, shard) for meeting, pair in enumerate(wave) for side, shard in enumerate(pair)]
-        seats = spark.createDataFrame(pa.table(list(np.array(seats, np.int32).T), ["meeting", "side", "shard"]))
-        seated = lefts.unionByName(rights, allowMissingColumns=True).join(F.broadcast(seats), ["side", "shard"])
-        return condense(map_shards(seated, F.col("meeting"), len(wave), split_sides, ddl))
-
-    spark = left.sparkSession
-    waves = batched(meetings, _MEETINGS_PER_CORE * spark.sparkContext.defaultParallelism)
+    def findings(wave: _Wave) -> DataFrame:
+        return condense(map_shards(_seated(left, right, wave), F.col("meeting"), len(wave), split_sides, ddl))
+
+    waves = batched(meetings, _MEETINGS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+    return store.in_steps(map(findings, waves), "meetings")
+
+
+def stream_past_shards(
+    left: DataFrame,
+    right: DataFrame,
+    meetings: Iterable[tuple[int, int]],
+    work: Callable[[Iterator[pa.Table], pa.Table], Iterable[Columns]],
+    ddl: str,
+    store: Store,
+    rows_at_once: int,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Like ``meet_shards``, but only the right shard is held. The left one passes it, ``rows_at_once`` at a time.
+
+    So the left may be of any size, and whatever ``work`` builds from the right serves all of it.
+    """
+    schema = arrow_schema(ddl)
+
+    def on_meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch.filter(pc.field("side") == 1))
+            if len(held[-1]) < len(batch) and len(held[0]):
+                passing = _regrouped(chain([batch[len(held[-1]) :]], batches), rows_at_once)
+                for columns in work(passing, pa.Table.from_batches(held)):
+                    yield from pa.table(list(columns), schema=schema).to_batches()
+
+    def findings(wave: _Wave) -> DataFrame:
+        seated = _seated(left, right, wave).repartitionById(len(wave), "meeting").sortWithinPartitions(F.desc("side"))
+        return condense(seated.mapInArrow(on_meeting, ddl))
+
+    waves = batched(meetings, _STREAMS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
     return store.in_steps(map(findings, waves), "meetings")
 
 
+def _seated(left: DataFrame, right: DataFrame, wave: _Wave) -> DataFrame:
+    """The rows of a wave's shards with their ``side``, once for each ``meeting`` that they take part in."""
+    lefts, rights = (
+        rows.where(f"shard in ({', '.join({str(pair[side]) for pair in wave})})").withColumn("side", F.lit(side))
+        for side, rows in enumerate((left, right))
+    )
+    seats = [(meeting, side, shard) for meeting, pair in enumerate(wave) for side, shard in enumerate(pair)]
+    seats = pa.table(list(np.array(seats, np.int32).T), ["meeting", "side", "shard"])
+    both = lefts.unionByName(rights, allowMissingColumns=True)
+    return both.join(F.broadcast(left.sparkSession.createDataFrame(seats)), ["side", "shard"])
+
+
+def _regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size``, and then any that are left."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        whole = len(rows) // size * size
+        yield from (rows.slice(start, size) for start in range(0, whole, size))
+        waiting = list(filter(len, rows[whole:].to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def in_shards(rows: DataFrame, shard: Column, store: Store) -> DataFrame:
     """The rows with their ``shard``, stored with a folder for each."""
     return store.in_steps([rows.withColumn("shard", shard).hint("rebalance", "shard")], "shards", ["shard"])

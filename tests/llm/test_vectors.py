@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from moodtape.llm import jobs
 from moodtape.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from moodtape.llm.hnsw import SmallWorld
+from moodtape.llm.leaders import Field, Leaders
 from moodtape.llm.neighbours import nearest_neighbours
 from moodtape.llm.prefix_forest import PrefixForest
 from moodtape.llm.tasks import workspace
-from moodtape.llm.vectors import in_shards, meet_shards, unit_rows
+from moodtape.llm.vectors import in_shards, meet_shards, stream_past_shards, unit_rows
+from moodtape.session import setting
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.llm import brute_force
@@ -88,18 +90,68 @@ def test_very_long_vectors_count_whole(spark):
     assert rows_of(near_duplicate_vectors(rows), "vec_id", "component_id") == [(0, 0), (1, 1), (2, 2), (3, 0)]
 
 
+def offered_to(forest: PrefixForest, query: np.ndarray, budget: int, at_least: int = 1) -> np.ndarray:
+    return np.unique(np.concatenate([rows for _, rows in forest.candidates(query[None], budget, at_least)]))
+
+
 def test_a_forest_offers_few_rows_and_knows_the_budget_for_each():
     vectors = unit_rows(np.random.default_rng(1).standard_normal((5000, 16)))
     forest, offered = PrefixForest(vectors, trees=16, seed=0), []
     for query in vectors[:30]:
         nearest = np.argsort(-vectors @ query)[:10]
         budget = forest.budgets_to_find(query, nearest).max()
-        (enough,), (too_few,) = (forest.candidates(query[None], size, 1) for size in (budget, budget - 1))
+        enough, too_few = (offered_to(forest, query, size) for size in (budget, budget - 1))
         assert np.isin(nearest, enough).all() and not np.isin(nearest, too_few).all()
         offered.append(len(enough))
     assert np.median(offered) < 1500
 
 
+@pytest.mark.parametrize("kind", ["spread", "copies", "ties", "within rounding", "one giant"])
+def test_scoring_prefix_by_prefix_equals_scoring_the_candidates_of_each_query(kind):
+    draw = np.random.default_rng(6)
+    vectors, ids = draw.standard_normal((3000, 12)), np.arange(3000) // 2
+    if kind == "ties":
+        vectors = np.sign(vectors)
+    elif kind == "one giant":
+        vectors[7] *= 1e100
+    elif kind != "spread":
+        vectors[::3] = vectors[0] + (kind == "within rounding") * 1e-15 * draw.standard_normal((1000, 12))
+    field, forest, queries = Field(ids, vectors, 5), PrefixForest(vectors, trees=8, seed=0), vectors[::20]
+    floors = np.where(np.arange(len(queries)) % 2, 8.0, -np.inf)
+    leaders = Leaders(field, ids[::20], queries, floors)
+    for asking, rows in forest.candidates(queries, 400, field.enough):
+        leaders.offer(asking, rows)
+
+    expected = []
+    for number, (own_id, query, floor) in enumerate(zip(ids[::20], queries, floors)):
+        rows = offered_to(forest, query, 400, field.enough)
+        ranked = sorted(zip(-np.einsum("ij,j->i", vectors[rows], query), rows))
+        expected += [(number, row, -loss) for loss, row in ranked if ids[row] != own_id and -loss >= floor][:5]
+    assert list(zip(*leaders.best())) == expected
+
+
+def test_a_shard_is_taken_up_once_however_many_rows_pass_it(spark):
+    def sizes(passing, shard):
+        yield [len(shard)], [[len(rows) for rows in passing]]
+
+    with workspace(spark) as store, setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        left = in_shards(spark.range(50), F.lit(0), store)
+        right = in_shards(spark.range(24), (F.col("id") >= 10).cast("int"), store)
+        meetings = [(0, 0), (0, 1), (0, 2), (1, 0)]
+        found = stream_past_shards(left, right, meetings, sizes, "held int, passed array<int>", store, 20)
+        assert sorted(map(tuple, found.collect())) == [(10, [20, 20, 10]), (14, [20, 20, 10])]
+
+
+def test_floors_from_the_first_shards_lose_no_neighbour_and_no_tie(spark):
+    vectors = np.sign(np.random.default_rng(7).standard_normal((600, 6)))
+    rows, shards = table(spark, enumerate(vectors.tolist())), spark.sparkContext.defaultParallelism + 2
+    options = {"target_recall": 1, "least_recall": 0, "shard_size": 600 // shards, "queries_per_task": 15, "trees": 2}
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 12, **options)
+    by_hand = {query: np.argsort(-vectors @ vectors[query], kind="stable") for query in range(0, 600, 20)}
+    expected = [(query, *place) for query, best in by_hand.items() for place in enumerate(best[best != query][:12], 1)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected
+
+
 def test_neighbours_of_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (1, [-1.0, 0.0, 7.0]), (None, [9.0, 9.0])]
     rows = table(spark, usable + list(enumerate(UNUSABLE, 20)))
