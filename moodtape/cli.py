@@ -32,7 +32,7 @@ from moodtape.plans import (
     urls,
     workflows,
 )
-from moodtape.session import build_session
+from moodtape.session import build_session, scratch_scope
 from moodtape.sources.model import ChatEndpoint, Model
 from moodtape.streaming import intake, metrics, rescore
 
@@ -126,13 +126,15 @@ def parse_command(
 
 
 def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
-    """Run one job, and show or write its result."""
+    """Run one job, show or write its result, and remove its scratch tables."""
     arguments, options = parse_command(argv, modules)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(moodtape.__name__).setLevel(logging.INFO)
     folders = [getattr(arguments, name) for name in ("data_dir", "work_dir") if name in arguments]
-    result = arguments.job(build_session(), *folders, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = arguments.job(spark, *folders, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=60)

@@ -27,7 +27,7 @@ from moodtape.operators.tuning import sized
 from moodtape.plans.history import history_about
 from moodtape.plans.score import backlog_urls, keep_backlog, purge_failures, store_scores
 from moodtape.plans.urls import SOURCES, closed_urls, offered_urls
-from moodtape.session import concurrently, materialized
+from moodtape.session import concurrently, materialized, scratch_scope
 from moodtape.settings import run_time
 from moodtape.sources import tables
 from moodtape.sources.model import BatchModel, Model
@@ -103,7 +103,7 @@ def _fetch_in_waves(
 
     waves = [store.read(tables.PAGE_CAPTURES).limit(0)]
     for try_no in range(fetching.MAX_TRIES):
-        with materialized(fetching.nth_tries(pending, try_no), "requests") as requests:
+        with scratch_scope(store.spark), materialized(fetching.nth_tries(pending, try_no), "requests") as requests:
             if not (number := requests.count()):
                 break
             waves.append(target.append(tables.PAGE_CAPTURES, answer(requests, number), f"{label}-{try_no}"))
@@ -176,7 +176,8 @@ def _score_in_waves(store: Warehouse, requests: DataFrame, ask: Asker, limit: Ra
         if number >= portions and waiting.isEmpty():
             break
         queue = waiting.unionByName(inference.newly_queued(requests.where(F.col("portion") == number)))
-        waiting = _wave(store, queue, ask, limit, f"{label}-{number}")
+        with scratch_scope(store.spark):
+            waiting = _wave(store, queue, ask, limit, f"{label}-{number}")
 
     outcomes = store.read(tables.SCORING_OUTCOMES).where(F.col("batch_id").between(*batches))
     store.append(tables.PROCESSING_METRICS, scoring.batch_metrics(outcomes), label)

@@ -16,7 +16,7 @@ from moodtape.operators.inference import RateLimit
 from moodtape.plans import ingest, market, remote, score, scrape
 from moodtape.plans.health import publish_report, reported_batches
 from moodtape.plans.index import weekly_index
-from moodtape.session import concurrently
+from moodtape.session import concurrently, scratch_scope
 from moodtape.settings import AS_OF, run_time
 from moodtape.sources import tables
 from moodtape.sources.model import BatchModel, Model
@@ -59,7 +59,8 @@ def feeds_to_metrics_run(
     store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
 
     def stage(name: str, job: Callable[..., DataFrame], **options: object) -> None:
-        store.once(run_label(name, as_of), partial(job, spark, data_dir, store.work.root, **options))
+        with scratch_scope(spark):
+            store.once(run_label(name, as_of), partial(job, spark, data_dir, store.work.root, **options))
 
     def articles() -> None:
         concurrently(spark, partial(stage, "news", ingest.news_ingest), partial(stage, "social", ingest.social_ingest))

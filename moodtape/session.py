@@ -36,6 +36,9 @@ DEFAULT_CONF = {
 
 _LOCAL_SCRATCH = f"file:{tempfile.gettempdir()}/moodtape-{uuid4().hex}"
 
+# The local property of a thread that names the folder of its innermost ``scratch_scope``.
+_SCOPE = "moodtape.scratch.scope"
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Jobs also run on any session of the caller's."""
@@ -67,33 +70,64 @@ def scratch_dir(spark: SparkSession, purpose: str, unique_name: str | None = Non
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _LOCAL_SCRATCH
+    if not (root := _scratch_root(spark)):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{root.rstrip('/')}/moodtape-{purpose}-{unique_name or uuid4().hex}"
 
 
+def _scratch_root(spark: SparkSession) -> str | None:
+    context = spark.sparkContext
+    fallback = _LOCAL_SCRATCH if context.master.partition("[")[0] == "local" else None
+    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or fallback
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """After the block, remove whatever ``materialize`` has stored within it, whether the block ends well or not.
+
+    Operators return frames that read their stored steps, so only a caller can tell when those are done with. The
+    scope covers this thread and the steps that it runs ``concurrently``, and no other job of the session. Tables
+    of a work folder stay. A frame that was built in the block must not be read after it.
+    """
+    if not _scratch_root(spark):
+        # Nothing can be stored then, but jobs that need no scratch folder still run.
+        yield
+        return
+    context, path = spark.sparkContext, scratch_dir(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        _remove_own(spark, path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and read them back.
 
-    The result outlives any executor, has no lineage, and has a true size for choosing joins.
+    The result outlives any executor, has no lineage, and has a true size for choosing joins. It lasts until the
+    end of the ``scratch_scope``, or for good outside one.
     """
-    return _write_and_read(rows, scratch_dir(rows.sparkSession, purpose))
+    scope = rows.sparkSession.sparkContext.getLocalProperty(_SCOPE)
+    path = f"{scope}/{purpose}-{uuid4().hex}" if scope else scratch_dir(rows.sparkSession, purpose)
+    return _write_and_read(rows, path)
 
 
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that nothing needs after the block; the folder made for them is removed."""
     path = scratch_dir(rows.sparkSession, purpose)
-    stored = _write_and_read(rows, path)
     try:
-        yield stored
+        yield _write_and_read(rows, path)
     finally:
-        root, _, own_folder = path.rpartition("/")
-        Folder(rows.sparkSession, root).remove(own_folder)
+        _remove_own(rows.sparkSession, path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just named with ``scratch_dir``."""
+    root, _, own_folder = path.rpartition("/")
+    Folder(spark, root).remove(own_folder)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.session import materialized, setting
+from moodtape.session import materialized, scratch_scope, setting
 from moodtape.sources.days import Days
 from moodtape.sources.tables import Table
 from moodtape.sources.warehouse import Warehouse
@@ -37,10 +37,12 @@ def run_stream(
     """Call ``handle(batch, label)`` for one micro-batch at a time, and keep the tables it ``writes`` compact.
 
     A batch that is replayed after a stop comes with the same label, so its finished writes aren't made again.
+    A batch's scratch tables go with it, so a stream may run for ever.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"{name}-{batch_id}")
+        with scratch_scope(store.spark):
+            handle(batch, f"{name}-{batch_id}")
         for table in writes:
             store.compact(table)
 
