@@ -1,17 +1,22 @@
 """The scraped articles that still need a score, and working them off."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.replies import scoring_prompt
 from moodtape.functions.scores import is_failed_scoring
-from moodtape.operators.ranking import in_batches
+from moodtape.operators.ranking import in_batches, with_running_total, with_turns
 from moodtape.operators.skew import lookup_join, narrowed_to
 from moodtape.operators.texts import is_scorable
 from moodtape.operators.tuning import sized
 
 BATCH_SIZE = 30
 
+# So many passes of a drain are each stored on their own. Few articles fail more often.
+SINGLE_PASSES = 32
+
 
 def scraped_urls(texts: DataFrame) -> DataFrame:
     """The ``article_url`` of every text that can be scored."""
@@ -70,23 +75,33 @@ def drain_schedule(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``outcomes`` holds only those of the backlog. A URL without any gets one row that is otherwise null.
     """
     first_success = outcomes.groupBy("article_url").agg(F.expr("min(batch_id) filter (where success) as last_batch"))
-    taken = lookup_join(outcomes, first_success, ["article_url"]).where("(batch_id > last_batch) is not true")
-    turn = F.row_number().over(Window.partitionBy("article_url").orderBy("batch_id"))
+    numbered = with_turns(outcomes, "article_url", ["batch_id"], "round_no")
+    taken = lookup_join(numbered, first_success, ["article_url"]).where("(batch_id > last_batch) is not true")
     waiting = urls.join(first_success, "article_url", "left_anti")
-    return taken.drop("last_batch").withColumn("round_no", turn).unionByName(waiting, allowMissingColumns=True)
+    return taken.drop("last_batch").unionByName(waiting, allowMissingColumns=True)
+
+
+def drain_steps(passes: int) -> Iterator[tuple[int, int]]:
+    """The first and last pass of each step in which a drain is stored.
+
+    After the single passes every step takes as many as all before it, so an article that fails a million times
+    costs some fifty steps. The last pass is always alone, since its failures are the only ones that no purge follows.
+    """
+    done = 0
+    while done < passes:
+        last = done + 1 if done < SINGLE_PASSES else max(min(2 * done, passes - 1), done + 1)
+        yield done + 1, last
+        done = last
 
 
 def drain_progress(schedule: DataFrame) -> DataFrame:
     """Per ``round_no`` of a schedule: outcomes taken, how they split, and the backlog that is left."""
-    tallies = schedule.groupBy("round_no").agg(
-        F.count("*").alias("attempted"),
-        F.count_if("success").alias("succeeded"),
-        F.expr("count_if(coalesce(round_no, 1) = 1) as entered"),
+    # The waiting URLs enter before the first pass.
+    tallies = schedule.groupBy(F.zeroifnull("round_no").alias("round_no")).agg(
+        F.count("*").alias("attempted"), F.count_if("success").alias("succeeded")
     )
-    # One row per round_no is left. The waiting URLs have none, and sort first.
-    remaining = F.sum(F.col("entered") - F.col("succeeded")).over(Window.orderBy("round_no"))
     return (
-        tallies.withColumn("remaining", remaining)
-        .where("round_no is not null")
+        with_running_total(tallies, "round_no", F.expr("if(round_no <= 1, attempted, 0) - succeeded"), "remaining")
+        .where("round_no > 0")
         .selectExpr("round_no", "attempted", "succeeded", "attempted - succeeded as failed", "remaining")
     )

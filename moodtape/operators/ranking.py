@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnOrName
-from moodtape.operators.tuning import shuffle_partitions
+from moodtape.operators.skew import lookup_join
+from moodtape.operators.tuning import fits_broadcast, shuffle_partitions
 from moodtape.session import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
 
+# A running total over 32-bit numbers is taken in stretches of this many, and there are no more stretches than that.
+_STRETCH = 1 << 16
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1.
@@ -38,6 +42,29 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.withColumn("position", F.expr(position)).drop("_id")
 
 
+def with_turns(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 1 in ascending ``order``, as column ``name``.
+
+    A window would sort a whole group in one task. Here a hot one spreads over the ranges of one sort, and a row's
+    turn is its distance from the first of its group. Rows that are less than one task's work do get the window.
+    """
+    if fits_broadcast(rows):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    placed = with_position(rows, [group, *order])
+    firsts = placed.groupBy(group).agg(F.min("position").alias("_first"))
+    turn = (F.col("position") - F.col("_first") + 1).cast("int")
+    return lookup_join(placed, firsts, [group], "inner").select(*rows.columns, turn.alias(name))
+
+
+def with_running_total(rows: DataFrame, number: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to each row by its distinct, non-null ``number``. No task sees all rows."""
+    stretched = rows.withColumn("_stretch", F.floor(F.col(number) / _STRETCH))
+    sums = stretched.groupBy("_stretch").agg(F.sum(value).alias("_sum"))
+    starts = sums.select("_stretch", (F.sum("_sum").over(Window.orderBy("_stretch")) - F.col("_sum")).alias("_start"))
+    total = F.col("_start") + F.sum(value).over(Window.partitionBy("_stretch").orderBy(number))
+    return stretched.join(F.broadcast(starts), "_stretch").select(*rows.columns, total.alias(name))
+
+
 def in_batches(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Fill batches of ``size`` in ascending ``order``; ``batch_no`` and ``slot`` count from 1."""
     if size < 1:

@@ -173,15 +173,17 @@ def first_outcomes(outcomes: DataFrame) -> DataFrame:
     return top_per_group(outcomes, ["article_url"], ["batch_id"], 1).drop("place")
 
 
-def batch_metrics(outcomes: DataFrame) -> DataFrame:
+def batch_metrics(outcomes: DataFrame, *apart_by: str) -> DataFrame:
     """Per batch: totals, mean seconds per article, failures by type and success rate by source domain.
 
     ``run_date`` is the date of the batch's last outcome. Outcomes are counted per source and per
     error type first, so the lists hold one entry for each of those and not for each article.
+    Outcomes of one batch that differ in the columns ``apart_by`` get rows of their own.
     """
+    batch = ["batch_id", *apart_by]
     tallies = (
         outcomes.withColumn("source", url_domain("article_url"))
-        .groupingSets([["batch_id", "source"], ["batch_id", "error_type"]], "batch_id", "source", "error_type")
+        .groupingSets([[*batch, "source"], [*batch, "error_type"]], *batch, "source", "error_type")
         .agg(
             (F.grouping("source") == 0).alias("per_source"),
             F.count("*").alias("count"),
@@ -194,7 +196,7 @@ def batch_metrics(outcomes: DataFrame) -> DataFrame:
     successes = F.expr("sum(successes) filter (where per_source)")
     errors = F.expr("collect_list(struct(error_type, count)) filter (where error_type is not null)")
     sources = F.expr("collect_list(struct(source, successes / count as success_rate)) filter (where per_source)")
-    return tallies.groupBy("batch_id").agg(
+    return tallies.groupBy(batch).agg(
         utc_date(F.max("finished_at")).alias("run_date"),
         total.alias("total_articles"),
         successes.alias("successful_scrapes"),

@@ -14,7 +14,7 @@ from moodtape.operators.lexicon import Lexicon, with_lexicon_scores
 from moodtape.operators.skew import lookup_join, narrowed_to
 from moodtape.operators.tuning import sized
 from moodtape.plans.history import history_about
-from moodtape.session import concurrently, materialize
+from moodtape.session import concurrently, materialize, scratch_scope
 from moodtape.settings import run_time
 from moodtape.sources import tables
 from moodtape.sources.warehouse import REPLACE, Positions, Warehouse
@@ -190,19 +190,26 @@ def scoring_backlog_drain(
 
     Each pass stores what a scoring run would: outcomes, sentiment rows and batch metrics. Which outcome an
     article takes in which pass is worked out once and kept in ``drain_queue``. A restart with the same
-    ``as_of`` reads that queue and skips the finished passes.
+    ``as_of`` reads that queue and skips the finished passes. The long tail of an article that keeps failing is stored
+    several passes at a time (``backlog.drain_steps``), which leaves the same rows.
     """
     store = Warehouse(spark, data_dir, work_dir)
     run = run_label("drain", run_time(as_of, work_dir))
     queue = store.written(tables.DRAIN_QUEUE, run)
     if queue is None:
-        urls = keep_backlog(store).select("article_url")
-        outcomes = materialize(untaken_outcomes(store, urls), "outcomes")
-        queue = store.replace(tables.DRAIN_QUEUE, backlog.drain_schedule(urls, outcomes), run)
-
-    for number in range(1, (queue.agg(F.max("round_no")).first()[0] or 0) + 1):
-        label = f"{run}-{number}"
+        with scratch_scope(spark):
+            urls = keep_backlog(store).select("article_url")
+            schedule = backlog.drain_schedule(urls, materialize(untaken_outcomes(store, urls), "outcomes"))
+            # In this order, a step's scan skips the rows of the others.
+            queue = store.replace(tables.DRAIN_QUEUE, schedule.sortWithinPartitions("round_no"), run)
+
+    for first, last in backlog.drain_steps(queue.agg(F.max("round_no")).first()[0] or 0):
+        label, taken = f"{run}-{last}", queue.where(F.col("round_no").between(first, last))
         if store.written(tables.SCORING_OUTCOMES, label) is None:
             purge_failures(store)
-        store_outcomes(store, queue.where(F.col("round_no") == number), label)
+        concurrently(
+            spark,
+            partial(store_scores, store, taken, label),
+            partial(store.append, tables.PROCESSING_METRICS, scoring.batch_metrics(taken, "round_no"), label),
+        )
     return backlog.drain_progress(queue)
