@@ -18,6 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from moodtape.functions.columns import ColumnOrName
 from moodtape.llm.arrays import offsets_of, slices_by_size
+from moodtape.llm.rank_files import definition_from_ranks
 from moodtape.llm.stretches import StretchSplitter, cut_stretches, may_be_cut
 from moodtape.llm.tasks import SLICE_BYTES, arrow_schema
 from moodtape.llm.tokenizer import BYTE_SPELLING, end_to_end, vocabulary_path
@@ -59,8 +60,9 @@ class BytePairCodec:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Self:
-        """Read a ``tokenizers`` JSON file from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-        return cls(vocabulary_path(name, folder).read_text(encoding="utf-8"))
+        """Read a ``tokenizers`` JSON or ``.tiktoken`` rank file from ``folder``, by default from ``TOKENIZER_DIR``."""
+        text = vocabulary_path(name, folder).read_text(encoding="utf-8")
+        return cls(definition_from_ranks(text) if name.endswith(".tiktoken") else text)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text, from one trie of all their distinct words."""
