@@ -13,7 +13,7 @@ from moodtape.llm import jobs
 from moodtape.llm.mixing import mix_documents
 from moodtape.llm.simhash import drop_near_duplicates
 from moodtape.llm.tasks import workspace
-from moodtape.session import build_session, materialize
+from moodtape.session import build_session, materialize, scratch_scope
 from moodtape.sources.files import Folder
 
 
@@ -76,11 +76,11 @@ def build_training_set(spark: SparkSession, data_dir: str, output_dir: str) -> d
     """Like ``run``, but keep every result under ``output_dir``, and end in ``sequences`` with their token ids.
 
     A result gets its name only once it is complete, so a restart with the same folder goes on after the
-    last finished stage. Other documents need another folder. Returns the stored results by name.
+    last finished stage. Other documents need another folder. Returns the stored results by name; nothing else stays.
     """
     output, results = Folder(spark, output_dir), {}
     rows = jobs.read_table(spark, data_dir, "documents")
-    with workspace(spark) as store:
+    with scratch_scope(spark), workspace(spark) as store:
 
         def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             return jobs.token_sequences(docs, store=store)
