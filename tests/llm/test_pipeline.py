@@ -71,12 +71,14 @@ def test_a_stopped_build_goes_on_and_ends_in_the_ids_of_the_mix(spark, tmp_path,
 
     results[0].write.parquet(str(tmp_path / "documents.parquet"))
     folders = str(tmp_path), str(tmp_path / "out")
+    monkeypatch.setattr("moodtape.session._scratch_root", lambda _: str(tmp_path / "shared"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(corpus_pipeline, "mix_documents", stop)
         corpus_pipeline.build_training_set(spark, *folders)
 
     monkeypatch.setattr(jobs, "language_prediction", stop)
     stored = corpus_pipeline.build_training_set(spark, *folders)
+    assert not list((tmp_path / "shared").iterdir())
     mixed = ids_and_texts(stored["source_mix"])
     sequences = [np.frombuffer(ids, "<u4") for (ids,) in rows_of(stored["sequences"], "ids")]
     expected = [token for _, text in mixed.elements() for token in (*library_ids(text), jobs.END_OF_DOCUMENT)]
