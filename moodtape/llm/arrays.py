@@ -34,6 +34,29 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of unsigned 64-bit hashes in order, and the place among them of each one given.
+
+    Sorting numbers is several times faster than sorting their places, so each hash carries its place in its low
+    bits. The few that differ in those bits alone are then put in order by a second sort.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    places = tagged.view(np.int64)
+    ordered = hashes[places]
+    if (ordered[1:] < ordered[:-1]).any():
+        places = places[np.argsort(ordered, kind="stable")]
+        ordered.sort(kind="stable")
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    numbers, inverse = np.cumsum(is_first, dtype=np.int32) - 1, np.empty(len(hashes), np.int32)
+    inverse[places] = numbers
+    return ordered[is_first], inverse
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and their offsets. A null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -67,23 +90,23 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers at seven bits a byte, so that small ones take little room, and their offsets."""
-    lengths = np.ones(len(numbers), np.int8)
-    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        lengths += numbers >> shift > 0
-    offsets = offsets_of(lengths)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(numbers):
-        goes_on = numbers > 0x7F
-        data[places] = numbers & 0x7F | goes_on * 0x80
-        numbers, places = numbers[goes_on] >> 7, places[goes_on] + 1
-    return data, offsets
+    data, longer = numbers.astype(np.uint8), np.flatnonzero(numbers > 0x7F)
+    if len(longer):
+        data[longer] |= 0x80
+        higher, offsets = to_varints(numbers[longer] >> 7)
+        data = np.insert(data, np.repeat(longer + 1, np.diff(offsets)), higher)
+    return data, np.flatnonzero(np.concatenate(([True], data < 0x80)))
 
 
 def from_varints(data: np.ndarray) -> np.ndarray:
-    """The inverse of ``to_varints``."""
-    places = np.flatnonzero(data < 0x80)
-    numbers, lengths = data[places].astype(np.int64), np.diff(places, prepend=-1)
-    for back in range(1, lengths.max(initial=0)):
-        longer = np.flatnonzero(lengths > back)
-        numbers[longer] = numbers[longer] << 7 | data[places[longer] - back] & 0x7F
+    """The inverse of ``to_varints``. Numbers start from their last byte, and only the longer ones go back for more."""
+    goes_on = data > 0x7F
+    numbers, lower = data[~goes_on].astype(np.int64), np.flatnonzero(goes_on)
+    before_last = np.flatnonzero(~goes_on[lower + 1])
+    places = lower[before_last]
+    longer = places - before_last
+    while len(places):
+        numbers[longer] = numbers[longer] << 7 | data[places] & 0x7F
+        has_more = goes_on[places - 1]
+        places, longer = places[has_more] - 1, longer[has_more]
     return numbers

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from moodtape.llm.arrays import (
     cut_bytes,
+    distinct_hashes,
     flat_bytes,
     from_varints,
     offsets_of,
-    owners,
     scramble,
     slices_by_size,
     split_words,
@@ -52,20 +52,21 @@ _TOKENS_AT_ONCE = 1 << 15
 _END = b""
 
 _QUESTIONS = "shard int, block bigint, keys binary, counts binary"
-_ANSWERS = "shard int, block bigint, counts binary, counted_grams bigint"
+_ANSWERS = "shard int, block bigint, counts binary, first_fold_counts binary, counted_grams bigint"
 
 
 class Block(NamedTuple):
-    """Some ``docs`` (``doc_id``, ``fold``, ``n_tokens``) and the hashes of all their ``tokens``, end to end."""
+    """Some ``docs`` (``doc_id``, ``fold``, ``n_tokens``) and all their ``tokens``, as places among hashed ``words``."""
 
     docs: pa.StructArray
+    words: np.ndarray
     tokens: np.ndarray
 
     @classmethod
     def read(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> Self:
         words = np.frombuffer(rows["words"][row].as_py(), np.uint64)
         tokens = from_varints(np.frombuffer(rows["tokens"][row].as_buffer(), np.uint8))
-        return cls(rows["docs"][row].values, words[tokens])
+        return cls(rows["docs"][row].values, words, tokens)
 
     @property
     def starts(self) -> np.ndarray:
@@ -79,13 +80,16 @@ class Block(NamedTuple):
 
     def distinct_grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Their sorted hashes, and for each token the place of the one that it ends."""
-        return np.unique(self._grams(order), return_inverse=True)
+        if order > 1:
+            return distinct_hashes(self._grams(order))
+        keys, places = distinct_hashes(self.words)
+        return keys, places[self.tokens]
 
     def own_counts(self, order: int) -> np.ndarray:
         """For each token, how often the n-gram that it ends occurs in its own document."""
-        document = owners(self.docs.field("n_tokens").to_numpy()).astype(np.uint64)
-        _, gram, counts = np.unique(self._grams(order) + document, return_inverse=True, return_counts=True)
-        return counts[gram]
+        salts = scramble(np.arange(len(self.docs), dtype=np.uint64))
+        _, gram = distinct_hashes(self._grams(order) + np.repeat(salts, self.docs.field("n_tokens").to_numpy()))
+        return np.bincount(gram)[gram]
 
     def parts(self) -> Iterator[tuple[Self, slice]]:
         """Runs of whole documents that are small enough to work on, each with the places of its tokens."""
@@ -93,15 +97,15 @@ class Block(NamedTuple):
         cuts = np.searchsorted(offsets, [*range(0, offsets[-1], _TOKENS_AT_ONCE), offsets[-1]])
         for first, end in pairwise(np.unique(cuts).tolist()):
             places = slice(offsets[first], offsets[end])
-            yield type(self)(self.docs[first:end], self.tokens[places]), places
+            yield type(self)(self.docs[first:end], self.words, self.tokens[places]), places
 
     def _grams(self, order: int) -> np.ndarray:
         """The hash of the n-gram that each token ends. Documents start with padding."""
-        keys = self.tokens
+        keys = last_words = self.words[self.tokens]
         for _ in range(order - 1):
             before = np.roll(keys, 1)
             before[self.starts] = 0
-            keys = scramble(before) ^ self.tokens
+            keys = scramble(before) ^ last_words
         return keys
 
 
@@ -135,7 +139,7 @@ class CorpusCounts:
             answers.append(answered.withColumn("order", F.lit(length)))
         per_shard = answers[-1].select("shard", "counted_grams").distinct()
         (self.vocabulary,) = per_shard.agg(F.zeroifnull(F.sum("counted_grams"))).first()
-        self._answers = reduce(DataFrame.union, answers).drop("counted_grams")
+        self._answers = reduce(DataFrame.union, answers)
 
     def map_blocks(
         self, work: Callable[[Block, list[np.ndarray]], Columns], ddl: str, second_by_first: bool = False
@@ -144,19 +148,19 @@ class CorpusCounts:
 
         With ``second_by_first``, it gets only the documents of the second fold, and only the counts of the first.
         """
-        folds, chosen = (FOLDS[:1], _IN_SECOND_FOLD) if second_by_first else (FOLDS, "true")
+        wanted, chosen = ("first_fold_counts", _IN_SECOND_FOLD) if second_by_first else ("counts", "true")
         schema = arrow_schema(ddl)
 
         def on_block(packed: pa.Table, answers: pa.Table) -> pa.Table:
             block, counts = Block.read(packed), []
             for order in np.unique(answers["order"]):
-                answered = answers.filter(pc.field("order") == order).sort_by("shard")["counts"]
-                totals = from_varints(flat_bytes(answered)[0]).reshape(-1, len(FOLDS))
-                counts.append(sum(totals[:, fold] for fold in folds)[block.distinct_grams(order)[1]])
+                answered = answers.filter(pc.field("order") == order).sort_by("shard")[wanted]
+                counts.append(from_varints(flat_bytes(answered)[0])[block.distinct_grams(order)[1]])
             results = (work(part, [count[places] for count in counts]) for part, places in block.parts())
             return pa.concat_tables(pa.table(list(columns), schema=schema) for columns in results).combine_chunks()
 
-        blocks, answers = (rows.where(chosen).groupBy("block") for rows in (self._blocks, self._answers))
+        sides = self._blocks, self._answers.select("block", "order", "shard", wanted)
+        blocks, answers = (rows.where(chosen).groupBy("block") for rows in sides)
         return blocks.cogroup(answers).applyInArrow(on_block, ddl)
 
 
@@ -179,21 +183,32 @@ def _ask(blocks: pa.RecordBatch, order: int, shards: int) -> Iterator[Columns]:
     for row, number in enumerate(blocks["block"].to_pylist()):
         block = Block.read(blocks, row)
         keys, gram = block.distinct_grams(order)
-        counts = np.column_stack([np.bincount(gram[block.folds == fold], minlength=len(keys)) for fold in FOLDS])
+        counts = np.bincount(gram[block.folds == FOLDS[number % 2]], minlength=len(keys))
         shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
         yield shard[cuts[:-1]], np.full(len(cuts) - 1, number), cut_bytes(keys, cuts), _cut_counts(counts, cuts)
 
 
 def _answer(questions: pa.Table) -> Columns:
+    """Every block is told the totals of both folds together, and one of the second also those of the first."""
     keys, offsets = flat_bytes(questions["keys"])
-    _, gram = np.unique(keys.view(np.uint64), return_inverse=True)
-    counts = from_varints(flat_bytes(questions["counts"])[0]).reshape(-1, len(FOLDS))
-    totals = np.column_stack([np.bincount(gram, counts[:, fold]).astype(np.int64) for fold in FOLDS])
-    counted_grams = np.full(len(questions), totals.any(axis=1).sum())
-    return questions["shard"], questions["block"], _cut_counts(totals.take(gram, axis=0), offsets // 8), counted_grams
+    _, gram = distinct_hashes(keys.view(np.uint64))
+    counts = from_varints(flat_bytes(questions["counts"])[0])
+    totals = np.bincount(gram, counts).astype(np.int64)
+
+    asked, is_second = np.diff(offsets) // 8, questions["block"].to_numpy() % 2 == 1
+    from_second = np.repeat(is_second, asked)
+    second = gram[from_second]
+    in_first = totals[second] - np.bincount(second, counts[from_second])[second].astype(np.int64)
+    return (
+        questions["shard"],
+        questions["block"],
+        _cut_counts(totals[gram], offsets_of(asked)),
+        _cut_counts(in_first, offsets_of(asked * is_second)),
+        np.full(len(questions), np.count_nonzero(totals)),
+    )
 
 
 def _cut_counts(counts: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    data, offsets = to_varints(counts.ravel())
-    return cut_bytes(data, offsets[cuts * len(FOLDS)])
+    data, offsets = to_varints(counts)
+    return cut_bytes(data, offsets[cuts])

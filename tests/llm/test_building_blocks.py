@@ -29,6 +29,13 @@ def test_varints_round_trip(numbers):
     assert arrays.from_varints(data).tolist() == numbers and offsets[-1] == len(data)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_hashes_are_told_apart_even_by_their_lowest_bits(hashes):
+    distinct, places = arrays.distinct_hashes(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes)) and distinct[places].tolist() == hashes
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.none() | st.text(" \t\n\v\x1c\xa0aZÄ")), st.integers(1, 20))
 def test_slices_cover_a_batch_and_split_into_the_same_words(texts, size):
