@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.replies import scoring_prompt
@@ -22,7 +22,7 @@ from moodtape.operators.remote import NOT_RECORDED, call_per_task
 from moodtape.operators.scoring import MAX_CALLS
 from moodtape.operators.skew import narrowed_to
 from moodtape.sources.batching import in_model_batches, score_batch
-from moodtape.sources.model import BatchModel
+from moodtape.sources.model import RETRY_AFTER_MESSAGE, BatchModel
 from moodtape.sources.pacing import Pacer
 from moodtape.sources.tables import MODEL_REPLIES, RETRY_QUEUE, SCORING_REQUESTS
 
@@ -36,12 +36,16 @@ class RateLimit:
     ``workers`` tasks share ``calls_per_minute`` equally, a batch of prompts being one call. Replies are stored
     after each has dealt with ``articles_per_task`` new articles, which bounds the calls that a lost executor
     wastes. An article that meets a quota error is due again ``quota_wait_s`` later, and after another twice that.
+    If the error names a longer pause, it gets that, up to ``longest_retry_after_s``. Retries that fall due within
+    ``wave_span_s`` of one another may share a wave, so that is the longest that one waits for another's turn.
     """
 
     calls_per_minute: float = 15.0
     workers: int = 4
     articles_per_task: int = 500
     quota_wait_s: float = 60.0
+    longest_retry_after_s: float = 3600.0
+    wave_span_s: float = 30.0
 
 
 def article_assets(urls: DataFrame, listings: DataFrame, posts: DataFrame, sentiments: DataFrame) -> DataFrame:
@@ -78,10 +82,17 @@ def newly_queued(requests: DataFrame) -> DataFrame:
     return requests.withColumns({name: value.cast(RETRY_QUEUE.stored_types[name]) for name, value in start.items()})
 
 
-def next_wave(queue: DataFrame, now: datetime) -> DataFrame:
-    """The requests that are due. If none is, all are taken, and each is made when its own time has come."""
-    due = queue.where(F.isnull("due_at") | (F.col("due_at") <= now))
-    return queue if due.isEmpty() else due
+def _due_s() -> Column:
+    return F.zeroifnull(F.col("due_at").cast("double"))
+
+
+def next_wave(queue: DataFrame, now: datetime, limit: RateLimit) -> DataFrame:
+    """The requests that are due. If none is, those that fall due first, each to be made when its time has come.
+
+    A wave's replies are stored when it ends, so a request with a much later time is left for another.
+    """
+    (earliest_s,), now_s = queue.agg(F.zeroifnull(F.min(_due_s()))).first(), in_utc(now).timestamp()
+    return queue.where(_due_s() <= (now_s if earliest_s <= now_s else earliest_s + max(limit.wave_span_s, 0)))
 
 
 def calls_so_far(queue: DataFrame, newest: DataFrame) -> DataFrame:
@@ -91,12 +102,15 @@ def calls_so_far(queue: DataFrame, newest: DataFrame) -> DataFrame:
 
 def requeued(queue: DataFrame, calls: DataFrame, progress: DataFrame, limit: RateLimit) -> DataFrame:
     """The requests that are to be retried, by the ``progress`` of their ``calls``, each with the time for that."""
-    wait_s = f"if(setback = 'quota', {limit.quota_wait_s} * pow(2, quota_errors - 1), 0)"
-    retries = progress.where("retried").selectExpr("article_url", "was_invalid", f"{wait_s} as wait_s")
+    retries = progress.where("retried").select("article_url", "was_invalid", "setback", "quota_errors")
+    named_s = F.zeroifnull(F.regexp_extract("error_message", RETRY_AFTER_MESSAGE, 1).try_cast("double"))
+    asked_s = F.least(F.max_by(named_s, "call_id"), F.lit(limit.longest_retry_after_s)).alias("asked_s")
     answered_s = F.max(F.col("called_at").cast("double") + F.zeroifnull("elapsed_s")).alias("answered_s")
-    made = calls.groupBy("article_url").agg(F.collect_list(F.struct(*calls.columns)).alias("calls"), answered_s)
+    listed = F.collect_list(F.struct(*calls.columns)).alias("calls")
+    made = calls.groupBy("article_url").agg(listed, answered_s, asked_s)
     waiting = queue.select(*SCORING_REQUESTS.stored_types).join(retries, "article_url").join(made, "article_url")
-    return waiting.withColumn("due_at", F.expr("if(wait_s > 0, timestamp_seconds(answered_s + wait_s), null)"))
+    wait_s = F.expr(f"if(setback = 'quota', greatest({limit.quota_wait_s} * pow(2, quota_errors - 1), asked_s), 0)")
+    return waiting.withColumn("due_at", F.when(wait_s > 0, F.timestamp_seconds(F.col("answered_s") + wait_s)))
 
 
 def call_model(requests: DataFrame, model: BatchModel, limit: RateLimit) -> DataFrame:
@@ -124,7 +138,7 @@ def call_model(requests: DataFrame, model: BatchModel, limit: RateLimit) -> Data
         "article_url",
         "asset",
         F.make_valid_utf8(prompt).alias("prompt"),
-        F.zeroifnull(F.col("due_at").cast("double")).alias("due_s"),
+        _due_s().alias("due_s"),
     )
     return call_per_task(prompts.sortWithinPartitions("due_s", F.octet_length("prompt")), answer, MODEL_REPLIES.ddl)
 

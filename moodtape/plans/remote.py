@@ -93,17 +93,18 @@ def _fetch_in_waves(
     sources = [source] if source else list(SOURCES)
     label = run_label(f"fetch-{'-'.join(sources)}", as_of)
     offers = reduce(DataFrame.union, (offered_urls(store, name, as_of) for name in sources))
-    plan = fetching.fetch_plan(
-        url_frontier(offers, *closed_urls(store)),
-        store.read(tables.DOMAIN_STRATEGIES),
-        store.read(tables.PAGE_CAPTURES),
-        politeness,
-    )
-    plan = pending = target.replace(tables.FETCH_PLAN, plan, label)
+    with scratch_scope(store.spark):
+        plan = fetching.fetch_plan(
+            url_frontier(offers, *closed_urls(store)),
+            store.read(tables.DOMAIN_STRATEGIES),
+            store.read(tables.PAGE_CAPTURES),
+            politeness,
+        )
+        plan = pending = target.replace(tables.FETCH_PLAN, plan, label)
 
     waves = [store.read(tables.PAGE_CAPTURES).limit(0)]
     for try_no in range(fetching.MAX_TRIES):
-        with materialized(fetching.nth_tries(pending, try_no), "requests") as requests:
+        with scratch_scope(store.spark), materialized(fetching.nth_tries(pending, try_no), "requests") as requests:
             if not (number := requests.count()):
                 break
             waves.append(target.append(tables.PAGE_CAPTURES, answer(requests, number), f"{label}-{try_no}"))
@@ -146,7 +147,8 @@ def model_scoring_replay(
     The whole backlog is one portion, and nothing waits.
     """
     store, as_of = Warehouse(spark, data_dir, work_dir), run_time(as_of, work_dir)
-    label, unlimited = run_label("scoring", as_of), RateLimit(workers=1, articles_per_task=sys.maxsize, quota_wait_s=0)
+    label = run_label("scoring", as_of)
+    unlimited = RateLimit(workers=1, articles_per_task=sys.maxsize, quota_wait_s=0, longest_retry_after_s=0)
 
     def ask(requests: DataFrame) -> DataFrame:
         recorded = history_about(store, tables.MODEL_REPLIES, requests.select("article_url"))
@@ -188,7 +190,7 @@ def _wave(store: Warehouse, queue: DataFrame, ask: Asker, limit: RateLimit, labe
     """Make the due calls, store the articles that they decide, and last of all the queue that is left."""
     if (left := store.written(tables.RETRY_QUEUE, label)) is not None:
         return left
-    newest = store.append(tables.MODEL_REPLIES, ask(inference.next_wave(queue, datetime.now(UTC))), label)
+    newest = store.append(tables.MODEL_REPLIES, ask(inference.next_wave(queue, datetime.now(UTC), limit)), label)
     calls = inference.calls_so_far(queue, newest)
     with materialized(scoring.retry_progress(calls), "progress") as progress:
         store_scores(store, progress.where("not retried"), label)

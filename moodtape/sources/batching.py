@@ -2,12 +2,17 @@
 
 import json
 import re
+import socket
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
+from urllib.error import HTTPError, URLError
 
 from moodtape.sources.model import QUOTA_MESSAGE, BatchModel, Reply, Scorer
 
+# HTTP statuses that no prompt causes: the token or address is wrong, or the service is overrun or down.
+_SERVICE_FAULTS = (401, 404, 429, 502, 503)
+
 
 def in_model_batches(requests: Iterable[dict], model: BatchModel) -> Iterator[list[dict]]:
     """Consecutive requests within the model's limits. One whose ``prompt`` alone is too long goes by itself, whole."""
@@ -26,7 +31,7 @@ def score_batch(scorer: Scorer, prompts: list[str], wait_for_turn: Callable[[],
     """The time and the reply or error of each prompt. The seconds of a call are shared among its prompts.
 
     A batch that fails as a whole is halved until the failure is pinned on single prompts. One that meets a
-    used-up quota is not, since further calls would only meet it too.
+    used-up quota, or a service that can't be reached, is not, since further calls would only meet the same.
     """
     wait_for_turn()
     called_at, started = datetime.now(UTC), time.monotonic()
@@ -35,7 +40,7 @@ def score_batch(scorer: Scorer, prompts: list[str], wait_for_turn: Callable[[],
         if len(replies) != len(prompts):
             raise ValueError(f"the scorer gave {len(replies)} replies to {len(prompts)} prompts")
     except Exception as error:
-        if (half := len(prompts) // 2) and not re.search(QUOTA_MESSAGE, str(error)):
+        if (half := len(prompts) // 2) and not _fails_any_prompt(error):
             first, second = (score_batch(scorer, part, wait_for_turn) for part in (prompts[:half], prompts[half:]))
             return first + second
         replies = [error] * len(prompts)
@@ -43,6 +48,16 @@ def score_batch(scorer: Scorer, prompts: list[str], wait_for_turn: Callable[[],
     return [timing | _recorded(reply) for reply in replies]
 
 
+def _fails_any_prompt(error: Exception) -> bool:
+    """A call that times out or is dropped midway doesn't count: its batch may be too large, or hold a culprit."""
+    if re.search(QUOTA_MESSAGE, str(error)):
+        return True
+    if isinstance(error, HTTPError):
+        return error.code in _SERVICE_FAULTS
+    cause = error.reason if isinstance(error, URLError) else error
+    return isinstance(cause, ConnectionRefusedError | socket.gaierror)
+
+
 def _recorded(reply: Reply) -> dict:
     try:
         text = json.dumps(dict(reply)) if isinstance(reply, Mapping) else reply

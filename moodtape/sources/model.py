@@ -8,9 +8,14 @@ from typing import Protocol, Self
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
+from moodtape.sources.web import retry_after_s
+
 # The pattern of error messages about a used-up quota.
 QUOTA_MESSAGE = "RESOURCE_EXHAUSTED|(?i:quota)"
 
+# How such a message names the seconds until the quota is back.
+RETRY_AFTER_MESSAGE = r"(?i)retry (?:after|in) ([0-9]+(?:\.[0-9]+)?) ?s"
+
 # What a scorer says to one prompt: a text, the JSON object itself, nothing, or why it can't answer that one.
 Reply = str | Mapping | Exception | None
 Scorer = Callable[[list[str]], Sequence[Reply]]
@@ -21,7 +26,10 @@ class BlockedPromptException(Exception):
 
 
 class ResourceExhausted(Exception):
-    """The quota is used up for now. The retry policy knows this error by the word "quota" in its message."""
+    """The quota is used up for now. The retry policy knows this error by the word "quota" in its message.
+
+    A message that also says "retry after 90 s" gets that pause. It is stored with the call, so a restart keeps it.
+    """
 
 
 class Model(Protocol):
@@ -82,7 +90,9 @@ class ChatEndpoint:
                 choice = json.load(answer)["choices"][0]
         except HTTPError as error:
             if error.code == 429:
-                raise ResourceExhausted("the endpoint's quota is used up") from error
+                pause_s = retry_after_s(error.headers.get("Retry-After"))
+                advice = f"; retry after {pause_s:.1f} s" if pause_s else ""
+                raise ResourceExhausted(f"the endpoint's quota is used up{advice}") from error
             raise
         if choice.get("finish_reason") == "content_filter":
             raise BlockedPromptException("the endpoint's content filter held the prompt back")

@@ -2,23 +2,27 @@
 
 import json
 import math
+import socket
 import sys
 import time
 from collections import Counter
 from datetime import timedelta
+from email import message_from_string
+from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark import cloudpickle
 
 from moodtape.models import text
-from moodtape.operators import inference
+from moodtape.operators import inference, scoring
 from moodtape.operators.inference import RateLimit
 from moodtape.plans import learn, remote, score
 from moodtape.sources import tables
 from moodtape.sources.batching import in_model_batches, score_batch
-from moodtape.sources.model import BatchModel, BlockedPromptException, ResourceExhausted
+from moodtape.sources.model import BatchModel, BlockedPromptException, ChatEndpoint, ResourceExhausted
 from moodtape.sources.warehouse import Warehouse
-from tests.builders import GOOD_REPLY, Stopped, at, scraped, write_tables
+from tests import builders
+from tests.builders import GOOD_REPLY, Stopped, at, frame, numbered, scraped, write_tables
 from tests.compare import assert_rows, rows_of
 from tests.test_remote import RequestLog, ScriptedModel
 
@@ -53,6 +57,31 @@ def test_a_used_up_quota_fails_the_batch_with_one_call():
     assert len(turns) == 1
 
 
+def http_error(status: int, headers: str = "") -> HTTPError:
+    return HTTPError("https://model.test/chat", status, "", message_from_string(headers), None)
+
+
+@pytest.mark.parametrize(
+    ("error", "calls"),
+    [
+        (ConnectionRefusedError(), 1),
+        (URLError(socket.gaierror()), 1),
+        (http_error(401), 1),
+        (http_error(503), 1),
+        (http_error(413), 15),
+        (URLError(BrokenPipeError()), 15),
+        (TimeoutError(), 15),
+    ],
+)
+def test_a_batch_is_halved_only_if_its_prompts_may_be_to_blame(error, calls):
+    def scorer(prompts: list[str]) -> list[str]:
+        raise error
+
+    turns = []
+    failures = score_batch(scorer, list("abcdefgh"), lambda: turns.append(1))
+    assert [call["error_class"] for call in failures] == [type(error).__name__] * 8 and len(turns) == calls
+
+
 def test_whatever_a_scorer_gives_can_be_stored():
     replies = [{"a": 1}, None, "cut \ud83d", 0.5, {"a": object()}, KeyError()]
     calls = score_batch(lambda prompts: replies, [""] * len(replies), lambda: None)
@@ -107,6 +136,46 @@ def test_a_quota_error_holds_up_no_other_article(spark, tmp_path, work_dir, stop
     assert url == "a" and abs(due_at - called_at[0] - timedelta(hours=1)) < timedelta(seconds=5)
 
 
+def test_a_wave_that_has_to_wait_takes_only_the_retries_that_fall_due_first(spark):
+    waits = {"first": 60, "close behind": 80, "later": 120, "much later": 3600}
+    times = [(url, at() + timedelta(seconds=wait_s)) for url, wait_s in waits.items()]
+    queue = frame(spark, "article_url string, due_at timestamp", [*times, ("new", None)])
+
+    def wave(waiting, after_s: int) -> set[str]:
+        taken = inference.next_wave(waiting, at() + timedelta(seconds=after_s), RateLimit(wave_span_s=30))
+        return {url for (url,) in rows_of(taken, "article_url")}
+
+    assert wave(queue, 0) == {"new"}
+    assert wave(queue, 60) == {"new", "first"}
+    assert wave(queue.dropna(), 0) == {"first", "close behind"}
+    assert wave(queue.limit(0), 0) == set()
+
+
+def test_a_retry_gets_the_pause_that_the_endpoint_last_asked_for_within_bounds(spark, monkeypatch):
+    def urlopen(request, timeout):
+        raise http_error(429, "Retry-After: 300")
+
+    monkeypatch.setattr("moodtape.sources.model.urlopen", urlopen)
+    with pytest.raises(ResourceExhausted) as refusal:
+        ChatEndpoint("https://model.test/chat", "v1")("prompt")
+    messages = {
+        "asked": [str(refusal.value)],
+        "asked earlier": [str(refusal.value), "quota"],
+        "silent": ["quota"],
+        "too long": ["Quota exceeded. Please retry in 86400.5s."],
+        "too short": ["quota; retry after 2 s"],
+    }
+    failure = {"reply": None, "error_class": "ResourceExhausted", "called_at": at(), "elapsed_s": 0.0}
+    made = [builders.call(url) | failure | {"error_message": one} for url in messages for one in messages[url]]
+    calls = frame(spark, tables.MODEL_REPLIES.ddl, numbered("call_id", made))
+    blank = dict.fromkeys(tables.SCORING_REQUESTS.stored_types)
+    queue = frame(spark, tables.SCORING_REQUESTS.ddl, [blank | {"article_url": url} for url in messages])
+
+    waiting = inference.requeued(queue, calls, scoring.retry_progress(calls), RateLimit(longest_retry_after_s=900))
+    waits = dict(rows_of(waiting.selectExpr("article_url", "double(due_at) - double(calls[0].called_at)")))
+    assert waits == {"asked": 300, "asked earlier": 120, "silent": 60, "too long": 900, "too short": 60}
+
+
 def test_a_task_makes_each_request_at_its_own_time(spark, tmp_path):
     start = time.time() + 3
     requests = spark.range(2).selectExpr(
