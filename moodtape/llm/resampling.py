@@ -3,13 +3,14 @@
 Runs of words are hashed into a fixed number of buckets. A bucket's gain is the log ratio of its smoothed shares
 in the target and the corpus, a document's weight the mean gain of its runs, and its score that plus Gumbel noise,
 so that the highest scores are a sample without replacement. All three are whole thousandths, which makes every
-sum and comparison exact. Texts are read twice and never shuffled; only the drawn documents' numbers are sorted.
+sum and comparison exact. Texts are worked on where they lie; only the drawn documents' numbers are sorted.
 """
 
 import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.llm.addresses import address, addressable, take_copies
+from moodtape.llm.addresses import address, addressable
 from moodtape.llm.arrays import cut_bytes, flat_bytes, owners, slices_by_size, split_words
 from moodtape.llm.bisection import among_first
 from moodtape.llm.tasks import SLICE_BYTES, map_batches, map_text
 from moodtape.operators.ranking import with_position
 from moodtape.operators.tuning import use_all_cores
-from moodtape.session import concurrently, materialize
+from moodtape.session import concurrently, materialize, materialized
 
 SCALE = 1000
 
@@ -87,14 +88,25 @@ def importance_ranks(
     empty one and loses ties. Repeated rows each count and compete, and the cut may fall between them. Without
     target texts the target is uniform; no documents give no rows. Only ``doc_id`` and ``text`` are read.
     """
-    return _ranked(addressable(docs), target, features, draw).drop("address")
+    docs, order = addressable(docs), _draw_order()
+    scored = materialize(_scored(docs, features, _gains(docs, target, features), draw.seed), "scores")
+    is_drawn = _is_drawn(scored, draw)
+    drawn = with_position(scored.where(is_drawn).withColumns(order), list(order))
+    rows = drawn.unionByName(scored.where(~is_drawn), allowMissingColumns=True)
+    return rows.selectExpr("doc_id", "n_features", "weight", "score", "position + 1 as rank", "n_words")
 
 
 def resample(docs: DataFrame, target: DataFrame, features: Features = Features(), draw: Draw = Draw()) -> DataFrame:
-    """The rows of ``docs`` that ``importance_ranks`` draws, with all their columns whatever those are called."""
+    """The rows of ``docs`` that ``importance_ranks`` draws, with all their columns whatever those are called.
+
+    Joining the draw back would shuffle every text to keep a few. Instead the result scores each row again where it
+    is read and holds it against the cutoff, so write it once rather than querying it repeatedly.
+    """
     docs = addressable(docs)
-    drawn = _ranked(docs, target, features, draw).where("rank is not null")
-    return take_copies(docs, drawn.selectExpr("address", "1 as copies"))
+    scored = partial(_scored, docs, features, _gains(docs, target, features), draw.seed)
+    with materialized(scored(), "scores") as numbers:
+        is_drawn = _is_drawn(numbers, draw)
+    return scored(F.struct("*").alias("original")).where(is_drawn).select("original.*")
 
 
 def bucket_counts(texts: DataFrame, features: Features) -> np.ndarray:
@@ -120,15 +132,21 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios.tolist()], np.int64)
 
 
-def _ranked(docs: DataFrame, target: DataFrame, features: Features, draw: Draw) -> DataFrame:
-    spark = docs.sparkSession
-    counts = concurrently(spark, lambda: bucket_counts(docs, features), lambda: bucket_counts(target, features))
-    texts = use_all_cores(docs.select(address(docs), F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    weighed = texts.select("address", "doc_id", _weigh(features, bucket_gains(*counts)).alias("found"))
-    scored = weighed.select("address", "doc_id", "found.*").withColumn("score", F.col("weight") + _noise(draw.seed))
-    scored = materialize(scored, "scores")
+def _gains(docs: DataFrame, target: DataFrame, features: Features) -> np.ndarray:
+    steps = (partial(bucket_counts, texts, features) for texts in (docs, target))
+    return bucket_gains(*concurrently(docs.sparkSession, *steps))
+
+
+def _scored(docs: DataFrame, features: Features, gains: np.ndarray, seed: int, *carried: Column) -> DataFrame:
+    """The numbers of each of the ``addressable`` docs, which come out the same whenever they are computed."""
+    texts = use_all_cores(docs.select(address(docs), F.col("doc_id").cast("long").alias("doc_id"), "text", *carried))
+    weighed = texts.withColumn("found", _weigh(features, gains)).select("*", "found.*").drop("text", "found")
+    return weighed.withColumn("score", F.col("weight") + _noise(seed))
 
-    order = {
+
+def _draw_order() -> dict[str, Column]:
+    """Integers that put scored rows in the order of the draw, and that are unique together."""
+    return {
         "worse": -F.col("score"),
         "has_no_id": F.isnull("doc_id").cast("int"),
         "id": F.zeroifnull("doc_id"),
@@ -136,12 +154,13 @@ def _ranked(docs: DataFrame, target: DataFrame, features: Features, draw: Draw)
         "file": F.col("address.file"),
         "row": F.col("address.row"),
     }
+
+
+def _is_drawn(scored: DataFrame, draw: Draw) -> Column:
+    """A row's comparison with the cutoff, which is found by counting the stored ``scored`` rows."""
     is_long = F.col("n_words") >= draw.min_words
     eligible = scored.where(is_long)
-    is_drawn = is_long & among_first(eligible, list(order.values()), eligible.count() * draw.percent // 100)
-    drawn = with_position(scored.where(is_drawn).withColumns(order), list(order))
-    rows = drawn.unionByName(scored.where(~is_drawn), allowMissingColumns=True)
-    return rows.selectExpr("doc_id", "n_features", "weight", "score", "position + 1 as rank", "n_words", "address")
+    return is_long & among_first(eligible, list(_draw_order().values()), eligible.count() * draw.percent // 100)
 
 
 def _weigh(features: Features, gains: np.ndarray) -> Column:

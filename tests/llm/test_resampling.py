@@ -93,3 +93,17 @@ def test_bisection_finds_exactly_the_first_rows(spark, wanted, halvings):
 def test_senseless_settings_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+def test_the_drawn_rows_are_picked_where_they_lie_even_if_the_cut_parts_copies(spark, tmp_path):
+    path, draw = str(tmp_path / "docs"), Draw(percent=25, min_words=2)
+    copies = spark.range(210, numPartitions=spark.sparkContext.defaultParallelism).selectExpr("id div 7 as doc_id")
+    copies.selectExpr("*", "'one word ' || doc_id as text", "1 as original", "2 as found").write.parquet(path)
+    docs = spark.read.parquet(path)
+    ranked = importance_ranks(docs, docs.where("doc_id < 3"), draw=draw).where("rank is not null")
+    drawn = resample(docs, docs.where("doc_id < 3"), draw=draw)
+
+    assert drawn.columns == docs.columns and drawn.count() == 52
+    assert rows_of(drawn, "doc_id") == rows_of(ranked, "doc_id")
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == plan.count("by_slice(") == 1
