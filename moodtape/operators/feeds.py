@@ -23,8 +23,9 @@ from moodtape.functions.times import (
     to_utc_clock,
 )
 from moodtape.operators.ranking import top_per_group
-from moodtape.operators.skew import lookup_join, without_seen
-from moodtape.operators.tuning import with_computed
+from moodtape.operators.skew import lookup_join, narrowed_to, without_seen
+from moodtape.operators.tuning import fits_broadcast, with_computed
+from moodtape.session import materialize
 from moodtape.settings import NEUTRAL
 
 # Where each feed's payload keeps its content.
@@ -86,7 +87,15 @@ def distinct_polls(polls: DataFrame, loaded: DataFrame | None = None) -> DataFra
 
 
 def _new_polls(polls: DataFrame, feed: str, loaded: DataFrame | None) -> DataFrame:
-    return distinct_polls(polls.where((F.col("feed") == feed) & (F.col("http_status") == 200)), loaded)
+    """A feed's answered polls that aren't ``loaded``, each once.
+
+    In a long history most are loaded, so the new ones are found by id and only their payloads are moved.
+    """
+    answered = polls.where((F.col("feed") == feed) & (F.col("http_status") == 200))
+    if loaded is None or fits_broadcast(answered):
+        return distinct_polls(answered, loaded)
+    new_ids = materialize(distinct_polls(answered.select("poll_id"), loaded), "new-polls")
+    return distinct_polls(narrowed_to(answered, new_ids)).join(new_ids, "poll_id", "left_semi")
 
 
 def price_rows(polls: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -152,10 +161,13 @@ def polled_interest(polls: DataFrame) -> DataFrame:
     """The search interest that each asset's newest trends poll gives.
 
     A good poll gives its points (origin ``feed``), the last listed of those with equal times. Any
-    other gives a neutral week that ends in the hour of the fetch (origin ``fallback``).
+    other gives a neutral week that ends in the hour of the fetch (origin ``fallback``). In a long history
+    the newest polls are found by time and id first, so that the older payloads needn't be sorted.
     """
+    trends = polls.where("feed = 'trends'")
+    newest_ids = trends.groupBy("asset").agg(F.max(F.struct("fetched_at", "poll_id")).alias("poll"))
     newest = (
-        polls.where("feed = 'trends'")
+        narrowed_to(trends, newest_ids.select("poll.poll_id"))
         .groupBy("asset", "feed")
         .agg(F.max(F.struct("fetched_at", "poll_id", "http_status", "payload")).alias("poll"))
         .select("asset", "feed", "poll.*")
