@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import SparkSession
 
 from moodtape.session import build_session
@@ -15,6 +16,12 @@ from tests import awkward
 from tests.builders import INPUT_SCHEMAS, Stopped, write_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def unicode_tables() -> None:
+    """In a fresh checkout Hypothesis takes seconds to build these, and would blame the first test that draws a text."""
+    st.text().validate()
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """The zone has a half-hour offset and summer time, so any reliance on it being UTC shows.
