article_price_reaction: meet articles and ticks in one shuffle

Symptom: article_price_reaction shuffled 177 MB and read back 196 MB for 43 MB of input.
Evidence: Ticks went through six shuffles. They were copied per delay and handed on between two-hour slots, so 0.6 M ticks became 1.7 M rows in the last one, and counting crowded slots alone took 30 MB.
Fix: Merge within slots of a day and let the window look ahead by each delay, so most ticks move once. One small aggregate gives each slot's size and last tick; crowded slots are still cut up and hot ones salted.
Effect: at 1 GB of input CPU 446 -> 328 s, shuffle 1.92 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1833 -> 961 s, shuffle 11.68 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1141 -> 369 MB; with hot keys, at 1 GB of input CPU 469 -> 339 s, shuffle 1.82 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -13,10 +13,16 @@ from moodtape.functions.times import HOUR_MICROS, epoch_hour, from_epoch_hour, h
 from moodtape.operators.ranking import top_per_group
 from moodtape.operators.series import clock_hours, hours_later, in_time_order, so_far, whole_series, with_clock
 from moodtape.operators.skew import SALT, HotKeys, lookup_join
-from moodtape.operators.tuning import fits_broadcast, with_computed
+from moodtape.operators.tuning import fits_broadcast, sized, with_computed
 from moodtape.session import materialize
 
-# A crowded slot of the as-of join is cut into cells this long. Each has at most one price per microsecond and delay.
+# The as-of join merges events and ticks within slots this long. A delay of a few hours leaves most ticks in their own.
+_SLOT_HOURS = 24
+
+# A slot that is just crowded is cut into this many cells, and a fuller one into more.
+_LEAST_CELLS = 7200
+
+# No cell is shorter than this. Each has at most one price per microsecond and delay.
 _CELL_MICROS = 1_000_000
 
 
@@ -147,50 +153,71 @@ def similar_stretches(closes: DataFrame, length: int = 6, matches: int = 5, hori
     )
 
 
-def _quotes_by_slot(usable: DataFrame, delays: set[int], slot: Column) -> DataFrame:
-    """One price per asset, instant and delay, moved back by that delay. A slot's last is repeated in the next slot."""
-    quotes = (
-        usable.groupBy("asset", "tick_time")
-        .agg(F.max("price").alias("_price"))
-        .withColumn("_delay", F.explode(F.lit(sorted(delays))))
-        .withColumn("_micros", F.unix_micros("tick_time") - F.col("_delay") * HOUR_MICROS)
-        .drop("tick_time")
-    )
-    handed_on = _last_quotes(quotes, (slot + 1).alias("_slot"))
-    return quotes.withColumn("_slot", slot).unionByName(handed_on)
+def _last_quotes(quotes: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The ``closing_tick`` of each asset, delay and group, and the number of ``_quotes`` that it closes."""
+    return with_tick_order(quotes).groupBy("asset", "_delay", *keys).agg(*closing_tick(), F.count("*").alias("_quotes"))
 
 
-def _last_quotes(quotes: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    return quotes.groupBy("asset", "_delay", *keys).agg(
-        F.max("_micros").alias("_micros"), F.max_by("_price", "_micros").alias("_price")
-    )
+def _quotes_by_slot(usable: DataFrame, delays: list[int], slot_hours: int) -> tuple[DataFrame, DataFrame]:
+    """Each tick once in every slot from which a delay leads to it, and the ``_last_quotes`` of each slot.
+
+    Those are also repeated in the next slot.
+    """
+
+    def slot(delay: Column | int) -> Column:
+        return F.floor((epoch_hour("tick_time") - delay) / slot_hours)
 
+    ticks = usable.select("asset", "tick_time", "price")
+    by_delay = ticks.withColumn("_delay", F.explode(F.lit(delays)))
+    ends = sized(_last_quotes(by_delay, slot(F.col("_delay")).alias("_slot")), "slot-ends")
+    quotes = ticks.withColumn("_slot", F.explode(F.array_distinct(F.array(*map(slot, delays)))))
+    handed_on = ends.withColumn("_slot", F.col("_slot") + 1).select(quotes.columns)
+    return quotes.unionByName(handed_on), ends
 
-def _in_cells(events: DataFrame, quotes: DataFrame, slot_micros: int, max_quotes: int) -> tuple[DataFrame, DataFrame]:
-    """Both with a ``_cell``: their second within a slot of more than ``max_quotes``, and 0 within any other.
+
+def _in_cells(
+    events: DataFrame, quotes: DataFrame, ends: DataFrame, delays: list[int], slot_hours: int, max_quotes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``_cell``: their few seconds within a slot of more than ``max_quotes``, and 0 within any other.
 
     A cell's last quote is repeated in the following ones, up to the next that has a quote of its own.
     """
-    key = F.xxhash64("asset", "_slot")
-    crowded = quotes.groupBy(key.alias("_key")).agg(F.count("*").alias("_quotes")).where(F.col("_quotes") > max_quotes)
+    key, slot_micros = F.xxhash64("asset", "_slot"), slot_hours * HOUR_MICROS
+    width = F.greatest(F.floor(max_quotes / F.col("_quotes") * slot_micros / _LEAST_CELLS), F.lit(_CELL_MICROS))
+    sizes = ends.groupBy(key.alias("_key")).agg(F.sum("_quotes").alias("_quotes"))
+    crowded = sizes.where(F.col("_quotes") > max_quotes).select("_key", width.alias("_width"))
     crowded = materialize(crowded, "crowded-slots")
-    second = F.greatest(F.floor((F.col("_micros") - F.col("_slot") * slot_micros) / _CELL_MICROS), F.lit(0))
     events, quotes = (
-        lookup_join(rows.withColumn("_key", key), crowded, ["_key"])
-        .withColumn("_cell", F.when(F.isnotnull("_quotes"), second).otherwise(0))
-        .drop("_key")
-        for rows in (events, quotes)
+        lookup_join(rows.withColumn("_key", key), crowded, ["_key"]).drop("_key") for rows in (events, quotes)
     )
+
+    def cell(micros: Column) -> Column:
+        return F.floor((micros - F.col("_slot") * slot_micros) / F.col("_width"))
+
+    # Salting hashes the cell, so it must have the same type on both sides.
+    is_crowded, only_cell = F.isnotnull("_width"), F.lit(0).cast("long")
+    events = events.withColumn("_cell", F.when(is_crowded, cell(F.col("_micros"))).otherwise(only_cell))
+    placed = quotes.where(~is_crowded).withColumn("_cell", only_cell).drop("_width")
     if not crowded.isEmpty():
+        # Quotes from before the slot are gathered in cell -1, which only hands on its last.
+        own_cell = F.greatest(cell(F.unix_micros("tick_time") - F.col("_delay") * HOUR_MICROS), F.lit(-1))
+        last_cell = F.floor((slot_micros - 1) / F.col("_width"))
+        cut = (
+            quotes.where(is_crowded)
+            .groupBy("asset", "_slot", "_width", "tick_time")
+            .agg(F.max("price").alias("price"))
+            .withColumn("_delay", F.explode(F.lit(delays)))
+            .withColumn("_cell", own_cell)
+            .where(F.col("_cell") <= last_cell)
+        )
         cells_in_order = Window.partitionBy("asset", "_delay", "_slot").orderBy("_cell")
-        next_cell = F.lead("_cell", 1, slot_micros // _CELL_MICROS).over(cells_in_order)
         handed_on = (
-            _last_quotes(quotes.where(F.isnotnull("_quotes")), "_slot", "_cell")
-            .withColumn("_next", next_cell)
+            _last_quotes(cut, "_slot", "_width", "_cell")
+            .withColumn("_next", F.coalesce(F.lead("_cell").over(cells_in_order), last_cell + 1))
             .withColumn("_cell", F.explode(F.sequence(F.col("_cell") + 1, "_next")))
         )
-        quotes = quotes.unionByName(handed_on.drop("_next"), allowMissingColumns=True)
-    return events.drop("_quotes"), quotes.drop("_quotes")
+        placed = placed.union(cut.where("_cell >= 0").select(placed.columns)).union(handed_on.select(placed.columns))
+    return events.drop("_width"), placed
 
 
 def with_prices_at(
@@ -205,37 +232,39 @@ def with_prices_at(
 
     The price at an instant is that of the latest tick up to it, if that is at most ``max_age_hours`` old.
 
-    Events and ticks are merged in time order within slots of that length, so a hot asset is spread over
-    many tasks. A slot with more than ``quotes_per_slot`` prices is cut into seconds, and one crowded with
-    events is salted; neither changes a result. A delay moves the ticks back instead of the events forward,
-    so events are shuffled once for all delays.
+    Events and ticks are merged in time order within slots of a day, so a hot asset is spread over many
+    tasks. A slot with more than ``quotes_per_slot`` prices is cut into cells, and one crowded with events
+    is salted; neither changes a result. Each delay looks further ahead in the same rows, so events are
+    shuffled once for all delays, and a tick again only if a delay leads to it from another slot.
     """
-    slot_micros = max(max_age_hours, 1) * HOUR_MICROS
-    slot = F.floor(F.col("_micros") / slot_micros)
-    asked = events.withColumn("_micros", F.unix_micros(time)).withColumn("_slot", slot)
-    quotes, place = _quotes_by_slot(usable, set(delays.values()), slot), ["_slot", "asset"]
+    hours, slot_hours = sorted(set(delays.values())), max(max_age_hours, _SLOT_HOURS)
+    slot, place = F.floor(epoch_hour(time) / slot_hours), ["_slot", "asset"]
+    asked = events.withColumns({"_micros": F.unix_micros(time), "_slot": slot}).drop(time)
+    quotes, ends = _quotes_by_slot(usable, hours, slot_hours)
     if not fits_broadcast(usable):
-        asked, quotes = _in_cells(asked, quotes, slot_micros, quotes_per_slot)
+        asked, quotes = _in_cells(asked, quotes, ends, hours, slot_hours, quotes_per_slot)
         place.append("_cell")
+    quotes = quotes.select(*place, F.unix_micros("tick_time").alias("_micros"), F.col("price").alias("_price"))
 
     is_event = F.isnull("_price")
-    up_to_row = (
-        Window.partitionBy(*place, SALT)
-        .orderBy("_micros", is_event)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = Window.partitionBy(*place, SALT).orderBy("_micros")
 
-    def price_after(delay: int) -> Column:
-        def latest(name: str) -> Column:
-            return F.last(F.when(F.col("_delay") == delay, F.col(name)), ignorenulls=True).over(up_to_row)
+    def latest_quote(delay: int) -> Column:
+        up_to_then = in_order.rangeBetween(Window.unboundedPreceding, delay * HOUR_MICROS)
+        return F.max(F.when(~is_event, F.struct("_micros", "_price"))).over(up_to_then)
 
-        return F.when(F.col("_micros") - latest("_micros") <= max_age_hours * HOUR_MICROS, latest("_price"))
+    def fresh_price(quote: Column, delay: int) -> Column:
+        return F.when(F.col("_micros") - quote["_micros"] <= (max_age_hours - delay) * HOUR_MICROS, quote["_price"])
 
     places = HotKeys(asked, place)
     return (
         places.scattered()
         .unionByName(places.replicated(quotes), allowMissingColumns=True)
-        .withColumns({name: price_after(delay) for name, delay in delays.items()})
+        # Left to the window, this shuffle would carry each tick's time and price again, as the window's argument.
+        .repartition(*place, SALT)
+        .withColumns({name: latest_quote(delay) for name, delay in delays.items()})
         .where(is_event)
+        .withColumns({name: fresh_price(F.col(name), delay) for name, delay in delays.items()})
+        .withColumn(time, F.timestamp_micros("_micros"))
         .select(*events.columns, *delays)
     )
