search_spike_followthrough: send the spikes to the closes

Symptom: search_spike_followthrough shuffled 47 MB for 9 MB of input.
Evidence: Every reading and every hourly close was copied into two days and shuffled in one wide table, 1.88 M rows and 31 MB, to price 12,142 spikes.
Fix: Find the spikes on the readings alone, then send three rows per spike to the partitions that already hold the closes. Nothing is broadcast, and null assets and repeated readings give the same rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 305 -> 239 s, shuffle 0.50 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 470 -> 101 MB; at 6 GB of input CPU 833 -> 448 s, shuffle 3.12 -> 1.72 GB, spill 0.30 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 279 -> 221 s, shuffle 0.45 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.numbers import percent_change, settled
-from moodtape.functions.times import HOUR_MICROS, epoch_hour, from_utc_clock, hour_start
-from moodtape.operators.series import with_clock
+from moodtape.functions.times import HOUR_MICROS, epoch_hour, from_epoch_hour, from_utc_clock, hour_start, to_utc_clock
+from moodtape.operators.series import HOUR_KEY, with_clock
 from moodtape.operators.skew import lookup_join
 from moodtape.session import materialize
 
@@ -50,17 +50,34 @@ def with_interest(
     )
 
 
+def _with_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add the ``price`` at which each row's asset and hour closed, or null. Rows without an asset count as one asset.
+
+    Closes come partitioned by that key, and a union of frames that are partitioned alike stays so. A null-safe
+    join would shuffle all the closes again.
+    """
+    asked = rows.withColumn("_asked", F.lit(True)).repartition(*HOUR_KEY)
+    return (
+        asked.unionByName(closes.select(*HOUR_KEY, "price"), allowMissingColumns=True)
+        .withColumn("price", F.max("price").over(Window.partitionBy(*HOUR_KEY)))
+        .where("_asked")
+        .drop("_asked")
+    )
+
+
 def interest_spikes(interest: DataFrame, closes: DataFrame, factor: float = 2.0, min_readings: int = 12) -> DataFrame:
     """Readings of at least ``factor`` times the mean of the 24 hours before, with the returns 6 and 24 hours on.
 
-    One shuffle stands in for three joins. Each asset and day is worked out on its own, with the readings
-    of the day before and the closes of the day after, so a densely observed asset is spread out too.
+    Each asset and day is worked out on its own, with the readings of the day before, so a densely observed
+    asset is spread out too. Spikes are far fewer than closes, so only they are moved for the two to meet.
     """
-    observed = from_utc_clock("observed_at")
-    own_day = F.floor(F.col("hour_no") / 24)
-    readings = interest.withColumns({"micros": F.unix_micros(observed), "hour_no": epoch_hour(observed)})
-    timeline = readings.withColumn("day", F.explode(F.array(own_day, own_day + 1))).unionByName(
-        with_clock(closes).withColumn("day", F.explode(F.array(own_day, own_day - 1))), allowMissingColumns=True
+    observed = F.timestamp_micros("micros")
+    own_hour = epoch_hour(observed)
+    own_day = F.floor(own_hour / 24)
+    readings = (
+        interest.where(F.isnotnull("interest"))
+        .select("asset", F.unix_micros(from_utc_clock("observed_at")).alias("micros"), "interest")
+        .withColumn("day", F.explode(F.array(own_day, own_day + 1)))
     )
     same_day = Window.partitionBy("asset", "day")
 
@@ -72,17 +89,22 @@ def interest_spikes(interest: DataFrame, closes: DataFrame, factor: float = 2.0,
         return until_now - F.coalesce(until_then, F.lit(0))
 
     def close(hours_on: int) -> Column:
-        return F.max("price").over(same_day.orderBy("hour_no").rangeBetween(hours_on, hours_on))
+        same_spike = Window.partitionBy("asset", "micros")
+        return F.max("price").over(same_spike.orderBy("hour_no").rangeBetween(hours_on, hours_on))
 
     count = in_last_24_hours(F.count("interest"))
-    measures = {
-        "baseline": F.when(count >= min_readings, in_last_24_hours(F.sum("interest")) / count),
-        "return_6h": percent_change(close(0), close(6)),
-        "return_24h": percent_change(close(0), close(24)),
-    }
+    baseline = F.when(count >= min_readings, in_last_24_hours(F.sum("interest")) / count)
     is_spike = (settled("baseline") > 0) & (settled("interest") >= settled(F.col("baseline") * factor))
-    spikes = timeline.withColumns(measures).where((F.col("day") == own_day) & is_spike)
-    return spikes.select("asset", "observed_at", "interest", *measures)
+    spikes = readings.withColumn("baseline", baseline).where((F.col("day") == own_day) & is_spike)
+
+    wanted = F.array(*(from_epoch_hour(own_hour + hours_on) for hours_on in (0, 6, 24)))
+    returns = {"return_6h": percent_change(close(0), close(6)), "return_24h": percent_change(close(0), close(24))}
+    return (
+        with_clock(_with_close(spikes.withColumn("hour_start", F.explode(wanted)), closes))
+        .withColumns(returns)
+        .where(F.col("hour_no") == own_hour)
+        .select("asset", to_utc_clock(observed).alias("observed_at"), "interest", "baseline", *returns)
+    )
 
 
 def linked_history(stored: DataFrame, polled: DataFrame) -> DataFrame:
