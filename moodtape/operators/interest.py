@@ -20,7 +20,8 @@ def with_interest(
     With ``look_ahead`` it is the earliest reading from then on. Distance is no limit, and a reading
     whose value is null still counts.
 
-    Readings are first reduced to the one that each hour can see. If ``hours`` begin at ``from_hour``,
+    Readings between whole hours are first reduced to the one that each hour can see. Those on the hour
+    are one per asset and hour already, so they skip that shuffle. If ``hours`` begin at ``from_hour``,
     all earlier readings reduce to one per asset.
     """
     readings = interest.select("asset", from_utc_clock("observed_at").alias("observed_at"), "interest")
@@ -31,23 +32,31 @@ def with_interest(
     else:
         next_whole_hour = hour_start(F.timestamp_micros(F.unix_micros("observed_at") + (HOUR_MICROS - 1)))
         seen_at, nearest, nearest_by = F.greatest(next_whole_hour, F.lit(from_hour)), F.max, F.max_by
-    reading = F.struct(
-        nearest("observed_at").alias("observed_at"), nearest_by("interest", "observed_at").alias("interest")
+    on_the_hour = F.coalesce(F.col("observed_at") == seen_at, F.lit(False))
+    readings = readings.withColumn("hour_start", seen_at)
+    between_hours = (
+        readings.where(~on_the_hour)
+        .groupBy(HOUR_KEY)
+        .agg(nearest("observed_at").alias("observed_at"), nearest_by("interest", "observed_at").alias("interest"))
     )
-    visible = readings.groupBy("asset", seen_at.alias("hour_start")).agg(reading.alias("_reading"))
 
-    is_hour = F.isnull("_reading")
+    # Within an hour, the nearer a reading is, the later its turn. The hour's own row comes last.
+    rows = (
+        between_hours.withColumn("_turn", F.lit(0))
+        .unionByName(readings.where(on_the_hour).withColumn("_turn", F.lit(1)))
+        .unionByName(hours.withColumn("_turn", F.lit(2)), allowMissingColumns=True)
+    )
+    is_hour = F.col("_turn") == 2
     up_to_row = (
         Window.partitionBy("asset")
-        .orderBy(F.desc("hour_start") if look_ahead else "hour_start", is_hour)
+        .orderBy(F.desc("hour_start") if look_ahead else "hour_start", "_turn")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        hours.unionByName(visible, allowMissingColumns=True)
-        .withColumn("_nearest", F.last("_reading", ignorenulls=True).over(up_to_row))
-        .where(is_hour)
-        .select(*hours.columns, "_nearest.*")
-    )
+    last_reading = {
+        name: F.last(F.when(~is_hour, F.struct(name)), ignorenulls=True).over(up_to_row)[name]
+        for name in ("observed_at", "interest")
+    }
+    return rows.withColumns(last_reading).where(is_hour).select(*hours.columns, *last_reading)
 
 
 def _with_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
